@@ -1,0 +1,110 @@
+"""Algorithms on the network of pages and the products they show."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallydesk.operators.joins import look_up
+from tallydesk.sources.folders import materialize
+
+# A node with more edges than this is salted into several parts.
+EDGES_PER_PART = 100_000
+_ITERATIONS_PER_CUT = 5
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Label the nodes of the undirected edges ``(a, b)``; returns ``(node, component)``.
+
+    The label is some node of the component. A node without an edge to another one is left out.
+
+    This is randomised contraction (Bögeholz, Brand and Todor, ICDE 2020): every node merges into
+    its neighbour with the lowest hash, and the smaller graph is contracted again with another
+    hash. Even a long chain needs only a logarithmic number of passes, and no neighbour list is built.
+    """
+    edges = materialize(_simple(edges))
+    merges = []
+    while not edges.isEmpty():
+        merged_into = materialize(_lowest_neighbours(edges, seed=len(merges)))
+        merges.append(merged_into)
+        for end in ("a", "b"):
+            renamed = merged_into.withColumnRenamed("node", end)
+            edges = edges.join(renamed, end).drop(end).withColumnRenamed("component", end)
+        edges = materialize(_simple(edges))
+
+    labels = edges.toDF("node", "component")
+    for merged_into in reversed(merges):
+        labels = look_up(merged_into, labels.toDF("component", "final"), ["component"], "left").select(
+            "node", F.coalesce("final", "component").alias("component")
+        )
+    return labels
+
+
+def _simple(edges: DataFrame) -> DataFrame:
+    """Each edge once, without loops."""
+    return edges.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
+def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    ranked = [F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node")) for end in ("a", "b")]
+    return (
+        edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked).alias("lowest"))
+        .groupBy("node")
+        .agg(F.min("lowest")["node"].alias("component"))
+    )
+
+
+def spread_scores(
+    edges: DataFrame,
+    bases: DataFrame,
+    source: Sequence[str],
+    target: Sequence[str],
+    iterations: int,
+    damping: float,
+    edges_per_part: int = EDGES_PER_PART,
+) -> DataFrame:
+    """Personalised PageRank on a two-sided network; returns ``target``, ``degree`` and ``score``.
+
+    Sources start with their base and share their score equally among their targets. Targets
+    share theirs back, and a source's new score is ``damping`` times what it gets plus the rest
+    of its base. The targets' scores add up to the sum of the bases.
+
+    Args:
+        edges: Distinct pairs of the ``source`` and ``target`` columns, cheap to read again.
+        bases: The ``source`` columns and ``base``, one row for each source in ``edges``.
+    """
+    sources = _with_degree(edges, source, edges_per_part)
+    targets = _with_degree(edges, target, edges_per_part)
+    network = materialize(
+        look_up(look_up(edges, sources.toDF(*source, "_source"), source), targets.toDF(*target, "_target"), target)
+    )
+    starts = materialize(bases.join(sources, list(source)).select(*source, "_node", F.col("base").alias("score")))
+    restarts = starts.withColumn("score", F.col("score") * (1 - damping))
+
+    def flow(scores: DataFrame, start: Sequence[str], end: Sequence[str], sender: str, receiver: str) -> DataFrame:
+        offers = scores.select(
+            *start,
+            F.explode(F.sequence(F.lit(0), F.col("_node.parts") - 1)).alias("_part"),
+            (F.col("score") / F.col("_node.degree")).alias("score"),
+        )
+        salted = network.withColumn("_part", F.pmod(F.xxhash64(*end), F.col(sender)["parts"]))
+        return salted.join(offers, [*start, "_part"]).select(*end, F.col(receiver).alias("_node"), "score")
+
+    def gather(shares: DataFrame, node: Sequence[str]) -> DataFrame:
+        return shares.groupBy(*node, "_node").agg(F.sum("score").alias("score"))
+
+    scores = gather(flow(starts, source, target, "_source", "_target"), target)
+    for done in range(1, iterations):
+        if done % _ITERATIONS_PER_CUT == 0:
+            scores = materialize(scores)
+        returned = flow(scores, target, source, "_target", "_source").withColumn("score", F.col("score") * damping)
+        source_scores = gather(returned.unionByName(restarts), source)
+        scores = gather(flow(source_scores, source, target, "_source", "_target"), target)
+    return scores.select(*target, "_node.degree", "score")
+
+
+def _with_degree(edges: DataFrame, node: Sequence[str], edges_per_part: int) -> DataFrame:
+    """Each node with ``_node``: its number of edges, and of the parts they are salted into."""
+    degree = F.count("*")
+    sizes = F.struct(degree.alias("degree"), F.ceil(degree / edges_per_part).alias("parts"))
+    return edges.groupBy(*node).agg(sizes.alias("_node"))
