@@ -74,7 +74,8 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | s
         .agg(F.count("*").alias("_size"), F.min(_ROW).alias("_first"))
         .select(_BLOCK, *keys, (rows_before + 1 - F.col("_first")).alias("_offset"))
     )
-    numbered = join_null_safe(blocks, offsets, [_BLOCK, *keys])
+    # Without keys there is one offset per block; with keys, Spark goes by their measured size.
+    numbered = join_null_safe(blocks, offsets if keys else F.broadcast(offsets), [_BLOCK, *keys])
     return numbered.select(*rows.columns, (F.col(_ROW) + F.col("_offset")).alias(name))
 
 

@@ -72,7 +72,8 @@ def worklist(changes: DataFrame, products: DataFrame, listings: DataFrame, run_t
 
 def listed_products(products: DataFrame, listings: DataFrame, edition: Edition = BY_ID) -> DataFrame:
     """The products on a recent page: those whose changes reach the worklist."""
-    return products.join(on_recent_pages(listings).select(*edition.match_on).distinct(), edition.match_on, "left_semi")
+    shown = on_recent_pages(listings).select(*edition.match_on).distinct()
+    return look_up(products, shown, edition.match_on, "left_semi")
 
 
 def readable_changes(changes: DataFrame) -> DataFrame:

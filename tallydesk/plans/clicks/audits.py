@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallydesk.functions.dates import at_time
-from tallydesk.plans.clicks.metrics import CLICK_SOURCE, dated_clicks, total_of, totals
+from tallydesk.plans.clicks.metrics import MONEY, dated_clicks, total_of, totals
 from tallydesk.plans.clicks.rules import accepted_rules
 from tallydesk.settings import DEFAULTS, Settings
 from tallydesk.sources.tables import read_table
@@ -43,20 +43,15 @@ def late_clicks(activity: DataFrame, closing_time: time) -> DataFrame:
 
 def repeated_clicks(activity: DataFrame) -> DataFrame:
     """Monthly clicks and spend per provider, beside the part that comes from exact copies of a row."""
-    distinct = activity.where(F.col("source") == CLICK_SOURCE).groupBy(*activity.columns).agg(F.count("*").alias("copies"))
-    # Each distinct click gives one row for its original and one for all further copies.
-    shares = F.stack(F.lit(2), F.lit(False), F.lit(1).cast("bigint"), F.lit(True), F.col("copies") - 1)
-    is_extra = F.col("is_extra")
+    copies, spend = F.col("count"), F.col("spend")
     return (
-        dated_clicks(distinct)
-        .select("month_start", "provider", "spend", shares.alias("is_extra", "clicks"))
-        .withColumn("spend", F.col("spend") * F.col("clicks"))
+        dated_clicks(activity.groupBy(*activity.columns).count())
         .groupBy("month_start", "provider")
         .agg(
-            total_of("clicks").alias("reported_clicks"),
-            total_of("clicks", is_extra).alias("extra_clicks"),
-            total_of("spend").alias("reported_spend"),
-            total_of("spend", is_extra).alias("extra_spend"),
+            F.sum(copies).alias("reported_clicks"),
+            F.sum(copies - 1).alias("extra_clicks"),
+            F.sum(spend * copies).cast(MONEY).alias("reported_spend"),
+            F.sum(spend * (copies - 1)).cast(MONEY).alias("extra_spend"),
         )
         .where("extra_clicks > 0")
     )

@@ -84,11 +84,12 @@ def type_metrics_with_totals(activity: DataFrame) -> DataFrame:
 
 
 def crosstab_with_margins(daily: DataFrame) -> DataFrame:
-    """Each provider's days against its products in long form, with both margins and a grand total."""
+    """Each known provider's days against its products in long form, with both margins and a grand total."""
     day, product = ["report_date"], ["product_type", "product_name"]
     levels = [["provider", *day, *product], ["provider", *day], ["provider", *product], ["provider"]]
     return (
-        daily.withColumnRenamed("activity_date", "report_date")
+        daily.where("provider IS NOT NULL")
+        .withColumnRenamed("activity_date", "report_date")
         .groupingSets(levels, *levels[0])
         .agg(
             (F.grouping("report_date") == 1).alias("all_dates"),

@@ -45,10 +45,16 @@ def slices_of(rows: DataFrame, slice_by: Sequence[str]) -> list[Slice]:
     return sorted(tuple(map(str, row)) for row in found)
 
 
+def _slice_value(folder_name: str) -> str:
+    """The value in a ``column=value`` folder name, in which Spark has a special word for empty text."""
+    value = folder_name.partition("=")[2]
+    return "" if value == "__HIVE_DEFAULT_PARTITION__" else unquote(value)
+
+
 class SlicedTable:
     """A stored table, partitioned by ``slice_by``. Without slice columns it is a single snapshot.
 
-    Slice values must not be null or empty, and there must be one writer at a time.
+    Slice values must not be null, and there must be one writer at a time.
     """
 
     def __init__(
@@ -81,6 +87,8 @@ class SlicedTable:
         schema = StructType.fromJson(record["schema"])
         options = {"basePath": f"{self.folder}/data", **self.file_format.read_options} if paths else {}
         rows = self.spark.read.load(paths, self.file_format.name, schema, **options)
+        if any("" in key for key in locations):
+            rows = rows.fillna("", self.slice_by)
         return rows.select(*[f"`{name.replace('`', '``')}`" for name in schema.names])
 
     def write(
@@ -114,7 +122,7 @@ class SlicedTable:
         slices = self._relative_locations(self._journal.latest()) | dict.fromkeys(replacing)
         for path in find_paths(self.spark, target + "/*=*" * len(self.slice_by)):
             relative = path[path.index(version) :]
-            slices[tuple(unquote(part.partition("=")[2]) for part in relative.split("/")[1:])] = relative
+            slices[tuple(map(_slice_value, relative.split("/")[1:]))] = relative
         self._journal.append({"schema": rows.schema.jsonValue(), "slices": list(slices.items())}, label)
 
     def merge(

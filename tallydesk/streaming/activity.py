@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tallydesk.functions.dates import Period, month_to_date
 from tallydesk.operators.joins import join_null_safe
@@ -15,7 +16,8 @@ from tallydesk.plans.clicks.metrics import (
     totals,
 )
 from tallydesk.plans.clicks.provider_report import publish_cells, report_cells
-from tallydesk.plans.clicks.store import ClickStore
+from tallydesk.plans.clicks.rules import report_ids
+from tallydesk.plans.clicks.store import ClickStore, report_slices
 from tallydesk.plans.listings.traffic import VIEW_COUNTS, WINDOW_DAYS, page_views, view_counts
 from tallydesk.settings import Settings
 from tallydesk.sources.folders import materialize
@@ -62,13 +64,24 @@ class ProviderReportStream(StreamJob):
     def fixed_inputs(cls, spark: SparkSession, data_dir: str, settings: Settings) -> dict:
         return {"rules": read_table(spark, data_dir, "report_rules"), "period": month_to_date(settings.as_of)}
 
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Also rebuilds all reports once on resuming, since the rules or the period may have changed."""
+        if self.metrics.exists():
+            cells = report_cells(self._period_metrics(), self.rules)
+            publish_cells(self.store, cells, report_slices(report_ids(self.rules), self.period))
+        return super().start(stream, every)
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         # Clicks after the period's end are kept too, for when the job is resumed with a later period.
         merge_daily_metrics(self.metrics, batch.where(F.col("activity_date") >= self.period.start), load=batch_id)
-        daily = self.metrics.read([(day.isoformat(),) for day in self.period.days])
+        daily = self._period_metrics()
         touched = daily.where(F.col("last_load") == batch_id).select("provider", "product_type").distinct()
         affected = self.rules.join(touched, ["provider", "product_type"], "left_semi").select("report_id")
-        publish_cells(self.store, report_cells(daily, self.rules.join(affected, "report_id", "left_semi")), replacing=[])
+        cells = report_cells(daily, self.rules.join(affected, "report_id", "left_semi"))
+        publish_cells(self.store, cells, replacing=[])
+
+    def _period_metrics(self) -> DataFrame:
+        return self.metrics.read([(day.isoformat(),) for day in self.period.days])
 
     def result(self) -> DataFrame:
         return self.store.read_reports(self.period)

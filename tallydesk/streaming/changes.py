@@ -1,6 +1,9 @@
 """Jobs on the stream of product changes. They follow its offsets, so no late change is lost to a cursor."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallydesk.functions.product_types import PRODUCT_KEY
 from tallydesk.operators.joins import look_up
@@ -23,7 +26,7 @@ from tallydesk.plans.changes.worklist import (
     worklist,
 )
 from tallydesk.plans.listings.report import current_listings, on_recent_pages
-from tallydesk.settings import DEFAULTS, Settings
+from tallydesk.settings import Settings
 from tallydesk.sources.folders import materialize
 from tallydesk.sources.sliced_table import SlicedTable, slices_of
 from tallydesk.sources.tables import read_table
@@ -31,31 +34,34 @@ from tallydesk.streaming.job import StreamJob, batch_name
 
 
 class ChangeReportStream(StreamJob):
-    """Logs each batch of changes like a run of the change report: worklist, details, notification."""
+    """Logs each batch of changes like a run of the change report: worklist, details, notification.
+
+    A batch's run time is the arrival of its last change, so a replayed batch gets the same one.
+    """
 
     name = "change_report"
     source_table = "field_changes"
 
-    def __init__(self, spark: SparkSession, folder: str, products: DataFrame, listings: DataFrame, settings: Settings = DEFAULTS):
+    def __init__(self, spark: SparkSession, folder: str, products: DataFrame, listings: DataFrame, host: str):
         super().__init__(spark, folder)
-        self.settings = settings
         self.listings = materialize(on_recent_pages(listings))
         self.products = materialize(listed_products(master_list(products), self.listings))
+        self.product_url = BY_ID.product_url(host)
         self.logs = ChangeLogs(spark, folder)
 
     @classmethod
     def fixed_inputs(cls, spark: SparkSession, data_dir: str, settings: Settings) -> dict:
         listings = current_listings(spark, data_dir, settings)
-        return {"products": read_table(spark, data_dir, "products"), "listings": listings, "settings": settings}
+        return {"products": read_table(spark, data_dir, "products"), "listings": listings, "host": settings.host}
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        run, run_time = batch_name(batch_id), self.settings.run_time
+        run, run_time = batch_name(batch_id), batch.agg(F.max("loaded_at")).first()[0] or datetime.min
         if not self.logs.details.has(run):
             changes = committed_changes(batch)
             self.logs.append(
                 run,
                 worklist(changes, self.products, self.listings, run_time),
-                describe_changes(readable_changes(changes), self.products, run_time, BY_ID.product_url(self.settings.host)),
+                describe_changes(readable_changes(changes), self.products, run_time, self.product_url),
             )
         self.logs.announce(run, run_time)
 
