@@ -11,6 +11,7 @@ from tallydesk.operators.joins import look_up
 from tallydesk.operators.ordering import in_blocks, look_ahead, lowest, total
 from tallydesk.plans.catalog.products import master_list
 from tallydesk.plans.changes.change_log import committed_changes
+from tallydesk.plans.changes.report import incremental_changes
 from tallydesk.plans.changes.worklist import PRODUCT_NAME
 from tallydesk.plans.listings.report import current_listings, on_recent_pages
 from tallydesk.settings import DEFAULTS, Settings
@@ -103,6 +104,6 @@ def changes_missed_by_cursor(spark: SparkSession, data_dir: str, settings: Setti
 
 def worklist_matching_differences(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Reconcile the id-matched and the name-matched worklist."""
-    changes = committed_changes(read_table(spark, data_dir, "field_changes"), settings.initial_cursor)
+    changes = incremental_changes(spark, data_dir, settings)
     products = master_list(read_table(spark, data_dir, "products"))
     return matching_differences(changes, products, current_listings(spark, data_dir, settings))

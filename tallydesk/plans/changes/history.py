@@ -8,6 +8,7 @@ from tallydesk.functions.text import clean_serialized
 from tallydesk.operators.merging import DEFAULT_BUCKETS, keep_latest, latest_rows, with_bucket
 from tallydesk.operators.ordering import in_blocks, look_ahead, look_back, lowest, previous
 from tallydesk.plans.changes.change_log import committed_changes
+from tallydesk.plans.changes.worklist import readable_changes
 from tallydesk.settings import DEFAULTS, Settings
 from tallydesk.sources.sliced_table import SlicedTable
 from tallydesk.sources.tables import read_table
@@ -57,3 +58,9 @@ def value_periods(field_changes: DataFrame) -> DataFrame:
 def product_field_history(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The change log as validity periods of every product field, with its contradictions flagged."""
     return value_periods(read_table(spark, data_dir, "field_changes"))
+
+
+def clean_serialized_values(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The readable new and previous value of every logged change, whatever its state."""
+    changes = readable_changes(read_table(spark, data_dir, "field_changes"))
+    return changes.select("change_id", "new_value", "previous_value")

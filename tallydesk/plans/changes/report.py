@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tallydesk.functions.product_types import PRODUCT_KEY
 from tallydesk.plans.catalog.monetised import monetised_keys
 from tallydesk.plans.catalog.products import master_list
-from tallydesk.plans.changes.change_log import committed_changes
+from tallydesk.plans.changes.change_log import as_extract, changed_fields, committed_changes, field_counts
 from tallydesk.plans.changes.logs import ChangeLogs
 from tallydesk.plans.changes.worklist import BY_ID, BY_NAME, MONETISED, Edition, details, worklist
+from tallydesk.plans.listings.csv_snapshot import CsvSnapshot, restore_listings
 from tallydesk.plans.listings.report import ListingStore, current_listings
 from tallydesk.settings import DEFAULTS, Settings
 from tallydesk.sources.folders import output_folder
@@ -81,6 +82,24 @@ def open_change_report(
     return inputs, ChangeLogs(spark, f"{folder}/{edition.name}")
 
 
+def current_cursor(spark: SparkSession, settings: Settings, edition: Edition = BY_ID) -> datetime:
+    """Where a run at ``settings.run_time`` starts, according to the logs in the output folder."""
+    logs = ChangeLogs(spark, f"{output_folder(spark, settings)}/{edition.name}")
+    return logs.cursor_before(run_id(settings.run_time), settings.initial_cursor)
+
+
+def incremental_changes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The committed changes after the change report's cursor, as saved. The cursor does not move."""
+    return as_extract(committed_changes(read_table(spark, data_dir, "field_changes"), current_cursor(spark, settings)))
+
+
+def changed_fields_list(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Every known product that changed after the cursor with its changed fields, also if no page shows it."""
+    changed = changed_fields(field_counts(incremental_changes(spark, data_dir, settings)), PRODUCT_KEY)
+    products = master_list(read_table(spark, data_dir, "products")).select(*PRODUCT_KEY, "provider", "product_name")
+    return products.join(changed, PRODUCT_KEY)
+
+
 def _run_once(spark: SparkSession, data_dir: str, settings: Settings, edition: Edition) -> ChangeLogs:
     inputs, logs = open_change_report(spark, data_dir, settings, edition)
     run_change_report(inputs, logs, settings, edition)
@@ -123,3 +142,14 @@ def change_report_incremental_runs(
     for run_time in run_times:
         run_change_report(inputs.visible_at(run_time), logs, settings.at(run_time))
     return logs.runs.read(RUN_SCHEMA)
+
+
+def csv_snapshot_change_worklist(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Export the listings as the latest CSV snapshot, run the change report on it and return the worklist."""
+    folder = output_folder(spark, settings)
+    snapshot = CsvSnapshot(spark, f"{folder}/listings_csv")
+    snapshot.replace(current_listings(spark, data_dir, settings))
+    tables = [read_table(spark, data_dir, table) for table in ("field_changes", "products")]
+    logs = ChangeLogs(spark, f"{folder}/{BY_ID.name}")
+    run_change_report(ChangeInputs(*tables, restore_listings(snapshot.read())), logs, settings)
+    return logs.worklist.read_run(run_id(settings.run_time))

@@ -12,8 +12,9 @@ from tallydesk.plans.listings.report import LISTING_COLUMNS
 from tallydesk.sources.csv_files import QUOTED_CSV
 from tallydesk.sources.sliced_table import SlicedTable
 
+# Data-frame tools write the ids of a column that had gaps as 8.0, which only a decimal type accepts.
 SNAPSHOT_SCHEMA = """
-    `` bigint, product_id bigint, provider string, product_name string, page_last_updated string, recency int,
+    `` bigint, product_id decimal(19, 0), provider string, product_name string, page_last_updated string, recency int,
     page_link string, page_author string, last_updater string, template_name string, product_type string"""
 
 
@@ -34,7 +35,8 @@ class CsvSnapshot:
 
 def read_snapshot_files(spark: SparkSession, path: str) -> DataFrame:
     """Read CSV in the snapshot's layout, whoever wrote it, without the index. A damaged line is an error."""
-    return spark.read.csv(path, SNAPSHOT_SCHEMA, **QUOTED_CSV.read_options).select(*LISTING_COLUMNS)
+    lines = spark.read.csv(path, SNAPSHOT_SCHEMA, **QUOTED_CSV.read_options)
+    return lines.withColumn("product_id", F.col("product_id").cast("bigint")).select(*LISTING_COLUMNS)
 
 
 def zero_filled(listings: DataFrame) -> DataFrame:

@@ -4,12 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallydesk.functions.dates import local_time, stamp_text
-from tallydesk.functions.urls import query_parameter
+from tallydesk.functions.urls import query_parameter, url_host
 from tallydesk.operators.joins import look_up
 from tallydesk.operators.nested import computed_once
 from tallydesk.operators.sketches import quantiles
 from tallydesk.plans.quotes.responses import (
     BROKEN_STATUSES,
+    RAW_TEXT,
     benefit_fields,
     classify,
     products_in_envelopes,
@@ -125,6 +126,20 @@ def daily_health(responses: DataFrame, time_zone: str) -> DataFrame:
     )
 
 
+def retries(responses: DataFrame) -> DataFrame:
+    """Per insurer, how many responses repeat the text of another answer to the same request.
+
+    Texts are compared by their SHA-256 digest, so they are not shuffled.
+    """
+    copies = F.col("count")
+    return (
+        responses.groupBy("request_url", F.sha2(RAW_TEXT, 256))
+        .count()
+        .groupBy(url_host("request_url").alias("insurer"))
+        .agg(F.sum(copies).alias("responses"), F.sum(copies - 1).alias("retries"), F.max(copies).alias("most_copies"))
+    )
+
+
 def cheapest_quote_per_search(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Compare the insurers' answers to each search: the cheapest offer and the best price of any rival."""
     return cheapest_offers(read_table(spark, data_dir, "quote_responses"))
@@ -143,3 +158,8 @@ def insurer_benefit_comparison(spark: SparkSession, data_dir: str, settings: Set
 def insurer_daily_health(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Track per local day how many of each insurer's responses were usable, empty or broken."""
     return daily_health(read_table(spark, data_dir, "quote_responses"), settings.time_zone)
+
+
+def quote_retry_audit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Count each insurer's repeated answers, which weigh double in offer counts and price bands."""
+    return retries(read_table(spark, data_dir, "quote_responses"))

@@ -17,6 +17,10 @@ from pyspark.sql.types import StructType
 from tallydesk.sources.tables import SCHEMAS, table_path
 
 
+class Stop(Exception):
+    """Stands for a job being stopped."""
+
+
 def sample_dir(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
@@ -51,6 +55,11 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return in_order(map(tuple, (result.select(*columns) if columns else result).collect()))
 
 
+def rows_in_files(folder: str) -> list[dict]:
+    """The rows of a folder's Parquet files, in the order in which they are stored."""
+    return [row for file in sorted(Path(folder).glob("*.parquet")) for row in pq.ParquetFile(file).read().to_pylist()]
+
+
 def in_order(rows: Iterable[tuple]) -> list[tuple]:
     return sorted(rows, key=_sort_key)
 
@@ -99,7 +108,7 @@ def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
             spark.conf.set(key, value)
         yield
     finally:
-        for key, value in before.items():
+        for key, value in reversed(before.items()):
             if value is None:
                 spark.conf.unset(key)
             else:
