@@ -33,9 +33,11 @@ STREAM_JOBS = {
 
 def find_queries() -> dict[str, Callable[..., DataFrame]]:
     """The functions in `tallydesk.plans` that can be called as ``query(spark, data_dir)``."""
-    modules = [importlib.import_module(found.name) for found in pkgutil.walk_packages(plans.__path__, "tallydesk.plans.")]
-    functions = [member for module in modules for member in inspect.getmembers(module, inspect.isfunction)]
-    return {name: function for name, function in sorted(functions, key=lambda member: member[0]) if _is_query(function)}
+    functions = {}
+    for found in pkgutil.walk_packages(plans.__path__, f"{plans.__name__}."):
+        members = inspect.getmembers(importlib.import_module(found.name), inspect.isfunction)
+        functions |= {name: function for name, function in members if _is_query(function)}
+    return dict(sorted(functions.items()))
 
 
 def _is_query(function: Callable) -> bool:

@@ -18,7 +18,8 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
 
     Adaptive execution splits a hot key over many tasks, but only if both sides of the join come
     straight from a shuffle of their own. A table that has just been grouped or joined on the key
-    would keep its partitioning and so prevent the split; rebalancing it first allows it. The
-    table is broadcast only if Spark measures it to be small.
+    would keep its partitioning and so prevent the split; passing its key through a one-row generator
+    makes Spark forget that partitioning. The table is broadcast only if Spark finds it small enough.
     """
-    return rows.join(table.hint("rebalance"), list(keys), how)
+    rekeyed = table.select(F.inline(F.array(F.struct(*keys))), *[name for name in table.columns if name not in keys])
+    return rows.join(rekeyed, list(keys), how)

@@ -8,6 +8,9 @@ from pyspark.sql.types import ArrayType, DataType, NullType, StructType, Variant
 
 from tallydesk.functions.json_values import is_json_object, keep_number_spelling
 
+# Spark prints inferred objects as OBJECT<...> where a type name needs STRUCT<...>. Quoted keys are skipped.
+_UP_TO_NEXT_OBJECT = r"\G((?:(?!OBJECT<)[^`]|`[^`]*+`)*+)OBJECT<"
+
 
 def with_document(rows: DataFrame, text: str, exact_numbers: bool = False) -> DataFrame:
     """Add ``document``: the text parsed once, or null unless it is exactly one valid JSON value.
@@ -54,8 +57,7 @@ def flatten_objects(rows: DataFrame, column: str) -> DataFrame:
 
     The types come from all rows, in one aggregation. Arrays stay whole, and a leaf of mixed types is text.
     """
-    # Spark prints objects as OBJECT<...> where a type name needs STRUCT<...>; quoted keys are skipped.
-    type_name = F.regexp_replace(F.schema_of_variant_agg(column), r"\G((?:(?!OBJECT<)[^`]|`[^`]*+`)*+)OBJECT<", "$1STRUCT<")
+    type_name = F.regexp_replace(F.schema_of_variant_agg(column), _UP_TO_NEXT_OBJECT, "$1STRUCT<")
     found = DataType.fromDDL(rows.agg(type_name).first()[0])
     kept = rows.drop(column).columns
     if not isinstance(found, StructType):

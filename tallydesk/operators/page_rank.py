@@ -1,4 +1,4 @@
-"""Algorithms on the network of pages and the products they show."""
+"""Spreading scores over a network in which a few nodes have most of the edges."""
 
 from collections.abc import Sequence
 
@@ -13,47 +13,6 @@ EDGES_PER_PART = 100_000
 _ITERATIONS_PER_CUT = 5
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Label the nodes of the undirected edges ``(a, b)``; returns ``(node, component)``.
-
-    The label is some node of the component. A node without an edge to another one is left out.
-
-    This is randomised contraction (Bögeholz, Brand and Todor, ICDE 2020): every node merges into
-    its neighbour with the lowest hash, and the smaller graph is contracted again with another
-    hash. Even a long chain needs only a logarithmic number of passes, and no neighbour list is built.
-    """
-    edges = materialize(_simple(edges))
-    merges = []
-    while not edges.isEmpty():
-        merged_into = materialize(_lowest_neighbours(edges, seed=len(merges)))
-        merges.append(merged_into)
-        for end in ("a", "b"):
-            renamed = merged_into.withColumnRenamed("node", end)
-            edges = edges.join(renamed, end).drop(end).withColumnRenamed("component", end)
-        edges = materialize(_simple(edges))
-
-    labels = edges.toDF("node", "component")
-    for merged_into in reversed(merges):
-        labels = look_up(merged_into, labels.toDF("component", "final"), ["component"], "left").select(
-            "node", F.coalesce("final", "component").alias("component")
-        )
-    return labels
-
-
-def _simple(edges: DataFrame) -> DataFrame:
-    """Each edge once, without loops."""
-    return edges.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-
-
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    ranked = [F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node")) for end in ("a", "b")]
-    return (
-        edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked).alias("lowest"))
-        .groupBy("node")
-        .agg(F.min("lowest")["node"].alias("component"))
-    )
-
-
 def spread_scores(
     edges: DataFrame,
     bases: DataFrame,

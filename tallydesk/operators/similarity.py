@@ -72,7 +72,8 @@ def most_similar(names: DataFrame, candidates: DataFrame, group: Sequence[str],
 
 def _trigram_rows(names: DataFrame, group: Sequence[str]) -> DataFrame:
     distinct = names.select(*group, "name").distinct().withColumn("trigrams", trigrams("name"))
-    return distinct.select(*group, "name", F.size("trigrams").alias("size"), F.explode_outer("trigrams").alias("trigram"))
+    size, trigram = F.size("trigrams").alias("size"), F.explode_outer("trigrams").alias("trigram")
+    return distinct.select(*group, "name", size, trigram)
 
 
 def _jaccard(shared: Column) -> Column:

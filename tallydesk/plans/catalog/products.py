@@ -17,8 +17,8 @@ TYPE_TABLE_SCHEMA = "product_id bigint, product_name string, provider_id bigint,
 
 def master_list(products: DataFrame) -> DataFrame:
     """The products under the column names that reports show."""
-    return products.selectExpr(
-        *PRODUCT_KEY, "provider_id", "provider_name AS provider", "product_name", "product_group_id", "product_group_name"
+    return products.withColumnRenamed("provider_name", "provider").select(
+        *PRODUCT_KEY, "provider_id", "provider", "product_name", "product_group_id", "product_group_name"
     )
 
 
@@ -64,9 +64,8 @@ def publish_catalog(spark: SparkSession, path_template: str, folder: str) -> Dat
 
 def product_page_urls(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The address of every product's provider-level page, by the site's routing table."""
-    return master_list(read_table(spark, data_dir, "products")).select(
-        *PRODUCT_KEY, slug("provider").alias("provider_slug"), provider_page_url(settings.host).alias("product_page_link")
-    )
+    products = master_list(read_table(spark, data_dir, "products")).withColumn("provider_slug", slug("provider"))
+    return products.select(*PRODUCT_KEY, "provider_slug", provider_page_url(settings.host).alias("product_page_link"))
 
 
 def product_deep_urls(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

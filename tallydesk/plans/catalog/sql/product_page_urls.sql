@@ -4,7 +4,8 @@ WITH routes (product_type, route) AS (
            ('PersonalLoan', '/personal-loans/information'), ('CreditCard', '/credit-cards/information'),
            ('CarInsurance', '/car-insurance/information'), ('HomeInsurance', '/home-insurance/information'),
            ('TravelInsurance', '/travel-insurance/information'), ('PetInsurance', '/pet-insurance/information'),
-           ('ShareAccount', '/share-trading/information'), ('BusinessLoan', '/small-business/business-loans/information'),
+           ('ShareAccount', '/share-trading/information'),
+           ('BusinessLoan', '/small-business/business-loans/information'),
            ('PrepaidTravelCard', '/travel-money/prepaid-travel-cards'), ('MarginLoan', '/margin-loans')
 )
 SELECT product_type, product_id, lower(replace(provider_name, ' ', '-')) AS provider_slug,

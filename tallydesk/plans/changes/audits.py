@@ -26,11 +26,12 @@ def unreflected_changes(field_changes: DataFrame, listings: DataFrame, as_of: da
     per product, and every page adds up what lies ahead of it. A field has changed since an edit if its
     last change lies ahead, so distinct fields are a running sum too.
     """
-    changes = committed_changes(field_changes).where("product_id IS NOT NULL")
-    moments = changes.groupBy(*PRODUCT_KEY, F.col("updated_at").alias("at")).agg(F.count("*").alias("changed"))
-    last_changes = changes.groupBy(*PRODUCT_KEY, "field_name").agg(F.max("updated_at").alias("at"), F.lit(1).alias("last"))
+    changes = committed_changes(field_changes).where("product_id IS NOT NULL").withColumnRenamed("updated_at", "at")
+    moments = changes.groupBy(*PRODUCT_KEY, "at").agg(F.count("*").alias("changed"))
+    last_of_field = changes.groupBy(*PRODUCT_KEY, "field_name").agg(F.max("at").alias("at"), F.lit(1).alias("last"))
     edits = listings.select("page_link", *PRODUCT_KEY, F.col("page_last_updated").alias("at")).dropna().distinct()
-    events = moments.unionByName(last_changes.drop("field_name"), True).unionByName(edits, True)
+    events = moments.unionByName(last_of_field.drop("field_name"), allowMissingColumns=True)
+    events = events.unionByName(edits, allowMissingColumns=True)
 
     # Changes have no page and nulls sort first, so a change at the very time of an edit lies behind it.
     ahead = look_ahead(

@@ -56,6 +56,8 @@ def as_extract(changes: DataFrame) -> DataFrame:
     return changes.select(F.col("id").alias("change_id"), *columns)
 
 
-def extract_changes(spark: SparkSession, database: Database, cursor: datetime, table: str = "field_changes") -> DataFrame:
+def extract_changes(
+    spark: SparkSession, database: Database, cursor: datetime, table: str = "field_changes"
+) -> DataFrame:
     """The committed changes after a cursor, read from the admin database over several connections."""
     return as_extract(committed_changes(read_database_table(spark, database, table, later_than("updated_at", cursor))))

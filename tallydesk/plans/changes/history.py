@@ -39,11 +39,12 @@ def value_periods(field_changes: DataFrame) -> DataFrame:
     ``chain_break`` marks a change whose own idea of the previous value contradicts the log.
     """
     changes = in_blocks(_field_values(field_changes), FIELD_KEY, CHANGE_ORDER)
+    contradicts_log = F.expr("before IS NOT NULL AND before.field_value IS DISTINCT FROM previous_field_value")
     # As a struct, a change to null differs from no change at all.
     starts = (
         look_back(changes, FIELD_KEY, before=previous(F.struct("field_value")))
         .where("before IS NULL OR before.field_value IS DISTINCT FROM field_value")
-        .withColumn("chain_break", F.expr("before IS NOT NULL AND before.field_value IS DISTINCT FROM previous_field_value"))
+        .withColumn("chain_break", contradicts_log)
     )
     return look_ahead(starts, FIELD_KEY, valid_to=lowest(F.col("updated_at"))).select(
         "change_id",

@@ -48,8 +48,9 @@ class ChangeLogs:
 
     def announce(self, run: str, run_time: datetime) -> tuple[int, int, datetime | None]:
         """Leave a notification, once, if a logged run found pages. Returns its changes, pages and last change."""
-        changes, last_change = self.details.read_run(run).agg(F.count("*"), F.max("changed_at")).first()
-        pages = self.worklist.read_run(run).count()
+        logged = self.details.read_run(run).unionByName(self.worklist.read_run(run), allowMissingColumns=True)
+        counts = logged.agg(F.count("changed_at"), F.count("run_time"), F.max("changed_at"))
+        changes, pages, last_change = counts.first()
         if pages and not self.notifications.has(run):
             self.notifications.append({"changes": changes, "pages": pages, "run_time": run_time}, label=run)
         return changes, pages, last_change

@@ -38,12 +38,22 @@ class ChangeInputs:
         return replace(self, field_changes=loaded_by(self.field_changes, moment))
 
 
+@dataclass(frozen=True)
+class LoggedRun:
+    """The rows of one run, as read back from the logs."""
+
+    worklist: DataFrame
+    details: DataFrame
+
+
 def run_id(run_time: datetime) -> str:
     """The name of a run in the logs. Names sort by time, and a retry has the name of its first attempt."""
     return run_time.strftime("%Y%m%d_%H%M%S")
 
 
-def run_change_report(inputs: ChangeInputs, logs: ChangeLogs, settings: Settings, edition: Edition = BY_ID) -> None:
+def run_change_report(
+    inputs: ChangeInputs, logs: ChangeLogs, settings: Settings, edition: Edition = BY_ID
+) -> LoggedRun:
     """Log the worklist and details of the changes since the cursor, then the run's counts.
 
     A run can be started again at any point. Until its details are stored, it is redone from the same
@@ -56,7 +66,8 @@ def run_change_report(inputs: ChangeInputs, logs: ChangeLogs, settings: Settings
             raise ValueError(f"A run after {settings.run_time} has already logged these changes")
         products = master_list(inputs.products)
         if edition.monetised_only:
-            products = products.join(monetised_keys(inputs.links, inputs.link_versions, cursor), PRODUCT_KEY, "left_semi")
+            paid = monetised_keys(inputs.links, inputs.link_versions, cursor)
+            products = products.join(paid, PRODUCT_KEY, "left_semi")
         changes = committed_changes(inputs.field_changes, cursor)
         logs.append(
             run,
@@ -67,6 +78,7 @@ def run_change_report(inputs: ChangeInputs, logs: ChangeLogs, settings: Settings
         change_count, page_count, last_change = logs.announce(run, settings.run_time)
         cursors = {"run_time": settings.run_time, "cursor_before": cursor, "cursor_after": last_change or cursor}
         logs.runs.append({**cursors, "changes": change_count, "pages": page_count, "notify": page_count > 0}, label=run)
+    return LoggedRun(logs.worklist.read_run(run), logs.details.read_run(run).drop("changed_at"))
 
 
 def open_change_report(
@@ -100,35 +112,34 @@ def changed_fields_list(spark: SparkSession, data_dir: str, settings: Settings =
     return products.join(changed, PRODUCT_KEY)
 
 
-def _run_once(spark: SparkSession, data_dir: str, settings: Settings, edition: Edition) -> ChangeLogs:
+def _run_once(spark: SparkSession, data_dir: str, settings: Settings, edition: Edition) -> LoggedRun:
     inputs, logs = open_change_report(spark, data_dir, settings, edition)
-    run_change_report(inputs, logs, settings, edition)
-    return logs
+    return run_change_report(inputs, logs, settings, edition)
 
 
 def change_worklist(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Run the change report and return the recent pages that show a changed product."""
-    return _run_once(spark, data_dir, settings, BY_ID).worklist.read_run(run_id(settings.run_time))
+    return _run_once(spark, data_dir, settings, BY_ID).worklist
 
 
 def change_details(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Run the change report and return its changes, with readable values and a link to each product."""
-    return _run_once(spark, data_dir, settings, BY_ID).details.read_run(run_id(settings.run_time)).drop("changed_at")
+    return _run_once(spark, data_dir, settings, BY_ID).details
 
 
 def name_matched_change_worklist(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The worklist with products matched to pages by name, for listings whose ids can't be relied on."""
-    return _run_once(spark, data_dir, settings, BY_NAME).worklist.read_run(run_id(settings.run_time))
+    return _run_once(spark, data_dir, settings, BY_NAME).worklist
 
 
 def monetised_change_worklist(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The name-matched worklist of the products that have a paid link or had one recently."""
-    return _run_once(spark, data_dir, settings, MONETISED).worklist.read_run(run_id(settings.run_time))
+    return _run_once(spark, data_dir, settings, MONETISED).worklist
 
 
 def monetised_change_details(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The changes behind the monetised worklist, each with a deep link to its product."""
-    return _run_once(spark, data_dir, settings, MONETISED).details.read_run(run_id(settings.run_time)).drop("changed_at")
+    return _run_once(spark, data_dir, settings, MONETISED).details
 
 
 def change_report_incremental_runs(
@@ -151,5 +162,4 @@ def csv_snapshot_change_worklist(spark: SparkSession, data_dir: str, settings: S
     snapshot.replace(current_listings(spark, data_dir, settings))
     tables = [read_table(spark, data_dir, table) for table in ("field_changes", "products")]
     logs = ChangeLogs(spark, f"{folder}/{BY_ID.name}")
-    run_change_report(ChangeInputs(*tables, restore_listings(snapshot.read())), logs, settings)
-    return logs.worklist.read_run(run_id(settings.run_time))
+    return run_change_report(ChangeInputs(*tables, restore_listings(snapshot.read())), logs, settings).worklist

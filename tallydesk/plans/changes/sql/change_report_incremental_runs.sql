@@ -1,5 +1,6 @@
 WITH run_times (step, run_time) AS (
-    VALUES (1, TIMESTAMP '2024-04-08 09:00:00'), (2, TIMESTAMP '2024-04-16 09:00:00'), (3, TIMESTAMP '2024-04-24 09:00:00')
+    VALUES (1, TIMESTAMP '2024-04-08 09:00:00'), (2, TIMESTAMP '2024-04-16 09:00:00'),
+    (3, TIMESTAMP '2024-04-24 09:00:00')
 )
 SELECT run_time, cursor_before, cursor_after,
        count(DISTINCT (product_type, product_id, field_name, new_value, previous_value, updated_at, scheduled_at))

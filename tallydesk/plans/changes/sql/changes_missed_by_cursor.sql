@@ -1,4 +1,6 @@
-SELECT *, max(updated_at) OVER (ORDER BY first_run RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 DAY PRECEDING) AS cursor_time
+SELECT *,
+       max(updated_at) OVER (ORDER BY first_run RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 DAY PRECEDING)
+           AS cursor_time
 FROM (
     SELECT id AS change_id, product_type, product_id, field_name, updated_at,
            (loaded_at + INTERVAL 15 HOUR - INTERVAL 1 MICROSECOND)::DATE + TIME '09:00' AS first_run

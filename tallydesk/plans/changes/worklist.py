@@ -16,7 +16,32 @@ from tallydesk.plans.changes.change_log import FIELD_DAY, changed_fields, field_
 from tallydesk.plans.listings.report import on_recent_pages
 
 PRODUCT_NAME = ["product_type", "provider", "product_name"]
-WORKLIST_COLUMNS = [*PRODUCT_NAME, "changed_fields", "page_link", "page_author", "gts_live", "page_last_updated", "run_time"]
+WORKLIST_COLUMNS = [
+    *PRODUCT_NAME,
+    "changed_fields",
+    "page_link",
+    "page_author",
+    "gts_live",
+    "page_last_updated",
+    "run_time",
+]
+DETAIL_COLUMNS = [
+    "change_id",
+    "updated_at",
+    *PRODUCT_NAME,
+    "changes",
+    "new_value",
+    "previous_value",
+    "scheduled_at",
+    "added_to_admin",
+    "run_timestamp",
+    "provider_id",
+    "product_group_id",
+    "product_group_name",
+    "product_id",
+    "product_page_link",
+    "changed_at",
+]
 
 
 @dataclass(frozen=True)
@@ -61,7 +86,9 @@ def pages_to_edit(changes: DataFrame, products: DataFrame, listings: DataFrame,
     return merge_authors(affected.select(*product, "changed_fields", "page_link", "page_last_updated", "page_author"))
 
 
-def worklist(changes: DataFrame, products: DataFrame, listings: DataFrame, run_time: datetime, edition: Edition = BY_ID) -> DataFrame:
+def worklist(
+    changes: DataFrame, products: DataFrame, listings: DataFrame, run_time: datetime, edition: Edition = BY_ID
+) -> DataFrame:
     """`pages_to_edit` as editors get it. It has no product id, so namesakes can give rows that look alike."""
     stamps = {
         "gts_live": F.lit("yes" if edition.monetised_only else "tbc"),
@@ -100,16 +127,11 @@ def describe_changes(readable: DataFrame, products: DataFrame, run_time: datetim
             "product_page_link": product_url,
         }
     )
-    layout = [
-        *["change_id", "updated_at", *PRODUCT_NAME, "changes", "new_value", "previous_value"],
-        *["scheduled_at", "added_to_admin", "run_timestamp"],
-        *["provider_id", "product_group_id", "product_group_name", "product_id", "product_page_link", "changed_at"],
-    ]
-    return described.select(*[name for name in layout if name in described.columns])
+    return described.select(*[name for name in DETAIL_COLUMNS if name in described.columns])
 
 
 def details(
-    changes: DataFrame, products: DataFrame, listings: DataFrame, run_time: datetime, host: str, edition: Edition = BY_ID
+    changes: DataFrame, products: DataFrame, listings: DataFrame, run_time: datetime, host: str, edition: Edition
 ) -> DataFrame:
     """The distinct changes behind a worklist. One that was saved twice is shown once."""
     hidden = ["change_id"] if edition.shows_previous_value else ["change_id", "previous_value"]

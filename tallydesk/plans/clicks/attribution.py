@@ -10,7 +10,7 @@ from tallydesk.operators.ordering import in_blocks, look_back, total
 from tallydesk.operators.similarity import most_similar, normal_form
 from tallydesk.plans.catalog.link_history import active_spans
 from tallydesk.plans.changes.change_log import committed_changes
-from tallydesk.plans.clicks.metrics import CLICKED_PRODUCT, MEASURES, click_rows, totals
+from tallydesk.plans.clicks.metrics import CLICKED_PRODUCT, click_rows, daily_metrics, totals
 from tallydesk.settings import DEFAULTS, Settings
 from tallydesk.sources.folders import materialize
 from tallydesk.sources.tables import read_table
@@ -56,14 +56,10 @@ def match_clicked_names(activity: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def product_clicks(activity: DataFrame, products: DataFrame, time: str) -> DataFrame:
-    """The measures of the clicks that name exactly one product, per product and value of ``time``.
-
-    Clicks under an alias give further rows for the same product and time.
-    """
-    clicked = click_rows(activity).where(F.col(time).isNotNull()).groupBy(*CLICKED_PRODUCT, time).agg(*totals())
+def with_product_key(clicked: DataFrame, products: DataFrame) -> DataFrame:
+    """The rows whose clicked name belongs to exactly one product, with that product's type and id."""
     matched = _with_candidates(clicked, products).where("candidates = 1")
-    return matched.select(F.col("catalog_type").alias("product_type"), "product_id", time, *MEASURES)
+    return matched.withColumn("product_type", F.col("catalog_type"))
 
 
 def suggest_products(activity: DataFrame, products: DataFrame, threshold: float = MIN_NAME_SIMILARITY) -> DataFrame:
@@ -72,7 +68,8 @@ def suggest_products(activity: DataFrame, products: DataFrame, threshold: float
         match_clicked_names(activity, products)
         .where("status = 'unknown'")
         .dropna(subset=CLICKED_PRODUCT)
-        .select(*CLICKED_PRODUCT, base_type("product_type").alias("catalog_type"), normal_form("product_name").alias("name"))
+        .select(*CLICKED_PRODUCT)
+        .withColumns({"catalog_type": base_type("product_type"), "name": normal_form("product_name")})
     )
     known = materialize(
         _named_products(products)
@@ -90,7 +87,7 @@ def clicks_outside_links(activity: DataFrame, products: DataFrame, link_versions
     Clicks and the moments at which links switch on and off share one timeline per product. A running
     count of active links then answers each click, without pairing it with the product's history.
     """
-    clicks = product_clicks(activity, products, "occurred_at").drop("apps")
+    clicks = with_product_key(click_rows(activity).where("occurred_at IS NOT NULL"), products)
     switches = F.stack(F.lit(2), "active_from", F.lit(1), "active_to", F.lit(-1)).alias("occurred_at", "switch")
     switched = active_spans(link_versions).select(*PRODUCT_KEY, switches).where("occurred_at IS NOT NULL")
     moments = (
@@ -109,7 +106,7 @@ def clicks_outside_links(activity: DataFrame, products: DataFrame, link_versions
 def clicks_near_changes(activity: DataFrame, products: DataFrame, field_changes: DataFrame) -> DataFrame:
     """For each product and day with changes, its clicks and applications in the weeks on either side.
 
-    The windows see one row per calendar day, however busy a product is.
+    The windows see only a few rows per calendar day, however busy a product is.
     """
     day = [*PRODUCT_KEY, "change_date"]
     changes = (
@@ -118,7 +115,7 @@ def clicks_near_changes(activity: DataFrame, products: DataFrame, field_changes:
         .agg(F.count("*").alias("changes"))
         .join(products, PRODUCT_KEY, "left_semi")
     )
-    clicks = product_clicks(activity, products, "activity_date").withColumnRenamed("activity_date", "change_date")
+    clicks = with_product_key(daily_metrics(activity), products).withColumnRenamed("activity_date", "change_date")
     by_day = Window.partitionBy(*PRODUCT_KEY).orderBy(F.unix_date("change_date"))
     sides = {"before": by_day.rangeBetween(-COMPARISON_DAYS, -1), "after": by_day.rangeBetween(1, COMPARISON_DAYS)}
     weeks = [

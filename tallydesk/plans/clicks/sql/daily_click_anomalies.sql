@@ -15,4 +15,5 @@ WITH counts AS (
 )
 SELECT provider, activity_date, if(clicks > baseline, 'spike', 'drop') AS kind, clicks, baseline
 FROM days
-WHERE activity_date >= first_day + 14 AND abs(clicks - baseline) >= 5 AND (clicks > 2 * baseline OR 3 * clicks < baseline)
+WHERE activity_date >= first_day + 14 AND abs(clicks - baseline) >= 5
+    AND (clicks > 2 * baseline OR 3 * clicks < baseline)

@@ -1,5 +1,8 @@
 WITH monthly AS (
-    SELECT month_start, product_type, provider, count(*) AS clicks FROM ${click_rows} WHERE activity_date IS NOT NULL GROUP BY ALL
+    SELECT month_start, product_type, provider, count(*) AS clicks
+    FROM ${click_rows}
+    WHERE activity_date IS NOT NULL
+    GROUP BY ALL
 )
 SELECT m.*, m.clicks / sum(m.clicks) OVER (PARTITION BY m.month_start, m.product_type) AS type_share,
        rank() OVER (PARTITION BY m.month_start, m.product_type ORDER BY m.clicks DESC)::INT AS type_rank,

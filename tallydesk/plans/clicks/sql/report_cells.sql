@@ -11,7 +11,8 @@ WITH fed AS (
     UNION ALL
     SELECT *, if(regexp_matches(product_name, pattern), label, other_label), 'TOTAL', true FROM fed WHERE mode = 'regex'
 )
-SELECT month_start, report_id, provider, product_type, section, product, is_subtotal, metric, activity_date AS report_date,
+SELECT month_start, report_id, provider, product_type, section, product, is_subtotal, metric,
+       activity_date AS report_date,
        sum(CASE metric WHEN 'Clicks' THEN 1 WHEN 'Apps' THEN apps ELSE spend END)::DECIMAL(28, 2) AS value
 FROM (SELECT *, unnest(metrics) AS metric FROM blocks)
 GROUP BY month_start, report_id, provider, product_type, section, product, is_subtotal, metric, ROLLUP (activity_date)

@@ -104,10 +104,11 @@ def unusual_days(activity: DataFrame, as_of: date) -> DataFrame:
         .select("provider", "clicks", F.posexplode("days").alias("days_later", "activity_date"))
         .withColumn("clicks", F.when(F.col("days_later") == 0, F.col("clicks")).otherwise(0))
     )
+    days_before = by_day.rowsBetween(-BASELINE_DAYS, -1)
     recent, clicks, baseline = F.col("recent"), F.col("clicks"), F.col("baseline")
     kind = F.when(clicks > baseline * SPIKE_FACTOR, "spike").when(clicks * DROP_FACTOR < baseline, "drop")
     return (
-        every_day.withColumn("recent", F.sort_array(F.collect_list(clicks).over(by_day.rowsBetween(-BASELINE_DAYS, -1))))
+        every_day.withColumn("recent", F.sort_array(F.collect_list(clicks).over(days_before)))
         .where(F.size(recent) == BASELINE_DAYS)
         .withColumn("baseline", (F.get(recent, (BASELINE_DAYS - 1) // 2) + F.get(recent, BASELINE_DAYS // 2)) / 2)
         .where(kind.isNotNull() & (F.abs(clicks - baseline) >= MIN_DIFFERENCE))
@@ -135,7 +136,9 @@ def provider_month_over_month(spark: SparkSession, data_dir: str, settings: Sett
     return provider_trends(read_table(spark, data_dir, "activity"))
 
 
-def top_products_by_spend(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, count: int = 10) -> DataFrame:
+def top_products_by_spend(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, count: int = 10
+) -> DataFrame:
     """The ten products that earn most in each product type and month."""
     return top_earners(read_table(spark, data_dir, "activity"), count)
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallydesk.functions.dates import age_in_days
-from tallydesk.functions.product_types import LISTABLE_TYPES, base_type
+from tallydesk.functions.product_types import LISTABLE_TYPES, PRODUCT_KEY, base_type
 from tallydesk.functions.text import sorted_names, whole_number
 from tallydesk.functions.urls import page_link
 from tallydesk.operators.joins import look_up
@@ -107,10 +107,10 @@ def id_rows(entities: DataFrame) -> DataFrame:
 
 def with_product(references: DataFrame, products: DataFrame) -> DataFrame:
     """Add the id, provider and name of the product that ``product_type`` and ``wanted_id`` point to, or nulls."""
-    catalog = products.selectExpr(
-        "product_type AS catalog_type", "product_id AS wanted_id", "product_id", "provider_name AS provider", "product_name"
-    )
-    return references.withColumn("catalog_type", base_type("product_type")).join(catalog, ["catalog_type", "wanted_id"], "left")
+    key = ["catalog_type", "wanted_id"]
+    catalog = products.select(*PRODUCT_KEY, "product_id", "provider_name", "product_name")
+    typed = references.withColumn("catalog_type", base_type("product_type"))
+    return typed.join(catalog.toDF(*key, "product_id", "provider", "product_name"), key, "left")
 
 
 def resolve_references(cms: Cms, products: DataFrame) -> DataFrame:

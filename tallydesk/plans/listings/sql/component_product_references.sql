@@ -4,7 +4,9 @@ WITH types AS (
     JOIN ${listable_types} ON published_content = product_type
     WHERE cms_component_prop_id IN (81, 381)
 ), ids AS (
-    SELECT *, if(regexp_full_match(published_content, ' *[+-]?[0-9]+ *'), try_cast(published_content AS BIGINT), NULL) AS wanted
+    SELECT *,
+           if(regexp_full_match(published_content, ' *[+-]?[0-9]+ *'), try_cast(published_content AS BIGINT), NULL)
+               AS wanted
     FROM cms_entities
     WHERE cms_component_prop_id IN (83, 382) AND published_content IS NOT NULL
 )

@@ -28,7 +28,8 @@ class ActivityStore:
         check_schema(feed, "activity")
         has_date, has_source = F.col("activity_date").isNotNull(), F.col("source").isNotNull()
         usable = feed.where(has_date & has_source).withColumn("load_id", F.lit(load_id))
-        rejected = feed.where(~has_date | ~has_source).withColumn("reason", F.when(has_date, "no_source").otherwise("no_date"))
+        reason = F.when(has_date, "no_source").otherwise("no_date")
+        rejected = feed.where(~has_date | ~has_source).withColumn("reason", reason)
         delivered_before = [(day, load) for day, load in self.table.locations() if load == load_id]
         run_together(
             feed.sparkSession,

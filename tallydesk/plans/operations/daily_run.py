@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallydesk.functions.dates import month_to_date, run_stamp
-from tallydesk.plans.changes.report import open_change_report, run_change_report, run_id
+from tallydesk.plans.changes.report import open_change_report, run_change_report
 from tallydesk.plans.clicks.daily_job import run_click_job
 from tallydesk.plans.clicks.store import ClickStore
 from tallydesk.plans.listings.cms import CMS_TABLES
@@ -61,9 +61,8 @@ def _changes(spark: SparkSession, data_dir: str, settings: Settings) -> Outputs:
     if JobStatus(spark, settings.output_dir, "listings").current() != "success":
         raise RuntimeError("The change job needs the snapshot of a successful listings job")
     inputs, logs = open_change_report(spark, data_dir, settings)
-    run_change_report(inputs, logs, settings)
-    run = run_id(settings.run_time)
-    return {"change_worklist": logs.worklist.read_run(run), "change_details": logs.details.read_run(run)}
+    logged = run_change_report(inputs, logs, settings)
+    return {"change_worklist": logged.worklist, "change_details": logged.details}
 
 
 @dataclass(frozen=True)
@@ -80,6 +79,16 @@ JOBS = (
 )
 
 
+def _output_summary(job: Job, output: str, rows: DataFrame, record: dict[str, str]) -> DataFrame:
+    return rows.agg(
+        F.lit(job.name).alias("job"),
+        F.lit(output).alias("output"),
+        F.count("*").alias("row_count"),
+        F.lit(record["status"]).alias("status"),
+        F.lit(record["run_stamp"]).alias("run_stamp"),
+    )
+
+
 def scheduled_reports_run(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Run the click, listings and change jobs in order; return the status and size of every output.
 
@@ -99,10 +108,8 @@ def scheduled_reports_run(spark: SparkSession, data_dir: str, settings: Settings
             error.add_note(f"in the {job.name} job")
             failures.append(error)
         else:
-            recorded = status.history.latest()
-            for output, rows in outputs.items():
-                described = [F.lit(job.name), F.lit(output), F.count("*"), F.lit(recorded["status"]), F.lit(recorded["run_stamp"])]
-                counts.append(rows.agg(*described).toDF("job", "output", "row_count", "status", "run_stamp"))
+            record = status.history.latest()
+            counts += [_output_summary(job, output, rows, record) for output, rows in outputs.items()]
     if failures:
         raise ExceptionGroup(f"The run of {stamp} failed", failures)
     return reduce(DataFrame.unionByName, counts)

@@ -20,7 +20,8 @@ WITH pointers (reference_name, target, id) AS (
     LEFT JOIN targets t ON t.target = p.target AND t.id = p.id
 )
 SELECT reference_name, count(is_null) AS total_rows, count(*) FILTER (is_null) AS null_rows,
-       count(*) FILTER (is_dangling) AS dangling_rows, count(DISTINCT (target, id)) FILTER (is_dangling) AS dangling_keys
+       count(*) FILTER (is_dangling) AS dangling_rows,
+       count(DISTINCT (target, id)) FILTER (is_dangling) AS dangling_keys
 FROM unnest([
     'cms_entities.cms_page_id', 'cms_authors_pages.cms_page_id', 'cms_entities.cms_component_entity_id',
     'cms_authors_pages.cms_author_id', 'cms_pages.updater_id', 'cms_pages.cms_template_id', 'link_versions.link_id',

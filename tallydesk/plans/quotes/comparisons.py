@@ -14,18 +14,18 @@ from tallydesk.plans.quotes.responses import (
     benefit_fields,
     classify,
     products_in_envelopes,
+    read_responses,
     record_count,
     records,
 )
 from tallydesk.settings import DEFAULTS, Settings
 from tallydesk.sources.folders import materialize
-from tallydesk.sources.tables import read_table
 
 
 def offers(responses: DataFrame, **parameters: str) -> DataFrame:
     """The records that have a price. Each keyword adds a column from a parameter of the request URL."""
-    requests = responses.withColumns({column: query_parameter("request_url", name) for column, name in parameters.items()})
-    return records(classify(requests)).where("price_cents IS NOT NULL")
+    requested = {column: query_parameter("request_url", name) for column, name in parameters.items()}
+    return records(classify(responses.withColumns(requested))).where("price_cents IS NOT NULL")
 
 
 def cheapest_offers(responses: DataFrame) -> DataFrame:
@@ -34,11 +34,12 @@ def cheapest_offers(responses: DataFrame) -> DataFrame:
     Offers are first reduced to one per insurer, so a search that was retried endlessly stays small.
     """
     search = ["search_id", "currency"]
+    offer = F.struct("price_cents", "response_id", "position", "plan")
     per_insurer = (
         offers(responses, search_id="search")
         .where("insurer IS NOT NULL AND search_id != ''")
         .groupBy(*search, "insurer")
-        .agg(F.count("*").alias("offers"), F.min(F.struct("price_cents", "response_id", "position", "plan")).alias("best"))
+        .agg(F.count("*").alias("offers"), F.min(offer).alias("best"))
         .withColumn("place", F.row_number().over(Window.partitionBy(*search).orderBy("best")))
     )
 
@@ -81,12 +82,14 @@ def benefit_coverage(responses: DataFrame) -> DataFrame:
         fields = benefit_fields(benefit)
         is_capped = ~fields["cap_text"].eqNullSafe("unlimited")
         return F.struct(
-            F.lower(fields["benefit_name"]).alias("benefit"), is_capped.alias("is_capped"), fields["cap_amount"].alias("cap")
+            F.lower(fields["benefit_name"]).alias("benefit"),
+            is_capped.alias("is_capped"),
+            fields["cap_amount"].alias("cap"),
         )
 
     products = products_in_envelopes(responses, exact_numbers=True).where("insurer IS NOT NULL")
     # Sorted, the mentions of a benefit are neighbours and an unlimited one comes first.
-    mentions = computed_once(products.select("insurer", "benefits"), mentions=F.sort_array(F.transform("benefits", mention)))
+    mentions = computed_once(products, mentions=F.sort_array(F.transform("benefits", mention)))
     is_first = ~F.col("mention.benefit").eqNullSafe(F.get("mentions", F.col("index") - 1)["benefit"])
     counts = materialize(
         mentions.select("insurer", "mentions", F.posexplode_outer("mentions").alias("index", "mention"))
@@ -142,24 +145,24 @@ def retries(responses: DataFrame) -> DataFrame:
 
 def cheapest_quote_per_search(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Compare the insurers' answers to each search: the cheapest offer and the best price of any rival."""
-    return cheapest_offers(read_table(spark, data_dir, "quote_responses"))
+    return cheapest_offers(read_responses(spark, data_dir))
 
 
 def approx_quote_price_bands(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Estimate the low, middle and high quoted price for each insurer and destination."""
-    return price_bands(read_table(spark, data_dir, "quote_responses"))
+    return price_bands(read_responses(spark, data_dir))
 
 
 def insurer_benefit_comparison(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Compare insurers by how often their products include each benefit, and by the caps they set."""
-    return benefit_coverage(read_table(spark, data_dir, "quote_responses"))
+    return benefit_coverage(read_responses(spark, data_dir))
 
 
 def insurer_daily_health(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Track per local day how many of each insurer's responses were usable, empty or broken."""
-    return daily_health(read_table(spark, data_dir, "quote_responses"), settings.time_zone)
+    return daily_health(read_responses(spark, data_dir), settings.time_zone)
 
 
 def quote_retry_audit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Count each insurer's repeated answers, which weigh double in offer counts and price bands."""
-    return retries(read_table(spark, data_dir, "quote_responses"))
+    return retries(read_responses(spark, data_dir))

@@ -15,6 +15,7 @@ from tallydesk.plans.quotes.responses import (
     UNUSABLE_STATUSES,
     Shape,
     classify,
+    read_responses,
     record_count,
     records,
 )
@@ -23,7 +24,6 @@ from tallydesk.sources.csv_files import CSV
 from tallydesk.sources.folders import cached, materialize, output_folder
 from tallydesk.sources.run_log import RunLog
 from tallydesk.sources.sliced_table import PARQUET, FileFormat, SlicedTable
-from tallydesk.sources.tables import read_table
 
 # The columns of the CSV export.
 QUOTE_LEAVES = [
@@ -52,14 +52,14 @@ class QuoteExports:
 
     def add_priced_records(self, run: str, responses: DataFrame) -> None:
         """Export the plan and price of the records of all shapes."""
-        self._add(run, classify(responses), None, [F.col(name) for name in RECORD_COLUMNS])
+        self._add(run, classify(responses), None, RECORD_COLUMNS)
 
     def add_quote_leaves(self, run: str, responses: DataFrame) -> None:
         """Export every leaf of the quotes-shaped records as text, under its dotted name."""
         leaves = [json_text(F.col(f"fields.{leaf}")).alias(leaf) for leaf in QUOTE_LEAVES]
-        self._add(run, classify(responses, exact_numbers=True), QUOTES, [F.col("response_id"), F.col("position"), *leaves])
+        self._add(run, classify(responses, exact_numbers=True), QUOTES, ["response_id", "position", *leaves])
 
-    def _add(self, run: str, classified: DataFrame, shape: Shape | None, columns: list[Column]) -> None:
+    def _add(self, run: str, classified: DataFrame, shape: Shape | None, columns: Sequence[Column | str]) -> None:
         """Parse once for both outputs; only the flat rows and the unusable texts are cached."""
         rows = records(_with_unusable_text(classified), shape, keep=_is_unusable())
         with cached(rows.select(*columns, "status", RAW_TEXT)) as flat:
@@ -89,14 +89,14 @@ def validate_responses(responses: DataFrame, quarantine: SlicedTable) -> DataFra
 def quote_response_validation(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Classify every insurer response by shape, and quarantine those that can't be flattened."""
     quarantine = SlicedTable(spark, f"{output_folder(spark, settings)}/unusable_responses")
-    return validate_responses(read_table(spark, data_dir, "quote_responses"), quarantine)
+    return validate_responses(read_responses(spark, data_dir), quarantine)
 
 
 def flatten_quote_responses(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store all insurers' answers, in all three shapes, as one flat table of priced records."""
     exports = QuoteExports(spark, f"{output_folder(spark, settings)}/quote_records")
     run = run_stamp(settings.run_time, settings.time_zone)
-    exports.add_priced_records(run, read_table(spark, data_dir, "quote_responses"))
+    exports.add_priced_records(run, read_responses(spark, data_dir))
     return exports.records.read_run(run)
 
 
@@ -108,7 +108,7 @@ def quotes_csv_export(
 ) -> DataFrame:
     """Export the quotes known at each instant to a CSV named by its local minute; return all exports."""
     exports = QuoteExports(spark, f"{output_folder(spark, settings)}/quotes_csv", CSV)
-    responses = read_table(spark, data_dir, "quote_responses")
+    responses = read_responses(spark, data_dir)
     for instant in instants:
         known = responses.where(F.col("created_at") <= clock_literal(instant.astimezone(UTC).replace(tzinfo=None)))
         exports.add_quote_leaves(run_stamp(instant, settings.time_zone), known)

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from tallydesk.functions.dates import clock_literal, month_to_date
 from tallydesk.functions.json_values import digits
 from tallydesk.plans.quotes.comparisons import offers
+from tallydesk.plans.quotes.responses import read_responses
 from tallydesk.settings import DEFAULTS, Settings
 from tallydesk.sources.folders import materialize, output_folder
 from tallydesk.sources.models import ModelStore
-from tallydesk.sources.tables import read_table
 
 CATEGORIES = ["insurer", "plan", "currency", "dest"]
 # The numbers in a request, each with a typical value, which stands in for an unreadable one, and the
@@ -85,4 +85,4 @@ def quote_price_model(spark: SparkSession, data_dir: str, settings: Settings = D
     """Learn from earlier months what insurers charge for a trip, and estimate this month's prices."""
     models = ModelStore(spark, f"{output_folder(spark, settings)}/price_model")
     split = datetime.combine(month_to_date(settings.as_of).start, time.min)
-    return train_and_predict(models, read_table(spark, data_dir, "quote_responses"), split)
+    return train_and_predict(models, read_responses(spark, data_dir), split)

@@ -20,10 +20,12 @@ from tallydesk.functions.json_values import (
 from tallydesk.functions.urls import url_host
 from tallydesk.operators.nested import computed_once, explode_objects, with_document
 from tallydesk.settings import DEFAULTS, Settings
-from tallydesk.sources.tables import read_table
+from tallydesk.sources.tables import on_all_cores, read_table
 
 RAW_TEXT = "third_party_response"
 PRICED_FIELDS = "plan: variant, price: struct<cents: variant, currency: variant>"
+TRIP_SCHEMA = "struct<reference: variant, trip: struct<destination: variant, days: variant>>"
+BENEFIT_SCHEMA = "struct<name: variant, cap: variant>"
 RECORD_COLUMNS = ["response_id", "position", "shape", "insurer", "plan", "price_cents", "currency"]
 
 
@@ -53,6 +55,11 @@ BROKEN_STATUSES = ["missing", "malformed"]
 UNUSABLE_STATUSES = [*BROKEN_STATUSES, "other"]
 
 
+def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All responses, ready for parsing. They compress so well that a small file can be a lot of work."""
+    return on_all_cores(read_table(spark, data_dir, "quote_responses"), "id")
+
+
 def with_insurer(responses: DataFrame) -> DataFrame:
     """Responses keyed by ``response_id``, with the host that was asked as ``insurer``."""
     return responses.withColumnRenamed("id", "response_id").withColumn("insurer", url_host("request_url"))
@@ -60,8 +67,12 @@ def with_insurer(responses: DataFrame) -> DataFrame:
 
 def classify(responses: DataFrame, exact_numbers: bool = False) -> DataFrame:
     """Add ``document``, ``status`` (a shape's name or why it is unusable) and ``elements``, its record array."""
-    found = [F.struct(F.lit(shape.name).alias("name"), json_elements("document", shape.path).alias("elements")) for shape in SHAPES]
-    first_found = F.coalesce(*[F.when(shape["elements"].isNotNull(), shape) for shape in found])
+
+    def if_found(shape: Shape) -> Column:
+        elements = json_elements("document", shape.path)
+        return F.when(elements.isNotNull(), F.struct(F.lit(shape.name).alias("name"), elements.alias("elements")))
+
+    first_found = F.coalesce(*map(if_found, SHAPES))
     status = (
         F.when(F.col("document").isNotNull(), F.coalesce("_shape.name", F.lit("other")))
         .when(F.col(RAW_TEXT).rlike(r"\S"), "malformed")
@@ -95,7 +106,7 @@ def records(classified: DataFrame, shape: Shape | None = None, keep: Column | No
 
 def premiums_with_trip(responses: DataFrame) -> DataFrame:
     """The records of premiums-shaped responses, beside the trip from the top of their document."""
-    head = F.try_variant_get("document", "$", "struct<reference: variant, trip: struct<destination: variant, days: variant>>")
+    head = F.try_variant_get("document", "$", TRIP_SCHEMA)
     trip = {
         "quote_reference": json_string(head["reference"]),
         "trip_destination": json_string(head["trip"]["destination"]),
@@ -120,7 +131,7 @@ def products_in_envelopes(responses: DataFrame, exact_numbers: bool = False) ->
 
 def benefit_fields(benefit: Column) -> dict[str, Column]:
     """The name and cap of a benefit. A cap such as ``unlimited`` has a text but no amount."""
-    fields = F.try_variant_get(benefit, "$", "struct<name: variant, cap: variant>")
+    fields = F.try_variant_get(benefit, "$", BENEFIT_SCHEMA)
     cap = json_string_or_number(fields["cap"])
     return {"benefit_name": json_string(fields["name"]), "cap_text": cap, "cap_amount": digits(cap)}
 
@@ -137,7 +148,8 @@ def benefits_in_envelopes(responses: DataFrame) -> DataFrame:
     products = products_in_envelopes(responses, exact_numbers=True)
     benefits = explode_objects(products, F.col("benefits"), "benefit_position", "benefit")
     fields = benefit_fields(F.col("benefit"))
-    return benefits.withColumns(fields).select("response_id", "product_position", "benefit_position", "insurer", "code", *fields)
+    place = ["response_id", "product_position", "benefit_position"]
+    return benefits.withColumns(fields).select(*place, "insurer", "code", *fields)
 
 
 def quote_response_lookup(
@@ -150,14 +162,14 @@ def quote_response_lookup(
 
 def quote_premiums_with_trip(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each premium of the premiums-shaped responses in its own row, beside its trip."""
-    return premiums_with_trip(read_table(spark, data_dir, "quote_responses"))
+    return premiums_with_trip(read_responses(spark, data_dir))
 
 
 def envelope_products(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The products buried in envelope-shaped responses, each with the ordered names of its benefits."""
-    return with_benefit_names(products_in_envelopes(read_table(spark, data_dir, "quote_responses")))
+    return with_benefit_names(products_in_envelopes(read_responses(spark, data_dir)))
 
 
 def envelope_benefits(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Envelope-shaped responses unnested two levels deep: one row per benefit of each product."""
-    return benefits_in_envelopes(read_table(spark, data_dir, "quote_responses"))
+    return benefits_in_envelopes(read_responses(spark, data_dir))

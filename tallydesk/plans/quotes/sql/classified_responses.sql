@@ -19,5 +19,6 @@ SELECT *,
            WHEN document IS NULL THEN 'malformed'
            ELSE coalesce(first_shape.name, 'other')
        END AS status,
-       if(json_type(first_shape.found) = 'OBJECT', [first_shape.found], json_extract(first_shape.found, '$[*]')) AS elements
+       if(json_type(first_shape.found) = 'OBJECT', [first_shape.found], json_extract(first_shape.found, '$[*]'))
+           AS elements
 FROM parsed

@@ -1,4 +1,5 @@
-SELECT (created_at AT TIME ZONE 'UTC' AT TIME ZONE 'Australia/Sydney')::DATE AS local_date, insurer, count(*) AS responses,
+SELECT (created_at AT TIME ZONE 'UTC' AT TIME ZONE 'Australia/Sydney')::DATE AS local_date, insurer,
+       count(*) AS responses,
        count(*) FILTER (records > 0) AS usable,
        count(*) FILTER (records = 0 AND status NOT IN ('missing', 'malformed')) AS no_offer,
        count(*) FILTER (status IN ('missing', 'malformed')) AS broken,

@@ -2,7 +2,8 @@
 SELECT *, status AS shape,
        if(json_type(record, '$.plan') = 'VARCHAR', record ->> '$.plan', NULL) AS plan,
        if(
-           json_type(record, '$.price.cents') IN ('BIGINT', 'UBIGINT') OR regexp_full_match(record -> '$.price.cents', '"[0-9]+"'),
+           json_type(record, '$.price.cents') IN ('BIGINT', 'UBIGINT')
+               OR regexp_full_match(record -> '$.price.cents', '"[0-9]+"'),
            try_cast(record ->> '$.price.cents' AS BIGINT),
            NULL
        ) AS price_cents,

@@ -53,6 +53,12 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(table_path(data_dir, table))
 
 
+def on_all_cores(scan: DataFrame, unique_column: str) -> DataFrame:
+    """Spread a scan over all cores before costly work per row. One with enough splits is left as it is."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, unique_column) if scan.rdd.getNumPartitions() <= cores // 2 else scan
+
+
 def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000) -> DataFrame:
     """Read the Parquet files that land in a folder as a stream of one table's rows."""
     return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)

@@ -8,6 +8,7 @@ from tallydesk.functions.dates import Period, month_to_date
 from tallydesk.operators.joins import join_null_safe
 from tallydesk.operators.merging import aggregate_by
 from tallydesk.plans.clicks.metrics import (
+    CLICK_SOURCE,
     DAILY_KEY,
     MEASURES,
     daily_metrics_table,
@@ -26,6 +27,11 @@ from tallydesk.sources.tables import read_table
 from tallydesk.streaming.job import StreamJob, batch_name
 
 
+def _for_metrics(stream: DataFrame) -> DataFrame:
+    columns = ["source", "activity_date", "provider_name", "product_type", "product_name"]
+    return stream.where(F.col("source") == CLICK_SOURCE).select(*columns, "converted", "earnings_per_e2e")
+
+
 class DailyMetricsStream(StreamJob):
     """Keeps the clicks, applications and spend per day and product up to date."""
 
@@ -36,6 +42,9 @@ class DailyMetricsStream(StreamJob):
         super().__init__(spark, folder)
         self.metrics = daily_metrics_table(spark, folder)
 
+    def narrow(self, stream: DataFrame) -> DataFrame:
+        return _for_metrics(stream)
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         merge_daily_metrics(self.metrics, batch, load=batch_id)
 
@@ -71,9 +80,12 @@ class ProviderReportStream(StreamJob):
             publish_cells(self.store, cells, report_slices(report_ids(self.rules), self.period))
         return super().start(stream, every)
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
+    def narrow(self, stream: DataFrame) -> DataFrame:
         # Clicks after the period's end are kept too, for when the job is resumed with a later period.
-        merge_daily_metrics(self.metrics, batch.where(F.col("activity_date") >= self.period.start), load=batch_id)
+        return _for_metrics(stream).where(F.col("activity_date") >= self.period.start)
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        merge_daily_metrics(self.metrics, batch, load=batch_id)
         daily = self._period_metrics()
         touched = daily.where(F.col("last_load") == batch_id).select("provider", "product_type").distinct()
         affected = self.rules.join(touched, ["provider", "product_type"], "left_semi").select("report_id")
@@ -101,11 +113,14 @@ class BillableClicksStream(StreamJob):
         super().__init__(spark, folder)
         self.clicks = SlicedTable(spark, f"{folder}/clicks", ["loaded_on", "batch"])
 
+    def narrow(self, stream: DataFrame) -> DataFrame:
+        return dated_clicks(stream).select(*stream.columns)
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         name = batch_name(batch_id)
         if self.clicks.has_applied(name):
             return
-        arrived = dated_clicks(batch).select(*batch.columns, F.to_date("loaded_at").alias("loaded_on"))
+        arrived = batch.withColumn("loaded_on", F.to_date("loaded_at"))
         new = arrived.distinct()
         if self.clicks.exists():
             days = set(slices_of(arrived, ["loaded_on"]))
@@ -128,9 +143,12 @@ class RollingPageviewsStream(StreamJob):
         super().__init__(spark, folder)
         self.windows = SlicedTable(spark, f"{folder}/windows", ["window_start"])
 
+    def narrow(self, stream: DataFrame) -> DataFrame:
+        return page_views(stream).where("activity_date IS NOT NULL").select("page", "activity_date", "sub_channel")
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         # Views are counted per day first, so it is the counts that are copied to seven windows.
-        daily = page_views(batch).where("activity_date IS NOT NULL").groupBy("page", "activity_date").agg(*view_counts())
+        daily = batch.groupBy("page", "activity_date").agg(*view_counts())
         starts = F.sequence(F.date_sub("activity_date", WINDOW_DAYS - 1), "activity_date")
         delta = daily.select("page", F.explode(starts).alias("window_start"), *VIEW_COUNTS)
         add_up = aggregate_by(["page", "window_start"], *[F.sum(count).alias(count) for count in VIEW_COUNTS])

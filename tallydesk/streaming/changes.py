@@ -92,15 +92,17 @@ class OpenWorklistStream(StreamJob):
     def fixed_inputs(cls, spark: SparkSession, data_dir: str, settings: Settings) -> dict:
         return {"listings": current_listings(spark, data_dir, settings)}
 
+    def narrow(self, stream: DataFrame) -> DataFrame:
+        return committed_changes(stream).select(*PRODUCT_KEY, "field_name", "updated_at").dropna()
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         name = batch_name(batch_id)
-        changes = committed_changes(batch).where("product_id IS NOT NULL")
-        touched = slices_of(self._bucketed(changes), ["bucket"])
+        touched = slices_of(self._bucketed(batch), ["bucket"])
 
         add_up = aggregate_by(["bucket", *PRODUCT_KEY, *FIELD_DAY], *field_count_totals())
-        self.counts.merge(self._bucketed(field_counts(changes)), add_up, name, touched)
+        self.counts.merge(self._bucketed(field_counts(batch)), add_up, name, touched)
 
-        counts = self.counts.read(touched).join(changes.select(*PRODUCT_KEY).distinct(), PRODUCT_KEY, "left_semi")
+        counts = self.counts.read(touched).join(batch.select(*PRODUCT_KEY).distinct(), PRODUCT_KEY, "left_semi")
         entries = look_up(self.pages, changed_fields(counts, PRODUCT_KEY), PRODUCT_KEY)
         self.entries.merge(self._bucketed(entries), replace_by(self.entry_key), name, touched)
 

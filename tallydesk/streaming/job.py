@@ -36,6 +36,10 @@ class StreamJob(ABC):
         """The constructor's further arguments."""
         return {}
 
+    def narrow(self, stream: DataFrame) -> DataFrame:
+        """The rows and columns that the job needs. Only what is dropped here is kept out of the scan."""
+        return stream
+
     @abstractmethod
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Apply one micro-batch. Applying it again, after a stop at any point, must change nothing."""
@@ -47,8 +51,9 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Resume from the saved progress: at an interval such as ``5 minutes``, or until nothing is left."""
         check_schema(stream, self.source_table)
-        writer = stream.writeStream.foreachBatch(self.process).option("checkpointLocation", f"{self.folder}/progress")
-        return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+        writer = self.narrow(stream).writeStream.foreachBatch(self.process)
+        writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+        return writer.start(checkpointLocation=f"{self.folder}/progress")
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process everything that has arrived, stop, and return the `result`."""

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallydesk.plans.quotes.exports import QuoteExports
 from tallydesk.plans.quotes.responses import RECORD_COLUMNS
+from tallydesk.sources.tables import on_all_cores
 from tallydesk.streaming.job import StreamJob, batch_name
 
 
@@ -18,7 +19,7 @@ class QuoteRecordsStream(StreamJob):
         self.exports = QuoteExports(spark, folder)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.exports.add_priced_records(batch_name(batch_id), batch)
+        self.exports.add_priced_records(batch_name(batch_id), on_all_cores(batch, "id"))
 
     def result(self) -> DataFrame:
         return self.exports.records.read().select(*RECORD_COLUMNS)

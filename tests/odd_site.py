@@ -11,6 +11,8 @@ from decimal import Decimal
 PROVIDERS = ["Acme Bank", "Acme Bank", "ACME BANK", "Acme Bank ", "Écu & Co", "", None]
 TYPES = ["HomeLoan", "HomeLoan", "PersonalLoan", "PetInsurance", "InternationalMoneyTransfer", "Electricity"]
 NAMES = ["Basic", "basic", "Offset Plus", "Offset Plus Extra", "TOTAL", 'A "b", c\\\n', "特別😀", "Ａ", "", None]
+GROUPS = ["Home Range", None]
+CENTS = [100, 100, 250, -5, "0300", "-5", "on request", 1.5, 10**20]
 PATHS = ["/best-loans", "/BEST", "/x/best", "/guide", "/guide ", "/news", "/a", "/b", "/c", "", "/gts/1", None]
 CHANNELS = ["Search(Google)", "Search(Bing)", "Search", "Organic", "Direct", "direct", "", None]
 VALUES = ["--- 5.5\n", "--- '6.1'\n", "---\n- a\n- b\n", "a---b", "5.5\n", "--- x\r\n", "", None]
@@ -39,7 +41,7 @@ def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
     pick = random.Random(seed).choice
     keys = [(product_type, number) for product_type in dict.fromkeys(TYPES) for number in range(1, 9)]
     products = [
-        (number, product_type, pick(NAMES), pick([1, None]), pick(PROVIDERS), pick([7, None]), pick(["Home Range", None]))
+        (number, product_type, pick(NAMES), pick([1, None]), pick(PROVIDERS), pick([7, None]), pick(GROUPS))
         for product_type, number in keys
     ]
     # A third of all references go to one product.
@@ -145,7 +147,7 @@ def _response(pick) -> str | None:
         return {"name": pick(["medical", "Medical", "bags", 5, None]), "cap": pick(["100", 250, "unlimited", -1, True])}
 
     def record():
-        price = {"cents": pick([100, 100, 250, -5, "0300", "-5", "on request", 1.5, 10**20]), "currency": pick(["AUD", 36])}
+        price = {"cents": pick(CENTS), "currency": pick(["AUD", 36])}
         return {
             "plan": pick(['Top "Max", é', "", 7, None]),
             "price": pick([price, price, price, 5]),
@@ -157,7 +159,11 @@ def _response(pick) -> str | None:
         }
 
     documents = [
-        {"reference": pick(["Q1", 1]), "trip": {"destination": "é", "days": pick([3, "4", "x"])}, "premiums": several(record)},
+        {
+            "reference": pick(["Q1", 1]),
+            "trip": {"destination": "é", "days": pick([3, "4", "x"])},
+            "premiums": several(record),
+        },
         {"meta": {"notes": {}, "agent": None}, "premiums": pick([None, 1]), "quotes": several(record)},
         {"Envelope": {"Body": {"policyResponse": {"products": {"product": several(record)}}}}},
     ]

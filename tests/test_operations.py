@@ -59,7 +59,8 @@ def test_a_failed_job_fails_the_run_but_only_stops_what_depends_on_it(spark, tmp
         scheduled_reports_run(spark, data, settings)
     assert [type(error) for error in raised.value.exceptions] == [SchemaError, RuntimeError]
     assert [JobStatus(spark, settings.output_dir, job.name).current() for job in JOBS] == ["success", "error", "error"]
-    assert sorted(ClickStore(spark, settings.output_dir).sheets.locations()) == [("r", "April 2024"), ("r", "March 2024")]
+    sheets = ClickStore(spark, settings.output_dir).sheets
+    assert sorted(sheets.locations()) == [("r", "April 2024"), ("r", "March 2024")]
     assert not list((tmp_path / "out").glob("listings*"))
 
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tallydesk.operators import graphs, ordering, similarity, sketches
+from tallydesk.operators import components, ordering, page_rank, similarity, sketches
 from tallydesk.operators.joins import look_up
 from tests.support import assert_same_rows, configured, executed_plan, frame, rows_of
 
@@ -62,13 +62,15 @@ def test_a_lookup_lets_spark_split_a_hot_key(scattered):
         assert "skew=true" in executed_plan(joined)
 
 
-def test_components_of_a_long_chain_a_star_and_a_loop(spark):
+@pytest.mark.parametrize("batches_in_memory", [1, 100])
+def test_components_of_a_long_chain_a_star_and_a_loop(spark, batches_in_memory):
     chain = [(node, node + 1) for node in range(60)]
     star = [(100, leaf) for leaf in range(101, 140)]
     edges = frame(spark, "a int, b int", [*chain, *star, *star, (200, 200), (301, 300)])
     members = defaultdict(set)
-    for node, component in graphs.connected_components(edges).collect():
-        members[component].add(node)
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "8"}):
+        for node, component in components.connected_components(edges, batches_in_memory).collect():
+            members[component].add(node)
     assert sorted(members.values(), key=min) == [set(range(61)), set(range(100, 140)), {300, 301}]
     assert all(label in nodes for label, nodes in members.items())
 
@@ -88,7 +90,7 @@ def test_salted_score_spreading_equals_brute_force(spark):
             page_scores[page] += 0.8 * scores[product] / pages_of[product]
 
     inputs = frame(spark, "page int, product int", edges), frame(spark, "page int, base double", bases.items())
-    result = graphs.spread_scores(*inputs, ["page"], ["product"], iterations=3, damping=0.8, edges_per_part=2)
+    result = page_rank.spread_scores(*inputs, ["page"], ["product"], iterations=3, damping=0.8, edges_per_part=2)
     assert_same_rows(rows_of(result), [(product, pages_of[product], score) for product, score in scores.items()])
 
 

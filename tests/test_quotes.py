@@ -48,7 +48,8 @@ def test_a_bad_leaf_costs_nothing_but_itself(spark):
     quotes = [f'{{"plan":"\\u00e9","price":{{"cents":{cents},"currency":36}}}}' for cents in prices]
     text = '{"quotes":[' + ",".join([*quotes, "null", '{"plan":{},"price":"free"}']) + "]}"
     found = rows_of(records(classify(responses(spark, text))), "position", "plan", "price_cents", "currency")
-    assert found == [(0, "é", -5, None), (1, "é", 7, None), *[(n, "é", None, None) for n in range(2, 8)], (9, *[None] * 3)]
+    unpriced = [(position, "é", None, None) for position in range(2, 8)]
+    assert found == [(0, "é", -5, None), (1, "é", 7, None), *unpriced, (9, None, None, None)]
 
 
 def test_a_lone_benefit_is_an_array_of_one_and_caps_keep_their_spelling(spark):

@@ -22,7 +22,8 @@ from tallydesk.streaming.job import StreamJob
 from tests.support import Stop, assert_matches_sql, rows_of, run_sql
 
 RECENT_PAGES = """(
-    SELECT DISTINCT product_type, product_id, page_link, page_last_updated FROM ${page_listings_report} WHERE recency = 3
+    SELECT DISTINCT product_type, product_id, page_link, page_last_updated
+    FROM ${page_listings_report} WHERE recency = 3
 )"""
 
 
@@ -75,13 +76,14 @@ def test_the_stored_table_equals_the_batch_query(jobs, odd_dir, name, batch_quer
 
 def test_unusable_responses_are_quarantined_once(jobs, odd_dir):
     quarantine = jobs["quote_records"].result().exports.quarantine.read().select("response_id", "status")
-    unusable = "SELECT response_id, status FROM ${classified_responses} WHERE status IN ('missing', 'malformed', 'other')"
+    unusable = "SELECT response_id, status FROM ${classified_responses} WHERE first_shape IS NULL"
     assert_matches_sql(quarantine, odd_dir, expand(unusable))
 
 
 def test_copies_in_different_batches_are_billed_once(jobs, odd_dir):
     stored = jobs["billable_clicks"].result().clicks.read().drop("loaded_on", "batch")
-    assert_matches_sql(stored, odd_dir, "SELECT DISTINCT * FROM activity WHERE source = 'gts' AND activity_date NOTNULL")
+    distinct = "SELECT DISTINCT * FROM activity WHERE source = 'gts' AND activity_date IS NOT NULL"
+    assert_matches_sql(stored, odd_dir, distinct)
 
 
 def test_every_view_is_in_seven_windows(jobs, odd_dir):
@@ -100,12 +102,16 @@ def test_an_older_link_version_that_arrives_later_changes_nothing(jobs, odd_dir)
 
 def test_every_change_is_logged_once_on_each_of_its_pages(jobs, odd_dir):
     job = jobs["change_report"].result()
-    details = f"SELECT * EXCLUDE (run_timestamp, changed_at, due_at) FROM ${{described_changes}} SEMI JOIN {RECENT_PAGES}"
-    assert_matches_sql(job.result(), odd_dir, expand(f"{details} USING (product_type, product_id)"))
+    details = f"""
+        SELECT * EXCLUDE (run_timestamp, changed_at, due_at)
+        FROM ${{described_changes}} SEMI JOIN {RECENT_PAGES} USING (product_type, product_id)"""
+    assert_matches_sql(job.result(), odd_dir, expand(details))
 
     worklist = job.logs.worklist.read()
     logged = worklist.select("page_link", F.explode(F.split("changed_fields", ", ")))
-    edits = f"SELECT page_link, field_name FROM ${{committed_changes}} JOIN {RECENT_PAGES} USING (product_type, product_id)"
+    edits = f"""
+        SELECT page_link, field_name
+        FROM ${{committed_changes}} JOIN {RECENT_PAGES} USING (product_type, product_id)"""
     assert Counter(rows_of(logged)) == Counter(run_sql(odd_dir, expand(edits))[1])
     announced = job.logs.notifications.read(NOTIFICATION_SCHEMA).agg(F.sum("changes"), F.sum("pages"))
     assert rows_of(announced) == [(job.result().count(), worklist.count())]
