@@ -81,6 +81,7 @@ def run_sql(data_dir: str, statement: str) -> tuple[list[str], list[tuple]]:
 
 def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None:
     columns, expected = run_sql(data_dir, statement)
+    assert expected, "the input gives the query nothing to return"
     assert result.columns == columns
     assert_same_rows(rows_of(result), expected)
 
