@@ -1,11 +1,13 @@
-"""The command line: list the queries, run one, or run a streaming job."""
+"""The command line: list the queries, run one, run a streaming job, or fetch input from a database."""
 
 import argparse
 import importlib
 import inspect
+import json
 import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from pathlib import Path
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame
@@ -13,7 +15,8 @@ from pyspark.sql import DataFrame
 from tallydesk import plans
 from tallydesk.session import build_session
 from tallydesk.settings import DEFAULTS, Settings
-from tallydesk.sources.tables import read_feed
+from tallydesk.sources.database import Database, copy_table
+from tallydesk.sources.tables import SCHEMAS, read_feed
 from tallydesk.streaming import activity, changes, links, quotes
 
 STREAM_JOBS = {
@@ -75,6 +78,13 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("--feed", required=True, help="folder in which the source table's Parquet files land")
     stream.add_argument("--every", help="keep running at an interval such as '5 minutes' (default: catch up and stop)")
     stream.set_defaults(command=_stream)
+
+    fetch = commands.add_parser("fetch", help="copy an input table from a relational database")
+    fetch.add_argument("table", choices=[table for table in SCHEMAS if table != "report_rules"])
+    fetch.add_argument("--data", required=True, help="folder of the input tables")
+    fetch.add_argument("--database", required=True, type=Path, help="JSON file with url, options and connections")
+    fetch.add_argument("--source", help="the table or view to read (default: the one with the same name)")
+    fetch.set_defaults(command=_fetch)
     return parser
 
 
@@ -113,6 +123,11 @@ def _stream(arguments: argparse.Namespace) -> None:
     job.start(read_feed(spark, arguments.feed, job.source_table), arguments.every).awaitTermination()
 
 
+def _fetch(arguments: argparse.Namespace) -> None:
+    database = Database(**json.loads(arguments.database.read_text(encoding="utf-8")))
+    copy_table(build_session(), database, arguments.source or arguments.table, arguments.data, arguments.table)
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Run a command. A failure ends the process with a non-zero status."""
     arguments = build_parser().parse_args(argv)

@@ -16,10 +16,13 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows, in which one key may be hot, to a table that was computed per key.
 
-    Adaptive execution splits a hot key over many tasks, but only if both sides of the join come
-    straight from a shuffle of their own. A table that has just been grouped or joined on the key
-    would keep its partitioning and so prevent the split; passing its key through a one-row generator
-    makes Spark forget that partitioning. The table is broadcast only if Spark finds it small enough.
+    Adaptive execution splits a hot key over many tasks, but not if the join shares its partitioning with
+    the step before it, such as the aggregate that made the table, or with the step after it. This join
+    shares it with neither. The table is broadcast only if Spark finds it small enough.
     """
-    rekeyed = table.select(F.inline(F.array(F.struct(*keys))), *[name for name in table.columns if name not in keys])
-    return rows.join(rekeyed, list(keys), how)
+    return _rekeyed(rows.join(_rekeyed(table, keys), list(keys), how), keys)
+
+
+def _rekeyed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The same rows, keys first. The keys pass through a generator, so Spark forgets any partitioning by them."""
+    return rows.select(F.inline(F.array(F.struct(*keys))), *[name for name in rows.columns if name not in keys])

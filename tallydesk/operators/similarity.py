@@ -26,55 +26,59 @@ def most_similar(names: DataFrame, candidates: DataFrame, group: Sequence[str],
     Both inputs have the ``group`` columns and ``name``. The result adds ``candidate`` and
     ``similarity``, and leaves out names whose best similarity is below ``threshold``.
 
-    The result is exact. A candidate with similarity s lacks at most a share 1 - s of the name's
-    trigrams, so it must have one of the rarest few (Chaudhuri, Ganti and Kaushik, ICDE 2006).
-    The single rarest trigram is tried first. It usually finds a close match, and then only the
-    trigrams that could still lead to a closer one are tried; common trigrams are seldom joined on.
+    The result is exact. Each name is first compared with the candidates that share its rarest word or
+    trigram, which usually finds a close match. A closer one lacks only a few of the name's trigrams, so it
+    must have one of the rarest few (Chaudhuri, Ganti and Kaushik, ICDE 2006) and be of nearly the same
+    size. Only such candidates are compared next, so common trigrams are seldom joined on.
     """
     key = [*group, "name"]
-    index = _trigram_rows(candidates, group).toDF(*group, "candidate", "candidate_size", "trigram")
-    frequencies = index.groupBy(*group, "trigram").agg(F.count("*").alias("frequency"))
-
-    one_name = Window.partitionBy(*key)
-    probes = materialize(
-        look_up(_trigram_rows(names, group), frequencies, [*group, "trigram"]).select(
-            *key,
-            "size",
-            "trigram",
-            F.row_number().over(one_name.orderBy("frequency", "trigram")).alias("rarity"),
-            F.count("*").over(one_name).alias("known"),
-        )
-    )
-    # The most that a candidate can score if this is the rarest trigram it shares with the name.
-    shared_at_most = F.least(F.col("known") - F.col("rarity") + 1, "candidate_size")
-    ceiling = (F.col("known") - F.col("rarity") + 1) / F.col("size")
-
-    def matches(tried: DataFrame) -> DataFrame:
-        pairs = (
-            tried.where(ceiling >= threshold)
-            .join(index, [*group, "trigram"])
-            .where(_jaccard(shared_at_most) >= threshold)
-            .select(*key, "size", "candidate", "candidate_size")
-            .distinct()
-        )
+    index = _token_rows(candidates, group).toDF(*group, "candidate", "candidate_size", "token")
+    probes = materialize(_ranked_tokens(names, index, group))
+
+    def closest(tried: DataFrame, could_win: Column) -> DataFrame:
+        pairs = tried.join(index, [*group, "token"]).where(could_win)
+        distinct = pairs.select(*key, "size", "candidate", "candidate_size").distinct()
         shared = F.size(F.array_intersect(trigrams("name"), trigrams("candidate")))
-        return pairs.select(*key, "candidate", _jaccard(shared).alias("similarity"))
+        return distinct.select(*key, "candidate", _jaccard(shared).alias("similarity"))
 
-    first = materialize(latest_rows(matches(probes.where("rarity = 1")), key, ["similarity"]))
+    def beats_guess(similarity: Column) -> Column:
+        return (similarity >= threshold) & (similarity > F.zeroifnull("similarity"))
+
+    guesses = closest(probes.where("is_rarest"), _jaccard(F.least("size", "candidate_size")) >= threshold)
+    guesses = materialize(latest_rows(guesses, key, ["similarity"]))
     promising = (
-        probes.where("rarity > 1")
-        .join(first.drop("candidate"), key, "left")
-        .where(ceiling > F.zeroifnull(F.col("similarity")))
+        probes.where("is_trigram")
+        .join(guesses.drop("candidate"), key, "left")
+        .where(beats_guess(F.col("shared_at_most") / F.col("size")))
     )
-    best = latest_rows(first.unionByName(matches(promising)), key, ["similarity"])
-    return best.where(F.col("similarity") >= threshold)
+    rivals = closest(promising, beats_guess(_jaccard(F.least("shared_at_most", "candidate_size"))))
+    return latest_rows(guesses.unionByName(rivals), key, ["similarity"]).where(F.col("similarity") >= threshold)
 
 
-def _trigram_rows(names: DataFrame, group: Sequence[str]) -> DataFrame:
+def _token_rows(names: DataFrame, group: Sequence[str]) -> DataFrame:
+    """One row per name and ``token``, a trigram or a longer word, with the name's number of trigrams as ``size``."""
+    words = F.array_distinct(F.regexp_extract_all("name", F.lit(r"\S{4,}"), 0))
     distinct = names.select(*group, "name").distinct().withColumn("trigrams", trigrams("name"))
-    size, trigram = F.size("trigrams").alias("size"), F.explode_outer("trigrams").alias("trigram")
-    return distinct.select(*group, "name", size, trigram)
+    sized = distinct.withColumn("size", F.size("trigrams"))
+    return sized.select(*group, "name", "size", F.explode_outer(F.concat("trigrams", words)).alias("token"))
+
+
+def _ranked_tokens(names: DataFrame, index: DataFrame, group: Sequence[str]) -> DataFrame:
+    """The names' tokens that any candidate has.
+
+    ``shared_at_most`` is how many trigrams a candidate can share with the name if it has no rarer one than this.
+    """
+    frequencies = index.groupBy(*group, "token").agg(F.count("*").alias("frequency"))
+    commonest_first = Window.partitionBy(*group, "name").orderBy(F.desc("frequency"), "token")
+    is_trigram = F.length("token") == 3
+    return look_up(_token_rows(names, group), frequencies, [*group, "token"]).withColumns(
+        {
+            "is_trigram": is_trigram,
+            "is_rarest": F.lead("token").over(commonest_first).isNull(),
+            "shared_at_most": F.count_if(is_trigram).over(commonest_first),
+        }
+    )
 
 
 def _jaccard(shared: Column) -> Column:
-    return shared / (F.col("size") + F.col("candidate_size") - shared)
+    return F.try_divide(shared, F.col("size") + F.col("candidate_size") - shared)

@@ -11,6 +11,7 @@ from tallydesk.sources.tables import read_table
 MODES = ["product", "type", "regex"]
 # The metrics a rule may ask for, and the measure behind each.
 METRICS = {"Clicks": "clicks", "Apps": "apps", "Spend": "spend"}
+MAX_RULES_IN_FILTER = 2000
 
 
 def with_problem(rules: DataFrame) -> DataFrame:
@@ -42,6 +43,14 @@ def rejected_rules(rules: DataFrame) -> DataFrame:
     return with_problem(rules).where("problem IS NOT NULL")
 
 
+def of_ruled_providers(activity: DataFrame, rules: DataFrame) -> DataFrame:
+    """Drop the activity of providers without an accepted rule before it is shuffled, if the others are few."""
+    providers = [provider for (provider,) in rules.select("provider").take(MAX_RULES_IN_FILTER + 1)]
+    if len(providers) > MAX_RULES_IN_FILTER:
+        return activity
+    return activity.where(provider_key("provider_name").isin(sorted(set(providers))))
+
+
 def report_ids(rules: DataFrame) -> list[str]:
     """The reports that the rules describe. Each is stored as a slice of its own."""
     return [report_id for (report_id,) in slices_of(rules, ["report_id"])]

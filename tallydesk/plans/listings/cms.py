@@ -117,7 +117,8 @@ def resolve_references(cms: Cms, products: DataFrame) -> DataFrame:
     """Every id row with each type of its component, its status, and whether visitors can see it."""
     published = cms.pages.where("is_published = 1").selectExpr("id AS page_id", "true AS is_published")
     shown = cms.visible_components().withColumn("is_shown", F.lit(True))
-    typed = look_up(id_rows(cms.entities), component_types(cms.entities), ["component_id"], "left")
+    components = component_types(cms.entities).join(shown, "component_id", "full")
+    typed = look_up(id_rows(cms.entities), components, ["component_id"], "left")
     status = (
         F.when(F.col("product_type").isNull(), "no_type")
         .when(F.col("wanted_id").isNull(), "not_a_number")
@@ -127,7 +128,6 @@ def resolve_references(cms: Cms, products: DataFrame) -> DataFrame:
     return (
         with_product(typed, products)
         .join(published, "page_id", "left")
-        .join(shown, "component_id", "left")
         .withColumns({"status": status, "visible": F.expr("(is_published AND is_shown) IS TRUE")})
         .select("entity_id", "product_type", "page_id", "component_id", "content", "status", "product_id", "visible")
     )

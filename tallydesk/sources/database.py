@@ -5,6 +5,10 @@ from dataclasses import dataclass, field
 from datetime import datetime
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tallydesk.sources.tables import SCHEMAS, table_path
 
 
 @dataclass(frozen=True)
@@ -49,6 +53,14 @@ def read_database_table(
     return rows.toDF(*[name.lower() for name in rows.columns])
 
 
+def copy_table(spark: SparkSession, database: Database, source: str, data_dir: str, table: str) -> None:
+    """Copy a database table or view that has an input table's columns into a data folder that lacks that table."""
+    schema = StructType.fromDDL(SCHEMAS[table])
+    rows = read_database_table(spark, database, source, split_on=schema.names[0])
+    typed = rows.select(*[F.col(column.name).cast(column.dataType) for column in schema])
+    typed.write.parquet(table_path(data_dir, table))
+
+
 def _reader(spark: SparkSession, database: Database, relation: str) -> DataFrameReader:
     defaults = {"fetchsize": "10000", "preferTimestampNTZ": "true", "pushDownPredicate": "false"}
     return spark.read.format("jdbc").options(**{**defaults, **database.options}, url=database.url, dbtable=relation)

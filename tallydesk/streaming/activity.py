@@ -141,7 +141,7 @@ class RollingPageviewsStream(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.windows = SlicedTable(spark, f"{folder}/windows", ["window_start"])
+        self.windows = SlicedTable(spark, f"{folder}/windows", ["week"])
 
     def narrow(self, stream: DataFrame) -> DataFrame:
         return page_views(stream).where("activity_date IS NOT NULL").select("page", "activity_date", "sub_channel")
@@ -151,8 +151,8 @@ class RollingPageviewsStream(StreamJob):
         daily = batch.groupBy("page", "activity_date").agg(*view_counts())
         starts = F.sequence(F.date_sub("activity_date", WINDOW_DAYS - 1), "activity_date")
         delta = daily.select("page", F.explode(starts).alias("window_start"), *VIEW_COUNTS)
-        add_up = aggregate_by(["page", "window_start"], *[F.sum(count).alias(count) for count in VIEW_COUNTS])
-        self.windows.merge(delta, add_up, label=batch_name(batch_id))
+        add_up = aggregate_by(["week", "page", "window_start"], *[F.sum(count).alias(count) for count in VIEW_COUNTS])
+        self.windows.merge(delta.withColumn("week", F.trunc("window_start", "week")), add_up, batch_name(batch_id))
 
     def result(self) -> DataFrame:
-        return self.windows.read()
+        return self.windows.read().drop("week")

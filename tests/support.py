@@ -6,6 +6,7 @@ from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
 from typing import Any
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -50,6 +51,14 @@ def _arrow_table(schema: str, rows: Iterable[tuple | dict]) -> pa.Table:
     return pa.Table.from_pylist(records, fields)
 
 
+def embedded_database(rows: DataFrame, name: str) -> str:
+    """The JDBC URL of a database in this process's memory that holds the rows as a table."""
+    rows.sparkSession._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    url = f"jdbc:derby:memory:{uuid4().hex};create=true"
+    rows.toDF(*map(str.upper, rows.columns)).write.jdbc(url, name)
+    return url
+
+
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples, sorted with nulls first."""
     return in_order(map(tuple, (result.select(*columns) if columns else result).collect()))

@@ -1,5 +1,6 @@
 """Landing the activity, the morning run and the command line."""
 
+import json
 from datetime import date, datetime
 
 import pyarrow as pa
@@ -11,9 +12,9 @@ from tallydesk.plans.clicks.store import ClickStore
 from tallydesk.plans.operations.activity_load import ActivityStore
 from tallydesk.plans.operations.daily_run import JOBS, JobStatus, scheduled_reports_run
 from tallydesk.settings import Settings
-from tallydesk.sources.tables import SchemaError, table_path
+from tallydesk.sources.tables import SchemaError, check_tables, read_table, table_path
 from tallydesk.streaming.links import LiveProductsStream
-from tests.support import rows_of, table, write_tables
+from tests.support import embedded_database, frame, rows_of, table, write_tables
 
 MONDAY, TUESDAY = date(2024, 4, 1), date(2024, 4, 2)
 
@@ -86,3 +87,13 @@ def test_the_command_line_runs_a_stream(spark, tmp_path):
     cli.main(["stream", "live_products", *folders])
     job = LiveProductsStream(spark, str(tmp_path / "streams" / "live_products"))
     assert rows_of(job.result(), "product_id", "gts_live") == [(8, "yes")]
+
+
+def test_the_command_line_fetches_a_table_with_its_declared_types(spark, tmp_path):
+    credits = [(None, 1), (1, None), (7, 2), (7, 2)]
+    url = embedded_database(frame(spark, "cms_page_id int, cms_author_id int", credits), "credits")
+    (tmp_path / "database.json").write_text(json.dumps({"url": url, "connections": 2}))
+    source = ["--database", str(tmp_path / "database.json"), "--source", "credits"]
+    cli.main(["fetch", "cms_authors_pages", "--data", str(tmp_path), *source])
+    check_tables(spark, str(tmp_path), "cms_authors_pages")
+    assert rows_of(read_table(spark, str(tmp_path), "cms_authors_pages")) == credits

@@ -53,11 +53,12 @@ def test_a_lookup_lets_spark_split_a_hot_key(scattered):
     counts = rows.groupBy("key").count()
     tiny_limits = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
     }
     with configured(scattered, tiny_limits):
-        joined = look_up(rows, counts, ["key"]).agg(F.sum("count"), F.max("id"))
+        joined = look_up(rows, counts, ["key"]).distinct().agg(F.sum("count"), F.max("id"))
         assert rows_of(joined) == [(27_000**2 + 3000, 29_999)]
         assert "skew=true" in executed_plan(joined)
 

@@ -6,8 +6,7 @@ import pytest
 
 from tallydesk.cli import find_queries
 from tallydesk.functions.dates import month_to_date
-from tallydesk.plans.clicks.metrics import daily_metrics
-from tallydesk.plans.clicks.provider_report import report_cells
+from tallydesk.plans.clicks.provider_report import cells_from_activity
 from tallydesk.plans.clicks.rules import accepted_rules
 from tallydesk.settings import DEFAULTS
 from tallydesk.sources.tables import read_table
@@ -31,8 +30,8 @@ def scans(plan: str, table: str) -> list[str]:
 
 
 def test_all_click_reports_share_one_filtered_and_pruned_scan(spark, odd_dir):
-    daily = daily_metrics(read_table(spark, odd_dir, "activity"), month_to_date(DEFAULTS.as_of))
-    cells = report_cells(daily, accepted_rules(read_table(spark, odd_dir, "report_rules")))
+    rules = accepted_rules(read_table(spark, odd_dir, "report_rules"))
+    cells = cells_from_activity(read_table(spark, odd_dir, "activity"), rules, month_to_date(DEFAULTS.as_of))
     (scan,) = scans(executed_plan(cells), "activity")
     assert "EqualTo(source,gts)" in scan and "LessThan(activity_date,2024-04-24)" in scan
     assert "page" not in scan.partition("ReadSchema")[2]

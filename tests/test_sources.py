@@ -3,7 +3,6 @@
 import csv
 from datetime import date, datetime
 from pathlib import Path
-from uuid import uuid4
 
 import pytest
 from pyspark.errors import PySparkException
@@ -21,7 +20,7 @@ from tallydesk.sources.journal import Journal
 from tallydesk.sources.run_log import RunLog
 from tallydesk.sources.sliced_table import SlicedTable, slices_of
 from tallydesk.sources.tables import SchemaError, check_schema
-from tests.support import configured, executed_plan, frame, rows_in_files, rows_of, table
+from tests.support import configured, embedded_database, executed_plan, frame, rows_in_files, rows_of, table
 
 SCHEMA = "month string, clicks long"
 
@@ -125,11 +124,7 @@ def test_changes_are_read_from_a_database_over_several_connections(spark):
     wanted = [{**change, "id": number, "field_value": "é \r\n" * number * 40} for number in range(1, 60)]
     others = [{**change, "id": 60, "updated_at": cursor}, {**change, "id": 61, "state": "updated "}]
     changes = table(spark, "field_changes", *wanted, *others)
-
-    # An embedded database that lives in this process's memory.
-    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-    database = Database(f"jdbc:derby:memory:{uuid4().hex};create=true", connections=3)
-    changes.toDF(*map(str.upper, changes.columns)).write.jdbc(database.url, "field_changes")
+    database = Database(embedded_database(changes, "field_changes"), connections=3)
 
     extract = extract_changes(spark, database, cursor)
     assert rows_of(extract, "change_id", "field_value") == [(row["id"], row["field_value"]) for row in wanted]
