@@ -8,6 +8,7 @@ import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from pathlib import Path
+from typing import Any
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame
@@ -71,6 +72,13 @@ def build_parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", parents=[shared], help="run a query and show the start of its result")
     run.add_argument("query", choices=find_queries(), metavar="query")
     run.add_argument("--save", help="a new folder to write the whole result to, as Parquet")
+    run.add_argument(
+        "--set",
+        action="append",
+        default=[],
+        metavar="NAME=VALUE",
+        help="a further parameter of the query, such as ids=1,2,3 or record_path=premiums",
+    )
     run.set_defaults(command=_run)
 
     stream = commands.add_parser("stream", parents=[shared], help="run a streaming job")
@@ -102,6 +110,25 @@ def settings_from(arguments: argparse.Namespace) -> Settings:
     )
 
 
+def parameters_from(assignments: Sequence[str], query: Callable) -> dict[str, Any]:
+    """Read ``name=value`` pairs as a query's further parameters, each with the type of its default."""
+    defaults = {name: parameter.default for name, parameter in list(inspect.signature(query).parameters.items())[3:]}
+    parameters = {}
+    for name, _, text in (assignment.partition("=") for assignment in assignments):
+        if name not in defaults:
+            raise SystemExit(f"{query.__name__} has no parameter {name}; it has: {', '.join(defaults) or 'none'}")
+        parameters[name] = _read_like(defaults[name], text)
+    return parameters
+
+
+def _read_like(default: Any, text: str) -> Any:
+    if isinstance(default, tuple):
+        return tuple(_read_like(default[0], part) for part in text.split(","))
+    if isinstance(default, date):
+        return type(default).fromisoformat(text)
+    return text if default is None else type(default)(text)
+
+
 def _list(arguments: argparse.Namespace) -> None:
     for title, entries in (("Queries", find_queries()), ("Streaming jobs", STREAM_JOBS)):
         print(f"{title}:")
@@ -110,7 +137,9 @@ def _list(arguments: argparse.Namespace) -> None:
 
 
 def _run(arguments: argparse.Namespace) -> None:
-    result = find_queries()[arguments.query](build_session(), arguments.data, settings_from(arguments))
+    query = find_queries()[arguments.query]
+    parameters = parameters_from(arguments.set, query)
+    result = query(build_session(), arguments.data, settings_from(arguments), **parameters)
     if arguments.save:
         result.write.parquet(arguments.save)
     else:

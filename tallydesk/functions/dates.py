@@ -5,7 +5,7 @@ not depend on the zone of the session or the machine, not even in a daylight-sav
 """
 
 from dataclasses import dataclass
-from datetime import date, datetime, time, timedelta
+from datetime import UTC, date, datetime, time, timedelta
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column
@@ -108,3 +108,9 @@ def run_stamp(moment: datetime, time_zone: str) -> str:
     """A run's local minute as ``yyyyMMdd_HHmm``. A moment without a zone is already local."""
     local = moment.astimezone(ZoneInfo(time_zone)) if moment.tzinfo else moment
     return local.strftime("%Y%m%d_%H%M")
+
+
+def utc_clock(moment: datetime, time_zone: str) -> datetime:
+    """A moment as a UTC wall-clock time. One without a zone is on the wall clock of ``time_zone``."""
+    zoned = moment if moment.tzinfo else moment.replace(tzinfo=ZoneInfo(time_zone))
+    return zoned.astimezone(UTC).replace(tzinfo=None)

@@ -9,7 +9,7 @@ from tallydesk.functions.dates import clock_literal
 from tallydesk.functions.product_types import BASE_TYPES, PRODUCT_KEY, base_type
 from tallydesk.plans.catalog.products import master_list
 from tallydesk.plans.listings.cms import RECENT
-from tallydesk.plans.listings.report import current_listings
+from tallydesk.plans.listings.report import current_placements
 from tallydesk.settings import DEFAULTS, Settings
 from tallydesk.sources.tables import read_table
 
@@ -94,4 +94,4 @@ def monetised_ids_by_type(spark: SparkSession, data_dir: str, settings: Settings
 def unlisted_monetised_products(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Products with a live paid link that no recent published page shows, and that so earn nothing."""
     products, links = read_table(spark, data_dir, "products"), read_table(spark, data_dir, "links")
-    return products_off_recent_pages(products, links, current_listings(spark, data_dir, settings))
+    return products_off_recent_pages(products, links, current_placements(spark, data_dir, settings))

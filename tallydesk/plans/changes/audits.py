@@ -13,7 +13,7 @@ from tallydesk.plans.catalog.products import master_list
 from tallydesk.plans.changes.change_log import committed_changes
 from tallydesk.plans.changes.report import incremental_changes
 from tallydesk.plans.changes.worklist import PRODUCT_NAME
-from tallydesk.plans.listings.report import current_listings, on_recent_pages
+from tallydesk.plans.listings.report import current_placements, on_recent_pages
 from tallydesk.settings import DEFAULTS, Settings
 from tallydesk.sources.folders import materialize
 from tallydesk.sources.tables import read_table
@@ -93,13 +93,13 @@ def matching_differences(changes: DataFrame, products: DataFrame, listings: Data
 
 def outdated_pages(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every page, stale ones too, that was last edited before a product on it changed."""
-    listings = current_listings(spark, data_dir, settings)
+    listings = current_placements(spark, data_dir, settings)
     return unreflected_changes(read_table(spark, data_dir, "field_changes"), listings, settings.as_of)
 
 
 def changes_missed_by_cursor(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The late changes that a daily change report never shows, so that editors can catch up."""
-    listings = current_listings(spark, data_dir, settings)
+    listings = current_placements(spark, data_dir, settings)
     return missed_changes(read_table(spark, data_dir, "field_changes"), listings, settings.run_time.time())
 
 
@@ -107,4 +107,4 @@ def worklist_matching_differences(spark: SparkSession, data_dir: str, settings:
     """Reconcile the id-matched and the name-matched worklist."""
     changes = incremental_changes(spark, data_dir, settings)
     products = master_list(read_table(spark, data_dir, "products"))
-    return matching_differences(changes, products, current_listings(spark, data_dir, settings))
+    return matching_differences(changes, products, current_placements(spark, data_dir, settings))

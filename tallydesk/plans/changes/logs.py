@@ -41,10 +41,15 @@ class ChangeLogs:
         return self.details.read_run(earlier[-1]).agg(F.max("changed_at")).first()[0] if earlier else initial
 
     def append(self, run: str, worklist: DataFrame, details: DataFrame) -> None:
-        """Log a run. The details go last: they move the cursor, and must not do so for pages never logged."""
-        detail_order = ["updated_at", *PRODUCT_NAME, "changes", "changed_at"]
-        self.worklist.append(run, worklist, [F.asc_nulls_last(name) for name in (*PRODUCT_NAME, "page_link")])
-        self.details.append(run, details, [F.asc_nulls_last(name) for name in detail_order])
+        """Log a run. The details go last: they move the cursor, and must not do so for pages never logged.
+
+        A run that stopped before its details left the cursor where it was, so this run reports its changes
+        again and takes the place of its worklist.
+        """
+        worklist_order = [F.asc_nulls_last(name) for name in (*PRODUCT_NAME, "page_link")]
+        detail_order = [F.asc_nulls_last(name) for name in ("updated_at", *PRODUCT_NAME, "changes", "changed_at")]
+        self.worklist.append(run, worklist, worklist_order, instead_of=self.worklist.runs() - self.details.runs())
+        self.details.append(run, details, detail_order)
 
     def announce(self, run: str, run_time: datetime) -> tuple[int, int, datetime | None]:
         """Leave a notification, once, if a logged run found pages. Returns its changes, pages and last change."""

@@ -61,7 +61,7 @@ def run_change_report(
     """
     run = run_id(settings.run_time)
     cursor = logs.cursor_before(run, settings.initial_cursor)
-    if not logs.details.has(run):
+    if run not in logs.details.runs():
         if any(other > run for other in logs.details.runs_with_rows()):
             raise ValueError(f"A run after {settings.run_time} has already logged these changes")
         products = master_list(inputs.products)
@@ -101,7 +101,7 @@ def current_cursor(spark: SparkSession, settings: Settings, edition: Edition = B
 
 
 def incremental_changes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The committed changes after the change report's cursor, as saved. The cursor does not move."""
+    """The committed changes that a run of the change report at the given time reads. Its cursor does not move."""
     return as_extract(committed_changes(read_table(spark, data_dir, "field_changes"), current_cursor(spark, settings)))
 
 

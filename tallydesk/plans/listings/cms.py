@@ -76,15 +76,18 @@ def page_authors(cms: Cms) -> DataFrame:
 
 
 def published_pages(cms: Cms, as_of: date, base_url: str) -> DataFrame:
-    """Every published page once per author name, with its link, freshness, last updater and template."""
+    """The published pages `with_freshness`, and with their ``page_link``."""
+    published = with_freshness(cms.pages.where("is_published = 1"), as_of)
+    return published.withColumn("page_link", page_link("path", base_url))
+
+
+def with_credits(pages: DataFrame, cms: Cms) -> DataFrame:
+    """Pages once per ``page_author`` name, or once if they have none, with their last updater and template."""
     return (
-        with_freshness(cms.pages.where("is_published = 1"), as_of)
-        .join(cms.names_of("user", "updater_id", "last_updater"), "updater_id", "left")
+        pages.join(cms.names_of("user", "updater_id", "last_updater"), "updater_id", "left")
         .join(cms.names_of("template", "cms_template_id", "template_name"), "cms_template_id", "left")
         .join(page_authors(cms).distinct(), "page_id", "left")
         .fillna({"last_updater": "unknown"})
-        .withColumn("page_link", page_link("path", base_url))
-        .select("page_id", "page_last_updated", "recency", "page_link", "page_author", "last_updater", "template_name")
     )
 
 

@@ -4,7 +4,7 @@ The layout is the one that data-frame tools exchange: a header, an unnamed leadi
 and 0 for every missing value.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallydesk.functions.dates import parse_second_text, second_text
@@ -45,7 +45,20 @@ def zero_filled(listings: DataFrame) -> DataFrame:
 
 
 def restore_listings(snapshot: DataFrame) -> DataFrame:
-    """Undo `zero_filled`, so that the change report can run on a snapshot. A true 0 also becomes null."""
-    restored = snapshot.select(*[F.when(F.col(name) != "0", F.col(name)).alias(name) for name in LISTING_COLUMNS])
-    updated = F.col("page_last_updated")
-    return restored.withColumn("page_last_updated", F.when(updated.isNotNull(), parse_second_text(updated)))
+    """Undo `zero_filled`, so that the change report can run on a snapshot.
+
+    The layout cannot tell the text ``0`` from null. An id of 0 is kept if its product has a provider or a name.
+    """
+
+    def restored(name: str) -> Column:
+        return F.nullif(F.col(name), F.lit("0"))
+
+    is_known = (F.col("product_id") != 0) | F.coalesce(restored("provider"), restored("product_name")).isNotNull()
+    updated = restored("page_last_updated")
+    return snapshot.withColumns(
+        {
+            **{name: restored(name) for name, kind in snapshot.dtypes if kind == "string"},
+            "product_id": F.when(is_known, F.col("product_id")),
+            "page_last_updated": F.when(updated.isNotNull(), parse_second_text(updated)),
+        }
+    )

@@ -8,7 +8,15 @@ from pyspark.sql import functions as F
 from tallydesk.functions.dates import run_stamp
 from tallydesk.functions.product_types import LISTABLE_TYPES
 from tallydesk.operators.joins import look_up
-from tallydesk.plans.listings.cms import RECENT, Cms, component_types, id_rows, published_pages, with_product
+from tallydesk.plans.listings.cms import (
+    RECENT,
+    Cms,
+    component_types,
+    id_rows,
+    published_pages,
+    with_credits,
+    with_product,
+)
 from tallydesk.settings import DEFAULTS, Settings
 from tallydesk.sources.folders import output_folder
 from tallydesk.sources.journal import Journal
@@ -44,15 +52,21 @@ class ListingStore:
         self.refreshes = Journal(spark, f"{folder}/listings_refreshes")
 
 
-def page_listings(cms: Cms, products: DataFrame, as_of: date, base_url: str) -> DataFrame:
-    """One row per published page, author and product in a visible component, for all types at once.
+def shown_on(pages: DataFrame, cms: Cms, products: DataFrame) -> DataFrame:
+    """Each of the pages with every product that its visible components name, for all types at once.
 
     An id that leads to no product stays, with null product columns, so that editors can find it.
     A product listed under an alias keeps that alias as its type.
     """
     visible_types = component_types(cms.entities).join(cms.visible_components(), "component_id", "left_semi")
-    shown = with_product(look_up(id_rows(cms.entities), visible_types, ["component_id"]), products)
-    return look_up(shown, published_pages(cms, as_of, base_url), ["page_id"]).select(*LISTING_COLUMNS).distinct()
+    named = with_product(look_up(id_rows(cms.entities), visible_types, ["component_id"]), products)
+    return look_up(named, pages, ["page_id"])
+
+
+def page_listings(cms: Cms, products: DataFrame, as_of: date, base_url: str) -> DataFrame:
+    """The distinct combinations of published page, author and product shown."""
+    pages = with_credits(published_pages(cms, as_of, base_url), cms)
+    return shown_on(pages, cms, products).select(*LISTING_COLUMNS).distinct()
 
 
 def on_recent_pages(listings: DataFrame) -> DataFrame:
@@ -72,12 +86,19 @@ def publish_listings(store: ListingStore, listings: DataFrame, refreshed_at: str
     store.refreshes.append({"refreshed_at": refreshed_at})
 
 
-def current_listings(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def current_listings(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
     """The listings as the input tables give them now, without storing them."""
     products = read_table(spark, data_dir, "products")
     return page_listings(Cms.read(spark, data_dir), products, settings.as_of, settings.base_url)
 
 
+def current_placements(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+    """A cheaper form of `current_listings` that only says where products are: no credits, and rows may repeat."""
+    cms, products = Cms.read(spark, data_dir), read_table(spark, data_dir, "products")
+    shown = shown_on(published_pages(cms, settings.as_of, settings.base_url), cms, products)
+    return shown.select(*[name for name in LISTING_COLUMNS if name in shown.columns])
+
+
 def page_listings_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store which published pages show which products, with each page's freshness, authors and template."""
     store = ListingStore(spark, output_folder(spark, settings))

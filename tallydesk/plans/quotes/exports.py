@@ -6,7 +6,7 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallydesk.functions.dates import clock_literal, run_stamp
+from tallydesk.functions.dates import clock_literal, run_stamp, utc_clock
 from tallydesk.functions.json_values import json_text
 from tallydesk.plans.quotes.responses import (
     QUOTES,
@@ -110,7 +110,7 @@ def quotes_csv_export(
     exports = QuoteExports(spark, f"{output_folder(spark, settings)}/quotes_csv", CSV)
     responses = read_responses(spark, data_dir)
     for instant in instants:
-        known = responses.where(F.col("created_at") <= clock_literal(instant.astimezone(UTC).replace(tzinfo=None)))
+        known = responses.where(F.col("created_at") <= clock_literal(utc_clock(instant, settings.time_zone)))
         exports.add_quote_leaves(run_stamp(instant, settings.time_zone), known)
     exported = exports.records.read()
     return exported.toDF(*[name.replace(".", "_") for name in exported.columns])

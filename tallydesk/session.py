@@ -13,6 +13,10 @@ RECOMMENDED_CONFIG = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even when that costs the next step a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Sketches and name lists are small, so a task can keep many before it has to sort its input.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # Jobs and micro-batches repeat the same few hundred stages; keep their generated code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

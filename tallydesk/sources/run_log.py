@@ -1,6 +1,6 @@
 """Append-only logs in which a retry cannot double rows."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,17 +15,20 @@ class RunLog:
         self.run_column = run_column
         self.table = SlicedTable(spark, folder, [run_column], file_format)
 
-    def append(self, run: str, rows: DataFrame, order: Sequence[Column | str] = ()) -> None:
-        """Store a run's rows, in place of any that an earlier attempt of the same run stored."""
+    def append(
+        self, run: str, rows: DataFrame, order: Sequence[Column | str] = (), instead_of: Iterable[str] = ()
+    ) -> None:
+        """Store a run's rows, in place of those of its earlier attempts and of the runs in ``instead_of``."""
         tagged = rows.select(F.lit(run).alias(self.run_column), "*")
+        replacing = [(name,) for name in (run, *instead_of)]
         if order:
-            self.table.write(tagged, [(run,)], order)
+            self.table.write(tagged, replacing, order)
         else:
-            self.table.write_as_partitioned(tagged, [(run,)])
+            self.table.write_as_partitioned(tagged, replacing)
 
-    def has(self, run: str) -> bool:
-        """Whether the run has been appended, even without rows."""
-        return (run,) in self.table.locations()
+    def runs(self) -> set[str]:
+        """The runs that have been appended, with or without rows."""
+        return {run for (run,) in self.table.locations()}
 
     def runs_with_rows(self) -> list[str]:
         return sorted(run for (run,), location in self.table.locations().items() if location)

@@ -56,7 +56,7 @@ class ChangeReportStream(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         run, run_time = batch_name(batch_id), batch.agg(F.max("loaded_at")).first()[0] or datetime.min
-        if not self.logs.details.has(run):
+        if run not in self.logs.details.runs():
             changes = committed_changes(batch)
             self.logs.append(
                 run,

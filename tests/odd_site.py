@@ -71,7 +71,7 @@ def _activity(pick, products: list[tuple]) -> list[tuple]:
     rows = []
     for _ in range(900):
         guessed = (pick(PROVIDERS), pick([*TYPES, "CarLoan", None]), pick([*NAMES, "OFFSET  PLUS", "Offset Plu"]))
-        page = pick(PATHS)
+        page = pick([*PATHS, "/draft", "/gone"])
         rows.append(
             (pick(range(300)), pick(DAYS), pick([*MOMENTS, None]), pick(["gts", "gts", "gts", "ga", "ga", "GTS", None]))
             + pick([guessed, pick(named)])
@@ -112,7 +112,8 @@ def _cms(pick) -> dict[str, list[tuple]]:
             (number, pick(PATHS), pick([1] * 6 + [0, None]), pick([None, MOMENTS[0]]), pick(edits))
             + (pick([1, 2, 9, None]), pick([1, 9, None]))
             for number in range(24)
-        ],
+        ]
+        + [(24, "/draft", 0, None, None, None, None)],
         "cms_components": [(number, pick([0] * 6 + [1, None])) for number in range(60)],
         "cms_entities": [(number, pick(pages), pick(components), *entity) for number, entity in enumerate(entities)],
         "cms_authors_pages": [(pick(pages), pick([1, 2, 3, 4, 5, 9, None])) for _ in range(40)],

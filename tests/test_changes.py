@@ -86,6 +86,14 @@ def test_a_run_survives_a_stop_before_each_of_its_writes(spark, tmp_path):
     assert first_run.items() <= logs.worklist.table.locations().items()
 
 
+def test_a_later_run_takes_over_the_pages_of_one_that_was_never_finished(spark, tmp_path):
+    inputs, logs = site(spark, change(1, april(2))), ChangeLogs(spark, str(tmp_path))
+    with patch.object(logs.details, "append", side_effect=Stop), pytest.raises(Stop):
+        run_change_report(inputs, logs, DEFAULTS.at(april(3)))
+    run_change_report(inputs, logs, DEFAULTS.at(april(4)))
+    assert rows_of(logs.worklist.read(), "run_time", "page_link") == [("2024-04-04 00:00", "/one")]
+
+
 def test_a_late_change_does_not_overwrite_a_newer_value(spark, tmp_path):
     stored = current_fields_table(spark, str(tmp_path))
     first = [change(5, april(3), field_value="--- 5\n"), change(1, april(1), "fee", field_value="1")]

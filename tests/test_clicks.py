@@ -118,7 +118,8 @@ def test_the_previous_month_is_closed_once_even_across_a_stop(spark, tmp_path):
     run_click_job(store, activity, first_rules, MARCH_1)
 
     march_2 = date(2024, 3, 2)
-    run_click_job(store, table(spark, "activity", *FEBRUARY, *clicks(FEB_3), *clicks(MARCH_1)), rules, march_2)
+    for _ in range(2):
+        run_click_job(store, table(spark, "activity", *FEBRUARY, *clicks(FEB_3), *clicks(MARCH_1)), rules, march_2)
     assert rows_of(store.ledger.read()) == [
         ("All", "February 2024", MARCH_1, 7),
         ("All", "March 2024", march_2, 1),

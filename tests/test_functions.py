@@ -77,6 +77,7 @@ def test_stamps_follow_daylight_saving(spark):
     cases = {datetime(2024, 3, 17, 22): "20240318_0900", datetime(2024, 4, 23, 23): "20240424_0900"}
     check(spark, lambda utc: dates.stamp_text(dates.local_time(utc, "Australia/Sydney")), cases, "timestamp_ntz")
     assert {utc: dates.run_stamp(utc.replace(tzinfo=UTC), "Australia/Sydney") for utc in cases} == cases
+    assert dates.utc_clock(datetime(2024, 3, 18, 9), "Australia/Sydney") == datetime(2024, 3, 17, 22)
 
 
 def test_hosts_survive_sloppy_urls(spark):

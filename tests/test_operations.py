@@ -72,6 +72,15 @@ def test_every_query_is_listed_with_its_purpose(capsys):
     assert all(purpose.endswith(".") for purpose in described.values())
 
 
+def test_further_parameters_take_the_type_of_their_default():
+    queries = cli.find_queries()
+    assert cli.parameters_from(["ids=1,2"], queries["quote_response_lookup"]) == {"ids": (1, 2)}
+    republish = queries["click_summary_republish"]
+    assert cli.parameters_from(["as_of_dates=2024-04-01"], republish) == {"as_of_dates": (MONDAY,)}
+    with pytest.raises(SystemExit, match="it has: as_of_dates"):
+        cli.parameters_from(["ids=1"], republish)
+
+
 def test_the_command_line_runs_a_query(spark, tmp_path):
     data = write_tables(tmp_path / "data", products=[(1, "MarginLoan", "A", 1, "Big Bank", None, None)])
     folders = ["--data", data, "--output", str(tmp_path / "out"), "--save", str(tmp_path / "result")]

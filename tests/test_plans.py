@@ -8,6 +8,8 @@ from tallydesk.cli import find_queries
 from tallydesk.functions.dates import month_to_date
 from tallydesk.plans.clicks.provider_report import cells_from_activity
 from tallydesk.plans.clicks.rules import accepted_rules
+from tallydesk.plans.listings.report import current_listings
+from tallydesk.plans.quotes.responses import read_responses
 from tallydesk.settings import DEFAULTS
 from tallydesk.sources.tables import read_table
 from tests.support import configured, executed_plan
@@ -37,8 +39,8 @@ def test_all_click_reports_share_one_filtered_and_pruned_scan(spark, odd_dir):
     assert "page" not in scan.partition("ReadSchema")[2]
 
 
-def test_the_listings_of_all_types_skip_other_properties_and_force_no_broadcast(plan_of):
-    plan = plan_of("current_listings")
+def test_the_listings_of_all_types_skip_other_properties_and_force_no_broadcast(spark, odd_dir):
+    plan = executed_plan(current_listings(spark, odd_dir, DEFAULTS))
     assert ["In(cms_component_prop_id" in scan for scan in scans(plan, "cms_entities")] == [True, True]
     assert "Broadcast" not in plan
 
@@ -52,7 +54,12 @@ def test_the_top_products_are_cut_before_the_shuffle(plan_of):
 
 
 @pytest.mark.parametrize("name", ["quote_premiums_with_trip", "envelope_products"])
-def test_responses_are_parsed_once_in_the_jvm_without_a_shuffle(plan_of, name):
-    plan = plan_of(name)
+def test_many_splits_of_responses_are_parsed_once_in_the_jvm_without_a_shuffle(spark, plan_of, name):
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "64"}):
+        plan = plan_of(name)
     assert plan.count("parseJson") == 1
     assert "Exchange" not in plan and "Python" not in plan
+
+
+def test_a_single_split_of_responses_is_spread_over_all_cores(spark, odd_dir):
+    assert read_responses(spark, odd_dir).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism

@@ -1,16 +1,25 @@
 """Flattening JSON responses. All responses, the broken ones too, are made up for the tests."""
 
+import json
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
 
+import pytest
+from pyspark.sql import Row
+
 from tallydesk.operators.json_paths import leaf_values
-from tallydesk.plans.quotes.discovery import flat_table, paths_by_insurer
+from tallydesk.plans.quotes.discovery import (
+    flat_table,
+    json_flatten_structs,
+    paths_by_insurer,
+    quote_inferred_flat_tables,
+)
 from tallydesk.plans.quotes.exports import QUOTE_LEAVES, QuoteExports, validate_responses
 from tallydesk.plans.quotes.responses import RAW_TEXT, benefits_in_envelopes, classify, records
 from tallydesk.sources.csv_files import CSV
 from tallydesk.sources.sliced_table import SlicedTable
-from tests.support import rows_of, table
+from tests.support import rows_of, run_sql, sample_dir, table
 
 MALFORMED = ['{"quotes":[{}]', '{"quotes":[{}]} x', "{}]", "{},{}", "{'a':1}", '{"a":NaN}', '{"a":01}', '{"a":[1,]}']
 
@@ -124,3 +133,32 @@ def test_an_unfamiliar_shape_becomes_a_typed_table(spark):
 def test_a_path_that_no_response_has_gives_an_empty_table(spark):
     flat = flat_table(responses(spark, "{}"), "rows")
     assert flat.columns == ["response_id", "position", "insurer"] and flat.count() == 0
+
+
+def flattened(value, path: str = "") -> dict:
+    if not isinstance(value, dict):
+        return {path.removeprefix("."): value}
+    return {name: leaf for key, child in value.items() for name, leaf in flattened(child, f"{path}.{key}").items()}
+
+
+@pytest.mark.parametrize("query, key", [(quote_inferred_flat_tables, "quotes"), (json_flatten_structs, None)])
+def test_inferred_tables_hold_every_scalar_leaf_of_the_sample(spark, query, key):
+    data = sample_dir("sf0.001")
+    _, documents = run_sql(data, f"SELECT id, {RAW_TEXT} FROM quote_responses WHERE json_valid({RAW_TEXT})")
+    expected = {}
+    for response_id, text in documents:
+        if isinstance(document := json.loads(text), dict):
+            found = enumerate(document.get(key) or [] if key else [document])
+            expected |= {(response_id, position): flattened(record) for position, record in found if record}
+
+    rows = {(row.response_id, row.position): row for row in query(spark, data).collect()}
+    assert rows.keys() == expected.keys()
+    for place, leaves in expected.items():
+        scalars = {name: leaf for name, leaf in leaves.items() if not isinstance(leaf, list)}
+        assert all(row_value(rows[place], name) in (leaf, str(leaf)) for name, leaf in scalars.items())
+
+
+def row_value(row: Row, name: str):
+    """A leaf's value, also where its parent is JSON text because it is an array in other rows."""
+    column = next(column for column in row.asDict() if f"{name}.".startswith(f"{column}."))
+    return row[column] if column == name else flattened(json.loads(row[column]), column)[name]

@@ -82,7 +82,7 @@ def test_a_run_is_stored_in_order_across_files_and_only_once(scattered, tmp_path
     log.append("second", scattered.range(0))
     assert [row["id"] for row in rows_in_files(log.table.locations()["first",])] == list(range(99, -1, -1))
     assert log.read().count() == 100
-    assert log.has("second") and log.runs_with_rows() == ["first"]
+    assert log.runs() == {"first", "second"} and log.runs_with_rows() == ["first"]
 
 
 def test_csv_keeps_nulls_empty_text_and_special_characters_apart(spark, tmp_path):
