@@ -1,14 +1,11 @@
-"""Ways to combine stored rows with new ones, for `SlicedTable.merge`.
-
-Nulls in a key match each other.
-"""
+"""Ways to combine stored rows with new ones, for `SlicedTable.merge`."""
 
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallydesk.operators.joins import join_null_safe
+from tallydesk.operators.joins import look_up
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -22,9 +19,9 @@ def aggregate_by(keys: Sequence[str], *aggregates: Column) -> Combine:
     return lambda stored, delta: stored.unionByName(delta).groupBy(*keys).agg(*aggregates)
 
 
-def replace_by(keys: Sequence[str]) -> Combine:
-    """Let new rows take the place of the stored rows with the same key."""
-    return lambda stored, delta: join_null_safe(stored, delta.select(*keys), keys, "left_anti").unionByName(delta)
+def replace_keys(keys: DataFrame) -> Combine:
+    """Let the new rows take the place of all stored rows that have one of these non-null keys."""
+    return lambda stored, delta: delta.unionByName(look_up(stored, keys, keys.columns, "left_anti"))
 
 
 def keep_latest(keys: Sequence[str], order: Sequence[str]) -> Combine:

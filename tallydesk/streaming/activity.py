@@ -68,16 +68,18 @@ class ProviderReportStream(StreamJob):
         self.store = ClickStore(spark, folder)
         self.rules = materialize(self.store.vet_rules(rules))
         self.metrics = daily_metrics_table(spark, folder)
+        self._has_inherited_reports = self.metrics.exists()
 
     @classmethod
     def fixed_inputs(cls, spark: SparkSession, data_dir: str, settings: Settings) -> dict:
         return {"rules": read_table(spark, data_dir, "report_rules"), "period": month_to_date(settings.as_of)}
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Also rebuilds all reports once on resuming, since the rules or the period may have changed."""
-        if self.metrics.exists():
+        """First rebuilds the reports that an earlier job left, since its rules or period may have differed."""
+        if self._has_inherited_reports:
             cells = report_cells(self._period_metrics(), self.rules)
             publish_cells(self.store, cells, report_slices(report_ids(self.rules), self.period))
+            self._has_inherited_reports = False
         return super().start(stream, every)
 
     def narrow(self, stream: DataFrame) -> DataFrame:

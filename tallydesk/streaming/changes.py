@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallydesk.functions.product_types import PRODUCT_KEY
 from tallydesk.operators.joins import look_up
-from tallydesk.operators.merging import DEFAULT_BUCKETS, aggregate_by, replace_by, with_bucket
+from tallydesk.operators.merging import DEFAULT_BUCKETS, aggregate_by, replace_keys, with_bucket
 from tallydesk.plans.catalog.products import master_list
 from tallydesk.plans.changes.change_log import (
     FIELD_DAY,
@@ -79,12 +79,12 @@ class OpenWorklistStream(StreamJob):
 
     name = "open_worklist"
     source_table = "field_changes"
-    entry_key = [*PRODUCT_KEY, "page_link", "page_last_updated"]
 
     def __init__(self, spark: SparkSession, folder: str, listings: DataFrame, buckets: int = DEFAULT_BUCKETS):
         super().__init__(spark, folder)
         self.buckets = buckets
-        self.pages = materialize(merge_authors(on_recent_pages(listings).select(*self.entry_key, "page_author")))
+        credited = on_recent_pages(listings).select(*PRODUCT_KEY, "page_link", "page_last_updated", "page_author")
+        self.pages = materialize(merge_authors(credited))
         self.counts = SlicedTable(spark, f"{folder}/field_counts", ["bucket"])
         self.entries = SlicedTable(spark, f"{folder}/entries", ["bucket"])
 
@@ -102,9 +102,10 @@ class OpenWorklistStream(StreamJob):
         add_up = aggregate_by(["bucket", *PRODUCT_KEY, *FIELD_DAY], *field_count_totals())
         self.counts.merge(self._bucketed(field_counts(batch)), add_up, name, touched)
 
-        counts = self.counts.read(touched).join(batch.select(*PRODUCT_KEY).distinct(), PRODUCT_KEY, "left_semi")
+        products = batch.select(*PRODUCT_KEY).distinct()
+        counts = self.counts.read(touched).join(products, PRODUCT_KEY, "left_semi")
         entries = look_up(self.pages, changed_fields(counts, PRODUCT_KEY), PRODUCT_KEY)
-        self.entries.merge(self._bucketed(entries), replace_by(self.entry_key), name, touched)
+        self.entries.merge(self._bucketed(entries), replace_keys(products), name, touched)
 
     def result(self) -> DataFrame:
         return self.entries.read().drop("bucket")

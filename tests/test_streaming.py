@@ -4,6 +4,7 @@ import random
 from collections import Counter
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from datetime import date
 from pathlib import Path
 from unittest.mock import patch
 
@@ -16,7 +17,7 @@ from tallydesk.cli import STREAM_JOBS
 from tallydesk.functions.product_types import PRODUCT_KEY
 from tallydesk.plans.changes.logs import NOTIFICATION_SCHEMA
 from tallydesk.settings import Settings
-from tallydesk.sources.tables import read_feed, table_path
+from tallydesk.sources.tables import read_feed, read_table, table_path
 from tallydesk.sql_definitions import definition, expand
 from tallydesk.streaming.job import StreamJob
 from tests.support import Stop, assert_matches_sql, rows_of, run_sql
@@ -74,6 +75,15 @@ def test_the_stored_table_equals_the_batch_query(jobs, odd_dir, name, batch_quer
     assert_matches_sql(jobs[name].result().result(), odd_dir, definition(batch_query))
 
 
+def test_reports_resumed_with_a_later_period_gain_its_days_without_new_input(spark, odd_dir, tmp_path):
+    read_table(spark, odd_dir, "activity").write.parquet(str(tmp_path / "feed"))
+    feed = read_feed(spark, str(tmp_path / "feed"), "activity")
+    for as_of in (date(2024, 4, 2), date(2024, 4, 24)):
+        settings = Settings(as_of=as_of, output_dir=str(tmp_path))
+        reports = STREAM_JOBS["provider_reports"].from_settings(spark, odd_dir, settings).catch_up(feed)
+    assert_matches_sql(reports, odd_dir, definition("provider_click_report"))
+
+
 def test_unusable_responses_are_quarantined_once(jobs, odd_dir):
     quarantine = jobs["quote_records"].result().exports.quarantine.read().select("response_id", "status")
     unusable = "SELECT response_id, status FROM ${classified_responses} WHERE first_shape IS NULL"
