@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Matches valid JSON from the previous match to the next number, outside strings, that is no plain integer.
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _PLAIN_INTEGER = r"(?:0|-?[1-9][0-9]*+)(?![.eE])"
 _UP_TO_NEXT_FRACTION = rf'\G((?:[^"0-9-]++|{_STRING}|{_PLAIN_INTEGER})*+)([0-9.eE+-]++)'

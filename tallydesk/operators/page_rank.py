@@ -1,6 +1,7 @@
 """Spreading scores over a network in which a few nodes have most of the edges."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,10 +10,25 @@ from tallydesk.operators.joins import look_up
 from tallydesk.sources.folders import materialize
 
 # A node with more edges than this is salted into several parts.
-EDGES_PER_PART = 100_000
+EDGES_PER_PART = 10_000
+# Iterations between two cuts of the lineage reuse the same two shuffles of the edges.
 _ITERATIONS_PER_CUT = 5
 
 
+@dataclass(frozen=True)
+class _Side:
+    """One side of the network: the columns that identify a node, and the one that counts its edges."""
+
+    key: list[str]
+    degree: str
+
+    def nodes(self, edges: DataFrame) -> DataFrame:
+        return edges.groupBy(*self.key).agg(F.count("*").alias(self.degree))
+
+    def gather(self, shares: DataFrame) -> DataFrame:
+        return shares.groupBy(*self.key, self.degree).agg(F.sum("score").alias("score"))
+
+
 def spread_scores(
     edges: DataFrame,
     bases: DataFrame,
@@ -32,38 +48,30 @@ def spread_scores(
         edges: Distinct pairs of the ``source`` and ``target`` columns, cheap to read again.
         bases: The ``source`` columns and ``base``, one row for each source in ``edges``.
     """
-    sources = _with_degree(edges, source, edges_per_part)
-    targets = _with_degree(edges, target, edges_per_part)
-    network = materialize(
-        look_up(look_up(edges, sources.toDF(*source, "_source"), source), targets.toDF(*target, "_target"), target)
-    )
-    starts = materialize(bases.join(sources, list(source)).select(*source, "_node", F.col("base").alias("score")))
-    restarts = starts.withColumn("score", F.col("score") * (1 - damping))
-
-    def flow(scores: DataFrame, start: Sequence[str], end: Sequence[str], sender: str, receiver: str) -> DataFrame:
-        offers = scores.select(
-            *start,
-            F.explode(F.sequence(F.lit(0), F.col("_node.parts") - 1)).alias("_part"),
-            (F.col("score") / F.col("_node.degree")).alias("score"),
-        )
-        salted = network.withColumn("_part", F.pmod(F.xxhash64(*end), F.col(sender)["parts"]))
-        return salted.join(offers, [*start, "_part"]).select(*end, F.col(receiver).alias("_node"), "score")
+    sources, targets = _Side(list(source), "source_degree"), _Side(list(target), "degree")
+    network = materialize(look_up(look_up(edges, sources.nodes(edges), source), targets.nodes(edges), target))
+    starts = materialize(sources.nodes(edges).join(bases.withColumnRenamed("base", "score"), sources.key))
 
-    def gather(shares: DataFrame, node: Sequence[str]) -> DataFrame:
-        return shares.groupBy(*node, "_node").agg(F.sum("score").alias("score"))
+    def share_out(scores: DataFrame, senders: _Side, receivers: _Side) -> DataFrame:
+        """One row per edge. A sender's score is copied once to each part of its edges."""
+        parts = F.ceil(F.col(senders.degree) / edges_per_part)
+        salted = network.withColumn("part", F.pmod(F.xxhash64(*receivers.key), parts))
+        shares = scores.select(
+            *senders.key,
+            F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"),
+            (F.col("score") / F.col(senders.degree)).alias("score"),
+        )
+        return salted.join(shares, [*senders.key, "part"]).select(*receivers.key, receivers.degree, "score")
 
-    scores = gather(flow(starts, source, target, "_source", "_target"), target)
+    scores = targets.gather(share_out(starts, sources, targets))
     for done in range(1, iterations):
         if done % _ITERATIONS_PER_CUT == 0:
             scores = materialize(scores)
-        returned = flow(scores, target, source, "_target", "_source").withColumn("score", F.col("score") * damping)
-        source_scores = gather(returned.unionByName(restarts), source)
-        scores = gather(flow(source_scores, source, target, "_source", "_target"), target)
-    return scores.select(*target, "_node.degree", "score")
+        returned = _scaled(share_out(scores, targets, sources), damping)
+        source_scores = sources.gather(returned.unionByName(_scaled(starts, 1 - damping)))
+        scores = targets.gather(share_out(source_scores, sources, targets))
+    return scores
 
 
-def _with_degree(edges: DataFrame, node: Sequence[str], edges_per_part: int) -> DataFrame:
-    """Each node with ``_node``: its number of edges, and of the parts they are salted into."""
-    degree = F.count("*")
-    sizes = F.struct(degree.alias("degree"), F.ceil(degree / edges_per_part).alias("parts"))
-    return edges.groupBy(*node).agg(sizes.alias("_node"))
+def _scaled(scores: DataFrame, factor: float) -> DataFrame:
+    return scores.withColumn("score", F.col("score") * factor)

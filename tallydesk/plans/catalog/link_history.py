@@ -53,5 +53,5 @@ def live_products(link_states: DataFrame) -> DataFrame:
 
 
 def product_monetised_periods(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The unbroken periods during which each product had at least one active paid link."""
+    """From when to when each product could earn, through any of its links."""
     return merged_periods(active_spans(read_table(spark, data_dir, "link_versions")))

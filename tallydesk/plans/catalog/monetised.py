@@ -81,17 +81,17 @@ def union_monetised_products(spark: SparkSession, data_dir: str, settings: Setti
 
 
 def monetised_products(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The products that have an active paid link or had one recently, with provider and group names."""
+    """The catalogue entries of the products that earn money now or did lately."""
     keys = union_monetised_products(spark, data_dir, settings)
     return master_list(read_table(spark, data_dir, "products")).join(keys, PRODUCT_KEY)
 
 
 def monetised_ids_by_type(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The monetised ids of each product type as one list, for lookups in the per-type tables."""
+    """One sorted list of monetised ids per product type, for tools that query the type's own table."""
     return ids_by_type(union_monetised_products(spark, data_dir, settings))
 
 
 def unlisted_monetised_products(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Products with a live paid link that no recent published page shows, and that so earn nothing."""
+    """Missed earnings: products that are paid for but appear on no page that is kept up to date."""
     products, links = read_table(spark, data_dir, "products"), read_table(spark, data_dir, "links")
     return products_off_recent_pages(products, links, current_placements(spark, data_dir, settings))

@@ -63,12 +63,12 @@ def publish_catalog(spark: SparkSession, path_template: str, folder: str) -> Dat
 
 
 def product_page_urls(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The address of every product's provider-level page, by the site's routing table."""
+    """Where the site presents each product's provider."""
     products = master_list(read_table(spark, data_dir, "products")).withColumn("provider_slug", slug("provider"))
     return products.select(*PRODUCT_KEY, "provider_slug", provider_page_url(settings.host).alias("product_page_link"))
 
 
 def product_deep_urls(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Every product's deep link by provider, product group and id, by the older routing table."""
+    """The address of each product itself, in the form that the site used before provider pages."""
     products = master_list(read_table(spark, data_dir, "products"))
     return products.select(*PRODUCT_KEY, deep_product_url(settings.host).alias("product_page_link"))

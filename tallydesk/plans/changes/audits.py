@@ -92,19 +92,19 @@ def matching_differences(changes: DataFrame, products: DataFrame, listings: Data
 
 
 def outdated_pages(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Every page, stale ones too, that was last edited before a product on it changed."""
+    """The backlog of all time: pages, stale or not, that have not been touched since a product on them changed."""
     listings = current_placements(spark, data_dir, settings)
     return unreflected_changes(read_table(spark, data_dir, "field_changes"), listings, settings.as_of)
 
 
 def changes_missed_by_cursor(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The late changes that a daily change report never shows, so that editors can catch up."""
+    """The changes that slipped past the daily report, because its cursor had moved on when they arrived."""
     listings = current_placements(spark, data_dir, settings)
     return missed_changes(read_table(spark, data_dir, "field_changes"), listings, settings.run_time.time())
 
 
 def worklist_matching_differences(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Reconcile the id-matched and the name-matched worklist."""
+    """The edits that would be gained or lost by matching products to pages by name instead of id."""
     changes = incremental_changes(spark, data_dir, settings)
     products = master_list(read_table(spark, data_dir, "products"))
     return matching_differences(changes, products, current_placements(spark, data_dir, settings))

@@ -43,10 +43,15 @@ def field_count_totals() -> list[Column]:
 
 def changed_fields(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key, ``changed_fields`` by day and then name, a field once per change, and ``last_change_at``."""
+
+    def repeated(run: Column) -> Column:
+        further = F.repeat(F.concat(F.lit(", "), run["field_name"]), (run["changes"] - 1).cast("int"))
+        return F.concat(run["field_name"], further)
+
     runs = F.sort_array(F.collect_list(F.struct(*FIELD_DAY, "changes")))
-    fields = F.flatten(F.transform(runs, lambda run: F.array_repeat(run["field_name"], run["changes"].cast("int"))))
     return counts.groupBy(*keys).agg(
-        F.array_join(fields, ", ").alias("changed_fields"), F.max("last_change_at").alias("last_change_at")
+        F.array_join(F.transform(runs, repeated), ", ").alias("changed_fields"),
+        F.max("last_change_at").alias("last_change_at"),
     )
 
 

@@ -57,7 +57,7 @@ def value_periods(field_changes: DataFrame) -> DataFrame:
 
 
 def product_field_history(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The change log as validity periods of every product field, with its contradictions flagged."""
+    """What value each product field had from when to when, and where the log does not add up."""
     return value_periods(read_table(spark, data_dir, "field_changes"))
 
 

@@ -118,27 +118,27 @@ def _run_once(spark: SparkSession, data_dir: str, settings: Settings, edition: E
 
 
 def change_worklist(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Run the change report and return the recent pages that show a changed product."""
+    """Run the change report and return its to-do list: the recent pages that show a changed product."""
     return _run_once(spark, data_dir, settings, BY_ID).worklist
 
 
 def change_details(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Run the change report and return its changes, with readable values and a link to each product."""
+    """Run the change report and return what changed, from which value to which, for editors to work from."""
     return _run_once(spark, data_dir, settings, BY_ID).details
 
 
 def name_matched_change_worklist(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The worklist with products matched to pages by name, for listings whose ids can't be relied on."""
+    """Run the change report with names instead of ids linking products to pages; return its worklist."""
     return _run_once(spark, data_dir, settings, BY_NAME).worklist
 
 
 def monetised_change_worklist(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The name-matched worklist of the products that have a paid link or had one recently."""
+    """Run the change report for the products that earn money, matched by name; return its worklist."""
     return _run_once(spark, data_dir, settings, MONETISED).worklist
 
 
 def monetised_change_details(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The changes behind the monetised worklist, each with a deep link to its product."""
+    """Run the change report for the products that earn money; return its details, with deep links."""
     return _run_once(spark, data_dir, settings, MONETISED).details
 
 

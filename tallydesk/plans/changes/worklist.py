@@ -1,6 +1,6 @@
 """The two tables of the change report: the pages to edit, and the details of what changed."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -70,20 +70,22 @@ MONETISED = Edition(
 )
 
 
-def merge_authors(rows: DataFrame) -> DataFrame:
-    """Collapse rows that differ only in ``page_author`` into one that lists the authors."""
-    others = [name for name in rows.columns if name != "page_author"]
-    return rows.groupBy(*others).agg(sorted_names("page_author", ",").alias("page_author"))
+def merge_authors(listings: DataFrame, product: Iterable[str]) -> DataFrame:
+    """One row per value of the ``product`` columns and recent page, with all its authors in ``page_author``."""
+    pages = on_recent_pages(listings).groupBy(*product, "page_link", "page_last_updated")
+    return pages.agg(sorted_names("page_author", ",").alias("page_author"))
 
 
 def pages_to_edit(changes: DataFrame, products: DataFrame, listings: DataFrame, edition: Edition = BY_ID) -> DataFrame:
-    """One row per changed product and recent page that shows it. Matching by name merges namesakes."""
+    """One row per changed product and recent page that shows it. Matching by name merges namesakes.
+
+    The list of changed fields can be long, so it is attached last and takes no part in any grouping.
+    """
     counts = field_counts(changes).join(products, PRODUCT_KEY)
     if edition.match_on != PRODUCT_KEY:
         counts = counts.groupBy(*edition.match_on, *FIELD_DAY).agg(*field_count_totals())
-    affected = look_up(on_recent_pages(listings), changed_fields(counts, edition.match_on), edition.match_on)
-    product = dict.fromkeys([*edition.match_on, *PRODUCT_NAME])
-    return merge_authors(affected.select(*product, "changed_fields", "page_link", "page_last_updated", "page_author"))
+    pages = merge_authors(listings, dict.fromkeys([*edition.match_on, *PRODUCT_NAME]))
+    return look_up(pages, changed_fields(counts, edition.match_on), edition.match_on)
 
 
 def worklist(

@@ -127,22 +127,22 @@ def clicks_near_changes(activity: DataFrame, products: DataFrame, field_changes:
 
 
 def clicks_matched_to_catalog(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Tie the product names on clicks to catalogue ids, and expose the unknown and ambiguous ones."""
+    """Which product each name on clicks stands for, if exactly one."""
     return match_clicked_names(read_table(spark, data_dir, "activity"), read_table(spark, data_dir, "products"))
 
 
 def approx_product_name_matches(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Suggest the product most likely meant by each outdated or mistyped name on clicks."""
+    """Likely corrections for the clicked names that match no product."""
     return suggest_products(read_table(spark, data_dir, "activity"), read_table(spark, data_dir, "products"))
 
 
 def clicks_without_live_link(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Find the clicks that were charged while none of the product's paid links was active."""
+    """Charges that a provider could dispute, since the product had no active link at that moment."""
     tables = [read_table(spark, data_dir, name) for name in ("activity", "products", "link_versions")]
     return clicks_outside_links(*tables)
 
 
 def clicks_around_changes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Compare each changed product's clicks and applications in the week before and the week after."""
+    """Whether a change moved demand: the product's figures for a week on either side of it."""
     tables = [read_table(spark, data_dir, name) for name in ("activity", "products", "field_changes")]
     return clicks_near_changes(*tables)

@@ -58,16 +58,16 @@ def repeated_clicks(activity: DataFrame) -> DataFrame:
 
 
 def unreported_click_spend(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The clicks and spend that appear in no provider's report, because no valid rule covers them."""
+    """Earnings that no provider is told about, for want of a usable rule."""
     rules = accepted_rules(read_table(spark, data_dir, "report_rules"))
     return uncovered_clicks(read_table(spark, data_dir, "activity"), rules)
 
 
 def late_click_restatement(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """What closed monthly reports lack, because clicks arrived after the month's last recomputation."""
+    """The corrections that closed months need for clicks that arrived after the close."""
     return late_clicks(read_table(spark, data_dir, "activity"), settings.run_time.time())
 
 
 def repeated_click_audit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """How much rows that were loaded more than once inflate each provider's clicks and spend."""
+    """What each provider would be overcharged because the feed delivered some clicks again."""
     return repeated_clicks(read_table(spark, data_dir, "activity"))

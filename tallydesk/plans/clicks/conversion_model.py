@@ -77,6 +77,6 @@ def train_and_score(models: ModelStore, activity: DataFrame, split: date) -> Dat
 
 
 def click_conversion_model(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Learn from earlier months how likely a click is to convert, and score this month's clicks."""
+    """Give each of this month's clicks its chance of becoming an application, learnt from the months before."""
     models = ModelStore(spark, f"{output_folder(spark, settings)}/conversion_model")
     return train_and_score(models, read_table(spark, data_dir, "activity"), month_to_date(settings.as_of).start)

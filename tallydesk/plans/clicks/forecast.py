@@ -86,6 +86,6 @@ def backtest_forecast(models: ModelStore, activity: DataFrame, start: date) -> D
 
 
 def provider_click_forecast(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Forecast each provider's daily clicks a week ahead, tested on the last full week."""
+    """Predict last week's clicks per provider from the weeks before it, beside what really happened."""
     models = ModelStore(spark, f"{output_folder(spark, settings)}/click_forecast")
     return backtest_forecast(models, read_table(spark, data_dir, "activity"), settings.as_of - WEEK)

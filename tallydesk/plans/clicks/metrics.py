@@ -105,17 +105,17 @@ def with_period_label(rows: DataFrame) -> DataFrame:
 
 
 def daily_product_metrics(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Clicks, applications and spend per day, provider and product, over all history."""
+    """The whole click history reduced to one row per day and product, as the click reports use it."""
     return daily_metrics(read_table(spark, data_dir, "activity"))
 
 
 def daily_type_metrics(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Each provider's daily clicks and spend per product type, with a total row for every month."""
+    """A plain monthly statement for every provider and type: its days, then their total."""
     return type_metrics_with_totals(read_table(spark, data_dir, "activity"))
 
 
 def legacy_click_crosstab(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Store every provider's month-to-date cross-tab of days and products. No rules apply."""
+    """Store this month's days against products for every provider, including those without a report."""
     period = month_to_date(settings.as_of)
     crosstab = crosstab_with_margins(daily_metrics(read_table(spark, data_dir, "activity"), period))
     table = SlicedTable(spark, f"{output_folder(spark, settings)}/click_crosstabs", ["period_label"])

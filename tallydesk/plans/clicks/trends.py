@@ -132,29 +132,29 @@ def estimated_pages(sketches: DataFrame) -> DataFrame:
 
 
 def provider_month_over_month(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The click summary of all months, with each provider's share, rank and growth."""
+    """Who is gaining and who is losing ground in each product type, month by month."""
     return provider_trends(read_table(spark, data_dir, "activity"))
 
 
 def top_products_by_spend(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, count: int = 10
 ) -> DataFrame:
-    """The ten products that earn most in each product type and month."""
+    """Each month's best earners in every product type."""
     return top_earners(read_table(spark, data_dir, "activity"), count)
 
 
 def channel_conversion_rates(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Compare traffic channels by application rate and spend per click, per product type and overall."""
+    """Which sources of traffic bring clicks that convert and pay, for each product type and for all."""
     return conversion_by_channel(read_table(spark, data_dir, "activity"))
 
 
 def daily_click_anomalies(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Flag days on which a provider's clicks jump or collapse, before the provider sees them."""
+    """Suspicious days in a provider's clicks, such as a burst of bots or a dead link."""
     return unusual_days(read_table(spark, data_dir, "activity"), settings.as_of)
 
 
 def approx_pages_per_provider(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Estimate how many different pages send clicks to each provider, from stored monthly sketches."""
+    """How widely each provider's clicks are spread over the site, from monthly sketches that are stored."""
     table = SlicedTable(spark, f"{output_folder(spark, settings)}/provider_page_sketches", ["month_start"])
     table.write(page_sketches(read_table(spark, data_dir, "activity")))
     return estimated_pages(table.read())

@@ -148,10 +148,10 @@ def describe_pages(cms: Cms, as_of: date, base_url: str) -> DataFrame:
 
 
 def component_product_references(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Resolve every product reference in the CMS, hidden ones too, and say why the broken ones are broken."""
+    """Every product id typed into the CMS and what it leads to, so that editors can repair the bad ones."""
     return resolve_references(Cms.read(spark, data_dir), read_table(spark, data_dir, "products"))
 
 
 def page_directory(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Describe every CMS page in one row: link, authors, age, recency score and the day it turns stale."""
+    """A register of all CMS pages, published or not, with their authors and how fresh they are."""
     return describe_pages(Cms.read(spark, data_dir), settings.as_of, settings.base_url)

@@ -100,7 +100,7 @@ def current_placements(spark: SparkSession, data_dir: str, settings: Settings) -
 
 
 def page_listings_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Store which published pages show which products, with each page's freshness, authors and template."""
+    """Store where on the site each product is shown, for editors and for the change report."""
     store = ListingStore(spark, output_folder(spark, settings))
     stamp = run_stamp(settings.run_time, settings.time_zone)
     publish_listings(store, current_listings(spark, data_dir, settings), stamp)

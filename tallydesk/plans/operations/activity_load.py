@@ -70,12 +70,12 @@ def load_delays(activity: DataFrame) -> DataFrame:
 def activity_partitioned_load(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, load_id: str = "full"
 ) -> DataFrame:
-    """Land the activity feed as a table stored by day, setting aside the rows that no report can use."""
+    """Store a delivery of activity so that days can be read singly, and account for every row of it."""
     store = ActivityStore(spark, output_folder(spark, settings))
     store.load(spark.read.parquet(table_path(data_dir, "activity")), load_id)
     return store.outcomes()
 
 
 def approx_load_delays(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Estimate how long activity takes to arrive, to decide when a day or month is safe to close."""
+    """How late each source's rows tend to be, and so how long to wait before trusting a day's figures."""
     return load_delays(read_table(spark, data_dir, "activity"))

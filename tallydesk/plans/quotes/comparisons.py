@@ -144,22 +144,22 @@ def retries(responses: DataFrame) -> DataFrame:
 
 
 def cheapest_quote_per_search(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Compare the insurers' answers to each search: the cheapest offer and the best price of any rival."""
+    """Who won each price comparison, at what price, and how close the runner-up came."""
     return cheapest_offers(read_responses(spark, data_dir))
 
 
 def approx_quote_price_bands(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Estimate the low, middle and high quoted price for each insurer and destination."""
+    """The usual price range of each insurer for each destination, from quantile sketches."""
     return price_bands(read_responses(spark, data_dir))
 
 
 def insurer_benefit_comparison(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Compare insurers by how often their products include each benefit, and by the caps they set."""
+    """How generous each insurer is: the share of its offers that have a benefit, and the range of caps."""
     return benefit_coverage(read_responses(spark, data_dir))
 
 
 def insurer_daily_health(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Track per local day how many of each insurer's responses were usable, empty or broken."""
+    """Each insurer's reliability by local day, to spot an outage or a broken integration."""
     return daily_health(read_responses(spark, data_dir), settings.time_zone)
 
 

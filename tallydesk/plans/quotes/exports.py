@@ -87,13 +87,13 @@ def validate_responses(responses: DataFrame, quarantine: SlicedTable) -> DataFra
 
 
 def quote_response_validation(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Classify every insurer response by shape, and quarantine those that can't be flattened."""
+    """Say of every response what it is and how many offers it holds; keep the unusable ones for study."""
     quarantine = SlicedTable(spark, f"{output_folder(spark, settings)}/unusable_responses")
     return validate_responses(read_responses(spark, data_dir), quarantine)
 
 
 def flatten_quote_responses(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Store all insurers' answers, in all three shapes, as one flat table of priced records."""
+    """Store one row per offer, whichever insurer's format it came in, and set unusable answers aside."""
     exports = QuoteExports(spark, f"{output_folder(spark, settings)}/quote_records")
     run = run_stamp(settings.run_time, settings.time_zone)
     exports.add_priced_records(run, read_responses(spark, data_dir))
@@ -106,7 +106,7 @@ def quotes_csv_export(
     settings: Settings = DEFAULTS,
     instants: Sequence[datetime] = (datetime(2024, 3, 17, 22, tzinfo=UTC), datetime(2024, 4, 23, 23, tzinfo=UTC)),
 ) -> DataFrame:
-    """Export the quotes known at each instant to a CSV named by its local minute; return all exports."""
+    """Write the quotes known at each instant to a CSV export of its own, for spreadsheets; return all exports."""
     exports = QuoteExports(spark, f"{output_folder(spark, settings)}/quotes_csv", CSV)
     responses = read_responses(spark, data_dir)
     for instant in instants:

@@ -82,7 +82,7 @@ def train_and_predict(models: ModelStore, responses: DataFrame, split: datetime)
 
 
 def quote_price_model(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Learn from earlier months what insurers charge for a trip, and estimate this month's prices."""
+    """Give each of this month's offers the price that earlier months would lead one to expect."""
     models = ModelStore(spark, f"{output_folder(spark, settings)}/price_model")
     split = datetime.combine(month_to_date(settings.as_of).start, time.min)
     return train_and_predict(models, read_responses(spark, data_dir), split)

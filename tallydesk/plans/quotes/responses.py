@@ -155,21 +155,21 @@ def benefits_in_envelopes(responses: DataFrame) -> DataFrame:
 def quote_response_lookup(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, ids: tuple[int, ...] = (27, 28, 29)
 ) -> DataFrame:
-    """Fetch responses by id, exactly as stored. The ids reach the scan, which skips the other row groups."""
+    """A few responses exactly as stored, to debug an insurer's answer. Their ids are pushed to the scan."""
     responses = read_table(spark, data_dir, "quote_responses").where(F.col("id").isin(list(ids)))
     return responses.select(F.col("id").alias("response_id"), "request_url", RAW_TEXT)
 
 
 def quote_premiums_with_trip(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Each premium of the premiums-shaped responses in its own row, beside its trip."""
+    """The offers of insurers that answer with premiums, each with the trip it was priced for."""
     return premiums_with_trip(read_responses(spark, data_dir))
 
 
 def envelope_products(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The products buried in envelope-shaped responses, each with the ordered names of its benefits."""
+    """The offers of insurers that answer with an envelope, and what each of them covers."""
     return with_benefit_names(products_in_envelopes(read_responses(spark, data_dir)))
 
 
 def envelope_benefits(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Envelope-shaped responses unnested two levels deep: one row per benefit of each product."""
+    """Every benefit of every offer in an envelope, with its cap."""
     return benefits_in_envelopes(read_responses(spark, data_dir))

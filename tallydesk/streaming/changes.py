@@ -83,8 +83,7 @@ class OpenWorklistStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, listings: DataFrame, buckets: int = DEFAULT_BUCKETS):
         super().__init__(spark, folder)
         self.buckets = buckets
-        credited = on_recent_pages(listings).select(*PRODUCT_KEY, "page_link", "page_last_updated", "page_author")
-        self.pages = materialize(merge_authors(credited))
+        self.pages = materialize(merge_authors(listings, PRODUCT_KEY))
         self.counts = SlicedTable(spark, f"{folder}/field_counts", ["bucket"])
         self.entries = SlicedTable(spark, f"{folder}/entries", ["bucket"])
 

@@ -2,6 +2,7 @@
 
 import json
 from datetime import date, datetime
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -72,6 +73,11 @@ def test_every_query_is_listed_with_its_purpose(capsys):
     assert all(purpose.endswith(".") for purpose in described.values())
 
 
+def test_the_readme_names_every_query_and_streaming_job():
+    readme = (Path(__file__).parent.parent / "README.md").read_text(encoding="utf-8")
+    assert [name for name in (*cli.find_queries(), *cli.STREAM_JOBS) if f"- `{name}`: " not in readme] == []
+
+
 def test_further_parameters_take_the_type_of_their_default():
     queries = cli.find_queries()
     assert cli.parameters_from(["ids=1,2"], queries["quote_response_lookup"]) == {"ids": (1, 2)}

@@ -1,6 +1,8 @@
 """Flattening JSON responses. All responses, the broken ones too, are made up for the tests."""
 
 import json
+import random
+from contextlib import suppress
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -9,6 +11,7 @@ import pytest
 from pyspark.sql import Row
 
 from tallydesk.operators.json_paths import leaf_values
+from tallydesk.operators.nested import with_document
 from tallydesk.plans.quotes.discovery import (
     flat_table,
     json_flatten_structs,
@@ -52,6 +55,26 @@ def test_responses_are_classified_strictly_and_the_unusable_quarantined(spark, t
     assert dict(rows_of(quarantine.read(), RAW_TEXT, "status")) == unusable
 
 
+def test_damaged_texts_are_valid_exactly_when_the_standard_library_says_so(spark):
+    chance = random.Random(4)
+    original = '{"a": [1, -2.5e3, true, null], "b": {"c": "x\\u00e9\\n"}, "d": 0}'
+
+    def damaged() -> str:
+        start = chance.randrange(len(original) + 1)
+        insert = "".join(chance.choices('{}[],:"\\ \t\n\f/*+-.01eax', k=chance.randrange(3)))
+        return original[:start] + insert + original[start + chance.choice([0, 1, 2, 99]) :]
+
+    def is_valid(text: str) -> bool:
+        with suppress(ValueError):
+            json.loads(text)
+            return True
+        return False
+
+    texts = [damaged() for _ in range(3000)]
+    parsed = with_document(responses(spark, *texts), RAW_TEXT, exact_numbers=True)
+    assert dict(parsed.selectExpr(RAW_TEXT, "document IS NOT NULL").collect()) == dict(zip(texts, map(is_valid, texts)))
+
+
 def test_a_bad_leaf_costs_nothing_but_itself(spark):
     prices = ["-5", '"007"', '"-5"', "12.0", "1e2", '"on request"', str(2**63), "[1]"]
     quotes = [f'{{"plan":"\\u00e9","price":{{"cents":{cents},"currency":36}}}}' for cents in prices]
