@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallydesk.functions.dates import wall_clock
 from tallydesk.sources.tables import SCHEMAS, table_path
 
 
@@ -38,7 +39,7 @@ def read_database_table(
 
     The database applies ``condition`` and nothing else. Later filters stay in Spark, because
     databases tend to ignore case and trailing spaces when they compare text. Column names are
-    returned in lower case.
+    returned in lower case, and times as the clock times that the database holds.
     """
     matching = f"FROM {table} WHERE {condition}"
     extent = f"(SELECT MIN({split_on}) AS lowest, MAX({split_on}) AS highest {matching}) extent"
@@ -50,7 +51,14 @@ def read_database_table(
             partitionColumn=split_on, lowerBound=lowest, upperBound=highest, numPartitions=database.connections
         )
     rows = reader.load()
-    return rows.toDF(*[name.lower() for name in rows.columns])
+    zone = jdbc_time_zone(spark)
+    clock_times = {name: wall_clock(F.col(name), zone) for name, kind in rows.dtypes if kind == "timestamp"}
+    return rows.withColumns(clock_times).toDF(*[name.lower() for name in rows.columns])
+
+
+def jdbc_time_zone(spark: SparkSession) -> str:
+    """The zone in which JDBC takes a database's clock times: the JVM's, which executors are expected to share."""
+    return spark._jvm.java.util.TimeZone.getDefault().getID()
 
 
 def copy_table(spark: SparkSession, database: Database, source: str, data_dir: str, table: str) -> None:
@@ -62,5 +70,5 @@ def copy_table(spark: SparkSession, database: Database, source: str, data_dir: s
 
 
 def _reader(spark: SparkSession, database: Database, relation: str) -> DataFrameReader:
-    defaults = {"fetchsize": "10000", "preferTimestampNTZ": "true", "pushDownPredicate": "false"}
+    defaults = {"fetchsize": "10000", "pushDownPredicate": "false"}
     return spark.read.format("jdbc").options(**{**defaults, **database.options}, url=database.url, dbtable=relation)

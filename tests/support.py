@@ -12,9 +12,11 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallydesk.sources.database import jdbc_time_zone
 from tallydesk.sources.tables import SCHEMAS, table_path
 
 
@@ -55,7 +57,9 @@ def embedded_database(rows: DataFrame, name: str) -> str:
     """The JDBC URL of a database in this process's memory that holds the rows as a table."""
     rows.sparkSession._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     url = f"jdbc:derby:memory:{uuid4().hex};create=true"
-    rows.toDF(*map(str.upper, rows.columns)).write.jdbc(url, name)
+    zone = F.lit(f" {jdbc_time_zone(rows.sparkSession)}")
+    instants = {time: F.concat(time, zone).cast("timestamp") for time, kind in rows.dtypes if kind == "timestamp_ntz"}
+    rows.withColumns(instants).toDF(*map(str.upper, rows.columns)).write.jdbc(url, name)
     return url
 
 

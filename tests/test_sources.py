@@ -118,7 +118,16 @@ def test_missing_and_mistyped_columns_are_named(spark):
         check_schema(links.drop("active").withColumn("id", F.lit("1")), "links")
 
 
-def test_changes_are_read_from_a_database_over_several_connections(spark):
+@pytest.fixture(params=["UTC", "America/New_York"])
+def machine_zone(request, spark):
+    zones = spark._jvm.java.util.TimeZone
+    before = zones.getDefault()
+    zones.setDefault(zones.getTimeZone(request.param))
+    yield
+    zones.setDefault(before)
+
+
+def test_changes_are_read_from_a_database_over_several_connections(spark, machine_zone):
     cursor, later = datetime(2024, 4, 1), datetime(2024, 4, 1, 0, 0, 0, 1)
     change = {"product_type": "HomeLoan", "field_name": "rate", "state": "updated", "updated_at": later}
     wanted = [{**change, "id": number, "field_value": "é \r\n" * number * 40} for number in range(1, 60)]
