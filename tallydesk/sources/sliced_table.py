@@ -23,6 +23,8 @@ Slice = tuple[str, ...]
 
 # Each slice is a folder, so slices must be few: days, months, reports or runs.
 MAX_SLICES = 100_000
+# Rows that are computed from less than this cannot make a slice too large for one task.
+SMALL_INPUT_BYTES = 16 * 2**20
 
 
 @dataclass(frozen=True)
@@ -45,6 +47,18 @@ def slices_of(rows: DataFrame, slice_by: Sequence[str]) -> list[Slice]:
     return sorted(tuple(map(str, row)) for row in found)
 
 
+def _gathered_by(rows: DataFrame, slice_by: Sequence[str]) -> DataFrame:
+    """Bring the rows of each slice together, so that it gets few files.
+
+    Rebalancing splits large slices, but would leave one task to create all files of a small table in turn.
+    """
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    input_bytes = sum(int(str(inputs.apply(index).stats().sizeInBytes())) for index in range(inputs.size()))
+    if input_bytes <= SMALL_INPUT_BYTES:
+        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *slice_by)
+    return rows.hint("rebalance", *slice_by)
+
+
 def _slice_value(folder_name: str) -> str:
     """The value in a ``column=value`` folder name, in which Spark has a special word for empty text."""
     value = folder_name.partition("=")[2]
@@ -110,7 +124,7 @@ class SlicedTable:
         if order:
             rows = rows.orderBy(*self.slice_by, *order)
         elif self.slice_by:
-            rows = rows.hint("rebalance", *self.slice_by)
+            rows = _gathered_by(rows, self.slice_by)
         self.write_as_partitioned(rows, replacing, label)
 
     def write_as_partitioned(self, rows: DataFrame, replacing: Iterable[Slice] = (), label: str = "") -> None:

@@ -69,6 +69,15 @@ def test_odd_slice_names_survive(spark, tmp_path):
     assert sorted(stored.locations()) == rows_of(stored.read(), "month") == sorted((name,) for name in names)
 
 
+def test_a_hot_slice_of_a_large_table_is_written_by_several_tasks(spark, tmp_path):
+    stored = SlicedTable(spark, str(tmp_path), ["month"])
+    rows = spark.range(0, 3_000_000, 1, 6).selectExpr("if(id % 1000 = 0, 'quiet', 'hot') AS month", "id")
+    with configured(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1m"}):
+        stored.write(rows)
+    assert len(stored.read([("hot",)]).inputFiles()) > 1
+    assert stored.read().count() == 3_000_000
+
+
 def test_too_many_slices_are_refused(spark, monkeypatch):
     monkeypatch.setattr(sliced_table, "MAX_SLICES", 3)
     with pytest.raises(ValueError, match="too many"):
