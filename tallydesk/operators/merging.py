@@ -9,10 +9,6 @@ from tallydesk.operators.joins import look_up
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
-# Keyed tables are sliced into this many buckets unless told otherwise. The number limits how much
-# a small load rewrites, not the parallelism: a large bucket is written by many tasks.
-DEFAULT_BUCKETS = 8
-
 
 def aggregate_by(keys: Sequence[str], *aggregates: Column) -> Combine:
     """Fold the stored and the new rows of each key into one, such as by adding up their counts."""
@@ -34,8 +30,3 @@ def latest_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
     others = [name for name in rows.columns if name not in (*keys, *order)]
     latest = rows.groupBy(*keys).agg(F.max(F.struct(*order, *others)).alias("_latest"))
     return latest.select(*keys, "_latest.*").select(*rows.columns)
-
-
-def with_bucket(rows: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame:
-    """Add ``bucket``, the slice of a keyed table. A table must keep its number of buckets."""
-    return rows.withColumn("bucket", F.pmod(F.xxhash64(*keys), buckets))

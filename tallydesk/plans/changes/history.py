@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from tallydesk.functions.product_types import PRODUCT_KEY
 from tallydesk.functions.text import clean_serialized
-from tallydesk.operators.merging import DEFAULT_BUCKETS, keep_latest, latest_rows, with_bucket
+from tallydesk.operators.merging import keep_latest, latest_rows
 from tallydesk.operators.ordering import in_blocks, look_ahead, look_back, lowest, previous
 from tallydesk.plans.changes.change_log import committed_changes
 from tallydesk.plans.changes.worklist import readable_changes
 from tallydesk.settings import DEFAULTS, Settings
-from tallydesk.sources.sliced_table import SlicedTable
+from tallydesk.sources.keyed_table import KeyedTable
 from tallydesk.sources.tables import read_table
 
 FIELD_KEY = [*PRODUCT_KEY, "field_name"]
@@ -22,15 +22,15 @@ def _field_values(field_changes: DataFrame) -> DataFrame:
     return changes.select(*FIELD_KEY, "field_value", "previous_field_value", *CHANGE_ORDER)
 
 
-def current_fields_table(spark: SparkSession, folder: str) -> SlicedTable:
-    return SlicedTable(spark, f"{folder}/current_product_fields", ["bucket"])
+def current_fields_table(spark: SparkSession, folder: str, buckets: int = DEFAULTS.buckets) -> KeyedTable:
+    return KeyedTable(spark, f"{folder}/current_product_fields", PRODUCT_KEY, buckets)
 
 
-def merge_current_fields(table: SlicedTable, field_changes: DataFrame, buckets: int = DEFAULT_BUCKETS) -> None:
+def merge_current_fields(table: KeyedTable, field_changes: DataFrame) -> None:
     """Upsert a load of changes. The latest change of a field wins, in whatever order and how often loads come."""
     latest = latest_rows(_field_values(field_changes).drop("previous_field_value"), FIELD_KEY, CHANGE_ORDER)
     delta = latest.select(*FIELD_KEY, clean_serialized("field_value").alias("current_value"), *CHANGE_ORDER)
-    table.merge(with_bucket(delta, PRODUCT_KEY, buckets), keep_latest(["bucket", *FIELD_KEY], CHANGE_ORDER))
+    table.merge(delta, keep_latest(FIELD_KEY, CHANGE_ORDER))
 
 
 def value_periods(field_changes: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallydesk.functions.product_types import PRODUCT_KEY
 from tallydesk.operators.joins import look_up
-from tallydesk.operators.merging import DEFAULT_BUCKETS, aggregate_by, replace_keys, with_bucket
+from tallydesk.operators.merging import aggregate_by, replace_keys
 from tallydesk.plans.catalog.products import master_list
 from tallydesk.plans.changes.change_log import (
     FIELD_DAY,
@@ -26,9 +26,9 @@ from tallydesk.plans.changes.worklist import (
     worklist,
 )
 from tallydesk.plans.listings.report import current_listings, on_recent_pages
-from tallydesk.settings import Settings
+from tallydesk.settings import DEFAULTS, Settings
 from tallydesk.sources.folders import materialize
-from tallydesk.sources.sliced_table import SlicedTable, slices_of
+from tallydesk.sources.keyed_table import KeyedTable
 from tallydesk.sources.tables import read_table
 from tallydesk.streaming.job import StreamJob, batch_name
 
@@ -80,34 +80,28 @@ class OpenWorklistStream(StreamJob):
     name = "open_worklist"
     source_table = "field_changes"
 
-    def __init__(self, spark: SparkSession, folder: str, listings: DataFrame, buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, spark: SparkSession, folder: str, listings: DataFrame, buckets: int = DEFAULTS.buckets):
         super().__init__(spark, folder)
-        self.buckets = buckets
         self.pages = materialize(merge_authors(listings, PRODUCT_KEY))
-        self.counts = SlicedTable(spark, f"{folder}/field_counts", ["bucket"])
-        self.entries = SlicedTable(spark, f"{folder}/entries", ["bucket"])
+        self.counts = KeyedTable(spark, f"{folder}/field_counts", PRODUCT_KEY, buckets)
+        self.entries = KeyedTable(spark, f"{folder}/entries", PRODUCT_KEY, self.counts.buckets)
 
     @classmethod
     def fixed_inputs(cls, spark: SparkSession, data_dir: str, settings: Settings) -> dict:
-        return {"listings": current_listings(spark, data_dir, settings)}
+        return {"listings": current_listings(spark, data_dir, settings), "buckets": settings.buckets}
 
     def narrow(self, stream: DataFrame) -> DataFrame:
         return committed_changes(stream).select(*PRODUCT_KEY, "field_name", "updated_at").dropna()
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        name = batch_name(batch_id)
-        touched = slices_of(self._bucketed(batch), ["bucket"])
-
-        add_up = aggregate_by(["bucket", *PRODUCT_KEY, *FIELD_DAY], *field_count_totals())
-        self.counts.merge(self._bucketed(field_counts(batch)), add_up, name, touched)
+        name, touched = batch_name(batch_id), self.counts.buckets_of(batch)
+        add_up = aggregate_by([*PRODUCT_KEY, *FIELD_DAY], *field_count_totals())
+        self.counts.merge(field_counts(batch), add_up, name, touched)
 
         products = batch.select(*PRODUCT_KEY).distinct()
         counts = self.counts.read(touched).join(products, PRODUCT_KEY, "left_semi")
         entries = look_up(self.pages, changed_fields(counts, PRODUCT_KEY), PRODUCT_KEY)
-        self.entries.merge(self._bucketed(entries), replace_keys(products), name, touched)
+        self.entries.merge(entries, replace_keys(products), name, touched)
 
     def result(self) -> DataFrame:
-        return self.entries.read().drop("bucket")
-
-    def _bucketed(self, rows: DataFrame) -> DataFrame:
-        return with_bucket(rows, PRODUCT_KEY, self.buckets)
+        return self.entries.read()

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallydesk.operators.merging import DEFAULT_BUCKETS, keep_latest, with_bucket
+from tallydesk.operators.merging import keep_latest
 from tallydesk.plans.catalog.link_history import VERSION_ORDER, live_products
-from tallydesk.sources.sliced_table import SlicedTable
+from tallydesk.settings import DEFAULTS, Settings
+from tallydesk.sources.keyed_table import KeyedTable
 from tallydesk.streaming.job import StreamJob, batch_name
 
 
@@ -14,14 +15,16 @@ class LiveProductsStream(StreamJob):
     name = "live_products"
     source_table = "link_versions"
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = DEFAULTS.buckets):
         super().__init__(spark, folder)
-        self.buckets = buckets
-        self.states = SlicedTable(spark, f"{folder}/link_states", ["bucket"])
+        self.states = KeyedTable(spark, f"{folder}/link_states", ["link_id"], buckets)
+
+    @classmethod
+    def fixed_inputs(cls, spark: SparkSession, data_dir: str, settings: Settings) -> dict:
+        return {"buckets": settings.buckets}
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        versions = with_bucket(batch, ["link_id"], self.buckets)
-        self.states.merge(versions, keep_latest(["link_id"], VERSION_ORDER), label=batch_name(batch_id))
+        self.states.merge(batch, keep_latest(["link_id"], VERSION_ORDER), label=batch_name(batch_id))
 
     def result(self) -> DataFrame:
         return live_products(self.states.read())

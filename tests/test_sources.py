@@ -17,6 +17,7 @@ from tallydesk.sources.csv_files import CSV
 from tallydesk.sources.database import Database
 from tallydesk.sources.folders import materialize
 from tallydesk.sources.journal import Journal
+from tallydesk.sources.keyed_table import KeyedTable
 from tallydesk.sources.run_log import RunLog
 from tallydesk.sources.sliced_table import SlicedTable, slices_of
 from tallydesk.sources.tables import SchemaError, check_schema
@@ -62,6 +63,18 @@ def test_a_labelled_merge_happens_once_and_leaves_other_slices_alone(spark, mont
     assert months.locations()["April",] == april
 
 
+def test_a_keyed_table_keeps_its_buckets_and_rewrites_only_those_touched(spark, tmp_path):
+    add_up = aggregate_by(["month"], F.sum("clicks").alias("clicks"))
+    created = KeyedTable(spark, str(tmp_path), ["month"], buckets=4)
+    created.merge(frame(spark, SCHEMA, [(f"{month:02d}", 1) for month in range(20)]), add_up)
+    before = created.table.locations()
+
+    reopened = KeyedTable(spark, str(tmp_path), ["month"], buckets=7)
+    reopened.merge(frame(spark, SCHEMA, [("00", 1)]), add_up)
+    assert rows_of(reopened.read()) == [("00", 2), *[(f"{month:02d}", 1) for month in range(1, 20)]]
+    assert len(before) == 4 and len(reopened.table.locations().items() - before.items()) == 1
+
+
 def test_odd_slice_names_survive(spark, tmp_path):
     names = ["", "007", "a/b=c", "100%", "x [1]*", "{a,b}"]
     stored = SlicedTable(spark, str(tmp_path / "with space"), ["month"])

@@ -105,7 +105,7 @@ def test_every_view_is_in_seven_windows(jobs, odd_dir):
 
 
 def test_an_older_link_version_that_arrives_later_changes_nothing(jobs, odd_dir):
-    states = jobs["live_products"].result().states.read().drop("bucket")
+    states = jobs["live_products"].result().states.read()
     latest = "SELECT DISTINCT ON (link_id) * FROM link_versions ORDER BY created_at DESC, id DESC"
     assert_matches_sql(states, odd_dir, latest)
 
