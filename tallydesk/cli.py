@@ -11,13 +11,13 @@ from pathlib import Path
 from typing import Any
 from zoneinfo import ZoneInfo
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tallydesk import plans
 from tallydesk.session import build_session
 from tallydesk.settings import DEFAULTS, Settings
 from tallydesk.sources.database import Database, copy_table
-from tallydesk.sources.tables import SCHEMAS, read_feed
+from tallydesk.sources.tables import CHECK_EVERY_READ, SCHEMAS, read_feed
 from tallydesk.streaming import activity, changes, links, quotes
 
 STREAM_JOBS = {
@@ -131,6 +131,11 @@ def _read_like(default: Any, text: str) -> Any:
     return text if default is None else type(default)(text)
 
 
+def _session() -> SparkSession:
+    """Commands publish reports, so an input that lacks a column must stop them instead of reading as nulls."""
+    return build_session(config={CHECK_EVERY_READ: "true"})
+
+
 def _list(arguments: argparse.Namespace) -> None:
     for title, entries in (("Queries", find_queries()), ("Streaming jobs", STREAM_JOBS)):
         print(f"{title}:")
@@ -141,7 +146,7 @@ def _list(arguments: argparse.Namespace) -> None:
 def _run(arguments: argparse.Namespace) -> None:
     query = find_queries()[arguments.query]
     parameters = parameters_from(arguments.set, query)
-    result = query(build_session(), arguments.data, settings_from(arguments), **parameters)
+    result = query(_session(), arguments.data, settings_from(arguments), **parameters)
     if arguments.save:
         result.write.parquet(arguments.save)
     else:
@@ -149,14 +154,14 @@ def _run(arguments: argparse.Namespace) -> None:
 
 
 def _stream(arguments: argparse.Namespace) -> None:
-    spark = build_session()
+    spark = _session()
     job = STREAM_JOBS[arguments.job].from_settings(spark, arguments.data, settings_from(arguments))
     job.start(read_feed(spark, arguments.feed, job.source_table), arguments.every).awaitTermination()
 
 
 def _fetch(arguments: argparse.Namespace) -> None:
     database = Database(**json.loads(arguments.database.read_text(encoding="utf-8")))
-    copy_table(build_session(), database, arguments.source or arguments.table, arguments.data, arguments.table)
+    copy_table(_session(), database, arguments.source or arguments.table, arguments.data, arguments.table)
 
 
 def main(argv: Sequence[str] | None = None) -> None:

@@ -39,6 +39,9 @@ SCHEMAS = {
     "quote_responses": "id bigint, request_url string, third_party_response string, created_at timestamp_ntz",
 }
 
+# The session setting that makes `read_table` check each table first, at the cost of one small job.
+CHECK_EVERY_READ = "spark.tallydesk.checkEveryRead"
+
 
 class SchemaError(ValueError):
     """An input lacks a declared column, or holds it with another type."""
@@ -50,6 +53,8 @@ def table_path(data_dir: str, table: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read ``<data_dir>/<table>.parquet``, a file or a folder, with its declared schema."""
+    if spark.conf.get(CHECK_EVERY_READ, "false") == "true":
+        check_tables(spark, data_dir, table)
     return spark.read.schema(SCHEMAS[table]).parquet(table_path(data_dir, table))
 
 

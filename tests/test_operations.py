@@ -13,13 +13,20 @@ from tallydesk.plans.clicks.store import ClickStore
 from tallydesk.plans.operations.activity_load import ActivityStore
 from tallydesk.plans.operations.daily_run import JOBS, JobStatus, scheduled_reports_run
 from tallydesk.settings import Settings
-from tallydesk.sources.tables import SchemaError, check_tables, read_table, table_path
+from tallydesk.sources.tables import CHECK_EVERY_READ, SchemaError, check_tables, read_table, table_path
 from tallydesk.streaming.links import LiveProductsStream
 from tests.support import embedded_database, frame, rows_of, table, write_tables
 
 MONDAY, TUESDAY = date(2024, 4, 1), date(2024, 4, 2)
 
 
+@pytest.fixture(autouse=True)
+def without_command_line_settings(spark):
+    """The command line configures the session that all tests share."""
+    yield
+    spark.conf.unset(CHECK_EVERY_READ)
+
+
 def feed(spark, *rows: tuple):
     return table(spark, "activity", *[dict(zip(["activity_id", "activity_date", "source"], row)) for row in rows])
 
@@ -95,6 +102,13 @@ def test_the_command_line_runs_a_query(spark, tmp_path):
     assert rows_of(saved, "product_page_link") == [("site.test/margin-loans/big-bank",)]
 
 
+def test_the_command_line_publishes_nothing_from_a_table_that_lacks_columns(spark, tmp_path):
+    pq.write_table(pa.table({"activity_id": [1]}), table_path(str(tmp_path), "activity"))
+    with pytest.raises(SchemaError, match="source should be string but is missing"):
+        cli.main(["run", "click_summary_report", "--data", str(tmp_path), "--output", str(tmp_path / "out")])
+    assert not (tmp_path / "out").exists()
+
+
 def test_the_command_line_runs_a_stream(spark, tmp_path):
     version = (1, 1, "HomeLoan", 8, 1, datetime(2024, 4, 1))
     table(spark, "link_versions", version).write.parquet(str(tmp_path / "feed"))
