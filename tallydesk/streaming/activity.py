@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallydesk.functions.dates import Period, month_to_date
+from tallydesk.functions.dates import Period, month_to_date, previous_month
 from tallydesk.operators.joins import join_null_safe
 from tallydesk.operators.merging import aggregate_by
 from tallydesk.plans.clicks.metrics import (
@@ -56,7 +56,8 @@ class ProviderReportStream(StreamJob):
     """Refreshes the providers' reports for one period as clicks arrive.
 
     The reports that a batch touches are rebuilt from the period's stored daily metrics, because one
-    click on a new product can add a subtotal to every earlier day.
+    click on a new product can add a subtotal to every earlier day. A job that is resumed after a month's
+    end keeps that month up to date as well, or its last day would never be reported.
     """
 
     name = "provider_reports"
@@ -69,6 +70,8 @@ class ProviderReportStream(StreamJob):
         self.rules = materialize(self.store.vet_rules(rules))
         self.metrics = daily_metrics_table(spark, folder)
         self._has_inherited_reports = self.metrics.exists()
+        began_earlier = any(day < period.start.isoformat() for (day,) in self.metrics.locations())
+        self._maintained = Period(previous_month(period.start).start, period.end) if began_earlier else period
 
     @classmethod
     def fixed_inputs(cls, spark: SparkSession, data_dir: str, settings: Settings) -> dict:
@@ -84,7 +87,7 @@ class ProviderReportStream(StreamJob):
 
     def narrow(self, stream: DataFrame) -> DataFrame:
         # Clicks after the period's end are kept too, for when the job is resumed with a later period.
-        return _for_metrics(stream).where(F.col("activity_date") >= self.period.start)
+        return _for_metrics(stream).where(F.col("activity_date") >= self._maintained.start)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         merge_daily_metrics(self.metrics, batch, load=batch_id)
@@ -95,7 +98,7 @@ class ProviderReportStream(StreamJob):
         publish_cells(self.store, cells, replacing=[])
 
     def _period_metrics(self) -> DataFrame:
-        return self.metrics.read([(day.isoformat(),) for day in self.period.days])
+        return self.metrics.read([(day.isoformat(),) for day in self._maintained.days])
 
     def result(self) -> DataFrame:
         return self.store.read_reports(self.period)

@@ -14,6 +14,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tallydesk.cli import STREAM_JOBS
+from tallydesk.functions.dates import previous_month
 from tallydesk.functions.product_types import PRODUCT_KEY
 from tallydesk.plans.changes.logs import NOTIFICATION_SCHEMA
 from tallydesk.settings import Settings
@@ -75,13 +76,21 @@ def test_the_stored_table_equals_the_batch_query(jobs, odd_dir, name, batch_quer
     assert_matches_sql(jobs[name].result().result(), odd_dir, definition(batch_query))
 
 
-def test_reports_resumed_with_a_later_period_gain_its_days_without_new_input(spark, odd_dir, tmp_path):
+def test_reports_resumed_in_the_next_month_complete_both_months(spark, odd_dir, tmp_path):
     read_table(spark, odd_dir, "activity").write.parquet(str(tmp_path / "feed"))
     feed = read_feed(spark, str(tmp_path / "feed"), "activity")
-    for as_of in (date(2024, 4, 2), date(2024, 4, 24)):
+
+    def resumed_on(as_of: date) -> StreamJob:
         settings = Settings(as_of=as_of, output_dir=str(tmp_path))
-        reports = STREAM_JOBS["provider_reports"].from_settings(spark, odd_dir, settings).catch_up(feed)
-    assert_matches_sql(reports, odd_dir, definition("provider_click_report"))
+        job = STREAM_JOBS["provider_reports"].from_settings(spark, odd_dir, settings)
+        job.catch_up(feed)
+        return job
+
+    resumed_on(date(2024, 3, 10))
+    job = resumed_on(date(2024, 4, 24))
+    assert_matches_sql(job.result(), odd_dir, definition("provider_click_report"))
+    march = "SELECT * EXCLUDE (month_start) FROM ${click_report_backfill} WHERE month_start = '2024-03-01'"
+    assert_matches_sql(job.store.read_reports(previous_month(job.period.start)), odd_dir, expand(march))
 
 
 def test_unusable_responses_are_quarantined_once(jobs, odd_dir):
