@@ -11,6 +11,9 @@ import numpy as np
 
 from tallydesk.llm.batches import offsets_of
 
+# Keeps a trial step of the optimiser from overflowing the potentials.
+_LONGEST_STEP = 50.0
+
 
 class Forest:
     """Nodes with the index of their parent. Roots have depth 0, and their parent is not looked at."""
@@ -76,7 +79,7 @@ def fit_crf(
 
     # Frequent features get smaller steps than rare ones, which takes the search there much sooner.
     uses = np.append(np.bincount(feature, minlength=n_features), observed_pairs.sum(axis=0))
-    scale = 1 / np.sqrt(1 + uses / 20)
+    scale = (1 + uses) ** -0.25
 
     def loss_and_gradient(point: np.ndarray) -> tuple[float, np.ndarray]:
         parameters = point * scale
@@ -107,9 +110,11 @@ def _minimise(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point
         for moved, changed in history:
             direction += moved * (shares.pop() - (changed * direction).sum() / (moved * changed).sum())
 
-        step = -direction / max(1.0, np.abs(direction).max())
+        step = -direction / max(1.0, np.abs(direction).max() / (_LONGEST_STEP if history else 1))
         while (tried := objective(point + step))[0] > value + 1e-4 * (gradient * step).sum():
             step /= 2
+        if tried[0] >= value:
+            break
         history.append((step, tried[1] - gradient))
         point, (value, gradient) = point + step, tried
     return point
