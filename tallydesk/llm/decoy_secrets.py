@@ -114,10 +114,18 @@ class _Decoys:
             self._drawn(ascii_uppercase, 2, 2) + number(12, 22),
             self._random.choice([str.lower, str.title, str.upper])(self._drawn(ascii_lowercase, 10, 40)),
             self._random.choice(HARMLESS_WORDS),
+            self._numbered_name(),
+            " ".join(self._numbered_name() for _ in range(self._random.randint(1, 5))),
             self._drawn("éüñжд語文", 2, 60) + number(0, 4),
         ]
         return self._random.choice(forms)
 
+    def _numbered_name(self) -> str:
+        """Like a user name or a model number: a password only where the words around it say so."""
+        letters = self._drawn(self._random.choice([ascii_lowercase, "abcdefg"]), 1, self._random.choice([2, 9]))
+        cased = self._random.choice([str.lower, str.lower, str.title, str.upper])(letters)
+        return cased + self._drawn(digits, 1, 5) + self._random.choice(["", "", self._drawn(ascii_letters, 1, 2)])
+
     def _prose_word(self) -> str:
         word = self._random.choice([str.lower, str.lower, str.title, str.upper])(self._word())
         return word + self._random.choice(["", "", "", ".", ",", "!!", "'s", self._drawn("#*$%&", 1, 1) * 3])
