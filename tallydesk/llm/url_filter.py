@@ -115,7 +115,7 @@ def train_url_model(
         word: math.log(((bad + SEED_SIGHTINGS * (word in terms)) / bad_total + floor) / (good / good_total + floor))
         for word, (bad, good) in seen.items()
     }
-    return UrlModel(math.log((bad_sites + 1) / (good_sites + 2)), weights)
+    return UrlModel(math.log((bad_sites + 1) / (good_sites + 1)), weights)
 
 
 def judge_urls(urls: DataFrame, model: UrlModel, rules: Sequence[Rule] = ()) -> DataFrame:
