@@ -16,9 +16,13 @@ WITH parts AS (
     SELECT doc_id, coalesce(text, '') AS body, regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words,
            [line FOR line IN string_split(body, chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
     FROM documents),
+placed AS (SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS first_word FROM parts),
 windows AS (
-    SELECT doc_id, first_word FROM parts, unnest(range(1, len(words) - 3)) AS starts(first_word)
-    QUALIFY count(*) OVER (PARTITION BY doc_id, words[first_word:first_word + 4]) > 1),
+    SELECT doc_id, first_word
+    FROM (SELECT *, list(word) OVER (PARTITION BY doc_id ORDER BY first_word ROWS BETWEEN 0 FOLLOWING AND 4 FOLLOWING)
+          FROM placed) AS spelt(doc_id, word, first_word, five)
+    WHERE len(five) = 5
+    QUALIFY count(*) OVER (PARTITION BY doc_id, five) > 1),
 repeats AS (
     SELECT doc_id, count(DISTINCT first_word + step) AS n FROM windows, range(5) AS steps(step) GROUP BY doc_id)
 SELECT doc_id, len(words) AS n_words, length(regexp_replace(body, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
