@@ -5,11 +5,8 @@ parent-child potentials tie it to its neighbours. Sum-product messages go up to
 so a two-word paragraph inside the article stays and a long reader comment goes.
 """
 
-import re
-from bisect import bisect
 from collections import Counter
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +15,8 @@ from pyspark.sql import functions as F
 
 from tallydesk.llm.batches import map_text, offsets_of
 from tallydesk.llm.crf import Forest, fit_crf, node_scores, sum_product
-from tallydesk.llm.dom import TEXT, Node, parse_blocks
+from tallydesk.llm.dom import Node, parse_blocks
+from tallydesk.llm.node_features import describe_nodes
 from tallydesk.llm.page_layouts import layout_pages
 from tallydesk.llm.tables import read_corpus, training_sample
 
@@ -26,11 +24,6 @@ BOILERPLATE, CONTENT, FRAME = STATES = range(3)
 BLOCK_SEPARATOR = "\n\n"
 MAX_TRAINING_PAGES = 2000
 
-_LANDMARKS = {"article", "main"}
-_NAMING_ATTRIBUTE = re.compile(r"""(?<![\w-])(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.I)
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_HIDDEN = re.compile(r"""(?<!\S)hidden(?![^\s=])|aria-hidden=["']?true|display:\s*none""", re.I)
-
 
 @dataclass(frozen=True)
 class ContentModel:
@@ -42,7 +35,7 @@ class ContentModel:
 
     def content_marginals(self, pages: list[list[Node]]) -> list[np.ndarray]:
         """For every node of every page, the probability that it is content."""
-        described = [names for page in pages for names in _describe(page)]
+        described = [names for page in pages for names in describe_nodes(page)]
         scores = node_scores(self.weights, *_numbered(described, self.features), len(described))
         marginals, _, _ = sum_product(_forest(pages), scores, self.transitions)
         return np.split(marginals[CONTENT], offsets_of([len(page) for page in pages])[1:-1])
@@ -58,7 +51,7 @@ def train_content_model(labelled: DataFrame, max_pages: int = MAX_TRAINING_PAGES
         raise ValueError("There is no labelled page to learn from.")
     pages = [parse_blocks(row.html) for row in sample]
     states = np.concatenate([_true_states(page, row.main_text) for page, row in zip(pages, sample)])
-    described = [names for page in pages for names in _describe(page)]
+    described = [names for page in pages for names in describe_nodes(page)]
     uses = Counter(name for names in described for name in names)
     features = {name: number for number, name in enumerate(sorted(name for name in uses if uses[name] > 1))}
     shape = (len(STATES), len(features))
@@ -84,46 +77,14 @@ def extract_main_text(pages: DataFrame, model: ContentModel, threshold: float =
     return extracted.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
-def _describe(page: list[Node]) -> list[list[str]]:
-    """The names of each node's features."""
-    holds = [set() for _ in page]
-    for node, own in zip(reversed(page), reversed(holds)):
-        holds[node.parent] |= own | ({node.tag} & {"h1", *_LANDMARKS} if node.chars else set())
-    page_prose = max(1, page[0].chars - page[0].link_chars)
-    page_kind = "marked" if holds[0] & _LANDMARKS else "unmarked"
-
-    described, in_article = [], []
-    for node, held in zip(page, holds):
-        in_article.append(node.depth > 0 and (in_article[node.parent] or page[node.parent].tag in _LANDMARKS))
-        if not node.chars:
-            described.append(["empty"])
-            continue
-        links = bisect((0.05, 0.3, 0.6, 0.9), node.link_chars / node.chars)
-        if node.tag == TEXT:
-            length = bisect((15, 40, 100, 250, 600), node.chars)
-            names = [f"text length={length}", f"text links={links}", f"text closed={node.text[-1] in '.!?。'}"]
-        else:
-            share = bisect((0.02, 0.1, 0.3, 0.5, 0.7, 0.9), (node.chars - node.link_chars) / page_prose)
-            words = _NAME_WORD.findall(" ".join(_NAMING_ATTRIBUTE.findall(node.attributes)))
-            words += [" ".join(pair) for pair in pairwise(words) if "header" in pair]
-            names = [f"tag={node.tag}", f"links={links}", f"{page_kind} share={share}"]
-            names += sorted({f"name={word.lower()}" for word in words} | {f"holds={tag}" for tag in held})
-            names += ["hidden"] if _HIDDEN.search(node.attributes) else []
-            names += ["article's own header"] if node.tag == "header" and in_article[-1] else []
-        described.append(names)
-    return described
-
-
 def _true_states(page: list[Node], main_text: str) -> np.ndarray:
-    """Content runs from the wanted blocks up to the lowest element that holds them all; above it are frames."""
+    """The lowest element that holds all wanted blocks is the article. Those around it that hold more are frames."""
     wanted = {" ".join(block.split()) for block in main_text.split(BLOCK_SEPARATOR)} - {""}
     held = np.array([node.text in wanted for node in page], np.int64)
     for number in range(len(page) - 1, 0, -1):
         held[page[number].parent] += held[number]
-    states = np.where(held > 0, CONTENT, BOILERPLATE)
-    holding_all = [number for number, node in enumerate(page) if held[number] == held[0] > 0 and not node.text]
-    states[holding_all[:-1] if holding_all else 0] = FRAME
-    return states
+    chars, holds_all = np.array([node.chars for node in page]), held == held[0]
+    return np.select([held == 0, holds_all & (chars > chars[holds_all].min())], [BOILERPLATE, FRAME], CONTENT)
 
 
 def _forest(pages: list[list[Node]]) -> Forest:

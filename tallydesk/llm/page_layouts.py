@@ -9,19 +9,8 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-# For each kind of boilerplate: its semantic tags, its ARIA roles, and class names that sites commonly give it.
-BOILERPLATE = {
-    "menu": ("nav menu", "navigation menu menubar", "nav navbar menu breadcrumb breadcrumbs pagination tags skip"),
-    "header": ("header", "banner", "header masthead topbar logo branding"),
-    "footer": ("footer", "contentinfo", "footer foot copyright legal colophon"),
-    "sidebar": ("aside", "complementary", "sidebar side widget related recommended popular trending rail"),
-    "sharing": ("aside", "toolbar", "share sharing social follow"),
-    "notice": ("dialog", "alert dialog alertdialog", "cookie cookies consent notice gdpr popup modal disclaimer"),
-    "advert": ("aside", "complementary", "ad ads advert advertisement adsense sponsor sponsored promo banner"),
-    "form": ("form", "search form", "newsletter subscribe signup login search form"),
-    "comments": ("", "", "comments comment replies reply responses discussion disqus"),
-}
-ARTICLE_CLASSES = "article post entry content story main body text prose".split()
+from tallydesk.llm.node_features import ARTICLE_CLASSES, BOILERPLATE_MARKUP
+
 NEUTRAL_CLASSES = "site page wrap wrapper container inner box row col block area section layout top bottom".split()
 
 
@@ -98,7 +87,7 @@ class _Layout:
         return self._element(self._marked(kind), inside)
 
     def _marked(self, kind: str) -> str:
-        tags, roles, classes = map(str.split, BOILERPLATE[kind])
+        tags, roles, classes = map(str.split, BOILERPLATE_MARKUP[kind])
         if self._style == "plain" and kind != "comments":
             return "div"
         if kind == "notice" and self._chance(0.2):
