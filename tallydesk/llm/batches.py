@@ -1,11 +1,14 @@
 """Working on Arrow batches of texts inside a task, a bounded number of bytes at a time."""
 
+import pickle
 from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -41,6 +44,21 @@ def map_text(
     return map_column(readable, "text", compute, schema, slice_bytes)
 
 
+def once_per_worker(spark: SparkSession, value: Any) -> Broadcast:
+    """Share an object so that a Python worker keeps its copy, and whatever that has cached, from task to task."""
+    return spark.sparkContext.broadcast(_WithItsCode(value))
+
+
+class _WithItsCode:
+    """Unpickles as the value. A broadcast alone would refer to the value's class by name."""
+
+    def __init__(self, value: Any) -> None:
+        self._value = value
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self._value),)
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str, size: int) -> Iterator[pa.RecordBatch]:
     """Cut batches so that the values of one column add up to about ``size`` bytes or elements."""
     for batch in batches:

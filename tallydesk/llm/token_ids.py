@@ -10,11 +10,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from tallydesk.llm.batches import byte_view, cut_bytes, map_text, offsets_of, opens_run
+from tallydesk.llm.batches import byte_view, cut_bytes, map_text, offsets_of, once_per_worker, opens_run
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-# The more text is encoded together, the more of its words are repeats that cost nothing.
-ENCODE_BYTES = 32 << 20
+ENCODE_BYTES = 8 << 20
+# An encoder remembers the ids of the first words it meets, up to this many bytes of words.
+MEMORY_BYTES = 8 << 20
 
 _ASCII_SPACE = np.frombuffer(b"\t\n\v\f\r ", np.uint8)
 # UTF-8 lead bytes of white space beyond ASCII, such as U+00A0, U+1680, U+2003 and U+3000.
@@ -44,14 +45,20 @@ class DocumentEncoder:
         parts = json.loads(self._definition)
         split = parts["pre_tokenizer"] or {}
         plain_split = split.get("type") == "ByteLevel" and split.get("use_regex", True)
-        if parts["normalizer"] or not plain_split or split["add_prefix_space"]:
-            raise ValueError("The tokenizer must be a byte-level BPE without normaliser or prefix space.")
+        added_words = [token for token in parts.get("added_tokens", []) if not token["special"]]
+        if parts["normalizer"] or added_words or not plain_split or split["add_prefix_space"]:
+            raise ValueError("The tokenizer must be a byte-level BPE without normaliser, added words or prefix space.")
         self.end_id = end_id
         self.id_type = np.dtype("<u2" if max(end_id, *parts["model"]["vocab"].values()) < 1 << 16 else "<u4")
         # A byte-level vocabulary spells every byte as one character.
         self._token_bytes = np.zeros(max(parts["model"]["vocab"].values()) + 1, np.int32)
         for token, token_id in parts["model"]["vocab"].items():
             self._token_bytes[token_id] = len(token)
+        self._known_words = self._known_ids = pa.array([], pa.binary())
+
+    def __getstate__(self) -> dict:
+        """A tokenizer forgets its settings when it is pickled, so every process loads its own."""
+        return {name: value for name, value in vars(self).items() if name != "_tokenizer"}
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -67,14 +74,22 @@ class DocumentEncoder:
         cuts = _safe_cuts(data, text_offsets)
         cuts[text_offsets] = True
         word_offsets = np.flatnonzero(cuts)
-        words = cut_bytes(data, word_offsets).dictionary_encode()
-        id_bytes, id_offsets = byte_view(self._encode_words(words.dictionary).take(words.indices))
+        id_bytes, id_offsets = byte_view(self._ids_of(cut_bytes(data, word_offsets)))
 
         offsets = id_offsets[np.searchsorted(word_offsets, text_offsets)] // self.id_type.itemsize
         ids = np.insert(id_bytes.view(self.id_type), offsets[1:], self.end_id)
         offsets += np.arange(len(offsets))
         return pa.array(np.diff(offsets)), cut_bytes(ids, offsets)
 
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """Numbered by first appearance after the known words, the new ones are those with higher numbers."""
+        known = len(self._known_words)
+        numbered = pa.concat_arrays([self._known_words, words]).dictionary_encode()
+        ids = pa.concat_arrays([self._known_ids, self._encode_words(numbered.dictionary[known:])])
+        fitting = int(np.searchsorted(byte_view(numbered.dictionary)[1], MEMORY_BYTES, "right")) - 1
+        self._known_words, self._known_ids = numbered.dictionary[:fitting], ids[:fitting]
+        return ids.take(numbered.indices[known:])
+
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """Words are passed to the library in runs, which halves its cost, and told apart again by length."""
         data, offsets = byte_view(words)
@@ -98,4 +113,5 @@ def _safe_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 def tokenize(rows: DataFrame, encoder: DocumentEncoder) -> DataFrame:
     """Replace ``text`` by ``n_tokens`` and the binary ``ids``. A null or empty text gives the end id alone."""
-    return map_text(rows, encoder.encode, "n_tokens bigint, ids binary", ENCODE_BYTES)
+    shared = once_per_worker(rows.sparkSession, encoder)
+    return map_text(rows, lambda texts: shared.value.encode(texts), "n_tokens bigint, ids binary", ENCODE_BYTES)
