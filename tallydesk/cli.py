@@ -64,7 +64,6 @@ def build_parser() -> argparse.ArgumentParser:
     shared.add_argument("--base-url", default=DEFAULTS.base_url)
     shared.add_argument("--time-zone", default=DEFAULTS.time_zone)
     shared.add_argument("--click-sheets", action="store_true", help="also write wide CSV sheets in the morning run")
-    shared.add_argument("--buckets", type=int, default=DEFAULTS.buckets, help="slices of a new keyed table")
 
     parser = argparse.ArgumentParser(prog="tallydesk", description=__doc__)
     commands = parser.add_subparsers(required=True)
@@ -107,7 +106,6 @@ def settings_from(arguments: argparse.Namespace) -> Settings:
         base_url=arguments.base_url,
         time_zone=arguments.time_zone,
         click_sheets=arguments.click_sheets,
-        buckets=arguments.buckets,
         output_dir=arguments.output,
     )
 

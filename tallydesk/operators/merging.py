@@ -1,12 +1,10 @@
-"""Ways to combine stored rows with new ones, for `SlicedTable.merge`."""
+"""Ways to combine stored rows with new ones, for `SlicedTable.merge` and `KeyedTable`."""
 
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallydesk.operators.joins import look_up
-
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
@@ -15,16 +13,6 @@ def aggregate_by(keys: Sequence[str], *aggregates: Column) -> Combine:
     return lambda stored, delta: stored.unionByName(delta).groupBy(*keys).agg(*aggregates)
 
 
-def replace_keys(keys: DataFrame) -> Combine:
-    """Let the new rows take the place of all stored rows that have one of these non-null keys."""
-    return lambda stored, delta: delta.unionByName(look_up(stored, keys, keys.columns, "left_anti"))
-
-
-def keep_latest(keys: Sequence[str], order: Sequence[str]) -> Combine:
-    """Keep each key's last row by ``order``, so that a late arrival cannot undo a newer row."""
-    return lambda stored, delta: latest_rows(stored.unionByName(delta), keys, order)
-
-
 def latest_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's last row. As an aggregate it reduces a hot key before the shuffle."""
     others = [name for name in rows.columns if name not in (*keys, *order)]

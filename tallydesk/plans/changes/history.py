@@ -1,11 +1,13 @@
 """The value of every product field, now and over time."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallydesk.functions.product_types import PRODUCT_KEY
 from tallydesk.functions.text import clean_serialized
-from tallydesk.operators.merging import keep_latest, latest_rows
+from tallydesk.operators.merging import latest_rows
 from tallydesk.operators.ordering import in_blocks, look_ahead, look_back, lowest, previous
 from tallydesk.plans.changes.change_log import committed_changes
 from tallydesk.plans.changes.worklist import readable_changes
@@ -22,15 +24,17 @@ def _field_values(field_changes: DataFrame) -> DataFrame:
     return changes.select(*FIELD_KEY, "field_value", "previous_field_value", *CHANGE_ORDER)
 
 
-def current_fields_table(spark: SparkSession, folder: str, buckets: int = DEFAULTS.buckets) -> KeyedTable:
-    return KeyedTable(spark, f"{folder}/current_product_fields", PRODUCT_KEY, buckets)
+def current_fields_table(spark: SparkSession, folder: str) -> KeyedTable:
+    """Each product field's ``current_value``, with the change that set it."""
+    latest = partial(latest_rows, keys=FIELD_KEY, order=CHANGE_ORDER)
+    return KeyedTable(spark, f"{folder}/current_product_fields", latest)
 
 
 def merge_current_fields(table: KeyedTable, field_changes: DataFrame) -> None:
     """Upsert a load of changes. The latest change of a field wins, in whatever order and how often loads come."""
     latest = latest_rows(_field_values(field_changes).drop("previous_field_value"), FIELD_KEY, CHANGE_ORDER)
     delta = latest.select(*FIELD_KEY, clean_serialized("field_value").alias("current_value"), *CHANGE_ORDER)
-    table.merge(delta, keep_latest(FIELD_KEY, CHANGE_ORDER))
+    table.upsert(delta)
 
 
 def value_periods(field_changes: DataFrame) -> DataFrame:

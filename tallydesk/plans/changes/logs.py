@@ -48,7 +48,9 @@ class ChangeLogs:
         """
         worklist_order = [F.asc_nulls_last(name) for name in (*PRODUCT_NAME, "page_link")]
         detail_order = [F.asc_nulls_last(name) for name in ("updated_at", *PRODUCT_NAME, "changes", "changed_at")]
-        self.worklist.append(run, worklist, worklist_order, instead_of=self.worklist.runs() - self.details.runs())
+        last = self.worklist.last_run()
+        unfinished = [last] if last and not self.details.has(last) else []
+        self.worklist.append(run, worklist, worklist_order, instead_of=unfinished)
         self.details.append(run, details, detail_order)
 
     def announce(self, run: str, run_time: datetime) -> tuple[int, int, datetime | None]:

@@ -18,7 +18,6 @@ class Settings:
         base_url: The scheme and host that page paths are appended to.
         time_zone: The site's time zone.
         click_sheets: Whether the morning run also writes the providers' reports as wide CSV sheets.
-        buckets: Into how many slices a new keyed table is hashed. Aim at about a gigabyte each.
         output_dir: The folder of the stored reports. Without one, each query writes to a new
             folder under ``spark.checkpoint.dir``.
     """
@@ -29,7 +28,6 @@ class Settings:
     base_url: str = "https://example.com"
     time_zone: str = "Australia/Sydney"
     click_sheets: bool = False
-    buckets: int = 8
     output_dir: str | None = None
 
     @property

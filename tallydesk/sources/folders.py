@@ -67,3 +67,15 @@ def find_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, sorted."""
     file_system, path = hadoop_path(spark, pattern)
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
+
+
+def path_exists(spark: SparkSession, location: str) -> bool:
+    file_system, path = hadoop_path(spark, location)
+    return file_system.exists(path)
+
+
+def rename_path(spark: SparkSession, location: str, new_location: str) -> None:
+    """Give a file or folder a name that is not taken yet."""
+    file_system, new_path = hadoop_path(spark, new_location)
+    if file_system.exists(new_path) or not file_system.rename(hadoop_path(spark, location)[1], new_path):
+        raise OSError(f"Could not rename {location} to {new_location}")

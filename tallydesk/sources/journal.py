@@ -1,62 +1,83 @@
 """Small facts about a job, such as its status or a notification, kept as numbered JSON files."""
 
 import json
+from bisect import bisect_left
 from typing import Any
 from urllib.parse import quote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallydesk.sources.folders import find_paths, hadoop_path
+from tallydesk.sources.folders import find_paths, hadoop_path, path_exists, rename_path
 
 
 class Journal:
     """A folder of records that only grows. A record appears whole or not at all.
 
-    There must be one writer at a time.
+    Records are numbered from 1 without gaps, so the last is found by bisection and the folder is never
+    listed for it. There must be one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self._known_count = 0
 
     def append(self, record: dict[str, Any], label: str = "") -> None:
         """Add a record. A label lets a retry ask `has` whether its work is already recorded."""
-        number, _ = self._newest()
-        file_system, draft = hadoop_path(self.spark, f"{self.folder}/_draft-{uuid4().hex}")
-        _, final = hadoop_path(self.spark, f"{self.folder}/{number + 1:010d}@{quote(label, safe='')}.json")
-        stream = file_system.create(draft, False)
-        try:
-            stream.write(json.dumps(record, default=str).encode())
-        finally:
-            stream.close()
-        if not file_system.rename(draft, final):
-            raise OSError(f"Could not add a record to {self.folder}")
+        number, draft = self.count() + 1, f"{self.folder}/_draft-{uuid4().hex}"
+        if label:
+            self._write(f"{self._label_folder(label)}/{number}-{uuid4().hex}", "")
+        self._write(draft, json.dumps({**record, "_label": label}, default=str))
+        rename_path(self.spark, draft, self._location(number))
+
+    def count(self) -> int:
+        def is_missing(number: int) -> bool:
+            return not path_exists(self.spark, self._location(number))
+
+        present, step = self._known_count, 1
+        while not is_missing(present + step):
+            present, step = present + step, step * 2
+        self._known_count = present + bisect_left(range(present + 1, present + step), True, key=is_missing)
+        return self._known_count
 
     def has(self, label: str) -> bool:
-        return bool(find_paths(self.spark, f"{self.folder}/*@{quote(label, safe='')}.json"))
+        """A label points to the numbers that were meant for it; a stopped attempt leaves a pointer that misleads."""
+        pointers = find_paths(self.spark, f"{self._label_folder(label)}/*")
+        numbers = {int(pointer.rpartition("/")[2].partition("-")[0]) for pointer in pointers}
+        return any(number <= self.count() and self._read(number)["_label"] == label for number in numbers)
+
+    def record(self, number: int) -> dict[str, Any]:
+        return {name: value for name, value in self._read(number).items() if name != "_label"}
 
     def latest(self) -> dict[str, Any] | None:
-        _, location = self._newest()
-        if location is None:
-            return None
-        file_system, path = hadoop_path(self.spark, location)
+        return self.record(count) if (count := self.count()) else None
+
+    def latest_label(self) -> str | None:
+        return self._read(count)["_label"] if (count := self.count()) else None
+
+    def read(self, schema: str) -> DataFrame:
+        """All records as rows."""
+        return self.spark.read.schema(schema).json([self.folder] if self.count() else [])
+
+    def _location(self, number: int) -> str:
+        return f"{self.folder}/{number:010d}.json"
+
+    def _label_folder(self, label: str) -> str:
+        return f"{self.folder}/_labels/@{quote(label, safe='')}"
+
+    def _read(self, number: int) -> dict[str, Any]:
+        file_system, path = hadoop_path(self.spark, self._location(number))
         stream = file_system.open(path)
         try:
             return json.loads(stream.readAllBytes())
         finally:
             stream.close()
 
-    def read(self, schema: str) -> DataFrame:
-        """All records as rows."""
-        number, _ = self._newest()
-        return self.spark.read.schema(schema).json([self.folder] if number else [])
-
-    def _newest(self) -> tuple[int, str | None]:
-        """The number and location of the last record; Hadoop returns glob matches in order."""
-        file_system, pattern = hadoop_path(self.spark, f"{self.folder}/*@*.json")
-        records = file_system.globStatus(pattern)
-        if not records:
-            return 0, None
-        name = records[len(records) - 1].getPath().getName()
-        return int(name.partition("@")[0]), f"{self.folder}/{name}"
+    def _write(self, location: str, text: str) -> None:
+        file_system, path = hadoop_path(self.spark, location)
+        stream = file_system.create(path, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()

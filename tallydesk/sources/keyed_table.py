@@ -1,49 +1,44 @@
 """Stored tables that are upserted by key rather than by day."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallydesk.settings import DEFAULTS
-from tallydesk.sources.journal import Journal
-from tallydesk.sources.sliced_table import Slice, SlicedTable, slices_of
+from tallydesk.sources.sliced_table import SlicedTable
 
+FOLD_EVERY = 16
 
-class KeyedTable:
-    """A table sliced by a hash of its keys, so that a merge rewrites only the buckets that it touches.
-
-    More buckets make a small merge cheaper. They do not limit parallelism, since a large bucket is written by
-    many tasks. ``buckets`` applies to a new table; an existing one keeps the number that it was created with.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str], buckets: int = DEFAULTS.buckets):
-        self.keys = list(keys)
-        self.table = SlicedTable(spark, folder, ["bucket"])
-        self._layout = Journal(spark, f"{folder}/layout")
-        self.buckets = (self._layout.latest() or {}).get("buckets", buckets)
 
-    def buckets_of(self, rows: DataFrame) -> list[Slice]:
-        return slices_of(self._with_bucket(rows), ["bucket"])
-
-    def read(self, buckets: Sequence[Slice] | None = None) -> DataFrame:
-        return self.table.read(buckets).drop("bucket")
-
-    def merge(
-        self,
-        delta: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        label: str = "",
-        touched: Sequence[Slice] | None = None,
-    ) -> None:
-        """As `SlicedTable.merge`."""
+class KeyedTable:
+    """A table that stores each load as it comes, and works out the current row of each key when it is read.
 
-        def combine_buckets(stored: DataFrame, new: DataFrame) -> DataFrame:
-            return self._with_bucket(combine(stored.drop("bucket"), new.drop("bucket")))
+    A load therefore writes about as many rows as it holds. Every 16th also folds the last 16 into one, every
+    256th the last 256, and so on: a reader meets few parts, and a row is rewritten only a few times in its life.
 
-        if self._layout.latest() is None:
-            self._layout.append({"buckets": self.buckets})
-        self.table.merge(self._with_bucket(delta), combine_buckets, label, touched)
+    Args:
+        resolve: Reduces rows to one per key. It must give the same when applied to parts and then to their union.
+    """
 
-    def _with_bucket(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("bucket", F.pmod(F.xxhash64(*self.keys), self.buckets))
+    def __init__(
+        self, spark: SparkSession, folder: str, resolve: Callable[[DataFrame], DataFrame], fold_every: int = FOLD_EVERY
+    ):
+        self.table = SlicedTable(spark, folder, ["last_load"])
+        self._resolve = resolve
+        self._fold_every = fold_every
+
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The current rows, or only those that agree with a row of ``keys`` in all its columns."""
+        rows = self.table.read().drop("last_load")
+        return self._resolve(rows if keys is None else rows.join(keys, keys.columns, "left_semi"))
+
+    def upsert(self, delta: DataFrame, label: str = "") -> None:
+        """Add a load. A labelled one counts once, however often it is offered."""
+        if label and self.table.has_applied(label):
+            return
+        number, span = self.table.write_count() + 1, 1
+        while number % (span * self._fold_every) == 0:
+            span *= self._fold_every
+        folded = [(load,) for (load,) in self.table.locations() if int(load) > number - span] if span > 1 else []
+        rows = delta.unionByName(self.table.read(folded).drop("last_load")) if folded else delta
+        self.table.write_as_partitioned(self._resolve(rows).withColumn("last_load", F.lit(number)), folded, label)

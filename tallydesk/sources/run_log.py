@@ -22,9 +22,16 @@ class RunLog:
         tagged = rows.select(F.lit(run).alias(self.run_column), "*")
         replacing = [(name,) for name in (run, *instead_of)]
         if order:
-            self.table.write(tagged, replacing, order)
+            self.table.write(tagged, replacing, order, label=run)
         else:
-            self.table.write_as_partitioned(tagged, replacing)
+            self.table.write_as_partitioned(tagged, replacing, label=run)
+
+    def has(self, run: str) -> bool:
+        return self.table.has_applied(run)
+
+    def last_run(self) -> str | None:
+        """The run that was appended last."""
+        return self.table.last_label()
 
     def runs(self) -> set[str]:
         """The runs that have been appended, with or without rows."""

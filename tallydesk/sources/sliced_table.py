@@ -5,8 +5,12 @@ content is empty. Here every write is an ordinary partitioned write to a new ``v
 followed by one journal record that says which folder now holds each slice. A job that stops
 half-way therefore changes nothing, an empty slice is a slice like any other, and no file is ever
 overwritten or removed.
+
+A record lists the slices of its own write. Every second record also repeats those of the one before,
+every fourth those of the three before, and so on, so the state after n writes lies in log2(n) records.
 """
 
+from collections import ChainMap
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from urllib.parse import unquote
@@ -23,8 +27,6 @@ Slice = tuple[str, ...]
 
 # Each slice is a folder, so slices must be few: days, months, reports or runs.
 MAX_SLICES = 100_000
-# Rows that are computed from less than this cannot make a slice too large for one task.
-SMALL_INPUT_BYTES = 16 * 2**20
 
 
 @dataclass(frozen=True)
@@ -47,24 +49,28 @@ def slices_of(rows: DataFrame, slice_by: Sequence[str]) -> list[Slice]:
     return sorted(tuple(map(str, row)) for row in found)
 
 
-def _gathered_by(rows: DataFrame, slice_by: Sequence[str]) -> DataFrame:
-    """Bring the rows of each slice together, so that it gets few files.
-
-    Rebalancing splits large slices, but would leave one task to create all files of a small table in turn.
-    """
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    input_bytes = sum(int(str(inputs.apply(index).stats().sizeInBytes())) for index in range(inputs.size()))
-    if input_bytes <= SMALL_INPUT_BYTES:
-        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *slice_by)
-    return rows.hint("rebalance", *slice_by)
-
-
 def _slice_value(folder_name: str) -> str:
     """The value in a ``column=value`` folder name, in which Spark has a special word for empty text."""
     value = folder_name.partition("=")[2]
     return "" if value == "__HIVE_DEFAULT_PARTITION__" else unquote(value)
 
 
+@dataclass(frozen=True)
+class _Record:
+    number: int
+    schema: StructType
+    slices: dict[Slice, str | None]
+
+
+def _slices(newest_first: Iterable[_Record]) -> Mapping[Slice, str | None]:
+    return ChainMap(*[record.slices for record in newest_first])
+
+
+def _without_lowest_bit(number: int) -> int:
+    """The last record that the one with this number does not repeat."""
+    return number & (number - 1)
+
+
 class SlicedTable:
     """A stored table, partitioned by ``slice_by``. Without slice columns it is a single snapshot.
 
@@ -79,9 +85,16 @@ class SlicedTable:
         self.slice_by = list(slice_by)
         self.file_format = file_format
         self._journal = Journal(spark, f"{folder}/journal")
+        self._records: dict[int, _Record] = {}
 
     def exists(self) -> bool:
-        return self._journal.latest() is not None
+        return self.write_count() > 0
+
+    def write_count(self) -> int:
+        return self._journal.count()
+
+    def last_label(self) -> str | None:
+        return self._journal.latest_label()
 
     def has_applied(self, label: str) -> bool:
         """Whether a write with this label has been completed."""
@@ -89,19 +102,19 @@ class SlicedTable:
 
     def locations(self) -> dict[Slice, str | None]:
         """The folder of every slice that has been written; None for an empty slice."""
-        return self._locations(self._journal.latest())
+        return {key: path and f"{self.folder}/data/{path}" for key, path in _slices(self._current_records()).items()}
 
     def read(self, slices: Iterable[Slice] | None = None) -> DataFrame:
         """The current rows, or only those of some slices. Later writes do not affect the result."""
-        record = self._journal.latest()
-        if record is None:
+        records = self._current_records()
+        if not records:
             raise FileNotFoundError(f"Nothing has been written to {self.folder}")
-        locations = self._locations(record)
-        paths = [locations[key] for key in (locations if slices is None else slices) if locations.get(key)]
-        schema = StructType.fromJson(record["schema"])
+        locations = _slices(records)
+        filled = [key for key in (locations if slices is None else slices) if locations.get(key)]
+        paths, schema = [f"{self.folder}/data/{locations[key]}" for key in filled], records[0].schema
         options = {"basePath": f"{self.folder}/data", **self.file_format.read_options} if paths else {}
         rows = self.spark.read.load(paths, self.file_format.name, schema, **options)
-        if any("" in key for key in locations):
+        if any("" in key for key in filled):
             rows = rows.fillna("", self.slice_by)
         return rows.select(*[f"`{name.replace('`', '``')}`" for name in schema.names])
 
@@ -124,7 +137,7 @@ class SlicedTable:
         if order:
             rows = rows.orderBy(*self.slice_by, *order)
         elif self.slice_by:
-            rows = _gathered_by(rows, self.slice_by)
+            rows = rows.hint("rebalance", *self.slice_by)
         self.write_as_partitioned(rows, replacing, label)
 
     def write_as_partitioned(self, rows: DataFrame, replacing: Iterable[Slice] = (), label: str = "") -> None:
@@ -133,7 +146,9 @@ class SlicedTable:
         target = f"{self.folder}/data/{version}"
         rows.write.partitionBy(self.slice_by).save(target, self.file_format.name, **self.file_format.write_options)
 
-        slices = self._relative_locations(self._journal.latest()) | dict.fromkeys(replacing)
+        repeated_after = _without_lowest_bit(self.write_count() + 1)
+        repeated = [record for record in self._current_records() if record.number > repeated_after]
+        slices = dict(_slices(repeated)) | dict.fromkeys(replacing)
         for path in find_paths(self.spark, target + "/*=*" * len(self.slice_by)):
             relative = path[path.index(version) :]
             slices[tuple(map(_slice_value, relative.split("/")[1:]))] = relative
@@ -163,13 +178,20 @@ class SlicedTable:
 
     def superseded_folders(self) -> list[str]:
         """Version folders that no slice uses, for a retention policy to expire while no job runs."""
-        in_use = {path.partition("/")[0] for path in self._relative_locations(self._journal.latest()).values() if path}
+        in_use = {path.partition("/")[0] for path in _slices(self._current_records()).values() if path}
         versions = find_paths(self.spark, f"{self.folder}/data/version=*")
         return [path for path in versions if path.rpartition("/")[2] not in in_use]
 
-    def _locations(self, record: dict | None) -> dict[Slice, str | None]:
-        return {key: path and f"{self.folder}/data/{path}" for key, path in self._relative_locations(record).items()}
-
-    @staticmethod
-    def _relative_locations(record: dict | None) -> dict[Slice, str | None]:
-        return {tuple(key): path for key, path in record["slices"]} if record else {}
+    def _current_records(self) -> list[_Record]:
+        """The records that make up the table now, newest first. They never change, so each is read once."""
+        records, number = [], self.write_count()
+        while number:
+            records.append(self._records.get(number) or self._read_record(number))
+            number = _without_lowest_bit(number)
+        self._records = {record.number: record for record in records}
+        return records
+
+    def _read_record(self, number: int) -> _Record:
+        stored = self._journal.record(number)
+        slices = {tuple(key): path for key, path in stored["slices"]}
+        return _Record(number, StructType.fromJson(stored["schema"]), slices)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallydesk.functions.product_types import PRODUCT_KEY
 from tallydesk.operators.joins import look_up
-from tallydesk.operators.merging import aggregate_by, replace_keys
+from tallydesk.operators.merging import latest_rows
 from tallydesk.plans.catalog.products import master_list
 from tallydesk.plans.changes.change_log import (
     FIELD_DAY,
@@ -26,7 +26,7 @@ from tallydesk.plans.changes.worklist import (
     worklist,
 )
 from tallydesk.plans.listings.report import current_listings, on_recent_pages
-from tallydesk.settings import DEFAULTS, Settings
+from tallydesk.settings import Settings
 from tallydesk.sources.folders import materialize
 from tallydesk.sources.keyed_table import KeyedTable
 from tallydesk.sources.tables import read_table
@@ -56,7 +56,7 @@ class ChangeReportStream(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         run, run_time = batch_name(batch_id), batch.agg(F.max("loaded_at")).first()[0] or datetime.min
-        if run not in self.logs.details.runs():
+        if not self.logs.details.has(run):
             changes = committed_changes(batch)
             self.logs.append(
                 run,
@@ -80,28 +80,35 @@ class OpenWorklistStream(StreamJob):
     name = "open_worklist"
     source_table = "field_changes"
 
-    def __init__(self, spark: SparkSession, folder: str, listings: DataFrame, buckets: int = DEFAULTS.buckets):
+    def __init__(self, spark: SparkSession, folder: str, listings: DataFrame):
         super().__init__(spark, folder)
         self.pages = materialize(merge_authors(listings, PRODUCT_KEY))
-        self.counts = KeyedTable(spark, f"{folder}/field_counts", PRODUCT_KEY, buckets)
-        self.entries = KeyedTable(spark, f"{folder}/entries", PRODUCT_KEY, self.counts.buckets)
+        self.counts = KeyedTable(spark, f"{folder}/field_counts", _added_up)
+        self.entries = KeyedTable(spark, f"{folder}/entries", _of_last_batch)
 
     @classmethod
     def fixed_inputs(cls, spark: SparkSession, data_dir: str, settings: Settings) -> dict:
-        return {"listings": current_listings(spark, data_dir, settings), "buckets": settings.buckets}
+        return {"listings": current_listings(spark, data_dir, settings)}
 
     def narrow(self, stream: DataFrame) -> DataFrame:
         return committed_changes(stream).select(*PRODUCT_KEY, "field_name", "updated_at").dropna()
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        name, touched = batch_name(batch_id), self.counts.buckets_of(batch)
-        add_up = aggregate_by([*PRODUCT_KEY, *FIELD_DAY], *field_count_totals())
-        self.counts.merge(field_counts(batch), add_up, name, touched)
-
+        self.counts.upsert(field_counts(batch), batch_name(batch_id))
         products = batch.select(*PRODUCT_KEY).distinct()
-        counts = self.counts.read(touched).join(products, PRODUCT_KEY, "left_semi")
-        entries = look_up(self.pages, changed_fields(counts, PRODUCT_KEY), PRODUCT_KEY)
-        self.entries.merge(entries, replace_keys(products), name, touched)
+        entries = look_up(self.pages, changed_fields(self.counts.read(products), PRODUCT_KEY), PRODUCT_KEY)
+        # A bare row per product supersedes its old entries even if no page shows it any more.
+        delta = entries.unionByName(products, allowMissingColumns=True).withColumn("batch", F.lit(batch_id))
+        self.entries.upsert(delta, batch_name(batch_id))
 
     def result(self) -> DataFrame:
-        return self.entries.read()
+        return self.entries.read().where("changed_fields IS NOT NULL").drop("batch")
+
+
+def _added_up(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(*PRODUCT_KEY, *FIELD_DAY).agg(*field_count_totals())
+
+
+def _of_last_batch(entries: DataFrame) -> DataFrame:
+    last_batches = latest_rows(entries.select(*PRODUCT_KEY, "batch"), PRODUCT_KEY, ["batch"])
+    return look_up(entries, last_batches, last_batches.columns, "left_semi")

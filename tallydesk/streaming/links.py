@@ -1,10 +1,11 @@
 """The job on the stream of link versions."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tallydesk.operators.merging import keep_latest
+from tallydesk.operators.merging import latest_rows
 from tallydesk.plans.catalog.link_history import VERSION_ORDER, live_products
-from tallydesk.settings import DEFAULTS, Settings
 from tallydesk.sources.keyed_table import KeyedTable
 from tallydesk.streaming.job import StreamJob, batch_name
 
@@ -15,16 +16,13 @@ class LiveProductsStream(StreamJob):
     name = "live_products"
     source_table = "link_versions"
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = DEFAULTS.buckets):
+    def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.states = KeyedTable(spark, f"{folder}/link_states", ["link_id"], buckets)
-
-    @classmethod
-    def fixed_inputs(cls, spark: SparkSession, data_dir: str, settings: Settings) -> dict:
-        return {"buckets": settings.buckets}
+        latest = partial(latest_rows, keys=["link_id"], order=VERSION_ORDER)
+        self.states = KeyedTable(spark, f"{folder}/link_states", latest)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.states.merge(batch, keep_latest(["link_id"], VERSION_ORDER), label=batch_name(batch_id))
+        self.states.upsert(batch, batch_name(batch_id))
 
     def result(self) -> DataFrame:
         return live_products(self.states.read())

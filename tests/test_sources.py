@@ -1,8 +1,10 @@
 """Reading inputs and storing reports."""
 
 import csv
+import json
 from datetime import date, datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import PySparkException
@@ -21,7 +23,7 @@ from tallydesk.sources.keyed_table import KeyedTable
 from tallydesk.sources.run_log import RunLog
 from tallydesk.sources.sliced_table import SlicedTable, slices_of
 from tallydesk.sources.tables import SchemaError, check_schema
-from tests.support import configured, embedded_database, executed_plan, frame, rows_in_files, rows_of, table
+from tests.support import Stop, configured, embedded_database, executed_plan, frame, rows_in_files, rows_of, table
 
 SCHEMA = "month string, clicks long"
 
@@ -63,16 +65,46 @@ def test_a_labelled_merge_happens_once_and_leaves_other_slices_alone(spark, mont
     assert months.locations()["April",] == april
 
 
-def test_a_keyed_table_keeps_its_buckets_and_rewrites_only_those_touched(spark, tmp_path):
-    add_up = aggregate_by(["month"], F.sum("clicks").alias("clicks"))
-    created = KeyedTable(spark, str(tmp_path), ["month"], buckets=4)
-    created.merge(frame(spark, SCHEMA, [(f"{month:02d}", 1) for month in range(20)]), add_up)
-    before = created.table.locations()
+def added_up(rows):
+    return rows.groupBy("month").agg(F.sum("clicks").alias("clicks"))
 
-    reopened = KeyedTable(spark, str(tmp_path), ["month"], buckets=7)
-    reopened.merge(frame(spark, SCHEMA, [("00", 1)]), add_up)
-    assert rows_of(reopened.read()) == [("00", 2), *[(f"{month:02d}", 1) for month in range(1, 20)]]
-    assert len(before) == 4 and len(reopened.table.locations().items() - before.items()) == 1
+
+def test_an_upsert_of_forty_rows_writes_forty_rows(spark, tmp_path):
+    stored = KeyedTable(spark, str(tmp_path), added_up)
+    stored.upsert(frame(spark, SCHEMA, [(f"{key:04d}", 1) for key in range(2000)]))
+    for _ in range(2):
+        stored.upsert(frame(spark, SCHEMA, [(f"{key:04d}", 1) for key in range(40)]), label="second")
+    assert rows_of(stored.read()) == [(f"{key:04d}", 1 + (key < 40)) for key in range(2000)]
+    assert sorted(len(rows_in_files(folder)) for folder in tmp_path.glob("data/*/last_load=*")) == [40, 2000]
+
+
+def test_a_keyed_table_folds_its_loads_now_and_then(spark, tmp_path):
+    parts = []
+    for load in range(7):
+        stored = KeyedTable(spark, str(tmp_path), added_up, fold_every=2)
+        stored.upsert(frame(spark, SCHEMA, [("all", 1), (str(load), 1)]))
+        parts.append(len(list(filter(None, stored.table.locations().values()))))
+    assert parts == [1, 1, 2, 1, 2, 2, 3]
+    assert rows_of(stored.read(frame(spark, "month string", [("all",), ("0",)]))) == [("0", 1), ("all", 7)]
+
+
+def test_an_ordinary_journal_record_does_not_grow_with_the_log(spark, tmp_path):
+    log, nothing = RunLog(spark, str(tmp_path)), spark.range(0)
+    with patch("pyspark.sql.DataFrameWriter.save"):
+        for batch in range(200):
+            log.append(f"{batch:03d}", nothing)
+    sizes = [len(json.loads(record.read_text())["slices"]) for record in sorted(tmp_path.glob("journal/*.json"))]
+    assert sizes[::2] == [1] * 100 and sum(sizes) < 5 * 200
+    assert RunLog(spark, str(tmp_path)).runs() == {f"{batch:03d}" for batch in range(200)}
+
+
+def test_the_label_of_a_record_that_was_never_added_does_not_count(spark, tmp_path):
+    journal = Journal(spark, str(tmp_path))
+    with patch("tallydesk.sources.journal.rename_path", side_effect=Stop), pytest.raises(Stop):
+        journal.append({}, label="stopped")
+    assert not journal.has("stopped")
+    journal.append({}, label="next")
+    assert journal.has("next") and not journal.has("stopped")
 
 
 def test_odd_slice_names_survive(spark, tmp_path):
