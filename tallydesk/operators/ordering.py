@@ -68,10 +68,6 @@ def look_ahead(blocks: DataFrame, keys: Sequence[str], **columns: Running) -> Da
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
     """Number each key's rows from 1, or all rows if there are no keys. Meant for few, large keys."""
     blocks = in_blocks(rows, keys, order)
-    if _is_one_block(blocks):
-        number = F.row_number().over(Window.partitionBy(_BLOCK, *keys).orderBy(_ROW))
-        return blocks.select(*rows.columns, number.cast("bigint").alias(name))
-
     rows_before = F.zeroifnull(F.sum("_size").over(_preceding(keys, F.asc(_BLOCK))))
     offsets = (
         blocks.groupBy(_BLOCK, *keys)
@@ -88,9 +84,6 @@ def _with_running(
 ) -> DataFrame:
     in_block = _preceding([_BLOCK, *keys], direction(_ROW))
     inside = {name: running.aggregate(running.value).over(in_block) for name, running in columns.items()}
-    if _is_one_block(blocks):
-        return blocks.withColumns({name: columns[name].combine(F.lit(None), inside[name]) for name in columns})
-
     other_blocks = _preceding(keys, direction(_BLOCK))
     carries = {f"_carried_{name}": running for name, running in columns.items()}
     carried = (
@@ -110,10 +103,5 @@ def _with_running(
     return joined.withColumns(results).drop("_blocks_passed", *carries)
 
 
-def _is_one_block(blocks: DataFrame) -> bool:
-    """Whether Spark found the rows too few to split, so that there is nothing to carry."""
-    return len(blocks.inputFiles()) == 1
-
-
 def _preceding(keys: Sequence[str], order: Column) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)

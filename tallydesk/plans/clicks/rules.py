@@ -11,7 +11,6 @@ from tallydesk.sources.tables import read_table
 MODES = ["product", "type", "regex"]
 # The metrics a rule may ask for, and the measure behind each.
 METRICS = {"Clicks": "clicks", "Apps": "apps", "Spend": "spend"}
-MAX_RULES_IN_FILTER = 2000
 
 
 def with_problem(rules: DataFrame) -> DataFrame:
@@ -44,11 +43,9 @@ def rejected_rules(rules: DataFrame) -> DataFrame:
 
 
 def of_ruled_providers(activity: DataFrame, rules: DataFrame) -> DataFrame:
-    """Drop the activity of providers without an accepted rule before it is shuffled, if the others are few."""
-    providers = [provider for (provider,) in rules.select("provider").take(MAX_RULES_IN_FILTER + 1)]
-    if len(providers) > MAX_RULES_IN_FILTER:
-        return activity
-    return activity.where(provider_key("provider_name").isin(sorted(set(providers))))
+    """Drop the activity of providers without an accepted rule, before it is aggregated."""
+    ruled = rules.select(F.col("provider").alias("ruled_provider"))
+    return activity.join(ruled, provider_key("provider_name") == F.col("ruled_provider"), "left_semi")
 
 
 def report_ids(rules: DataFrame) -> list[str]:
