@@ -19,36 +19,47 @@ from tallydesk.sources.models import ModelStore
 from tallydesk.sources.tables import read_table
 
 WEEK = timedelta(weeks=1)
-HISTORY_WEEKS = 10
-# A provider's share rests on all of the history, but a click counts half after this many days.
+# Trend, weekly rhythm and shares rest on all of the history, but a click counts half after this many days.
 HALF_LIFE_DAYS = 42
+# A trend needs this much history, in weeks discounted likewise.
+MIN_TREND_WEEKS = 3
 
 
 def next_week(daily_totals: list[int]) -> list[float]:
-    """Continue a series of whole weeks by one: a linear trend in weekly totals, spread by weekday."""
-    weeks = np.array(daily_totals, dtype=float).reshape(-1, 7)
-    active_days = np.flatnonzero(weeks)
-    if not active_days.size:
+    """Continue a series of days by a week: a linear trend in weekly levels, spread by weekday.
+
+    A whole week without any click on the site says that nothing was tracked, not that nobody came.
+    Shorter gaps count as zeros.
+    """
+    days = np.pad(np.array(daily_totals, dtype=float), (7 + -len(daily_totals) % 7, 0))
+    if not days.any():
         return [0.0] * 7
-    first_whole_week = min(-(-active_days[0] // 7), len(weeks) - 1)
-    weeks = weeks[first_whole_week:]
-    weekly = weeks.sum(axis=1)
-    trend = np.polyfit(np.arange(len(weekly)), weekly, deg=1 if len(weekly) >= 4 else 0)
-    weekdays = weeks.sum(axis=0) + 1
-    return (max(np.polyval(trend, len(weekly)), 0.0) * weekdays / weekdays.sum()).tolist()
+    silent_week_from = np.convolve(days, np.ones(7), "valid") == 0
+    tracked = (np.convolve(silent_week_from, np.ones(7)) == 0).reshape(-1, 7)
+    weeks = np.flatnonzero(tracked.any(axis=1))
+    clicks, tracked = days.reshape(-1, 7)[weeks], tracked[weeks]
+    weights = 0.5 ** ((weeks[-1] - weeks) * 7 / HALF_LIFE_DAYS)
+
+    # A trace of the average day stands in for a weekday that has not been tracked.
+    average_day, trace = (weights @ clicks).sum() / (weights @ tracked).sum(), 1e-3
+    weekdays = (weights @ clicks + trace * average_day) / (weights @ tracked + trace)
+    shares = weekdays / weekdays.sum()
+    seen = tracked @ shares
+    degree = int(weights.sum() >= MIN_TREND_WEEKS)
+    trend = np.polyfit(weeks - weeks[-1], clicks.sum(axis=1) / seen, degree, w=np.sqrt(weights * seen))
+    return (max(np.polyval(trend, 1), 0.0) * shares).tolist()
 
 
 def forecast_clicks(daily: DataFrame, start: date) -> DataFrame:
     """``predicted_clicks`` for the week from ``start``, for every provider with clicks before it."""
-    history = Period(start - HISTORY_WEEKS * WEEK, start)
     past = daily.where(F.col("activity_date") < start)
     # One number per day of the history.
-    site = dict(past.where(history.contains("activity_date")).groupBy("activity_date").agg(*totals("clicks")).collect())
-    site_forecast = next_week([site.get(day, 0) for day in history.days])
+    site = dict(past.groupBy("activity_date").agg(*totals("clicks")).collect())
+    site_forecast = next_week([site.get(day, 0) for day in Period(min(site, default=start), start).days])
 
     site_weight = sum(clicks * 0.5 ** ((start - day).days / HALF_LIFE_DAYS) for day, clicks in site.items())
     weight = F.col("clicks") * F.pow(0.5, F.datediff(F.lit(start), "activity_date") / HALF_LIFE_DAYS)
-    share = F.zeroifnull(F.try_divide(F.sum(F.when(history.contains("activity_date"), weight)), F.lit(site_weight)))
+    share = F.zeroifnull(F.try_divide(F.sum(weight), F.lit(site_weight)))
     return (
         past.groupBy("provider")
         .agg(share.alias("share"))

@@ -17,28 +17,25 @@ from tallydesk.sources.folders import materialize, output_folder
 from tallydesk.sources.models import ModelStore
 
 CATEGORIES = ["insurer", "plan", "currency", "dest"]
-# The numbers in a request, each with a typical value, which stands in for an unreadable one, and the
-# highest that is believed.
-TRIP_NUMBERS = {"days": (12, 1000), "age": (45, 120), "travellers": (2, 100)}
-FEATURES = [*CATEGORIES, "log_days", "log_travellers", "age_decades"]
+# The numbers in a request, each with the typical value that it is measured from.
+TRIP_NUMBERS = {"days": 12, "age": 45, "travellers": 2}
+FEATURES = [*CATEGORIES, *(f"{kind}_{name}" for name in TRIP_NUMBERS for kind in ("scaled", "unreadable"))]
 # Features are hashed, so the model keeps its size as plans and destinations are added.
 HASH_SLOTS = 2**16
 _LOG_CENTS_RANGE = (0.0, 43.0)
 
 
 def priced_trips(responses: DataFrame) -> DataFrame:
-    """The records with a positive price, with their `FEATURES` measured from a typical trip."""
-
-    def relative(name: str) -> Column:
-        typical, highest = TRIP_NUMBERS[name]
-        number = digits(F.col(name))
-        return F.when(number.between(1, highest), number / typical).otherwise(1.0)
-
-    numbers = {
-        "log_days": F.log(relative("days")),
-        "log_travellers": F.log(relative("travellers")),
-        "age_decades": (relative("age") - 1) * TRIP_NUMBERS["age"][0] / 10,
-    }
+    """The records with a positive price, with their `FEATURES`.
+
+    Every readable number counts as it is. Logarithms keep an absurd one from dominating the fit, and the
+    offset of ages keeps theirs almost linear over a lifetime. An unreadable number has a flag of its own.
+    """
+    numbers = {}
+    for name, typical in TRIP_NUMBERS.items():
+        number, offset = digits(F.col(name)), 500.0 if name == "age" else 0.5
+        scaled = F.log((number + offset) / (typical + offset)) * (typical + offset) / typical
+        numbers |= {f"scaled_{name}": F.zeroifnull(scaled), f"unreadable_{name}": number.isNull().cast("double")}
     priced = offers(responses, **{name: name for name in ("dest", *TRIP_NUMBERS)}).where("price_cents > 0")
     return priced.withColumns(numbers).select("response_id", "position", "price_cents", "created_at", *FEATURES)
 

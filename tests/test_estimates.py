@@ -3,7 +3,7 @@
 import math
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from statistics import fmean, median
 
 import pytest
@@ -149,6 +149,24 @@ def test_the_forecast_does_not_look_at_the_week_it_forecasts(spark):
     assert [(provider, clicks) for provider, _, clicks in predicted] == [("busy", 10)] * 7 + [("gone", 0)] * 7
 
 
+def test_clicks_of_any_age_move_the_forecast(spark):
+    schema, start = "provider string, activity_date date, clicks long", date(2024, 4, 17)
+    recent = [("new", start - timedelta(age), 100) for age in range(1, 71)]
+    older = [("old", start - timedelta(age), 300) for age in range(71, 141)]
+    short = rows_of(forecast.forecast_clicks(frame(spark, schema, recent), start))
+    long = rows_of(forecast.forecast_clicks(frame(spark, schema, recent + older), start))
+    assert [clicks for *_, clicks in short] == [100] * 7
+    assert sum(clicks for *_, clicks in long) < 600 and all(clicks > 0 for *_, clicks in long)
+
+
+def test_unusual_trip_numbers_are_kept_apart_from_typical_and_unreadable_ones(spark):
+    ages, text = ["0", "45", "200", "old"], '{"quotes":{"price":{"cents":5}}}'
+    rows = [(number, f"//x?age={age}", text, datetime(2024, 4, 1)) for number, age in enumerate(ages)]
+    trips = price_model.priced_trips(table(spark, "quote_responses", *rows))
+    found = rows_of(trips.selectExpr("response_id", "sign(scaled_age)", "unreadable_age"))
+    assert found == [(0, -1, 0), (1, 0, 0), (2, 1, 0), (3, 0, 1)]
+
+
 def test_models_without_any_history_still_score_rows_of_nulls(spark, tmp_path):
     models, april = ModelStore(spark, str(tmp_path)), datetime(2024, 4, 1)
     activity = table(spark, "activity", {"source": "gts", "activity_date": april.date()})
