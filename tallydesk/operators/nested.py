@@ -1,6 +1,6 @@
 """From JSON text to rows and columns."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,12 +11,16 @@ from tallydesk.functions.json_values import is_json_object, keep_number_spelling
 # Spark prints inferred objects as OBJECT<...> where a type name needs STRUCT<...>. Quoted keys are skipped.
 _UP_TO_NEXT_OBJECT = r"\G((?:(?!OBJECT<)[^`]|`[^`]*+`)*+)OBJECT<"
 
+# The keys that lead to a value.
+Path = tuple[str, ...]
+
 
 def with_document(rows: DataFrame, text: str, exact_numbers: bool = False) -> DataFrame:
     """Add ``document``: the text parsed once, or null unless it is exactly one valid JSON value.
 
     A key that occurs twice is valid JSON and its last value counts. Spark accepts that only
-    through a session setting, which is switched on here.
+    through a session setting, which is switched on here and stays on. Spark's parser refuses
+    documents that are nested 1,000 levels deep, so those are null too.
 
     Args:
         exact_numbers: Keep the spelling of numbers such as ``12.50``, for output as text.
@@ -55,40 +59,67 @@ def explode_objects(
 def flatten_objects(rows: DataFrame, column: str) -> DataFrame:
     """Replace a column of JSON objects with one typed column per leaf, named by its dotted path.
 
-    The types come from all rows, in one aggregation. Arrays stay whole, and a leaf of mixed types is text.
+    The types come from all rows. Arrays stay whole, and a leaf of mixed types is text. A path that holds
+    objects in some rows keeps their leaves, and its other values get a column under the path's own name.
     """
-    type_name = F.regexp_replace(F.schema_of_variant_agg(column), _UP_TO_NEXT_OBJECT, "$1STRUCT<")
-    found = DataType.fromDDL(rows.agg(type_name).first()[0])
     kept = rows.drop(column).columns
-    if not isinstance(found, StructType):
-        return rows.select(*kept)
-
-    # Fields are then reached by number, because JSON keys may differ in nothing but case.
-    typed = F.try_variant_get(column, "$", _type_name(found)).cast(_type_name(found, numbered=True))
-    taken = {name.lower() for name in kept}
-    leaves = []
-    for keys, leaf in _leaves(F.col("_typed"), found):
+    leaves, untyped = {}, [((), F.col(column), True)]
+    while untyped:
+        typed, mixed = {}, []
+        for (keys, value, are_objects), found in zip(untyped, _inferred_types(rows, [entry[1] for entry in untyped])):
+            if isinstance(found, StructType):
+                # Fields are reached by number, because JSON keys may differ in nothing but case.
+                name = f"_typed_{len(rows.columns) + len(typed)}"
+                by_key = F.try_variant_get(value, "$", _object_type(found))
+                typed[name] = by_key.cast(_object_type(found, numbered=True))
+                for path, leaf, kind in _leaves(F.col(name), found, keys):
+                    if isinstance(kind, VariantType):
+                        mixed += [(path, F.when(is_json_object(leaf) == side, leaf), side) for side in (True, False)]
+                    else:
+                        leaves[path] = leaf
+            elif not are_objects:
+                leaves[keys] = F.try_variant_get(value, "$", _leaf_type(found))
+        rows, untyped = computed_once(rows, **typed) if typed else rows, mixed
+
+    taken, named = {name.lower() for name in kept}, []
+    for keys in sorted(leaves):
         name = ".".join(keys)
         while name.lower() in taken:
             name += "_"
         taken.add(name.lower())
-        leaves.append(leaf.alias(name))
-    return computed_once(rows, _typed=typed).select(*kept, *leaves)
+        named.append(leaves[keys].alias(name))
+    return rows.select(*kept, *named)
+
+
+def _inferred_types(rows: DataFrame, values: list[Column]) -> list[DataType]:
+    """The type that fits each JSON value in all rows, from one aggregation. Mixed types give ``variant``."""
+    names = [F.regexp_replace(F.schema_of_variant_agg(value), _UP_TO_NEXT_OBJECT, "$1STRUCT<") for value in values]
+    return [DataType.fromDDL(name) for name in rows.agg(*names).first()]
+
+
+def _object_type(data_type: DataType, numbered: bool = False) -> str:
+    """A type name in which mixed values outside arrays stay ``variant``, to be looked into again."""
+    if isinstance(data_type, StructType):
+        names = map(str, range(len(data_type))) if numbered else data_type.names
+        return _struct_of(names, [_object_type(field.dataType, numbered) for field in data_type])
+    return "variant" if isinstance(data_type, VariantType) else _leaf_type(data_type)
 
 
-def _type_name(data_type: DataType, numbered: bool = False) -> str:
+def _leaf_type(data_type: DataType) -> str:
     if isinstance(data_type, StructType):
-        names = range(len(data_type)) if numbered else [name.replace("`", "``") for name in data_type.names]
-        fields = [f"`{name}`: {_type_name(field.dataType, numbered)}" for name, field in zip(names, data_type)]
-        return f"struct<{', '.join(fields)}>"
+        return _struct_of(data_type.names, [_leaf_type(field.dataType) for field in data_type])
     if isinstance(data_type, ArrayType):
-        return f"array<{_type_name(data_type.elementType)}>"
+        return f"array<{_leaf_type(data_type.elementType)}>"
     return "string" if isinstance(data_type, (NullType, VariantType)) else data_type.simpleString()
 
 
-def _leaves(value: Column, data_type: DataType, keys: tuple[str, ...] = ()) -> Iterator[tuple[tuple[str, ...], Column]]:
+def _struct_of(names: Iterable[str], types: Iterable[str]) -> str:
+    return "struct<" + ", ".join(f"`{name.replace('`', '``')}`: {kind}" for name, kind in zip(names, types)) + ">"
+
+
+def _leaves(value: Column, data_type: DataType, keys: Path) -> Iterator[tuple[Path, Column, DataType]]:
     if isinstance(data_type, StructType):
         for number, field in enumerate(data_type):
             yield from _leaves(value[str(number)], field.dataType, (*keys, field.name))
     else:
-        yield keys, value
+        yield keys, value, data_type

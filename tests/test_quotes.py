@@ -5,12 +5,12 @@ import random
 from contextlib import suppress
 from datetime import datetime
 from decimal import Decimal
+from functools import partial
 from pathlib import Path
 
 import pytest
-from pyspark.sql import Row
 
-from tallydesk.operators.json_paths import leaf_values
+from tallydesk.operators.json_paths import decode_with_a_stack, leaf_values
 from tallydesk.operators.nested import with_document
 from tallydesk.plans.quotes.discovery import (
     flat_table,
@@ -64,13 +64,16 @@ def test_damaged_texts_are_valid_exactly_when_the_standard_library_says_so(spark
         insert = "".join(chance.choices('{}[],:"\\ \t\n\f/*+-.01eax', k=chance.randrange(3)))
         return original[:start] + insert + original[start + chance.choice([0, 1, 2, 99]) :]
 
-    def is_valid(text: str) -> bool:
+    def decoded(text: str, decode=json.loads) -> list:
         with suppress(ValueError):
-            json.loads(text)
-            return True
-        return False
+            return [decode(text)]
+        return []
+
+    def is_valid(text: str) -> bool:
+        return bool(decoded(text))
 
     texts = [damaged() for _ in range(3000)]
+    assert all(decoded(text, partial(decode_with_a_stack, json.JSONDecoder())) == decoded(text) for text in texts)
     parsed = with_document(responses(spark, *texts), RAW_TEXT, exact_numbers=True)
     assert dict(parsed.selectExpr(RAW_TEXT, "document IS NOT NULL").collect()) == dict(zip(texts, map(is_valid, texts)))
 
@@ -112,15 +115,15 @@ def test_csv_exports_keep_every_leaf_as_written_and_earlier_runs(spark, tmp_path
 
 
 def test_leaves_of_any_depth_with_the_last_of_equal_paths(spark):
-    deep = '{"d":' * 200 + "true" + "}" * 200
+    deep = '{"d":' * 30_000 + "true" + "}" * 30_000
     text = '{"a.b": 1, "a": {"b": 1.50, "c": {}, "e": null}, "l": [{"x": 1}, 2], "s": "\\u00e9\\ud800"}'
-    found = leaf_values(responses(spark, text, deep, "[1]", None, *MALFORMED).select("id", RAW_TEXT), RAW_TEXT)
+    found = leaf_values(responses(spark, text, deep, deep[:-1], "[1]", None, *MALFORMED).select("id", RAW_TEXT), RAW_TEXT)
     assert rows_of(found) == [
         (0, "a.b", "number", "1.50", None),
         (0, "a.e", "null", None, None),
         (0, "l", "array", None, 2),
         (0, "s", "string", "é?", None),
-        (1, ".".join("d" * 200), "boolean", "true", None),
+        (1, ".".join("d" * 30_000), "boolean", "true", None),
     ]
 
 
@@ -153,6 +156,17 @@ def test_an_unfamiliar_shape_becomes_a_typed_table(spark):
     }
 
 
+def test_an_odd_value_where_others_have_an_object_costs_no_column(spark):
+    prices = ['{"cents":5,"tax":{"rate":1}}', '"on request"', '{"cents":7,"tax":[2]}']
+    flat = flat_table(responses(spark, *[f'{{"price":{price}}}' for price in prices], '[{"a":1},{"a":2}]'), "")
+    assert flat.columns[3:] == ["price", "price.cents", "price.tax", "price.tax.rate"]
+    assert rows_of(flat.drop("position", "insurer")) == [
+        (0, None, 5, None, 1),
+        (1, "on request", None, None, None),
+        (2, None, 7, [2], None),
+    ]
+
+
 def test_a_path_that_no_response_has_gives_an_empty_table(spark):
     flat = flat_table(responses(spark, "{}"), "rows")
     assert flat.columns == ["response_id", "position", "insurer"] and flat.count() == 0
@@ -178,10 +192,4 @@ def test_inferred_tables_hold_every_scalar_leaf_of_the_sample(spark, query, key)
     assert rows.keys() == expected.keys()
     for place, leaves in expected.items():
         scalars = {name: leaf for name, leaf in leaves.items() if not isinstance(leaf, list)}
-        assert all(row_value(rows[place], name) in (leaf, str(leaf)) for name, leaf in scalars.items())
-
-
-def row_value(row: Row, name: str):
-    """A leaf's value, also where its parent is JSON text because it is an array in other rows."""
-    column = next(column for column in row.asDict() if f"{name}.".startswith(f"{column}."))
-    return row[column] if column == name else flattened(json.loads(row[column]), column)[name]
+        assert all(rows[place][name] in (leaf, str(leaf)) for name, leaf in scalars.items())
