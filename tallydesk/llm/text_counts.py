@@ -59,26 +59,40 @@ def text_counts(text: Column) -> Column:
 
 
 def _repeat_words(words: Column) -> Column:
-    """Sorting brings equal windows together. Most texts have none, which a hash set shows more cheaply."""
-    starts = F.sequence(F.lit(0), F.size(words) - WINDOW_WORDS)
-    all_windows = F.transform(starts, lambda at: F.concat_ws(" ", *[words[at + step] for step in range(WINDOW_WORDS)]))
+    """Sorting brings equal windows together.
+
+    All windows are first sorted as plain numbers, a 32-bit hash followed by the window's start. Only the few
+    that share a hash are then spelt out and sorted again, which makes the count exact.
+    """
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(window: Column, at: Column) -> Column:
-            return window["text"].isin(F.get(ordered, at - 1)["text"], F.get(ordered, at + 1)["text"])
+    def window(start: Column) -> list[Column]:
+        return [words[start + step] for step in range(WINDOW_WORDS)]
 
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+    def spelt_out(number: Column) -> Column:
+        start = number.bitwiseAND(2**32 - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *window(start)).alias("text"), start.alias("start"))
 
     def covered(found: Column) -> Column:
         new_words = F.transform(found, lambda start, at: F.least(F.lit(WINDOW_WORDS), start - F.get(found, at - 1)))
         return F.aggregate(new_words, F.lit(0), lambda so_far, more: so_far + more)
 
-    def count(windows: Column) -> Column:
-        ordered = F.sort_array(F.transform(windows, lambda text, at: F.struct(text.alias("text"), at.alias("start"))))
-        all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
-        return F.when(all_differ, 0).otherwise(_once(_once(ordered, repeated_starts), covered))
+    starts = F.sequence(F.lit(0), F.size(words) - WINDOW_WORDS)
+    numbers = F.transform(starts, lambda start: F.shiftleft(F.xxhash64(*window(start)), 32) + start)
+    suspects = _with_a_twin(numbers, lambda number: F.shiftright(number, 32))
+    repeated = _with_a_twin(F.transform(suspects, spelt_out), lambda suspect: suspect["text"])
+    return _once(F.sort_array(repeated["start"]), covered)
+
+
+def _with_a_twin(elements: Column, key: Callable[[Column], Column]) -> Column:
+    """The elements whose key, which must lead their sort order, occurs more than once."""
+
+    def among(ordered: Column) -> Column:
+        def has_twin(element: Column, at: Column) -> Column:
+            return (key(element) == key(F.get(ordered, at - 1))) | (key(element) == key(F.get(ordered, at + 1)))
+
+        return F.filter(ordered, has_twin)
 
-    return _once(all_windows, count)
+    return _once(F.sort_array(elements), among)
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
