@@ -1,4 +1,4 @@
-"""The command line: list the queries, run one, run a streaming job, or fetch input from a database."""
+"""The command line: list the queries, run one, run a streaming job, locate reports, or fetch input."""
 
 import argparse
 import importlib
@@ -6,14 +6,15 @@ import inspect
 import json
 import pkgutil
 from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from datetime import date, datetime, time
 from pathlib import Path
-from typing import Any
+from typing import Any, get_args, get_origin
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallydesk import plans
+from tallydesk.plans.operations.published import published_locations
 from tallydesk.session import build_session
 from tallydesk.settings import DEFAULTS, Settings
 from tallydesk.sources.database import Database, copy_table
@@ -58,9 +59,15 @@ def build_parser() -> argparse.ArgumentParser:
     shared.add_argument(
         "--initial-cursor",
         type=datetime.fromisoformat,
-        default=DEFAULTS.initial_cursor,
-        help="where the change report starts while its log is empty",
+        help="where the change report starts while its log is empty (default: the start of the reporting month)",
     )
+    shared.add_argument(
+        "--scheduled-time", type=time.fromisoformat, default=DEFAULTS.scheduled_time, help="when the morning run is due"
+    )
+    shared.add_argument("--activity", help="output folder of the activity load, to read only the days needed")
+    shared.add_argument("--cms-suffix", default="", help="ending of the names of archived CMS tables to read")
+    for source in ("changes", "products"):
+        shared.add_argument(f"--{source}-database", type=_database, help="read by the change report; as for fetch")
     shared.add_argument("--base-url", default=DEFAULTS.base_url)
     shared.add_argument("--time-zone", default=DEFAULTS.time_zone)
     shared.add_argument("--click-sheets", action="store_true", help="also write wide CSV sheets in the morning run")
@@ -87,10 +94,14 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", help="keep running at an interval such as '5 minutes' (default: catch up and stop)")
     stream.set_defaults(command=_stream)
 
+    locate = commands.add_parser("locate", help="print the folder of every stored slice and of the CSV snapshot")
+    locate.add_argument("--output", required=True, help="folder of the stored reports")
+    locate.set_defaults(command=_locate)
+
     fetch = commands.add_parser("fetch", help="copy an input table from a relational database")
     fetch.add_argument("table", choices=[table for table in SCHEMAS if table != "report_rules"])
     fetch.add_argument("--data", required=True, help="folder of the input tables")
-    fetch.add_argument("--database", required=True, type=Path, help="JSON file with url, options and connections")
+    fetch.add_argument("--database", required=True, type=_database, help="JSON file with url, options and connections")
     fetch.add_argument("--source", help="the table or view to read (default: the one with the same name)")
     fetch.set_defaults(command=_fetch)
     return parser
@@ -99,34 +110,43 @@ def build_parser() -> argparse.ArgumentParser:
 def settings_from(arguments: argparse.Namespace) -> Settings:
     """The settings of a run. This is the only place that reads the clock."""
     run_time = arguments.run_time or datetime.now(ZoneInfo(arguments.time_zone)).replace(tzinfo=None, microsecond=0)
+    as_of = arguments.as_of or run_time.date()
     return Settings(
-        as_of=arguments.as_of or run_time.date(),
+        as_of=as_of,
         run_time=run_time,
-        initial_cursor=arguments.initial_cursor,
+        scheduled_time=arguments.scheduled_time,
+        initial_cursor=arguments.initial_cursor or datetime.combine(as_of.replace(day=1), time.min),
         base_url=arguments.base_url,
         time_zone=arguments.time_zone,
         click_sheets=arguments.click_sheets,
         output_dir=arguments.output,
+        activity_dir=arguments.activity,
+        cms_suffix=arguments.cms_suffix,
+        changes_database=arguments.changes_database,
+        products_database=arguments.products_database,
     )
 
 
 def parameters_from(assignments: Sequence[str], query: Callable) -> dict[str, Any]:
-    """Read ``name=value`` pairs as a query's further parameters, each with the type of its default."""
-    defaults = {name: parameter.default for name, parameter in list(inspect.signature(query).parameters.items())[3:]}
+    """Read ``name=value`` pairs as a query's further parameters, each as its declared type."""
+    kinds = {name: parameter.annotation for name, parameter in list(inspect.signature(query).parameters.items())[3:]}
     parameters = {}
     for name, _, text in (assignment.partition("=") for assignment in assignments):
-        if name not in defaults:
-            raise SystemExit(f"{query.__name__} has no parameter {name}; it has: {', '.join(defaults) or 'none'}")
-        parameters[name] = _read_like(defaults[name], text)
+        if name not in kinds:
+            raise SystemExit(f"{query.__name__} has no parameter {name}; it has: {', '.join(kinds) or 'none'}")
+        parameters[name] = _read_as(kinds[name], text)
     return parameters
 
 
-def _read_like(default: Any, text: str) -> Any:
-    if isinstance(default, tuple):
-        return tuple(_read_like(default[0], part) for part in text.split(","))
-    if isinstance(default, date):
-        return type(default).fromisoformat(text)
-    return text if default is None else type(default)(text)
+def _read_as(kind: Any, text: str) -> Any:
+    if get_origin(kind) in (tuple, Sequence):
+        return tuple(_read_as(get_args(kind)[0], part) for part in text.split(","))
+    kind, *_ = get_args(kind) or [kind]
+    return kind.fromisoformat(text) if issubclass(kind, date) else kind(text)
+
+
+def _database(file: str) -> Database:
+    return Database(**json.loads(Path(file).read_text(encoding="utf-8")))
 
 
 def _session() -> SparkSession:
@@ -157,9 +177,14 @@ def _stream(arguments: argparse.Namespace) -> None:
     job.start(read_feed(spark, arguments.feed, job.source_table), arguments.every).awaitTermination()
 
 
+def _locate(arguments: argparse.Namespace) -> None:
+    for table, slices in published_locations(_session(), arguments.output).items():
+        for key, location in sorted(slices.items()):
+            print(table, ", ".join(key), location or "(empty)", sep="\t")
+
+
 def _fetch(arguments: argparse.Namespace) -> None:
-    database = Database(**json.loads(arguments.database.read_text(encoding="utf-8")))
-    copy_table(_session(), database, arguments.source or arguments.table, arguments.data, arguments.table)
+    copy_table(_session(), arguments.database, arguments.source or arguments.table, arguments.data, arguments.table)
 
 
 def main(argv: Sequence[str] | None = None) -> None:

@@ -99,12 +99,6 @@ def local_time(utc_moment: Column | str, time_zone: str) -> Column:
     return F.convert_timezone(F.lit("UTC"), F.lit(time_zone), utc_moment)
 
 
-def wall_clock(instant: Column, time_zone: str) -> Column:
-    """An instant on the wall clock of ``time_zone``, whatever the session's zone."""
-    utc = F.timestamp_add("MICROSECOND", F.unix_micros(instant), clock_literal(datetime(1970, 1, 1)))
-    return local_time(utc, time_zone)
-
-
 def stamp_text(moment: Column) -> Column:
     """A wall-clock time as ``yyyyMMdd_HHmm``."""
     return F.translate(minute_text(moment), " -:", "_")

@@ -7,6 +7,7 @@ from tallydesk.functions.product_types import PRODUCT_KEY
 from tallydesk.functions.text import yes_or_no
 from tallydesk.operators.ordering import highest, in_blocks, look_ahead, look_back, lowest
 from tallydesk.settings import DEFAULTS, Settings
+from tallydesk.sources.folders import materialize
 from tallydesk.sources.tables import read_table
 
 VERSION_ORDER = ["created_at", "id"]
@@ -29,7 +30,7 @@ def merged_periods(spans: DataFrame) -> DataFrame:
     end = F.struct(F.col("active_to").isNull().alias("is_open"), "active_to")
     reached = look_back(in_blocks(spans, PRODUCT_KEY, ["active_from", "link_id"]), PRODUCT_KEY, reach=highest(end))
     continues = F.expr("(reach.is_open OR reach.active_to >= active_from) IS TRUE")
-    starts = reached.withColumn("start", F.when(~continues, F.col("active_from")))
+    starts = materialize(reached.withColumn("start", F.when(~continues, F.col("active_from"))).drop("reach"))
     return (
         look_back(starts, PRODUCT_KEY, last_start=highest(F.col("start")))
         .groupBy(*PRODUCT_KEY, F.coalesce("start", "last_start").alias("active_from"))
@@ -54,4 +55,4 @@ def live_products(link_states: DataFrame) -> DataFrame:
 
 def product_monetised_periods(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """From when to when each product could earn, through any of its links."""
-    return merged_periods(active_spans(read_table(spark, data_dir, "link_versions")))
+    return merged_periods(materialize(active_spans(read_table(spark, data_dir, "link_versions"))))

@@ -74,23 +74,6 @@ def products_off_recent_pages(products: DataFrame, links: DataFrame, listings: D
     )
 
 
-def union_monetised_products(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The monetised product keys from both the links and their history, whether or not the product is known."""
-    links, versions = read_table(spark, data_dir, "links"), read_table(spark, data_dir, "link_versions")
-    return monetised_keys(links, versions, settings.initial_cursor)
-
-
-def monetised_products(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The catalogue entries of the products that earn money now or did lately."""
-    keys = union_monetised_products(spark, data_dir, settings)
-    return master_list(read_table(spark, data_dir, "products")).join(keys, PRODUCT_KEY)
-
-
-def monetised_ids_by_type(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """One sorted list of monetised ids per product type, for tools that query the type's own table."""
-    return ids_by_type(union_monetised_products(spark, data_dir, settings))
-
-
 def unlisted_monetised_products(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Missed earnings: products that are paid for but appear on no page that is kept up to date."""
     products, links = read_table(spark, data_dir, "products"), read_table(spark, data_dir, "links")

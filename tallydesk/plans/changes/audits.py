@@ -100,7 +100,7 @@ def outdated_pages(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 def changes_missed_by_cursor(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The changes that slipped past the daily report, because its cursor had moved on when they arrived."""
     listings = current_placements(spark, data_dir, settings)
-    return missed_changes(read_table(spark, data_dir, "field_changes"), listings, settings.run_time.time())
+    return missed_changes(read_table(spark, data_dir, "field_changes"), listings, settings.scheduled_time)
 
 
 def worklist_matching_differences(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -12,6 +12,7 @@ from tallydesk.operators.ordering import in_blocks, look_ahead, look_back, lowes
 from tallydesk.plans.changes.change_log import committed_changes
 from tallydesk.plans.changes.worklist import readable_changes
 from tallydesk.settings import DEFAULTS, Settings
+from tallydesk.sources.folders import materialize
 from tallydesk.sources.keyed_table import KeyedTable
 from tallydesk.sources.tables import read_table
 
@@ -49,8 +50,9 @@ def value_periods(field_changes: DataFrame) -> DataFrame:
         look_back(changes, FIELD_KEY, before=previous(F.struct("field_value")))
         .where("before IS NULL OR before.field_value IS DISTINCT FROM field_value")
         .withColumn("chain_break", contradicts_log)
+        .drop("before", "previous_field_value")
     )
-    return look_ahead(starts, FIELD_KEY, valid_to=lowest(F.col("updated_at"))).select(
+    return look_ahead(materialize(starts), FIELD_KEY, valid_to=lowest(F.col("updated_at"))).select(
         "change_id",
         *FIELD_KEY,
         clean_serialized("field_value").alias("value"),

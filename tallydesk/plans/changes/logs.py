@@ -23,6 +23,7 @@ class ChangeLogs:
         details: The changes behind them, per run.
         notifications: The counts to announce, for every run that found pages.
         runs: The cursors and counts of every finished run.
+        retractions: The details that were found to be called off, per reconciliation.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -30,6 +31,7 @@ class ChangeLogs:
         self.details = RunLog(spark, f"{folder}/details")
         self.notifications = Journal(spark, f"{folder}/notifications")
         self.runs = Journal(spark, f"{folder}/runs")
+        self.retractions = RunLog(spark, f"{folder}/retractions")
 
     def cursor_before(self, run: str, initial: datetime) -> datetime:
         """The time of the last change that earlier runs logged.

@@ -7,15 +7,27 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tallydesk.functions.product_types import PRODUCT_KEY
+from tallydesk.operators.joins import look_up
 from tallydesk.plans.catalog.monetised import monetised_keys
 from tallydesk.plans.catalog.products import master_list
 from tallydesk.plans.changes.change_log import as_extract, changed_fields, committed_changes, field_counts
 from tallydesk.plans.changes.logs import ChangeLogs
-from tallydesk.plans.changes.worklist import BY_ID, BY_NAME, MONETISED, Edition, details, worklist
+from tallydesk.plans.changes.worklist import (
+    BY_ID,
+    BY_NAME,
+    EXACT_TIMES,
+    MONETISED,
+    WORKLIST_COLUMNS,
+    Edition,
+    details,
+    listed_products,
+    worklist,
+)
 from tallydesk.plans.listings.csv_snapshot import CsvSnapshot, restore_listings
 from tallydesk.plans.listings.report import ListingStore, current_listings
 from tallydesk.settings import DEFAULTS, Settings
-from tallydesk.sources.folders import output_folder
+from tallydesk.sources.database import later_than, read_input_table
+from tallydesk.sources.folders import materialize, output_folder
 from tallydesk.sources.tables import loaded_by, read_table
 
 RUN_SCHEMA = """
@@ -61,43 +73,70 @@ def run_change_report(
     """
     run = run_id(settings.run_time)
     cursor = logs.cursor_before(run, settings.initial_cursor)
-    if run not in logs.details.runs():
+    if not logs.details.has(run):
         if any(other > run for other in logs.details.runs_with_rows()):
             raise ValueError(f"A run after {settings.run_time} has already logged these changes")
-        products = master_list(inputs.products)
-        if edition.monetised_only:
-            paid = monetised_keys(inputs.links, inputs.link_versions, cursor)
-            products = products.join(paid, PRODUCT_KEY, "left_semi")
-        changes = committed_changes(inputs.field_changes, cursor)
+        changes, products = _reportable(inputs, cursor, edition)
         logs.append(
             run,
             worklist(changes, products, inputs.listings, settings.run_time, edition),
-            details(changes, products, inputs.listings, settings.run_time, settings.host, edition),
+            details(changes, products, settings.run_time, settings.host, edition),
         )
     if not logs.runs.has(run):
         change_count, page_count, last_change = logs.announce(run, settings.run_time)
         cursors = {"run_time": settings.run_time, "cursor_before": cursor, "cursor_after": last_change or cursor}
         logs.runs.append({**cursors, "changes": change_count, "pages": page_count, "notify": page_count > 0}, label=run)
-    return LoggedRun(logs.worklist.read_run(run), logs.details.read_run(run).drop("changed_at"))
+    for_editors = logs.worklist.read_run(run).select(*WORKLIST_COLUMNS)
+    return LoggedRun(for_editors, logs.details.read_run(run).drop(*EXACT_TIMES))
+
+
+def _reportable(inputs: ChangeInputs, cursor: datetime, edition: Edition) -> tuple[DataFrame, DataFrame]:
+    """The new changes to the edition's listed products, and those products.
+
+    Both are read once and before anything is logged. The two logs then agree even if a source moves on,
+    a failed read changes neither, and the values of other products are never cleaned.
+    """
+    products = listed_products(master_list(inputs.products), inputs.listings, edition)
+    if edition.monetised_only:
+        products = products.join(monetised_keys(inputs.links, inputs.link_versions, cursor), PRODUCT_KEY, "left_semi")
+    products = materialize(products)
+    changes = look_up(committed_changes(inputs.field_changes, cursor), products, PRODUCT_KEY, "left_semi")
+    return materialize(changes), products
+
+
+def open_logs(spark: SparkSession, settings: Settings, edition: Edition = BY_ID) -> ChangeLogs:
+    return ChangeLogs(spark, f"{output_folder(spark, settings)}/{edition.name}")
 
 
 def open_change_report(
-    spark: SparkSession, data_dir: str, settings: Settings, edition: Edition = BY_ID
+    spark: SparkSession, data_dir: str, settings: Settings, edition: Edition = BY_ID, listings: DataFrame | None = None
 ) -> tuple[ChangeInputs, ChangeLogs]:
-    """The inputs and logs of an edition. Listings come from the latest snapshot, made now if there is none."""
-    folder = output_folder(spark, settings)
-    snapshot = ListingStore(spark, folder).latest
-    if not snapshot.exists():
-        snapshot.write(current_listings(spark, data_dir, settings))
-    tables = ["field_changes", "products", *(["links", "link_versions"] if edition.monetised_only else [])]
-    inputs = ChangeInputs(listings=snapshot.read(), **{table: read_table(spark, data_dir, table) for table in tables})
-    return inputs, ChangeLogs(spark, f"{folder}/{edition.name}")
+    """The inputs and logs of an edition.
+
+    Changes and products come from the databases that the settings name, if any; the database then applies
+    the cursor. Listings default to the latest snapshot, made now if there is none.
+    """
+    if listings is None:
+        store = ListingStore(spark, output_folder(spark, settings))
+        if not store.snapshots.last_run():
+            store.keep(current_listings(spark, data_dir, settings), settings.as_of)
+        listings = store.latest()
+    if settings.changes_database:
+        is_new = later_than("updated_at", current_cursor(spark, settings, edition))
+        changes = read_input_table(spark, settings.changes_database, "field_changes", condition=is_new)
+    else:
+        changes = read_table(spark, data_dir, "field_changes")
+    if settings.products_database:
+        products = read_input_table(spark, settings.products_database, "products")
+    else:
+        products = read_table(spark, data_dir, "products")
+    links = [read_table(spark, data_dir, table) for table in ("links", "link_versions") if edition.monetised_only]
+    return ChangeInputs(changes, products, listings, *links), open_logs(spark, settings, edition)
 
 
 def current_cursor(spark: SparkSession, settings: Settings, edition: Edition = BY_ID) -> datetime:
     """Where a run at ``settings.run_time`` starts, according to the logs in the output folder."""
-    logs = ChangeLogs(spark, f"{output_folder(spark, settings)}/{edition.name}")
-    return logs.cursor_before(run_id(settings.run_time), settings.initial_cursor)
+    return open_logs(spark, settings, edition).cursor_before(run_id(settings.run_time), settings.initial_cursor)
 
 
 def incremental_changes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -142,14 +181,24 @@ def monetised_change_details(spark: SparkSession, data_dir: str, settings: Setti
     return _run_once(spark, data_dir, settings, MONETISED).details
 
 
+def database_change_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Run the change report straight from the changes and products databases; return the whole details log."""
+    if not (settings.changes_database and settings.products_database):
+        raise ValueError("This report needs the connection settings of both databases")
+    inputs, logs = open_change_report(spark, data_dir, settings)
+    run_change_report(inputs, logs, settings)
+    return logs.details.read().drop("run_id", *EXACT_TIMES)
+
+
 def change_report_incremental_runs(
-    spark: SparkSession,
-    data_dir: str,
-    settings: Settings = DEFAULTS,
-    run_times: Sequence[datetime] = (datetime(2024, 4, 8, 9), datetime(2024, 4, 16, 9), datetime(2024, 4, 24, 9)),
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, run_times: Sequence[datetime] = ()
 ) -> DataFrame:
-    """Run the change report at several times, each on the changes loaded by then; return every run's counts."""
-    inputs, logs = open_change_report(spark, data_dir, settings)
+    """Run the change report at several times, each on the changes loaded by then; return every run's counts.
+
+    The default is the time of the run alone.
+    """
+    run_times = run_times or [settings.run_time]
+    inputs, logs = open_change_report(spark, data_dir, replace(settings, run_time=run_times[0]))
     for run_time in run_times:
         run_change_report(inputs.visible_at(run_time), logs, settings.at(run_time))
     return logs.runs.read(RUN_SCHEMA)
@@ -157,9 +206,7 @@ def change_report_incremental_runs(
 
 def csv_snapshot_change_worklist(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Export the listings as the latest CSV snapshot, run the change report on it and return the worklist."""
-    folder = output_folder(spark, settings)
-    snapshot = CsvSnapshot(spark, f"{folder}/listings_csv")
+    snapshot = CsvSnapshot.of_listings(spark, output_folder(spark, settings))
     snapshot.replace(current_listings(spark, data_dir, settings))
-    tables = [read_table(spark, data_dir, table) for table in ("field_changes", "products")]
-    logs = ChangeLogs(spark, f"{folder}/{BY_ID.name}")
-    return run_change_report(ChangeInputs(*tables, restore_listings(snapshot.read())), logs, settings).worklist
+    inputs, logs = open_change_report(spark, data_dir, settings, listings=restore_listings(snapshot.read()))
+    return run_change_report(inputs, logs, settings).worklist

@@ -40,8 +40,9 @@ DETAIL_COLUMNS = [
     "product_group_name",
     "product_id",
     "product_page_link",
-    "changed_at",
 ]
+# The logs also keep these unformatted, for the cursor and for later reconciling.
+EXACT_TIMES = ["changed_at", "due_at"]
 
 
 @dataclass(frozen=True)
@@ -91,12 +92,16 @@ def pages_to_edit(changes: DataFrame, products: DataFrame, listings: DataFrame,
 def worklist(
     changes: DataFrame, products: DataFrame, listings: DataFrame, run_time: datetime, edition: Edition = BY_ID
 ) -> DataFrame:
-    """`pages_to_edit` as editors get it. It has no product id, so namesakes can give rows that look alike."""
+    """`pages_to_edit` as it is logged: the `WORKLIST_COLUMNS` that editors get, then what a follow-up needs.
+
+    Editors get no product id, so namesakes can give rows that look alike.
+    """
     stamps = {
         "gts_live": F.lit("yes" if edition.monetised_only else "tbc"),
         "run_time": minute_text(clock_literal(run_time)),
     }
-    return pages_to_edit(changes, products, listings, edition).withColumns(stamps).select(*WORKLIST_COLUMNS)
+    columns = dict.fromkeys([*WORKLIST_COLUMNS, *edition.match_on, "last_change_at"])
+    return pages_to_edit(changes, products, listings, edition).withColumns(stamps).select(*columns)
 
 
 def listed_products(products: DataFrame, listings: DataFrame, edition: Edition = BY_ID) -> DataFrame:
@@ -106,14 +111,14 @@ def listed_products(products: DataFrame, listings: DataFrame, edition: Edition =
 
 
 def readable_changes(changes: DataFrame) -> DataFrame:
-    """Changes with cleaned values. ``changed_at`` is the exact time, from which the cursor is taken."""
+    """Changes with cleaned values and their `EXACT_TIMES`."""
     return changes.select(
         F.col("id").alias("change_id"),
         *PRODUCT_KEY,
         F.col("field_name").alias("changes"),
         clean_serialized("field_value").alias("new_value"),
         clean_serialized("previous_field_value").alias("previous_value"),
-        "scheduled_at",
+        F.col("scheduled_at").alias("due_at"),
         F.col("updated_at").alias("changed_at"),
     )
 
@@ -123,19 +128,17 @@ def describe_changes(readable: DataFrame, products: DataFrame, run_time: datetim
     described = look_up(readable, products, PRODUCT_KEY).withColumns(
         {
             "updated_at": day_text(F.col("changed_at")),
-            "scheduled_at": F.coalesce(minute_text(F.col("scheduled_at")), F.lit("")),
+            "scheduled_at": F.coalesce(minute_text(F.col("due_at")), F.lit("")),
             "added_to_admin": second_text(F.col("changed_at")),
             "run_timestamp": minute_text(clock_literal(run_time)),
             "product_page_link": product_url,
         }
     )
-    return described.select(*[name for name in DETAIL_COLUMNS if name in described.columns])
+    return described.select(*[name for name in DETAIL_COLUMNS if name in described.columns], *EXACT_TIMES)
 
 
-def details(
-    changes: DataFrame, products: DataFrame, listings: DataFrame, run_time: datetime, host: str, edition: Edition
-) -> DataFrame:
-    """The distinct changes behind a worklist. One that was saved twice is shown once."""
+def details(changes: DataFrame, listed: DataFrame, run_time: datetime, host: str, edition: Edition) -> DataFrame:
+    """The distinct changes to `listed_products`. One that was saved twice is shown once."""
     hidden = ["change_id"] if edition.shows_previous_value else ["change_id", "previous_value"]
     distinct = readable_changes(changes).drop(*hidden).distinct()
-    return describe_changes(distinct, listed_products(products, listings, edition), run_time, edition.product_url(host))
+    return describe_changes(distinct, listed, run_time, edition.product_url(host))

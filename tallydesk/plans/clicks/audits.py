@@ -65,7 +65,7 @@ def unreported_click_spend(spark: SparkSession, data_dir: str, settings: Setting
 
 def late_click_restatement(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The corrections that closed months need for clicks that arrived after the close."""
-    return late_clicks(read_table(spark, data_dir, "activity"), settings.run_time.time())
+    return late_clicks(read_table(spark, data_dir, "activity"), settings.scheduled_time)
 
 
 def repeated_click_audit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

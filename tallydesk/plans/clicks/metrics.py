@@ -7,9 +7,9 @@ from tallydesk.functions.dates import Period, month_label, month_start, month_to
 from tallydesk.functions.text import provider_key
 from tallydesk.operators.merging import aggregate_by
 from tallydesk.settings import DEFAULTS, Settings
+from tallydesk.sources.activity import read_activity
 from tallydesk.sources.folders import output_folder
 from tallydesk.sources.sliced_table import SlicedTable
-from tallydesk.sources.tables import read_table
 
 CLICK_SOURCE = "gts"
 MONEY = "decimal(28,2)"
@@ -106,18 +106,18 @@ def with_period_label(rows: DataFrame) -> DataFrame:
 
 def daily_product_metrics(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The whole click history reduced to one row per day and product, as the click reports use it."""
-    return daily_metrics(read_table(spark, data_dir, "activity"))
+    return daily_metrics(read_activity(spark, data_dir, settings))
 
 
 def daily_type_metrics(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """A plain monthly statement for every provider and type: its days, then their total."""
-    return type_metrics_with_totals(read_table(spark, data_dir, "activity"))
+    return type_metrics_with_totals(read_activity(spark, data_dir, settings))
 
 
 def legacy_click_crosstab(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store this month's days against products for every provider, including those without a report."""
     period = month_to_date(settings.as_of)
-    crosstab = crosstab_with_margins(daily_metrics(read_table(spark, data_dir, "activity"), period))
+    crosstab = crosstab_with_margins(daily_metrics(read_activity(spark, data_dir, settings, period), period))
     table = SlicedTable(spark, f"{output_folder(spark, settings)}/click_crosstabs", ["period_label"])
     month = [(period.label,)]
     table.write_as_partitioned(crosstab.withColumn("period_label", F.lit(period.label)), replacing=month)

@@ -33,13 +33,13 @@ def _unless(requirement: Column) -> Column:
 
 
 def accepted_rules(rules: DataFrame) -> DataFrame:
-    """The usable rules, ready to join to clicks: ``provider`` is the key, ``provider_title`` its spelling."""
-    accepted = with_problem(rules).where("problem IS NULL").drop("problem")
-    return accepted.withColumns({"provider_title": F.col("provider"), "provider": provider_key("provider")})
+    """The usable rules, `keyed_by_provider`."""
+    return keyed_by_provider(with_problem(rules).where("problem IS NULL").drop("problem"))
 
 
-def rejected_rules(rules: DataFrame) -> DataFrame:
-    return with_problem(rules).where("problem IS NOT NULL")
+def keyed_by_provider(rules: DataFrame) -> DataFrame:
+    """Rules ready to join to clicks: ``provider`` is the key, ``provider_title`` its spelling."""
+    return rules.withColumns({"provider_title": F.col("provider"), "provider": provider_key("provider")})
 
 
 def of_ruled_providers(activity: DataFrame, rules: DataFrame) -> DataFrame:

@@ -40,8 +40,11 @@ class Cms:
     names: DataFrame
 
     @classmethod
-    def read(cls, spark: SparkSession, data_dir: str) -> "Cms":
-        return cls(*[read_table(spark, data_dir, table) for table in CMS_TABLES])
+    def read(cls, spark: SparkSession, data_dir: str, suffix: str = "") -> "Cms":
+        """The present tables, or an archived state with a suffix to their names. All states share the names lookup."""
+        *archived, names = CMS_TABLES
+        state = [read_table(spark, data_dir, table, suffix) for table in archived]
+        return cls(*state, read_table(spark, data_dir, names))
 
     def names_of(self, kind: str, id_column: str, name_column: str) -> DataFrame:
         """The lookup of author, user or template names, with the column names a join needs."""

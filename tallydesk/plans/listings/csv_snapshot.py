@@ -4,13 +4,15 @@ The layout is the one that data-frame tools exchange: a header, an unnamed leadi
 and 0 for every missing value.
 """
 
+from uuid import uuid4
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallydesk.functions.dates import parse_second_text, second_text
 from tallydesk.plans.listings.report import LISTING_COLUMNS
 from tallydesk.sources.csv_files import QUOTED_CSV
-from tallydesk.sources.sliced_table import SlicedTable
+from tallydesk.sources.folders import path_exists, rename_path
 
 # Data-frame tools write the ids of a column that had gaps as 8.0, which only a decimal type accepts.
 SNAPSHOT_SCHEMA = """
@@ -19,18 +21,45 @@ SNAPSHOT_SCHEMA = """
 
 
 class CsvSnapshot:
-    """The latest CSV snapshot in a folder."""
+    """The latest CSV snapshot, as plain files in a folder that other tools can be pointed at once and for all.
+
+    Attributes:
+        path: That folder. Snapshots that it held before lie beside it, for a retention policy to expire.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.table = SlicedTable(spark, folder, file_format=QUOTED_CSV)
+        self.folder = folder
+        self.path = f"{folder}/latest"
+
+    @classmethod
+    def of_listings(cls, spark: SparkSession, output_dir: str) -> "CsvSnapshot":
+        """The snapshot that the listings job hands over."""
+        return cls(spark, f"{output_dir}/listings_csv")
+
+    def exists(self) -> bool:
+        return path_exists(self.spark, self.path)
 
     def replace(self, listings: DataFrame) -> None:
-        """Publish a snapshot in place of the earlier one. Index values are unique, not consecutive."""
-        self.table.write(zero_filled(listings).select(F.monotonically_increasing_id().alias(""), *LISTING_COLUMNS))
+        """Write a snapshot in full, and only then let it take the earlier one's name.
+
+        Index values are unique, not consecutive.
+        """
+        draft, retired = (f"{self.folder}/{kind}-{uuid4().hex}" for kind in ("draft", "earlier"))
+        lines = zero_filled(listings).select(F.monotonically_increasing_id().alias(""), *LISTING_COLUMNS)
+        lines.write.csv(draft, **QUOTED_CSV.write_options)
+        if has_earlier := self.exists():
+            rename_path(self.spark, self.path, retired)
+        try:
+            rename_path(self.spark, draft, self.path)
+        finally:
+            if has_earlier and not self.exists():
+                rename_path(self.spark, retired, self.path)
 
     def read(self) -> DataFrame:
-        return read_snapshot_files(self.spark, self.table.locations()[()])
+        if not self.exists():
+            raise FileNotFoundError(f"There is no CSV snapshot at {self.path}")
+        return read_snapshot_files(self.spark, self.path)
 
 
 def read_snapshot_files(spark: SparkSession, path: str) -> DataFrame:

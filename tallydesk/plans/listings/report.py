@@ -20,6 +20,7 @@ from tallydesk.plans.listings.cms import (
 from tallydesk.settings import DEFAULTS, Settings
 from tallydesk.sources.folders import output_folder
 from tallydesk.sources.journal import Journal
+from tallydesk.sources.run_log import RunLog
 from tallydesk.sources.sliced_table import SlicedTable
 from tallydesk.sources.tables import read_table
 
@@ -42,15 +43,31 @@ class ListingStore:
 
     Attributes:
         by_type: The listings in reading order, one slice per listable type.
-        latest: The snapshot of all types that the change report reads.
+        snapshots: The listings of all types, per day. The change report reads the last one.
         refreshes: When the listings were refreshed.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.by_type = SlicedTable(spark, f"{folder}/listings", ["product_type"])
-        self.latest = SlicedTable(spark, f"{folder}/listings_latest")
+        self.snapshots = RunLog(spark, f"{folder}/listings_snapshots", "snapshot_day")
         self.refreshes = Journal(spark, f"{folder}/listings_refreshes")
 
+    def keep(self, listings: DataFrame, day: date) -> None:
+        """Store a day's snapshot, in place of an earlier one of that day."""
+        self.snapshots.append(day.isoformat(), listings)
+
+    def days(self) -> list[date]:
+        return sorted(map(date.fromisoformat, self.snapshots.runs()))
+
+    def snapshot(self, day: date) -> DataFrame:
+        if not self.snapshots.has(day.isoformat()):
+            raise FileNotFoundError(f"There is no snapshot of the listings of {day}")
+        return self.snapshots.read_run(day.isoformat())
+
+    def latest(self) -> DataFrame:
+        """The snapshot that was stored last."""
+        return self.snapshots.read_run(self.snapshots.last_run())
+
 
 def shown_on(pages: DataFrame, cms: Cms, products: DataFrame) -> DataFrame:
     """Each of the pages with every product that its visible components name, for all types at once.
@@ -59,8 +76,10 @@ def shown_on(pages: DataFrame, cms: Cms, products: DataFrame) -> DataFrame:
     A product listed under an alias keeps that alias as its type.
     """
     visible_types = component_types(cms.entities).join(cms.visible_components(), "component_id", "left_semi")
-    named = with_product(look_up(id_rows(cms.entities), visible_types, ["component_id"]), products)
-    return look_up(named, pages, ["page_id"])
+    named = look_up(id_rows(cms.entities), visible_types, ["component_id"])
+    # Repeats go while the rows are narrow, before authors multiply them and names widen them.
+    references = named.select("page_id", "product_type", "wanted_id").distinct()
+    return look_up(with_product(references, products), pages, ["page_id"])
 
 
 def page_listings(cms: Cms, products: DataFrame, as_of: date, base_url: str) -> DataFrame:
@@ -80,21 +99,21 @@ def write_by_type(table: SlicedTable, listings: DataFrame) -> None:
     table.write(listings, [(product_type,) for product_type in LISTABLE_TYPES], order)
 
 
-def publish_listings(store: ListingStore, listings: DataFrame, refreshed_at: str) -> None:
-    store.latest.write(listings)
-    write_by_type(store.by_type, store.latest.read())
+def publish_listings(store: ListingStore, listings: DataFrame, day: date, refreshed_at: str) -> None:
+    store.keep(listings, day)
+    write_by_type(store.by_type, store.latest())
     store.refreshes.append({"refreshed_at": refreshed_at})
 
 
 def current_listings(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
     """The listings as the input tables give them now, without storing them."""
     products = read_table(spark, data_dir, "products")
-    return page_listings(Cms.read(spark, data_dir), products, settings.as_of, settings.base_url)
+    return page_listings(Cms.read(spark, data_dir, settings.cms_suffix), products, settings.as_of, settings.base_url)
 
 
 def current_placements(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
     """A cheaper form of `current_listings` that only says where products are: no credits, and rows may repeat."""
-    cms, products = Cms.read(spark, data_dir), read_table(spark, data_dir, "products")
+    cms, products = Cms.read(spark, data_dir, settings.cms_suffix), read_table(spark, data_dir, "products")
     shown = shown_on(published_pages(cms, settings.as_of, settings.base_url), cms, products)
     return shown.select(*[name for name in LISTING_COLUMNS if name in shown.columns])
 
@@ -103,5 +122,5 @@ def page_listings_report(spark: SparkSession, data_dir: str, settings: Settings
     """Store where on the site each product is shown, for editors and for the change report."""
     store = ListingStore(spark, output_folder(spark, settings))
     stamp = run_stamp(settings.run_time, settings.time_zone)
-    publish_listings(store, current_listings(spark, data_dir, settings), stamp)
+    publish_listings(store, current_listings(spark, data_dir, settings), settings.as_of, stamp)
     return store.by_type.read()

@@ -1,6 +1,6 @@
 """Landing the activity feed by day, and measuring how late it arrives."""
 
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,48 +8,21 @@ from pyspark.sql import functions as F
 from tallydesk.functions.dates import seconds_between
 from tallydesk.operators.sketches import quantiles
 from tallydesk.plans.clicks.metrics import MONEY
-from tallydesk.session import run_together
 from tallydesk.settings import DEFAULTS, Settings
+from tallydesk.sources.activity import ActivityStore
 from tallydesk.sources.folders import output_folder
-from tallydesk.sources.run_log import RunLog
-from tallydesk.sources.sliced_table import SlicedTable
-from tallydesk.sources.tables import check_schema, read_table, table_path
+from tallydesk.sources.tables import read_table, table_path
 
 
-class ActivityStore:
-    """The landed activity: ``table``, stored by day and load, and a ``quarantine`` of unusable rows."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.table = SlicedTable(spark, f"{folder}/activity", ["activity_date", "load_id"])
-        self.quarantine = RunLog(spark, f"{folder}/activity_quarantine", "load_id")
-
-    def load(self, feed: DataFrame, load_id: str) -> None:
-        """Store one delivery. Its late rows join their own day, and delivering it again replaces it."""
-        check_schema(feed, "activity")
-        has_date, has_source = F.col("activity_date").isNotNull(), F.col("source").isNotNull()
-        usable = feed.where(has_date & has_source).withColumn("load_id", F.lit(load_id))
-        reason = F.when(has_date, "no_source").otherwise("no_date")
-        rejected = feed.where(~has_date | ~has_source).withColumn("reason", reason)
-        delivered_before = [(day, load) for day, load in self.table.locations() if load == load_id]
-        run_together(
-            feed.sparkSession,
-            lambda: self.table.write(usable, replacing=delivered_before),
-            lambda: self.quarantine.append(load_id, rejected),
-        )
-
-    def read_day(self, day: date) -> DataFrame:
-        """One day's rows; no other day's files are listed or read."""
-        return self.table.read([key for key in self.table.locations() if key[0] == day.isoformat()]).drop("load_id")
-
-    def outcomes(self) -> DataFrame:
-        """The stored rows and their spend per day, source and outcome, to reconcile with the feed."""
-        loaded = self.table.read().withColumn("reason", F.lit("loaded"))
-        spend = F.zeroifnull(F.sum("earnings_per_e2e")).cast(MONEY)
-        return (
-            loaded.unionByName(self.quarantine.read())
-            .groupBy("activity_date", "source", F.col("reason").alias("outcome"))
-            .agg(F.count("*").alias("row_count"), spend.alias("spend"))
-        )
+def load_outcomes(store: ActivityStore) -> DataFrame:
+    """The stored rows and their spend per day, source and outcome, to reconcile with the feed."""
+    loaded = store.table.read().withColumn("reason", F.lit("loaded"))
+    spend = F.zeroifnull(F.sum("earnings_per_e2e")).cast(MONEY)
+    return (
+        loaded.unionByName(store.quarantine.read())
+        .groupBy("activity_date", "source", F.col("reason").alias("outcome"))
+        .agg(F.count("*").alias("row_count"), spend.alias("spend"))
+    )
 
 
 def load_delays(activity: DataFrame) -> DataFrame:
@@ -73,7 +46,7 @@ def activity_partitioned_load(
     """Store a delivery of activity so that days can be read singly, and account for every row of it."""
     store = ActivityStore(spark, output_folder(spark, settings))
     store.load(spark.read.parquet(table_path(data_dir, "activity")), load_id)
-    return store.outcomes()
+    return load_outcomes(store)
 
 
 def approx_load_delays(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -1,6 +1,6 @@
 """The entry point for the morning run: clicks, listings and changes, each with a recorded status."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import reduce
@@ -8,20 +8,26 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallydesk.functions.dates import month_to_date, run_stamp
-from tallydesk.plans.changes.report import open_change_report, run_change_report
+from tallydesk.functions.dates import Period, clock_literal, month_to_date, previous_month, run_stamp
+from tallydesk.plans.changes.report import open_change_report, run_change_report, run_id
 from tallydesk.plans.clicks.daily_job import run_click_job
+from tallydesk.plans.clicks.rules import report_ids
 from tallydesk.plans.clicks.store import ClickStore
-from tallydesk.plans.listings.cms import CMS_TABLES
+from tallydesk.plans.listings.cms import CMS_TABLES, RECENT
+from tallydesk.plans.listings.csv_snapshot import CsvSnapshot, restore_listings
 from tallydesk.plans.listings.report import page_listings_report
 from tallydesk.settings import DEFAULTS, Settings
-from tallydesk.sources.folders import output_folder
+from tallydesk.sources.activity import read_activity
+from tallydesk.sources.folders import materialize, output_folder
 from tallydesk.sources.journal import Journal
 from tallydesk.sources.tables import check_tables, read_table
 
 # What a job stored, as read back, by the name of the output.
 Outputs = dict[str, DataFrame]
 
+# On an old snapshot the cursor would move past changes to newly listed products for good.
+_NEEDS_LISTINGS = "The change job needs the snapshot of a successful listings job"
+
 
 class JobStatus:
     """The status of one job, for monitoring to read: ``running``, ``success`` or ``error``."""
@@ -47,24 +53,37 @@ class JobStatus:
 def _clicks(spark: SparkSession, data_dir: str, settings: Settings) -> Outputs:
     store = ClickStore(spark, settings.output_dir)
     rules = store.vet_rules(read_table(spark, data_dir, "report_rules"))
-    run_click_job(store, read_table(spark, data_dir, "activity"), rules, settings.as_of, settings.click_sheets)
     period = month_to_date(settings.as_of)
-    return {"provider_click_report": store.read_reports(period), "click_summary_report": store.read_summary(period)}
+    activity = read_activity(spark, data_dir, settings, Period(previous_month(period.start).start, period.end))
+    run_click_job(store, activity, rules, settings.as_of, settings.click_sheets)
+    reports = store.read_reports(period, report_ids(rules))
+    return {"provider_click_report": reports, "click_summary_report": store.read_summary(period)}
 
 
 def _listings(spark: SparkSession, data_dir: str, settings: Settings) -> Outputs:
-    return {"page_listings_report": page_listings_report(spark, data_dir, settings)}
+    listings = page_listings_report(spark, data_dir, settings)
+    CsvSnapshot.of_listings(spark, settings.output_dir).replace(listings)
+    return {"page_listings_report": listings}
 
 
 def _changes(spark: SparkSession, data_dir: str, settings: Settings) -> Outputs:
-    # On an old snapshot the cursor would move past changes to newly listed products for good.
     if JobStatus(spark, settings.output_dir, "listings").current() != "success":
-        raise RuntimeError("The change job needs the snapshot of a successful listings job")
+        raise RuntimeError(_NEEDS_LISTINGS)
     inputs, logs = open_change_report(spark, data_dir, settings)
     logged = run_change_report(inputs, logs, settings)
     return {"change_worklist": logged.worklist, "change_details": logged.details}
 
 
+def _changes_from_csv(spark: SparkSession, data_dir: str, settings: Settings) -> Outputs:
+    """The CSV may also come from elsewhere, in which case no listings job has a status here."""
+    if JobStatus(spark, settings.output_dir, "listings").current() not in (None, "success"):
+        raise RuntimeError(_NEEDS_LISTINGS)
+    listings = materialize(restore_listings(CsvSnapshot.of_listings(spark, settings.output_dir).read()))
+    inputs, logs = open_change_report(spark, data_dir, settings, listings=listings)
+    logged = run_change_report(inputs.visible_at(settings.run_time), logs, settings)
+    return {"listings": listings, "pages": logged.worklist, "details": logs.details.read_run(run_id(settings.run_time))}
+
+
 @dataclass(frozen=True)
 class Job:
     name: str
@@ -77,11 +96,12 @@ JOBS = (
     Job("listings", (*CMS_TABLES, "products"), _listings),
     Job("changes", ("field_changes", "products"), _changes),
 )
+HANDOVER_JOBS = (JOBS[1], replace(JOBS[2], run=_changes_from_csv))
 
 
-def _output_summary(job: Job, output: str, rows: DataFrame, record: dict[str, str]) -> DataFrame:
+def _output_summary(job: str, output: str, rows: DataFrame, record: dict[str, str]) -> DataFrame:
     return rows.agg(
-        F.lit(job.name).alias("job"),
+        F.lit(job).alias("job"),
         F.lit(output).alias("output"),
         F.count("*").alias("row_count"),
         F.lit(record["status"]).alias("status"),
@@ -89,27 +109,60 @@ def _output_summary(job: Job, output: str, rows: DataFrame, record: dict[str, st
     )
 
 
-def scheduled_reports_run(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Run the click, listings and change jobs in order; return the status and size of every output.
+def run_jobs(spark: SparkSession, data_dir: str, settings: Settings, jobs: Sequence[Job]) -> dict[str, Outputs]:
+    """Run jobs in order into ``settings.output_dir``, recording the status of each.
 
     A failed job does not hold up the jobs that do not need it. The run then ends by raising all failures
     together, and can simply be started again.
     """
-    settings = replace(settings, output_dir=output_folder(spark, settings))
     stamp = run_stamp(settings.run_time, settings.time_zone)
-    counts, failures = [], []
-    for job in JOBS:
-        status = JobStatus(spark, settings.output_dir, job.name)
+    in_database = {"field_changes"} if settings.changes_database else set()
+    outputs, failures = {}, []
+    for job in jobs:
         try:
-            with status.recording(stamp):
-                check_tables(spark, data_dir, *job.inputs)
-                outputs = job.run(spark, data_dir, settings)
+            with JobStatus(spark, settings.output_dir, job.name).recording(stamp):
+                check_tables(spark, data_dir, *[table for table in job.inputs if table not in in_database])
+                outputs[job.name] = job.run(spark, data_dir, settings)
         except Exception as error:
             error.add_note(f"in the {job.name} job")
             failures.append(error)
-        else:
-            record = status.history.latest()
-            counts += [_output_summary(job, output, rows, record) for output, rows in outputs.items()]
     if failures:
         raise ExceptionGroup(f"The run of {stamp} failed", failures)
+    return outputs
+
+
+def scheduled_reports_run(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Run the click, listings and change jobs in order; return the status and size of every output."""
+    settings = replace(settings, output_dir=output_folder(spark, settings))
+    counts = [
+        _output_summary(job, output, rows, JobStatus(spark, settings.output_dir, job).history.latest())
+        for job, outputs in run_jobs(spark, data_dir, settings, JOBS).items()
+        for output, rows in outputs.items()
+    ]
     return reduce(DataFrame.unionByName, counts)
+
+
+def scheduled_snapshot_handover(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, start_at: str = "listings"
+) -> DataFrame:
+    """Run the listings job, then the change job on its CSV alone; return what was handed over and logged per type.
+
+    The CSV is always in ``listings_csv/latest`` of the output folder. With ``start_at=changes`` only the change
+    job runs, on the CSV that is there.
+    """
+    settings = replace(settings, output_dir=output_folder(spark, settings))
+    jobs = HANDOVER_JOBS[[job.name for job in HANDOVER_JOBS].index(start_at) :]
+    listings, pages, details = run_jobs(spark, data_dir, settings, jobs)["changes"].values()
+    return (
+        listings.unionByName(pages, allowMissingColumns=True)
+        .unionByName(details, allowMissingColumns=True)
+        .groupBy("product_type")
+        .agg(
+            F.count("recency").alias("listings"),
+            F.count_if(F.col("recency") == RECENT).alias("recent_listings"),
+            F.count("run_time").alias("pages"),
+            F.count("changed_at").alias("changes"),
+            F.max("changed_at").alias("last_change_at"),
+        )
+        .select(clock_literal(settings.run_time).alias("run_time"), "*")
+    )

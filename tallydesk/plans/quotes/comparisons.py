@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallydesk.functions.dates import local_time, stamp_text
-from tallydesk.functions.urls import query_parameter, url_host
+from tallydesk.functions.urls import query_parameter
 from tallydesk.operators.joins import look_up
 from tallydesk.operators.nested import computed_once
 from tallydesk.operators.sketches import quantiles
@@ -132,14 +132,23 @@ def daily_health(responses: DataFrame, time_zone: str) -> DataFrame:
 def retries(responses: DataFrame) -> DataFrame:
     """Per insurer, how many responses repeat the text of another answer to the same request.
 
-    Texts are compared by their SHA-256 digest, so they are not shuffled.
+    Only ``retries`` have records, and so weigh double; ``empty_retries`` have none. A response without a URL
+    belongs to no known request. Texts are compared by their SHA-256 digest, so they are not shuffled.
     """
-    copies = F.col("count")
+    copies, has_records = F.col("count"), F.col("has_records")
+    unknown_request = F.when(F.isnull("request_url"), F.col("response_id"))
     return (
-        responses.groupBy("request_url", F.sha2(RAW_TEXT, 256))
+        classify(responses)
+        .withColumn("has_records", record_count() > 0)
+        .groupBy("insurer", "request_url", unknown_request, F.sha2(RAW_TEXT, 256), has_records)
         .count()
-        .groupBy(url_host("request_url").alias("insurer"))
-        .agg(F.sum(copies).alias("responses"), F.sum(copies - 1).alias("retries"), F.max(copies).alias("most_copies"))
+        .groupBy("insurer")
+        .agg(
+            F.sum(copies).alias("responses"),
+            F.sum(F.when(has_records, copies - 1).otherwise(0)).alias("retries"),
+            F.sum(F.when(has_records, 0).otherwise(copies - 1)).alias("empty_retries"),
+            F.max(copies).alias("most_copies"),
+        )
     )
 
 

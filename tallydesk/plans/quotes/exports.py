@@ -1,7 +1,7 @@
 """Storing flat quote records, and setting aside the responses that cannot be flattened."""
 
 from collections.abc import Sequence
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -101,15 +101,15 @@ def flatten_quote_responses(spark: SparkSession, data_dir: str, settings: Settin
 
 
 def quotes_csv_export(
-    spark: SparkSession,
-    data_dir: str,
-    settings: Settings = DEFAULTS,
-    instants: Sequence[datetime] = (datetime(2024, 3, 17, 22, tzinfo=UTC), datetime(2024, 4, 23, 23, tzinfo=UTC)),
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, instants: Sequence[datetime] = ()
 ) -> DataFrame:
-    """Write the quotes known at each instant to a CSV export of its own, for spreadsheets; return all exports."""
+    """Write the quotes known at each instant to a CSV export of its own, for spreadsheets; return all exports.
+
+    The default is the time of the run alone.
+    """
     exports = QuoteExports(spark, f"{output_folder(spark, settings)}/quotes_csv", CSV)
     responses = read_responses(spark, data_dir)
-    for instant in instants:
+    for instant in instants or [settings.run_time]:
         known = responses.where(F.col("created_at") <= clock_literal(utc_clock(instant, settings.time_zone)))
         exports.add_quote_leaves(run_stamp(instant, settings.time_zone), known)
     exported = exports.records.read()

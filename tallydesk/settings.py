@@ -1,7 +1,9 @@
 """The values that differ from one run to the next."""
 
 from dataclasses import dataclass, replace
-from datetime import date, datetime
+from datetime import date, datetime, time
+
+from tallydesk.sources.database import Database
 
 
 @dataclass(frozen=True)
@@ -14,21 +16,32 @@ class Settings:
     Attributes:
         as_of: The reporting day. Month-to-date periods end just before it.
         run_time: The start of the run, on the site's wall clock.
+        scheduled_time: When the morning run is due each day, and so when a month closes.
         initial_cursor: Where the change report starts while its log is empty.
         base_url: The scheme and host that page paths are appended to.
         time_zone: The site's time zone.
         click_sheets: Whether the morning run also writes the providers' reports as wide CSV sheets.
         output_dir: The folder of the stored reports. Without one, each query writes to a new
             folder under ``spark.checkpoint.dir``.
+        activity_dir: The output folder of the activity load. With one, reports on periods read
+            only their own days from it, instead of scanning the input table.
+        cms_suffix: What follows the names of the CMS tables, to read an archived state of them.
+        changes_database: Where the change report reads new changes, instead of the input table.
+        products_database: Where it reads the product master list, likewise.
     """
 
     as_of: date = date(2024, 4, 24)
     run_time: datetime = datetime(2024, 4, 24, 9, 0)
+    scheduled_time: time = time(9)
     initial_cursor: datetime = datetime(2024, 4, 1)
     base_url: str = "https://example.com"
     time_zone: str = "Australia/Sydney"
     click_sheets: bool = False
     output_dir: str | None = None
+    activity_dir: str | None = None
+    cms_suffix: str = ""
+    changes_database: Database | None = None
+    products_database: Database | None = None
 
     @property
     def host(self) -> str:

@@ -4,11 +4,10 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallydesk.functions.dates import wall_clock
 from tallydesk.sources.tables import SCHEMAS, table_path
 
 
@@ -45,28 +44,46 @@ def read_database_table(
     extent = f"(SELECT MIN({split_on}) AS lowest, MAX({split_on}) AS highest {matching}) extent"
     lowest, highest = _reader(spark, database, extent).load().first()
 
-    reader = _reader(spark, database, f"(SELECT * {matching}) matching")
+    columns = dict(_reader(spark, database, table).load().dtypes)
+    times = [name for name, kind in columns.items() if kind.startswith("timestamp")]
+    fetched = ", ".join(_as_clock_text(name) if name in times else name for name in columns)
+    reader = _reader(spark, database, f"(SELECT {fetched} {matching}) matching")
     if lowest is not None:
         reader = reader.options(
             partitionColumn=split_on, lowerBound=lowest, upperBound=highest, numPartitions=database.connections
         )
-    rows = reader.load()
-    zone = jdbc_time_zone(spark)
-    clock_times = {name: wall_clock(F.col(name), zone) for name, kind in rows.dtypes if kind == "timestamp"}
-    return rows.withColumns(clock_times).toDF(*[name.lower() for name in rows.columns])
+    values = [(_from_clock_text(name) if name in times else F.col(name)).alias(name.lower()) for name in columns]
+    return reader.load().select(*values)
 
 
-def jdbc_time_zone(spark: SparkSession) -> str:
-    """The zone in which JDBC takes a database's clock times: the JVM's, which executors are expected to share."""
-    return spark._jvm.java.util.TimeZone.getDefault().getID()
+def read_input_table(
+    spark: SparkSession, database: Database, table: str, source: str | None = None, condition: str = "1 = 1"
+) -> DataFrame:
+    """Read an input table, with its declared schema, from the database table or view ``source`` or of that name."""
+    schema = StructType.fromDDL(SCHEMAS[table])
+    rows = read_database_table(spark, database, source or table, condition, split_on=schema.names[0])
+    return rows.select(*[F.col(column.name).cast(column.dataType) for column in schema])
 
 
 def copy_table(spark: SparkSession, database: Database, source: str, data_dir: str, table: str) -> None:
     """Copy a database table or view that has an input table's columns into a data folder that lacks that table."""
-    schema = StructType.fromDDL(SCHEMAS[table])
-    rows = read_database_table(spark, database, source, split_on=schema.names[0])
-    typed = rows.select(*[F.col(column.name).cast(column.dataType) for column in schema])
-    typed.write.parquet(table_path(data_dir, table))
+    read_input_table(spark, database, table, source).write.parquet(table_path(data_dir, table))
+
+
+def _as_clock_text(column: str) -> str:
+    """JDBC would pass a time through the JVM's zone, which moves it if it lies in a daylight-saving gap there.
+
+    A database that runs inside a JVM does that even to the text, so the minute of the day is fetched beside it.
+    """
+    minute = f"{{fn HOUR({column})}} * 60 + {{fn MINUTE({column})}}"
+    return f"CAST({column} AS CHAR(32)) AS {column}_text, {minute} AS {column}_minute"
+
+
+def _from_clock_text(column: str) -> Column:
+    text = F.col(f"{column}_text")
+    minute = F.substring(text, 12, 2).cast("int") * 60 + F.substring(text, 15, 2).cast("int")
+    moved_by = F.pmod(minute - F.col(f"{column}_minute").cast("int"), F.lit(24 * 60))
+    return text.cast("timestamp_ntz") - F.make_dt_interval(mins=moved_by)
 
 
 def _reader(spark: SparkSession, database: Database, relation: str) -> DataFrameReader:

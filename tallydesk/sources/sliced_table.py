@@ -146,13 +146,16 @@ class SlicedTable:
         target = f"{self.folder}/data/{version}"
         rows.write.partitionBy(self.slice_by).save(target, self.file_format.name, **self.file_format.write_options)
 
-        repeated_after = _without_lowest_bit(self.write_count() + 1)
-        repeated = [record for record in self._current_records() if record.number > repeated_after]
-        slices = dict(_slices(repeated)) | dict.fromkeys(replacing)
+        slices = dict.fromkeys(replacing)
         for path in find_paths(self.spark, target + "/*=*" * len(self.slice_by)):
             relative = path[path.index(version) :]
             slices[tuple(map(_slice_value, relative.split("/")[1:]))] = relative
-        self._journal.append({"schema": rows.schema.jsonValue(), "slices": list(slices.items())}, label)
+        self._commit(rows.schema, slices, label)
+
+    def empty(self, slices: Sequence[Slice]) -> None:
+        """Replace stored slices by nothing."""
+        if slices:
+            self._commit(self._current_records()[0].schema, dict.fromkeys(slices))
 
     def merge(
         self,
@@ -182,6 +185,11 @@ class SlicedTable:
         versions = find_paths(self.spark, f"{self.folder}/data/version=*")
         return [path for path in versions if path.rpartition("/")[2] not in in_use]
 
+    def _commit(self, schema: StructType, changed: Mapping[Slice, str | None], label: str = "") -> None:
+        repeated_after = _without_lowest_bit(self.write_count() + 1)
+        repeated = _slices(record for record in self._current_records() if record.number > repeated_after)
+        self._journal.append({"schema": schema.jsonValue(), "slices": list({**repeated, **changed}.items())}, label)
+
     def _current_records(self) -> list[_Record]:
         """The records that make up the table now, newest first. They never change, so each is read once."""
         records, number = [], self.write_count()

@@ -51,11 +51,12 @@ def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir}/{table}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read ``<data_dir>/<table>.parquet``, a file or a folder, with its declared schema."""
+def read_table(spark: SparkSession, data_dir: str, table: str, suffix: str = "") -> DataFrame:
+    """Read ``<data_dir>/<table><suffix>.parquet``, a file or a folder, with the table's declared schema."""
+    path = table_path(data_dir, table + suffix)
     if spark.conf.get(CHECK_EVERY_READ, "false") == "true":
-        check_tables(spark, data_dir, table)
-    return spark.read.schema(SCHEMAS[table]).parquet(table_path(data_dir, table))
+        check_schema(spark.read.parquet(path), table)
+    return spark.read.schema(SCHEMAS[table]).parquet(path)
 
 
 def on_all_cores(scan: DataFrame, unique_column: str) -> DataFrame:

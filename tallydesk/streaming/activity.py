@@ -21,15 +21,14 @@ from tallydesk.plans.clicks.rules import report_ids
 from tallydesk.plans.clicks.store import ClickStore, report_slices
 from tallydesk.plans.listings.traffic import VIEW_COUNTS, WINDOW_DAYS, page_views, view_counts
 from tallydesk.settings import Settings
-from tallydesk.sources.folders import materialize
 from tallydesk.sources.sliced_table import SlicedTable, slices_of
 from tallydesk.sources.tables import read_table
 from tallydesk.streaming.job import StreamJob, batch_name
 
 
-def _for_metrics(stream: DataFrame) -> DataFrame:
+def _for_metrics(stream: DataFrame, *further: str) -> DataFrame:
     columns = ["source", "activity_date", "provider_name", "product_type", "product_name"]
-    return stream.where(F.col("source") == CLICK_SOURCE).select(*columns, "converted", "earnings_per_e2e")
+    return stream.where(F.col("source") == CLICK_SOURCE).select(*columns, "converted", "earnings_per_e2e", *further)
 
 
 class DailyMetricsStream(StreamJob):
@@ -58,6 +57,9 @@ class ProviderReportStream(StreamJob):
     The reports that a batch touches are rebuilt from the period's stored daily metrics, because one
     click on a new product can add a subtotal to every earlier day. A job that is resumed after a month's
     end keeps that month up to date as well, or its last day would never be reported.
+
+    Left running at an interval, the job follows the feed's own clock: the first click loaded on a new
+    day makes that the reporting day.
     """
 
     name = "provider_reports"
@@ -65,13 +67,13 @@ class ProviderReportStream(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, rules: DataFrame, period: Period):
         super().__init__(spark, folder)
-        self.period = period
         self.store = ClickStore(spark, folder)
-        self.rules = materialize(self.store.vet_rules(rules))
+        self.rules = self.store.vet_rules(rules)
         self.metrics = daily_metrics_table(spark, folder)
+        self._reports = report_ids(self.rules)
         self._has_inherited_reports = self.metrics.exists()
-        began_earlier = any(day < period.start.isoformat() for (day,) in self.metrics.locations())
-        self._maintained = Period(previous_month(period.start).start, period.end) if began_earlier else period
+        self._follows_the_feed = False
+        self._report_on(period)
 
     @classmethod
     def fixed_inputs(cls, spark: SparkSession, data_dir: str, settings: Settings) -> dict:
@@ -79,30 +81,45 @@ class ProviderReportStream(StreamJob):
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """First rebuilds the reports that an earlier job left, since its rules or period may have differed."""
+        self._follows_the_feed = every is not None
         if self._has_inherited_reports:
-            cells = report_cells(self._period_metrics(), self.rules)
-            publish_cells(self.store, cells, report_slices(report_ids(self.rules), self.period))
+            self._rebuild_all()
             self._has_inherited_reports = False
         return super().start(stream, every)
 
     def narrow(self, stream: DataFrame) -> DataFrame:
-        # Clicks after the period's end are kept too, for when the job is resumed with a later period.
-        return _for_metrics(stream).where(F.col("activity_date") >= self._maintained.start)
+        # Clicks after the period's end are kept too, for when the period moves on.
+        return _for_metrics(stream, "loaded_at").where(F.col("activity_date") >= self._maintained.start)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         merge_daily_metrics(self.metrics, batch, load=batch_id)
+        today = self._follows_the_feed and batch.agg(F.to_date(F.max("loaded_at"))).first()[0]
+        if today and today > self.period.end:
+            self._report_on(month_to_date(today))
+            self._rebuild_all()
+            return
         daily = self._period_metrics()
         touched = daily.where(F.col("last_load") == batch_id).select("provider", "product_type").distinct()
         affected = self.rules.join(touched, ["provider", "product_type"], "left_semi").select("report_id")
         cells = report_cells(daily, self.rules.join(affected, "report_id", "left_semi"))
         publish_cells(self.store, cells, replacing=[])
 
+    def result(self) -> DataFrame:
+        return self.store.read_reports(self.period, self._reports)
+
+    def _report_on(self, period: Period) -> None:
+        began_earlier = any(day < period.start.isoformat() for (day,) in self.metrics.locations())
+        self._maintained = Period(previous_month(period.start).start, period.end) if began_earlier else period
+        self.period = period
+
+    def _rebuild_all(self) -> None:
+        self.store.withdraw_rejected(self._reports, self.period)
+        cells = report_cells(self._period_metrics(), self.rules)
+        publish_cells(self.store, cells, report_slices(self._reports, self.period))
+
     def _period_metrics(self) -> DataFrame:
         return self.metrics.read([(day.isoformat(),) for day in self._maintained.days])
 
-    def result(self) -> DataFrame:
-        return self.store.read_reports(self.period)
-
 
 class BillableClicksStream(StreamJob):
     """Stores each click once, however often and however late it is delivered again.

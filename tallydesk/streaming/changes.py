@@ -19,6 +19,7 @@ from tallydesk.plans.changes.change_log import (
 from tallydesk.plans.changes.logs import ChangeLogs
 from tallydesk.plans.changes.worklist import (
     BY_ID,
+    EXACT_TIMES,
     describe_changes,
     listed_products,
     merge_authors,
@@ -67,7 +68,7 @@ class ChangeReportStream(StreamJob):
 
     def result(self) -> DataFrame:
         """The details of all batches, one row per change."""
-        return self.logs.details.read().drop("run_id", "run_timestamp", "changed_at")
+        return self.logs.details.read().drop("run_id", "run_timestamp", *EXACT_TIMES)
 
 
 class OpenWorklistStream(StreamJob):

@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 from tallydesk.session import build_session
 from tests.odd_site import odd_tables
+from tests.small_site import small_tables
 from tests.support import write_tables
 
 
@@ -39,3 +40,9 @@ def scattered(spark: SparkSession) -> SparkSession:
 def odd_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
     """A data folder with the `odd_tables`."""
     return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())
+
+
+@pytest.fixture(scope="session")
+def small_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A data folder with the `small_tables`."""
+    return write_tables(tmp_path_factory.mktemp("small"), **small_tables())

@@ -63,6 +63,7 @@ def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
             for number in range(120)
         ],
         "quote_responses": [(number, _request(pick), _response(pick), pick(_UTC_MOMENTS)) for number in range(150)],
+        **{f"{name}_earlier": rows for name, rows in _cms(pick).items() if name != "cms_names"},
     }
 
 

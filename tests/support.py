@@ -16,15 +16,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallydesk.sources.database import jdbc_time_zone
+from tallydesk.plans.listings.cms import CMS_TABLES
 from tallydesk.sources.tables import SCHEMAS, table_path
 
+EARLIER = "_earlier"
+# The input tables, and an earlier state of the CMS.
+ALL_SCHEMAS = SCHEMAS | {name + EARLIER: SCHEMAS[name] for name in CMS_TABLES[:-1]}
+
 
 class Stop(Exception):
     """Stands for a job being stopped."""
 
 
 def sample_dir(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds the sample tables sf0.001, sf0.01 and sf0.1.")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
@@ -41,7 +47,7 @@ def table(spark: SparkSession, name: str, *rows: tuple | dict) -> DataFrame:
 def write_tables(folder: Path, **tables: list[tuple | dict]) -> str:
     """A data folder with every input table; those not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
-    for name, schema in SCHEMAS.items():
+    for name, schema in ALL_SCHEMAS.items():
         pq.write_table(_arrow_table(schema, tables.get(name, [])), table_path(str(folder), name))
     return str(folder)
 
@@ -57,12 +63,24 @@ def embedded_database(rows: DataFrame, name: str) -> str:
     """The JDBC URL of a database in this process's memory that holds the rows as a table."""
     rows.sparkSession._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     url = f"jdbc:derby:memory:{uuid4().hex};create=true"
-    zone = F.lit(f" {jdbc_time_zone(rows.sparkSession)}")
-    instants = {time: F.concat(time, zone).cast("timestamp") for time, kind in rows.dtypes if kind == "timestamp_ntz"}
-    rows.withColumns(instants).toDF(*map(str.upper, rows.columns)).write.jdbc(url, name)
+    instants = {time: F.concat(time, F.lit("Z")).cast("timestamp") for time, kind in rows.dtypes if "timestamp" in kind}
+    with machine_zone(rows.sparkSession, "UTC"):
+        rows.withColumns(instants).toDF(*map(str.upper, rows.columns)).write.jdbc(url, name)
     return url
 
 
+@contextmanager
+def machine_zone(spark: SparkSession, zone: str) -> Iterator[None]:
+    """Put the JVM into another time zone for the length of a block."""
+    zones = spark._jvm.java.util.TimeZone
+    before = zones.getDefault()
+    zones.setDefault(zones.getTimeZone(zone))
+    try:
+        yield
+    finally:
+        zones.setDefault(before)
+
+
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples, sorted with nulls first."""
     return in_order(map(tuple, (result.select(*columns) if columns else result).collect()))
@@ -85,8 +103,8 @@ def _sort_key(value: Any) -> tuple:
 
 def run_sql(data_dir: str, statement: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows that DuckDB gives over the tables of a data folder."""
-    with duckdb.connect(config={"threads": 2}) as connection:
-        for name in SCHEMAS:
+    with duckdb.connect(config={"threads": 2, "memory_limit": "4GB"}) as connection:
+        for name in ALL_SCHEMAS:
             connection.read_parquet(table_path(data_dir, name)).create_view(name)
         relation = connection.sql(statement)
         return relation.columns, relation.fetchall()

@@ -95,7 +95,7 @@ def test_a_report_run_empties_its_own_month_and_a_backfill_all_others(spark, tmp
 
     assert provider_click_report(spark, data, settings).count() == 0
     assert store.reports.locations() == {("a", "February 2024"): february, ("a", "March 2024"): None}
-    assert rows_of(store.rejected_rules.read(), "report_id", "problem") == [("broken", "bad_pattern")]
+    assert rows_of(store.rejected_rules(), "report_id", "problem") == [("broken", "bad_pattern")]
 
     corrected = write_tables(tmp_path / "corrected", activity=clicks(MARCH_1), report_rules=rules)
     assert rows_of(click_report_backfill(spark, corrected, settings), "month_start") == [(MARCH_1,), (MARCH_1,)]

@@ -9,10 +9,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallydesk import cli
+from tallydesk.functions.dates import Period
 from tallydesk.plans.clicks.store import ClickStore
-from tallydesk.plans.operations.activity_load import ActivityStore
 from tallydesk.plans.operations.daily_run import JOBS, JobStatus, scheduled_reports_run
 from tallydesk.settings import Settings
+from tallydesk.sources.activity import ActivityStore
 from tallydesk.sources.tables import CHECK_EVERY_READ, SchemaError, check_tables, read_table, table_path
 from tallydesk.streaming.links import LiveProductsStream
 from tests.support import embedded_database, frame, rows_of, table, write_tables
@@ -37,7 +38,7 @@ def test_late_rows_join_their_day_and_a_redelivery_replaces_itself(spark, tmp_pa
     for _ in range(2):
         store.load(feed(spark, (3, TUESDAY, "ga"), (4, MONDAY, "ga"), (5, MONDAY, None)), "second")
 
-    monday = store.read_day(MONDAY)
+    monday = store.read_days(Period(MONDAY, TUESDAY))
     assert rows_of(monday, "activity_id") == [(1,), (1,), (4,)]
     assert all("2024-04-01" in file for file in monday.inputFiles())
     assert rows_of(store.quarantine.read(), "activity_id", "reason") == [(2, "no_date"), (5, "no_source")]

@@ -45,6 +45,11 @@ def test_the_listings_of_all_types_skip_other_properties_and_force_no_broadcast(
     assert "Broadcast" not in plan
 
 
+@pytest.mark.parametrize("name", ["product_field_history", "product_monetised_periods"])
+def test_chained_running_values_do_not_multiply_their_scans(plan_of, name):
+    assert plan_of(name).count("FileScan") == 2
+
+
 def test_looked_up_ids_reach_the_scan(plan_of):
     assert "In(id, [27,28,29])" in plan_of("quote_response_lookup")
 

@@ -117,7 +117,8 @@ def test_csv_exports_keep_every_leaf_as_written_and_earlier_runs(spark, tmp_path
 def test_leaves_of_any_depth_with_the_last_of_equal_paths(spark):
     deep = '{"d":' * 30_000 + "true" + "}" * 30_000
     text = '{"a.b": 1, "a": {"b": 1.50, "c": {}, "e": null}, "l": [{"x": 1}, 2], "s": "\\u00e9\\ud800"}'
-    found = leaf_values(responses(spark, text, deep, deep[:-1], "[1]", None, *MALFORMED).select("id", RAW_TEXT), RAW_TEXT)
+    texts = responses(spark, text, deep, deep[:-1], "[1]", None, *MALFORMED)
+    found = leaf_values(texts.select("id", RAW_TEXT), RAW_TEXT)
     assert rows_of(found) == [
         (0, "a.b", "number", "1.50", None),
         (0, "a.e", "null", None, None),

@@ -23,7 +23,17 @@ from tallydesk.sources.keyed_table import KeyedTable
 from tallydesk.sources.run_log import RunLog
 from tallydesk.sources.sliced_table import SlicedTable, slices_of
 from tallydesk.sources.tables import SchemaError, check_schema
-from tests.support import Stop, configured, embedded_database, executed_plan, frame, rows_in_files, rows_of, table
+from tests.support import (
+    Stop,
+    configured,
+    embedded_database,
+    executed_plan,
+    frame,
+    machine_zone,
+    rows_in_files,
+    rows_of,
+    table,
+)
 
 SCHEMA = "month string, clicks long"
 
@@ -173,17 +183,15 @@ def test_missing_and_mistyped_columns_are_named(spark):
 
 
 @pytest.fixture(params=["UTC", "America/New_York"])
-def machine_zone(request, spark):
-    zones = spark._jvm.java.util.TimeZone
-    before = zones.getDefault()
-    zones.setDefault(zones.getTimeZone(request.param))
-    yield
-    zones.setDefault(before)
+def any_machine_zone(request, spark):
+    with machine_zone(spark, request.param):
+        yield
 
 
-def test_changes_are_read_from_a_database_over_several_connections(spark, machine_zone):
+def test_changes_are_read_from_a_database_over_several_connections(spark, any_machine_zone):
     cursor, later = datetime(2024, 4, 1), datetime(2024, 4, 1, 0, 0, 0, 1)
     change = {"product_type": "HomeLoan", "field_name": "rate", "state": "updated", "updated_at": later}
+    change["scheduled_at"] = skipped_in_new_york = datetime(2024, 3, 10, 2, 30)
     wanted = [{**change, "id": number, "field_value": "é \r\n" * number * 40} for number in range(1, 60)]
     others = [{**change, "id": 60, "updated_at": cursor}, {**change, "id": 61, "state": "updated "}]
     changes = table(spark, "field_changes", *wanted, *others)
@@ -191,7 +199,7 @@ def test_changes_are_read_from_a_database_over_several_connections(spark, machin
 
     extract = extract_changes(spark, database, cursor)
     assert rows_of(extract, "change_id", "field_value") == [(row["id"], row["field_value"]) for row in wanted]
-    assert rows_of(extract.select("updated_at").distinct()) == [(later,)]
+    assert rows_of(extract.select("updated_at", "scheduled_at").distinct()) == [(later, skipped_in_new_york)]
     assert extract.rdd.getNumPartitions() == 3 and "WHERE updated_at >" in executed_plan(extract)
     assert extract_changes(spark, database, later).count() == 0
 
