@@ -35,7 +35,7 @@ def near_links(
 ) -> DataFrame:
     """Links ``(a, b)`` that connect distinct ``fingerprint`` values exactly as all pairs within the radius do.
 
-    A task reduces the pairs that it finds to one link per fingerprint, so dense groups do not blow up.
+    A search reduces the pairs that it finds to one link per fingerprint, so dense groups do not blow up.
     """
     trees = materialize(_shard_trees(fingerprints, radius, tree_size))
     crowded = trees.where("trees > 1")
@@ -87,15 +87,18 @@ def _shard_trees(fingerprints: DataFrame, radius: int, tree_size: int) -> DataFr
 
 
 def _spanning_links(searches: pa.RecordBatch, radius: int) -> pa.RecordBatch:
-    """Run some searches, and link every fingerprint to the smallest that the hits connect it to."""
+    """Run some searches, and link every fingerprint to the first node that its search's hits connect it to.
+
+    Searches do not affect each other, so a repeated task gives the same links in whatever order its rows come.
+    """
     (nodes, offsets), (parents, _), (probes, probe_offsets) = map(_flattened, searches.columns)
     parents = np.where(parents < 0, -1, parents + _per_element(offsets, offsets))
     roots = _per_element(offsets, probe_offsets)
-    values, number = np.unique(np.concatenate([nodes, probes]), return_inverse=True)
+    values = np.concatenate([nodes, probes])
     leader = np.arange(len(values))
     for probe, node in search_trees(nodes.view(np.uint64), parents, probes.view(np.uint64), roots, radius):
-        _unite(leader, number[node], number[len(nodes) + probe])
-    led = leader != np.arange(len(values))
+        _unite(leader, node, len(nodes) + probe)
+    led = values != values[leader]
     return pa.record_batch({"a": values[led], "b": values[leader[led]]})
 
 
