@@ -21,6 +21,7 @@ from tallydesk.sources.folders import materialize
 UNDETERMINED = "und"
 PASSAGES = 128
 PASSAGE_CHARS = 512
+MAX_LANGUAGES = 1000
 MAX_MODEL_BYTES = 256 << 20
 # Texts are parsed in stretches of this length, side by side, so a phrase also ends where a stretch does.
 STRETCH_BYTES = 1024
@@ -39,11 +40,19 @@ def learn_languages(labelled: DataFrame, passages: int = PASSAGES, passage_chars
 
     Rows with a null language or a passage without letters teach nothing.
     """
+    sizes = labelled.where("lang IS NOT NULL").groupBy("lang").count().take(MAX_LANGUAGES + 1)
+    if len(sizes) > MAX_LANGUAGES:
+        raise ValueError(f"There are more than {MAX_LANGUAGES} different values of lang.")
+    if not sizes:
+        return {}
+    # A large language is thinned out first, so that the task that ranks it gets only a few hundred passages.
+    one_in = F.create_map(*[F.lit(part) for lang, size in sizes for part in (lang, max(1, size // (8 * passages)))])
     draw = F.xxhash64("doc_id", "text")
     start = F.pmod(draw, F.greatest(F.length("text") - passage_chars + 1, F.lit(1))).cast("int") + 1
     references = (
-        labelled.select("lang", draw.alias("draw"), F.substring("text", start, passage_chars).alias("passage"))
-        .where(F.col("lang").isNotNull() & F.col("passage").rlike(_LETTER))
+        labelled.where(F.pmod(draw, F.try_element_at(one_in, "lang")) == 0)
+        .select("lang", draw.alias("draw"), F.substring("text", start, passage_chars).alias("passage"))
+        .where(F.col("passage").rlike(_LETTER))
         .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
         .where(F.col("rank") <= passages)
         .groupBy("lang")
