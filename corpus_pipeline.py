@@ -3,20 +3,25 @@
 Every stage reads what the one before wrote as Parquet, so a lost executor costs part of one stage only.
 All but the last return the columns that they were given. The operators' docstrings say what becomes of
 nulls, empty texts and repeated rows; a stage that gets no rows returns none.
+
+    spark-submit --conf spark.checkpoint.dir=hdfs:///scratch corpus_pipeline.py hdfs:///corpus hdfs:///sequences
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallydesk.llm.decoy_secrets import decoy_passages
 from tallydesk.llm.exact_dedup import drop_copies
-from tallydesk.llm.packing import END_ID, pack_documents
+from tallydesk.llm.packing import END_ID, assemble_sequences, pack_documents
 from tallydesk.llm.quality_rules import drop_low_quality
 from tallydesk.llm.secret_scan import redact_secrets
 from tallydesk.llm.secret_tagger import train_secret_tagger
 from tallydesk.llm.simhash import drop_near_copies
 from tallydesk.llm.tables import read_corpus
 from tallydesk.llm.token_ids import DocumentEncoder
+from tallydesk.session import build_session
 from tallydesk.sources.folders import materialize
 
 
@@ -36,9 +41,10 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials by a marker, and bring ``n_chars`` up to date."""
-    redacted = redact_secrets(docs, train_secret_tagger(decoy_passages(docs)))
-    return redacted.withColumn("n_chars", F.length("text").cast("bigint"))
+    """Replace credentials by a marker, and move ``n_chars`` by as much as that changes a text's length."""
+    tagger, length = train_secret_tagger(decoy_passages(docs)), F.zeroifnull(F.length("text"))
+    redacted = redact_secrets(docs.withColumn("n_chars", F.col("n_chars") - length), tagger)
+    return redacted.withColumn("n_chars", F.col("n_chars") + length)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,3 +67,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(argv: list[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Clean a corpus and store it as training sequences.")
+    parser.add_argument("data", help="folder of documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the sequences, as Parquet")
+    arguments = parser.parse_args(argv)
+    assemble_sequences(run(build_session(), arguments.data)).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
