@@ -21,14 +21,14 @@ def write_corpus(spark, folder, **tables: list[tuple]) -> str:
 def texts() -> dict[int, str | None]:
     chance = random.Random(1)
     labelled = {number: prose(chance, 30).replace(" ", " " if number % 5 else "$$$ ") for number in range(500)}
-    long = prose(chance, 20_000)
-    planted = [None, "", labelled[1].replace(" ", "\t "), long, f"{long} more", f"{prose(chance, 30)} password=0a1b2c3d"]
+    long, leaky = prose(chance, 20_000), f"{prose(chance, 30)} password=0a1b2c3d"
+    planted = [None, "", labelled[1].replace(" ", "\t "), long, f"{long} more", leaky]
     return labelled | dict(enumerate(planted, start=1000))
 
 
 def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path, texts):
     folder = write_corpus(spark, tmp_path, labels=[(number, min(number % 5, 1), 0) for number in range(500)])
-    rows = [(doc_id, text, None, None, None) for doc_id, text in texts.items()]
+    rows = [(doc_id, text, None, None, len(text) if text else None) for doc_id, text in texts.items()]
     docs = with_clashes(frame(spark, SCHEMAS["documents"], [*rows, rows[2]]))
     columns, left = docs.dtypes, set(texts)
     for (_, stage), removed in zip(corpus_pipeline.STAGES, [{*range(0, 500, 5), 1000, 1001}, {1002}, {1004}, set()]):
@@ -43,4 +43,5 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path, text
 
 
 def test_an_empty_corpus_runs_through(spark, tmp_path):
-    assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path)).count() == 0
+    corpus_pipeline.main([write_corpus(spark, tmp_path), f"{tmp_path}/sequences"])
+    assert spark.read.parquet(f"{tmp_path}/sequences").count() == 0

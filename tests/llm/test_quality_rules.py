@@ -57,7 +57,8 @@ def test_binomial_tails_are_exact_also_where_single_terms_underflow(spark):
 def test_cutoffs_keep_the_limit_where_a_stricter_one_would_pay(spark):
     chance, rows = random.Random(2), []
     # Good rows are uniform up to 0.5, so a cutoff rejects a known share of them.
-    for stratum, size, bad_from in (("apart", 2000, 0.6), ("close", 6000, 0.495), ("mixed", 6000, 0.4), ("tiny", 60, 0.6)):
+    strata = [("apart", 2000, 0.6), ("close", 6000, 0.495), ("mixed", 6000, 0.4), ("tiny", 60, 0.6)]
+    for stratum, size, bad_from in strata:
         for number in range(size):
             value = chance.uniform(0, 0.5) if number % 2 else chance.uniform(bad_from, bad_from + 0.1)
             rows.append((len(rows), stratum, bool(number % 2), value))

@@ -90,7 +90,8 @@ def test_only_the_requested_documents_of_listed_shards_are_decompressed(spark, t
     first.write_bytes(b"\xff" + first.read_bytes()[1:])
     second.write_bytes(b"")
     found = read_token_shards(spark, str(tmp_path), [3, 1, -7]).collect()
-    assert [(row.start, unpacked(row.ids)) for row in found] == [(3 * n, whole_text_ids(f"text {n}", 2)) for n in (1, 3)]
+    expected = [(3 * number, whole_text_ids(f"text {number}", 2)) for number in (1, 3)]
+    assert [(row.start, unpacked(row.ids)) for row in found] == expected
     with pytest.raises(PythonException, match="Frame 0"):
         read_token_shards(spark, str(tmp_path), [0]).collect()
 
