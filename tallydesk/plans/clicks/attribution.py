@@ -1,14 +1,14 @@
 """Tying clicks, which only name their product, to the catalogue, its paid links and its changes."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallydesk.functions.dates import month_start
 from tallydesk.functions.product_types import PRODUCT_KEY, base_type
 from tallydesk.functions.text import provider_key
 from tallydesk.operators.joins import look_up
-from tallydesk.operators.ordering import in_blocks, look_back, total
 from tallydesk.operators.similarity import most_similar, normal_form
-from tallydesk.plans.catalog.link_history import active_spans
+from tallydesk.plans.catalog.link_history import active_spans, merged_periods
 from tallydesk.plans.changes.change_log import committed_changes
 from tallydesk.plans.clicks.metrics import CLICKED_PRODUCT, click_rows, daily_metrics, totals
 from tallydesk.settings import DEFAULTS, Settings
@@ -20,6 +20,7 @@ COMPARISON_DAYS = 7
 
 _RANGE = ["provider", "catalog_type"]
 _CATALOG_NAME = [*_RANGE, "product_name"]
+_CATALOG_KEY = ["catalog_type", "product_id"]
 
 
 def _named_products(products: DataFrame) -> DataFrame:
@@ -32,14 +33,15 @@ def _named_products(products: DataFrame) -> DataFrame:
     )
 
 
+def _candidates(products: DataFrame) -> DataFrame:
+    """How many products bear each name, and the lowest id among them."""
+    by_name = _named_products(products).groupBy(*_CATALOG_NAME)
+    return by_name.agg(F.count("*").alias("candidates"), F.min("product_id").alias("product_id"))
+
+
 def _with_candidates(clicked: DataFrame, products: DataFrame) -> DataFrame:
-    """Add how many products bear each clicked name, and the lowest id among them."""
-    names = (
-        _named_products(products)
-        .groupBy(*_CATALOG_NAME)
-        .agg(F.count("*").alias("candidates"), F.min("product_id").alias("product_id"))
-    )
-    return look_up(clicked.withColumn("catalog_type", base_type("product_type")), names, _CATALOG_NAME, "left")
+    typed = clicked.withColumn("catalog_type", base_type("product_type"))
+    return look_up(typed, _candidates(products), _CATALOG_NAME, "left")
 
 
 def match_clicked_names(activity: DataFrame, products: DataFrame) -> DataFrame:
@@ -84,20 +86,26 @@ def suggest_products(activity: DataFrame, products: DataFrame, threshold: float
 def clicks_outside_links(activity: DataFrame, products: DataFrame, link_versions: DataFrame) -> DataFrame:
     """Per product, the clicks made while none of its links was active.
 
-    Clicks and the moments at which links switch on and off share one timeline per product. A running
-    count of active links then answers each click, without pairing it with the product's history.
+    A product's links are merged into periods first, and a click meets only those of its own month. A period
+    that is still open has no last month, so its start is looked up with the product instead.
     """
-    clicks = with_product_key(click_rows(activity).where("occurred_at IS NOT NULL"), products)
-    switches = F.stack(F.lit(2), "active_from", F.lit(1), "active_to", F.lit(-1)).alias("occurred_at", "switch")
-    switched = active_spans(link_versions).select(*PRODUCT_KEY, switches).where("occurred_at IS NOT NULL")
-    moments = (
-        clicks.unionByName(switched, allowMissingColumns=True)
-        .groupBy(*PRODUCT_KEY, "occurred_at")
-        .agg(*totals("clicks", "spend", "switch"))
-    )
-    timeline = look_back(in_blocks(moments, PRODUCT_KEY, ["occurred_at"]), PRODUCT_KEY, active=total(F.col("switch")))
+    periods = materialize(merged_periods(materialize(active_spans(link_versions))))
+    still_open = periods.where("active_to IS NULL").select(*PRODUCT_KEY, "active_from")
+    named = _candidates(products).where("candidates = 1")
+    named = named.join(still_open.toDF(*_CATALOG_KEY, "open_since"), _CATALOG_KEY, "left")
+    clicks = click_rows(activity).where("occurred_at IS NOT NULL").withColumn("catalog_type", base_type("product_type"))
+    before_opening = look_up(clicks, named, _CATALOG_NAME).where("open_since IS NULL OR occurred_at < open_since")
+
+    def month_of(moment: str) -> Column:
+        return month_start(F.to_date(moment))
+
+    months = F.sequence(month_of("active_from"), month_of("active_to"), F.expr("INTERVAL 1 MONTH"))
+    closed = periods.where("active_to IS NOT NULL").select(*PRODUCT_KEY, F.explode(months), "active_from", "active_to")
+    covers = F.expr("type = catalog_type AND id = product_id AND occurred_at >= begins AND occurred_at < ends")
+    covers &= F.col("month") == month_of("occurred_at")
     return (
-        timeline.where("clicks > 0 AND active + switch = 0")
+        before_opening.join(closed.toDF("type", "id", "month", "begins", "ends"), covers, "left_anti")
+        .withColumn("product_type", F.col("catalog_type"))
         .groupBy(*PRODUCT_KEY)
         .agg(*totals("clicks", "spend"), F.min("occurred_at").alias("first_at"), F.max("occurred_at").alias("last_at"))
     )
