@@ -72,6 +72,7 @@ class _Page:
         self._nodes = [Node("#page", 0, 0)]
         self._open, self._open_tags = [0], Counter()
         self._pieces, self._link_chars = [], 0
+        self._is_on_new_line = False
         # How many elements were open when the current link began; it ends with the innermost of them.
         self._link_depth = 0
 
@@ -79,10 +80,11 @@ class _Page:
         if source:
             self._pieces.append(unescape(_HUGE_REFERENCE.sub("\ufffd", source)))
             self._link_chars += len(self._pieces[-1]) if self._link_depth else 0
+            self._is_on_new_line &= source.isspace()
 
     def open(self, tag: str, attributes: str) -> None:
         if tag == "br":
-            self.add_text(" ")
+            self._break_line()
         elif tag == "a":
             self._link_depth = len(self._open) if "href" in attributes.lower() else 0
         elif tag not in _INLINE:
@@ -109,6 +111,13 @@ class _Page:
             self._nodes[node.parent].link_chars += node.link_chars
         return self._nodes
 
+    def _break_line(self) -> None:
+        """One line break is white space, and two in a row end the block."""
+        if self._is_on_new_line:
+            self._end_text()
+        self._pieces.append(" ")
+        self._is_on_new_line = True
+
     def _pop(self) -> str:
         tag = self._nodes[self._open.pop()].tag
         self._open_tags[tag] -= 1

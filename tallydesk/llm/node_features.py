@@ -37,8 +37,9 @@ def describe_nodes(page: list[Node]) -> list[list[str]]:
     prose = [node.chars - node.link_chars if node.text else 0 for node in page]
     holds = [set() for _ in page]
     for number, node in reversed(list(enumerate(page))[1:]):
-        prose[node.parent] += prose[number] * (hints[number] != "boilerplate")
-        holds[node.parent] |= holds[number] | ({node.tag} & {"h1", *_LANDMARKS} if node.chars else set())
+        if prose[number] and hints[number] != "boilerplate":
+            prose[node.parent] += prose[number]
+            holds[node.parent] |= holds[number] | names[number] & {"h1", *_LANDMARKS}
 
     described, in_article = [], []
     for number, node in enumerate(page):
@@ -51,11 +52,15 @@ def describe_nodes(page: list[Node]) -> list[list[str]]:
         elif node.text:
             length = bisect((15, 40, 100, 250, 600), node.chars)
             features = [f"text length={length}", f"text links={links}", f"text closed={node.text[-1] in '.!?。'}"]
+            features += ["text copyright"] if "©" in node.text else []
         else:
             share, hint = bisect((0.02, 0.1, 0.3, 0.5, 0.7, 0.9), prose[number] / max(1, prose[0])), hints[number]
             features = [f"tag={node.tag} linked={links > 1}", f"links={links}", f"{hint} share={share}"]
             features += [f"hint={hint}", f"{hint} in article={in_article[-1]}"]
+            features += [f"{hint} prose={bisect((50, 200, 500, 1000), prose[number])}"]
             features += sorted({f"name={name}" for name in names[number]} | {f"holds={tag}" for tag in holds[number]})
+            if holds[0] & _LANDMARKS and not (in_article[-1] or (names[number] | holds[number]) & _LANDMARKS):
+                features.append("beside the article")
             features += ["article's own header"] if node.tag == "header" and in_article[-1] else []
         described.append(features)
     return described

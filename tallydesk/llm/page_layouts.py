@@ -4,6 +4,7 @@ Layouts mark their parts with semantic tags, with telling class names, or not at
 learns to use markup where it exists and the distribution of text and links where it does not.
 """
 
+from collections.abc import Iterable
 from random import Random
 from typing import Any
 
@@ -14,7 +15,7 @@ from tallydesk.llm.node_features import ARTICLE_CLASSES, BOILERPLATE_MARKUP
 NEUTRAL_CLASSES = "site page wrap wrapper container inner box row col block area section layout top bottom".split()
 
 
-def layout_pages(spark: SparkSession, count: int = 1500, seed: int = 0) -> DataFrame:
+def layout_pages(spark: SparkSession, count: int = 2000, seed: int = 0) -> DataFrame:
     """``count`` pages as ``(html, main_text)``. Add hand-labelled pages to them, or use those instead."""
     pages = [_Layout(Random(f"{seed}:{number}")).page() for number in range(count)]
     return spark.createDataFrame(pages, "html string, main_text string")
@@ -23,17 +24,24 @@ def layout_pages(spark: SparkSession, count: int = 1500, seed: int = 0) -> DataF
 class _Layout:
     def __init__(self, random: Random) -> None:
         self._random = random
-        self._style = random.choice(["semantic", "semantic", "classes", "classes", "plain"])
+        self._style = random.choice(["semantic", "classes", "plain"])
+        self._paragraph = "div" if random.random() < 0.15 else "p"
         self._main_blocks = []
+        self._unmarked_share = 0.0
 
     def page(self) -> tuple[str, str]:
         article = self._article() if self._chance(0.95) else ""
+        # Around an article that is marked as such, boilerplate can be told by its place alone.
+        self._unmarked_share = 0.2 if self._style == "semantic" and article else 0.0
         column = self._some("menu", "advert", chance=0.2) + article
         column += self._some("sharing", "advert", "comments", "form")
         columns = [self._wrapped(column, "main" if self._style == "semantic" else "div"), self._some("sidebar")]
         self._random.shuffle(columns)
         above, below = self._some("notice", "header", "menu", "advert"), self._some("footer", "notice", "menu")
-        body = above + self._wrapped("".join(columns), "div") + below
+        if self._style != "semantic" and self._chance(0.25):
+            body = self._table([self._element("td", cell) for cell in row] for row in ([above], columns, [below]))
+        else:
+            body = above + self._wrapped("".join(columns), "div") + below
         return self._wrapped(body, "form" if self._chance(0.05) else "div"), "\n\n".join(self._main_blocks)
 
     def _article(self) -> str:
@@ -45,7 +53,7 @@ class _Layout:
         size = self._pick(3, 5, 10) if self._style == "plain" else self._pick(0, 1, 1, 2, 3, 5, 10)
         parts = "".join(self._article_part() for _ in range(size))
         if self._style == "plain":
-            return self._wrapped(title + self._wrapped(parts, "div"), "div")
+            return self._element("div", title + self._wrapped(parts, "div")) if self._chance(0.85) else title + parts
         if self._chance(0.3):
             parts = f'<div class="{self._class_name(*ARTICLE_CLASSES)}">{parts}</div>'
         inside = title + parts + self._some("sharing", "footer", "comments", chance=0.12)
@@ -62,13 +70,12 @@ class _Layout:
             outer, inner = self._pick(("ul", "li"), ("ol", "li"), ("dl", "dd"), ("figure", "figcaption"))
             return self._element(outer, "".join(self._content(inner, self._line(15)) for _ in self._times(4)))
         if kind == "table":
-            rows = ["".join(self._content(cell, self._line(4)) for _ in range(2)) for cell in ("th", "td")]
-            return "<table>" + self._wrapped("".join(f"<tr>{row}</tr>" for row in rows), "tbody") + "</table>"
+            return self._table([self._content(cell, self._line(4)) for _ in range(2)] for cell in ("th", "td"))
         if kind == "quote":
             return self._wrapped(self._content(self._pick("p", "pre", "blockquote"), self._prose()), "blockquote")
         if kind == "insert" and self._style != "plain":
             return self._boilerplate(self._pick("advert", "advert", "sidebar", "sharing", "form", "notice", "menu"))
-        return self._content(self._pick("div", "") if kind == "bare" else "p", self._prose())
+        return self._content(self._pick("div", "") if kind == "bare" else self._paragraph, self._prose())
 
     def _boilerplate(self, kind: str) -> str:
         heading = self._element(self._pick("h2", "h3", "h4"), self._line(4)) if self._chance(0.4) else ""
@@ -88,7 +95,7 @@ class _Layout:
 
     def _marked(self, kind: str) -> str:
         tags, roles, classes = map(str.split, BOILERPLATE_MARKUP[kind])
-        if self._style == "plain" and kind != "comments":
+        if self._style == "plain" and kind != "comments" or self._chance(self._unmarked_share):
             return "div"
         if kind == "notice" and self._chance(0.2):
             return self._pick("div hidden", "p hidden", 'div style="display: none"')
@@ -103,12 +110,17 @@ class _Layout:
 
     def _links(self) -> str:
         links = [f'<a href="/">{self._line(self._pick(2, 8))}</a>' for _ in self._times(5)]
-        return self._pick(" | ".join(links), "<ul>" + "".join(f"<li>{link}</li>" for link in links) + "</ul>")
+        items = "".join(self._element("li", link) for link in links)
+        return self._pick(" | ".join(links), self._element(self._pick("ul", "ul", "ol"), items))
+
+    def _table(self, rows: Iterable[list[str]]) -> str:
+        lines = "".join(self._element("tr", "".join(cells)) for cells in rows)
+        return self._element("table", self._wrapped(lines, "tbody"))
 
     def _content(self, tag: str, text: str) -> str:
         self._main_blocks.append(text)
-        if self._chance(0.15):
-            words = text.split()
+        words = text.split()
+        if self._chance(0.2 if len(words) > 5 else 0.03):
             text = " ".join([f'<a href="/">{" ".join(words[:3])}</a>', *words[3:]])
         return self._element(tag, text) if tag else f"<hr>{text}<hr>"
 

@@ -30,6 +30,7 @@ PAGES = {
         <div class="sidebar"><h3>About</h3><p>{SECOND} Really.</p></div></div><div class="site-footer">Imprint</div>""",
     "unmarked": f'<div>{MENU}</div><div><div>{STORY}</div></div><div><a href="/i">Imprint</a> 2024</div>',
     "table": f"<table><tr><td>{MENU}<td>{STORY}<tr><td>{MENU}</table>",
+    "divs": f'<div class="nav">{MENU}</div><div class="post">{STORY.replace("p>", "div>")}</div>',
     "bare": STORY,
 }
 
@@ -50,11 +51,12 @@ def extracted(spark, model, sources: list[str | None]) -> list[str]:
     "source, blocks",
     [
         ('<script>a="</p><p>"</script><STYLE>p{}</STYLE ><!-- <p>no --><p title="a>b">x<br>y', ["x y"]),
+        ("one<br>two<BR/>\n<br>three", ["one two", "three"]),
         ("<p>un<b>broken<p>1 < 2 &lt;b&gt; &amp;amp;&nbsp;&#x1F600;</div>!", ["unbroken", "1 < 2 <b> &amp; 😀!"]),
         ("<div>before<div>inner</div>after</div><svg/>end<script>never closed", ["before", "inner", "after", "end"]),
         ("<button>never closed<p>text &#" + "9" * 5000 + ";<a href='cut", ["never closed", "text \ufffd"]),
     ],
-    ids=["unread parts", "references", "nesting", "broken"],
+    ids=["unread parts", "line breaks", "references", "nesting", "broken"],
 )
 def test_markup_is_read_as_blocks(source, blocks):
     assert [node.text for node in parse_blocks(source) if node.text] == blocks
