@@ -21,6 +21,8 @@ MAX_TRAINING_TEXTS = 5000
 MIN_WORD_COUNT = 5
 # A long line starts a new chain at the first white space after so many tokens; no secret crosses that.
 CHAIN_TOKENS = 256
+# Minified code has no white space, and starts one after so many. A span can run on into the next chain.
+GLUED_CHAIN_TOKENS = 1024
 
 _LOWER, _UPPER, _DIGIT, _BEYOND_HEX, _BEYOND_ASCII = 1, 2, 4, 8, 16
 _LENGTH_STEPS = (2, 3, 4, 5, 6, 8, 9, 12, 13, 16, 20, 32)
@@ -67,8 +69,9 @@ class Tokens:
 
     def chains(self) -> Forest:
         number = np.arange(len(self.starts))
-        word_start = _latest(~self.glued) - _latest(opens_run(self._line))
-        opens = opens_run(self._line) | opens_run(word_start // CHAIN_TOKENS)
+        after_space, opens_line = _latest(~self.glued), opens_run(self._line)
+        opens = opens_line | opens_run((after_space - _latest(opens_line)) // CHAIN_TOKENS)
+        opens |= opens_run((number - after_space) // GLUED_CHAIN_TOKENS)
         return Forest(number - 1, number - _latest(opens))
 
     def features(self, vocabulary: np.ndarray) -> Iterator[np.ndarray]:
