@@ -127,3 +127,20 @@ def test_the_command_line_fetches_a_table_with_its_declared_types(spark, tmp_pat
     cli.main(["fetch", "cms_authors_pages", "--data", str(tmp_path), *source])
     check_tables(spark, str(tmp_path), "cms_authors_pages")
     assert rows_of(read_table(spark, str(tmp_path), "cms_authors_pages")) == credits
+
+
+def test_the_command_line_says_where_each_slice_lies(spark, tmp_path, capsys):
+    store = ActivityStore(spark, str(tmp_path))
+    store.load(feed(spark, (1, MONDAY, "gts")), "first")
+    cli.main(["locate", "--output", str(tmp_path)])
+    assert capsys.readouterr().out.splitlines() == [
+        f"activity\t2024-04-01, first\t{store.table.locations()['2024-04-01', 'first']}",
+        "activity_quarantine\tfirst\t(empty)",
+    ]
+
+
+def test_every_date_of_a_run_follows_from_its_own_time():
+    command = ["run", "change_worklist", "--data", "in", "--output", "out", "--run-time", "2031-07-15 16:30"]
+    settings = cli.settings_from(cli.build_parser().parse_args(command))
+    assert (settings.as_of, settings.initial_cursor) == (date(2031, 7, 15), datetime(2031, 7, 1))
+    assert settings.scheduled_time.hour == 9

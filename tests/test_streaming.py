@@ -106,9 +106,12 @@ def test_copies_in_different_batches_are_billed_once(jobs, odd_dir):
 
 
 def test_every_view_is_in_seven_windows(jobs, odd_dir):
-    windows = jobs["rolling_pageviews"].result().result().select("page", "window_start", "pageviews_7_days")
+    windows = jobs["rolling_pageviews"].result().result()
     expected = """
-        SELECT page, activity_date - back::INT AS window_start, count(*) AS pageviews_7_days
+        SELECT page, activity_date - back::INT AS window_start,
+               count(*) FILTER (channel = 'search') AS pageviews_search,
+               count(*) FILTER (channel = 'unpaid') AS pageviews_organic_direct,
+               count(*) FILTER (channel = 'paid') AS pageviews_other_paid, count(*) AS pageviews_7_days
         FROM (SELECT *, unnest(range(7)) AS back FROM ${page_views} WHERE activity_date IS NOT NULL) GROUP BY ALL"""
     assert_matches_sql(windows, odd_dir, expand(expected))
 
@@ -117,6 +120,11 @@ def test_an_older_link_version_that_arrives_later_changes_nothing(jobs, odd_dir)
     states = jobs["live_products"].result().states.read()
     latest = "SELECT DISTINCT ON (link_id) * FROM link_versions ORDER BY created_at DESC, id DESC"
     assert_matches_sql(states, odd_dir, latest)
+    counts = f"""
+        SELECT product_type, product_id, count(*) AS link_count, count(*) FILTER (active = 1) AS active_links,
+               if(active_links > 0, 'yes', 'no') AS gts_live, max(created_at) AS last_saved_at
+        FROM ({latest}) WHERE product_type IS NOT NULL AND product_id IS NOT NULL GROUP BY product_type, product_id"""
+    assert_matches_sql(jobs["live_products"].result().result(), odd_dir, counts)
 
 
 def test_every_change_is_logged_once_on_each_of_its_pages(jobs, odd_dir):
