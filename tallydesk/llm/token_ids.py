@@ -13,9 +13,9 @@ from tokenizers import Tokenizer
 from tallydesk.llm.batches import byte_view, cut_bytes, map_text, offsets_of, once_per_worker, opens_run
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-ENCODE_BYTES = 8 << 20
+ENCODE_BYTES = 4 << 20
 # An encoder remembers the ids of the first words it meets, up to this many bytes of words.
-MEMORY_BYTES = 8 << 20
+MEMORY_BYTES = 4 << 20
 
 _ASCII_SPACE = np.frombuffer(b"\t\n\v\f\r ", np.uint8)
 # UTF-8 lead bytes of white space beyond ASCII, such as U+00A0, U+1680, U+2003 and U+3000.
@@ -79,6 +79,7 @@ class DocumentEncoder:
         offsets = id_offsets[np.searchsorted(word_offsets, text_offsets)] // self.id_type.itemsize
         ids = np.insert(id_bytes.view(self.id_type), offsets[1:], self.end_id)
         offsets += np.arange(len(offsets))
+        pa.default_memory_pool().release_unused()
         return pa.array(np.diff(offsets)), cut_bytes(ids, offsets)
 
     def _ids_of(self, words: pa.Array) -> pa.Array:
