@@ -4,7 +4,7 @@ import math
 from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallydesk.sources.folders import materialize
@@ -42,10 +42,24 @@ class Unigrams:
 
 
 def learn_unigrams(texts: DataFrame, given_words: Collection[str] = (), size: int = VOCABULARY_SIZE) -> Unigrams:
-    """Count the words of every ``text``. The ``size`` most frequent are known; rarer ones cost as unknown."""
+    """Count the words of every ``text``. Up to ``size`` frequent ones are known; rarer ones cost as unknown."""
     words = texts.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), 0)).alias("word"))
     counts = materialize(words.where(F.length("word") <= MAX_WORD_LETTERS).groupBy("word").count())
     total = counts.agg(F.sum("count")).first()[0]
-    frequent = counts.orderBy(F.desc("count"), "word").limit(size).collect()
-    costs = {word: math.log(total / count) for word, count in frequent}
+    costs = {word: math.log(total / count) for word, count in most_frequent(counts, F.col("count"), size)}
     return Unigrams(costs | {word: min(costs.get(word, math.inf), GIVEN_WORD_COST) for word in given_words})
+
+
+def most_frequent(rows: DataFrame, count: Column, limit: int) -> list[Row]:
+    """All rows above the lowest count that leaves at most ``limit`` of them.
+
+    That count comes from a histogram, which is small because n things split into at most sqrt(2n) different
+    counts. A plain top-k would have every task send ``limit`` rows.
+    """
+    cutoff, rows_so_far = 0, 0
+    for value, size in sorted(rows.groupBy(count.alias("value")).count().collect(), reverse=True):
+        rows_so_far += size
+        if rows_so_far > limit:
+            cutoff = value
+            break
+    return rows.where(count > cutoff).collect()

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallydesk.llm.segmentation import Unigrams, learn_unigrams
+from tallydesk.llm.segmentation import Unigrams, learn_unigrams, most_frequent
 from tallydesk.llm.tables import read_corpus
 from tallydesk.sources.folders import materialize
 
@@ -107,7 +107,7 @@ def train_url_model(
     sightings = labelled.select("host", "blocked", F.explode(F.concat("host_words", "path_words")).alias("word"))
     counts = materialize(sightings.distinct().groupBy("word").agg(*classes))
     bad_total, good_total = (1 + (total or 0) for total in counts.agg(F.sum("bad"), F.sum("good")).first())
-    widespread = counts.orderBy((F.col("bad") + F.col("good")).desc(), "word").limit(max_features).collect()
+    widespread = most_frequent(counts, F.col("bad") + F.col("good"), max_features)
 
     seen = dict.fromkeys(terms, (0, 0)) | {word: (bad, good) for word, bad, good in widespread}
     floor = SMOOTHING / (bad_total + good_total)

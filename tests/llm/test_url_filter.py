@@ -41,6 +41,11 @@ def test_no_split_is_cheaper_than_the_one_found(name):
     assert "".join(words) == name and cost_of(words) == pytest.approx(cheapest)
 
 
+@pytest.mark.parametrize("size, known", [(1, "a"), (2, "a"), (3, "abc"), (9, "abcd")])
+def test_the_vocabulary_stays_within_its_size_without_splitting_a_tie(spark, size, known):
+    assert sorted(learn_unigrams(frame(spark, "text string", [("a A a, b b c c d",)]), size=size).costs) == list(known)
+
+
 def test_hosts_paths_and_the_longest_rule(spark):
     cases = {
         None: ("", "", None, "block"),
