@@ -23,8 +23,8 @@ FROM (SELECT doc_id, sha256(regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]+
 WINDOW copies AS (PARTITION BY text_sha256)
 """
 
-# Every run of white space but a lone space, which is by far the most frequent and needs no replacing.
-_IRREGULAR_SPACE = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
+# Every run of ASCII white space but a lone space between words, which is the most frequent and needs no replacing.
+_IRREGULAR_SPACE = r"\s(?!(?<= )\S)\s*"
 
 
 def text_digest(text: Column) -> Column:
