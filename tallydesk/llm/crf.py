@@ -27,8 +27,9 @@ def sum_product(forest: Forest, scores: np.ndarray, transitions: np.ndarray) ->
     """Each node's marginals, the expected number of each transition, and the log partition function."""
     potentials, inside, sent = np.exp(transitions), scores.astype(np.float64), []
     for nodes in reversed(forest.levels):
-        scale = inside[:, nodes].max(axis=0)
-        belief = np.exp(inside[:, nodes] - scale)
+        below = inside.take(nodes, axis=1)
+        scale = below.max(axis=0)
+        belief = np.exp(below - scale)
         message = potentials @ belief
         for of_state, news in zip(inside, np.log(message) + scale):
             np.add.at(of_state, forest.parent[nodes], news)
@@ -38,7 +39,7 @@ def sum_product(forest: Forest, scores: np.ndarray, transitions: np.ndarray) ->
     log_totals = np.logaddexp.reduce(inside[:, forest.roots], axis=0)
     marginals[:, forest.roots] = np.exp(inside[:, forest.roots] - log_totals)
     for nodes, belief, message in reversed(sent):
-        from_above = marginals[:, forest.parent[nodes]] / message
+        from_above = marginals.take(forest.parent[nodes], axis=1) / message
         marginals[:, nodes] = belief * (potentials.T @ from_above)
         pairs += potentials * (from_above @ belief.T)
     return marginals, pairs, float(log_totals.sum())
@@ -48,7 +49,9 @@ def viterbi(chains: Forest, scores: np.ndarray, transitions: np.ndarray) -> np.n
     """The states of the best path through each chain, run from the chain's end and traced from its start."""
     best_from = scores.copy()
     for nodes in reversed(chains.levels):
-        best_from[:, chains.parent[nodes]] += (transitions[:, :, None] + best_from[:, nodes]).max(axis=1)
+        onward = (transitions[:, :, None] + best_from.take(nodes, axis=1)).max(axis=1)
+        for of_state, gain in zip(best_from, onward):
+            of_state[chains.parent[nodes]] += gain
     states = np.empty(scores.shape[1], np.int64)
     states[chains.roots] = best_from[:, chains.roots].argmax(axis=0)
     for nodes in chains.levels:

@@ -7,9 +7,7 @@ from typing import NamedTuple
 KINDS = ("assign", "access", "hex", "tagged")
 MIN_ASSIGNED_CHARS = 6
 
-_ASSIGNMENT = re.compile(
-    r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII
-)
+_ASSIGNMENT = re.compile(rb"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([a-z0-9+/_.=-]+)""")
 _BARE = {"access": re.compile(r"AKIA[A-Z0-9]{16,}"), "hex": re.compile(r"[0-9a-f]{24,}")}
 
 
@@ -24,7 +22,9 @@ class Span(NamedTuple):
 
 def pattern_spans(text: str) -> list[Span]:
     """Values assigned to a telling name, access key ids and long runs of hex. Kinds may overlap each other."""
-    assignments = (found for found in _ASSIGNMENT.finditer(text) if len(found[2]) >= MIN_ASSIGNED_CHARS)
+    # One lower-cased byte per character keeps the places, and is searched much faster than either case.
+    lowered = text.encode("ascii", "replace").lower()
+    assignments = (found for found in _ASSIGNMENT.finditer(lowered) if len(found[2]) >= MIN_ASSIGNED_CHARS)
     spans = [Span("assign", *found.span(), found.start(2)) for found in assignments]
     for kind, pattern in _BARE.items():
         spans += [Span(kind, *found.span(), found.start()) for found in pattern.finditer(text)]
