@@ -63,7 +63,23 @@ def flatten_objects(rows: DataFrame, column: str) -> DataFrame:
     objects in some rows keeps their leaves, and its other values get a column under the path's own name.
     """
     kept = rows.drop(column).columns
-    leaves, untyped = {}, [((), F.col(column), True)]
+    rows, leaves = _typed_leaves(rows, F.col(column))
+    taken, named = {name.lower() for name in kept}, []
+    for keys in sorted(leaves):
+        name = ".".join(keys)
+        while name.lower() in taken:
+            name += "_"
+        taken.add(name.lower())
+        named.append(leaves[keys].alias(name))
+    return rows.select(*kept, *named)
+
+
+def _typed_leaves(rows: DataFrame, objects: Column) -> tuple[DataFrame, dict[Path, Column]]:
+    """The leaves by path, and the rows with the helper columns that they refer to.
+
+    Each pass splits the values of mixed type into objects and others, for the next pass to type apart.
+    """
+    leaves, untyped = {}, [((), objects, True)]
     while untyped:
         typed, mixed = {}, []
         for (keys, value, are_objects), found in zip(untyped, _inferred_types(rows, [entry[1] for entry in untyped])):
@@ -80,15 +96,7 @@ def flatten_objects(rows: DataFrame, column: str) -> DataFrame:
             elif not are_objects:
                 leaves[keys] = F.try_variant_get(value, "$", _leaf_type(found))
         rows, untyped = computed_once(rows, **typed) if typed else rows, mixed
-
-    taken, named = {name.lower() for name in kept}, []
-    for keys in sorted(leaves):
-        name = ".".join(keys)
-        while name.lower() in taken:
-            name += "_"
-        taken.add(name.lower())
-        named.append(leaves[keys].alias(name))
-    return rows.select(*kept, *named)
+    return rows, leaves
 
 
 def _inferred_types(rows: DataFrame, values: list[Column]) -> list[DataType]:
