@@ -66,9 +66,11 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius
     """
     rank = F.struct(F.isnull("doc_id").alias("last"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash"))
     prints = materialize(fingerprints(docs.select(rank.alias("doc_id"), "text"), shingle_words))
-    keepers = _components(prints, radius).where("first_id = component_id").select(F.col("first_id").alias("rank"))
-    ranked = docs.select(rank.alias("rank"), F.struct("*").alias("row"))
-    return ranked.join(keepers, "rank", "left_semi").dropDuplicates(["rank"]).select("row.*")
+    keepers = _components(prints, radius).where("first_id = component_id")
+    # As text, the key has one type on both sides, so the join and the removal of repeated rows share one shuffle.
+    ranked = docs.select(rank.cast("string").alias("key"), F.struct("*").alias("row"))
+    kept = ranked.join(keepers.select(F.col("first_id").cast("string").alias("key")), "key", "left_semi")
+    return kept.dropDuplicates(["key"]).select("row.*")
 
 
 def _components(prints: DataFrame, radius: int) -> DataFrame:
