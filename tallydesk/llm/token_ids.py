@@ -4,6 +4,7 @@ import json
 import os
 from functools import cached_property
 from pathlib import Path
+from string import ascii_letters, digits, punctuation, whitespace
 
 import numpy as np
 import pyarrow as pa
@@ -11,15 +12,18 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from tallydesk.llm.batches import byte_view, cut_bytes, map_text, offsets_of, once_per_worker, opens_run
+from tallydesk.llm.word_memory import WordMemory
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-ENCODE_BYTES = 4 << 20
-# An encoder remembers the ids of the first words it meets, up to this many bytes of words.
-MEMORY_BYTES = 4 << 20
+# The size of the table in which each process remembers the ids of the words that it has met.
+MEMORY_BYTES = 64 << 20
 
-_ASCII_SPACE = np.frombuffer(b"\t\n\v\f\r ", np.uint8)
-# UTF-8 lead bytes of white space beyond ASCII, such as U+00A0, U+1680, U+2003 and U+3000.
-_WIDE_SPACE_LEADS = np.array([0xC2, 0xE1, 0xE2, 0xE3], np.uint8)
+# For every byte: whether it is ASCII white space, an ASCII letter or digit, or ASCII punctuation.
+_IS_SPACE, _IS_ALPHANUMERIC, _IS_PUNCTUATION = (
+    np.isin(np.arange(256), list(members.encode())) for members in (whitespace, ascii_letters + digits, punctuation)
+)
+# Control characters, and the UTF-8 lead bytes of white space beyond ASCII, such as U+00A0, U+1680, U+2003 and U+3000.
+_MAY_OPEN_SPACE = np.isin(np.arange(256), [*range(ord(" ") + 1), 0xC2, 0xE1, 0xE2, 0xE3])
 
 
 def vocabulary_file(path: str | None, default_name: str) -> Path:
@@ -33,7 +37,8 @@ class DocumentEncoder:
     """Gives the ids that the tokenizer gives for whole texts, but encodes each distinct word only once.
 
     No token of a byte-level BPE crosses the point before the last white space character in front of
-    a word, so texts may be cut there. The names of special tokens in a text are ordinary text.
+    a word, or the one between a word and its punctuation, so texts may be cut there. The names of
+    special tokens in a text are ordinary text.
 
     Attributes:
         end_id: The id appended to every document.
@@ -54,11 +59,14 @@ class DocumentEncoder:
         self._token_bytes = np.zeros(max(parts["model"]["vocab"].values()) + 1, np.int32)
         for token, token_id in parts["model"]["vocab"].items():
             self._token_bytes[token_id] = len(token)
-        self._known_words = self._known_ids = pa.array([], pa.binary())
 
     def __getstate__(self) -> dict:
         """A tokenizer forgets its settings when it is pickled, so every process loads its own."""
-        return {name: value for name, value in vars(self).items() if name != "_tokenizer"}
+        return {name: value for name, value in vars(self).items() if name not in ("_tokenizer", "_memory")}
+
+    @cached_property
+    def _memory(self) -> WordMemory:
+        return WordMemory(self.id_type, MEMORY_BYTES)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -74,23 +82,13 @@ class DocumentEncoder:
         cuts = _safe_cuts(data, text_offsets)
         cuts[text_offsets] = True
         word_offsets = np.flatnonzero(cuts)
-        id_bytes, id_offsets = byte_view(self._ids_of(cut_bytes(data, word_offsets)))
+        ids, id_offsets = self._memory.ids_of(cut_bytes(data, word_offsets), self._encode_words)
 
-        offsets = id_offsets[np.searchsorted(word_offsets, text_offsets)] // self.id_type.itemsize
-        ids = np.insert(id_bytes.view(self.id_type), offsets[1:], self.end_id)
+        offsets = id_offsets[np.searchsorted(word_offsets, text_offsets)]
+        ids = np.insert(ids, offsets[1:], self.end_id)
         offsets += np.arange(len(offsets))
-        pa.default_memory_pool().release_unused()
         return pa.array(np.diff(offsets)), cut_bytes(ids, offsets)
 
-    def _ids_of(self, words: pa.Array) -> pa.Array:
-        """Numbered by first appearance after the known words, the new ones are those with higher numbers."""
-        known = len(self._known_words)
-        numbered = pa.concat_arrays([self._known_words, words]).dictionary_encode()
-        ids = pa.concat_arrays([self._known_ids, self._encode_words(numbered.dictionary[known:])])
-        fitting = int(np.searchsorted(byte_view(numbered.dictionary)[1], MEMORY_BYTES, "right")) - 1
-        self._known_words, self._known_ids = numbered.dictionary[:fitting], ids[:fitting]
-        return ids.take(numbered.indices[known:])
-
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """Words are passed to the library in runs, which halves its cost, and told apart again by length."""
         data, offsets = byte_view(words)
@@ -102,17 +100,17 @@ class DocumentEncoder:
 
 
 def _safe_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Marks the white space that, within its own text, is certainly followed by something else."""
-    spaces = np.flatnonzero(data[:-1] <= ord(" "))
-    following = data[spaces + 1]
-    safe = np.isin(data[spaces], _ASCII_SPACE) & (following > ord(" ")) & ~np.isin(following, _WIDE_SPACE_LEADS)
+    """Marks punctuation after a word, and white space that within its own text is followed by something else."""
     cuts = np.zeros(len(data) + 1, bool)
-    cuts[spaces[safe]] = True
+    spaces = np.flatnonzero(_IS_SPACE[data[:-1]])
+    cuts[spaces] = ~_MAY_OPEN_SPACE[data[spaces + 1]]
     cuts[offsets - 1] = False
+    before_marks = np.flatnonzero(_IS_PUNCTUATION[data[1:]])
+    cuts[before_marks + 1] = _IS_ALPHANUMERIC[data[before_marks]]
     return cuts
 
 
 def tokenize(rows: DataFrame, encoder: DocumentEncoder) -> DataFrame:
     """Replace ``text`` by ``n_tokens`` and the binary ``ids``. A null or empty text gives the end id alone."""
     shared = once_per_worker(rows.sparkSession, encoder)
-    return map_text(rows, lambda texts: shared.value.encode(texts), "n_tokens bigint, ids binary", ENCODE_BYTES)
+    return map_text(rows, lambda texts: shared.value.encode(texts), "n_tokens bigint, ids binary")

@@ -15,6 +15,7 @@ from tallydesk.llm import token_ids
 from tallydesk.llm.seekable import CorruptFileError, SeekableReader, SeekableWriter
 from tallydesk.llm.token_ids import DocumentEncoder
 from tallydesk.llm.token_shards import read_token_shards, token_shard_digests, write_token_shards
+from tallydesk.llm.word_memory import WordMemory
 from tests.llm.corpus import crc_of, documents, odd_rows, sample_table, tricky_texts, unpacked, whole_text_ids
 from tests.support import in_order, rows_of, sample_dir
 
@@ -41,6 +42,27 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(texts):
     assert encoded(ENCODER, texts) == [whole_text_ids(text, 2) for text in texts]
 
 
+@pytest.mark.parametrize("memory_bytes", [1 << 10, 1 << 16])
+def test_words_that_share_a_slot_or_a_long_beginning_keep_their_own_ids(monkeypatch, memory_bytes):
+    monkeypatch.setattr(token_ids, "MEMORY_BYTES", memory_bytes)
+    encoder = DocumentEncoder(end_id=2)
+    alike = [f" {'q' * length}{end}" for length in range(21, 26) for end in ("", "a", "b", "\x00", "'s", "é.")]
+    for text in [*alike, *alike[::-1], *[row["text"] for row in sample_table("documents", "sf0.001")]]:
+        assert encoded(encoder, [text or ""]) == [whole_text_ids(text, 2)]
+
+
+def test_a_remembered_word_is_not_encoded_again():
+    memory, asked = WordMemory(np.dtype("u1"), 1 << 16), []
+
+    def spell(words: pa.Array) -> pa.Array:
+        asked.append(words.to_pylist())
+        return words
+
+    for words in ([b"to", b"be", b"to"], [b"be", b"or", b"to"]):
+        assert memory.ids_of(pa.array(words), spell)[0].tobytes() == b"".join(words)
+    assert asked == [[b"to", b"be"], [b"or"]]
+
+
 def test_a_full_memory_and_wide_ids_change_nothing(monkeypatch):
     monkeypatch.setattr(token_ids, "MEMORY_BYTES", 12)
     encoder = DocumentEncoder(end_id=70_000)
