@@ -4,8 +4,10 @@ Cut into ``radius + k`` blocks of bits, two fingerprints within the radius agree
 blocks (Manku, Jain and Das Sarma, 2007). A shard holds the fingerprints that agree on one such choice of
 blocks, so searching each shard on its own misses no link.
 
-A crowded shard is split by hash into several trees of bounded size, and each tree's members also search
-the trees before it. Those trees are broadcast if their measured size allows, and shuffled otherwise.
+A crowded shard is split into several trees of bounded size, by another hash for each choice of blocks. A
+crowd is mostly one group of near copies, which the searches inside those overlapping trees already connect.
+Any link that is still missing has an end outside that group, so only those strays search all the shard's
+trees. The trees are broadcast to them if their measured size allows, and shuffled otherwise.
 """
 
 from collections.abc import Iterator
@@ -18,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tallydesk.llm.batches import map_column, slices
 from tallydesk.llm.bk_trees import grow_trees, search_trees
+from tallydesk.operators.components import connected_components
 from tallydesk.operators.joins import look_up
 from tallydesk.sources.folders import materialize
 
@@ -27,7 +30,8 @@ MAX_BROADCAST_BYTES = 64 << 20
 # A node is stored as its fingerprint and the place of its parent.
 _NODE_BYTES = 12
 _NODES_AT_ONCE = 1 << 17
-_TREE = ["mask", "bits", "tree"]
+_SHARD = ["mask", "bits"]
+_TREE = [*_SHARD, "tree"]
 
 
 def near_links(
@@ -38,22 +42,19 @@ def near_links(
     A search reduces the pairs that it finds to one link per fingerprint, so dense groups do not blow up.
     """
     trees = materialize(_shard_trees(fingerprints, radius, tree_size))
+    inside = _search(trees.withColumn("probes", F.col("nodes")), radius)
     crowded = trees.where("trees > 1")
-    n_crowded, n_nodes = crowded.agg(F.count("*"), F.zeroifnull(F.sum(F.size("nodes")))).first()
+    n_crowded, n_nodes = crowded.agg(F.count("*"), F.sum(F.size("nodes"))).first()
+    if not n_crowded:
+        return inside
+
+    inside = materialize(inside)
+    strays = _strays(crowded, connected_components(inside), tree_size).repartition(n_crowded, *_SHARD, "lot")
     shared = crowded.select(*_TREE, "nodes", "parents")
     if n_nodes * _NODE_BYTES <= max_broadcast_bytes:
         shared = F.broadcast(shared)
-
-    earlier_tree = F.explode(F.sequence(F.lit(0), F.col("tree") - 1)).alias("tree")
-    visitors = crowded.where("tree > 0").select(*_TREE, "nodes").repartition(max(1, n_crowded), *_TREE)
-    visits = visitors.select("mask", "bits", earlier_tree, F.col("nodes").alias("probes")).join(shared, _TREE)
-    searches = trees.withColumn("probes", F.col("nodes")).unionByName(visits, allowMissingColumns=True)
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "probes", _NODES_AT_ONCE):
-            yield _spanning_links(batch, radius)
-
-    return searches.select("nodes", "parents", "probes").mapInArrow(search, "a bigint, b bigint")
+    visits = strays.withColumn("tree", F.explode(F.sequence(F.lit(0), F.col("trees") - 1))).join(shared, _TREE)
+    return inside.union(_search(visits, radius))
 
 
 def shard_masks(radius: int, n_fingerprints: int, tree_size: int) -> list[int]:
@@ -70,11 +71,11 @@ def _shard_trees(fingerprints: DataFrame, radius: int, tree_size: int) -> DataFr
     masks = F.lit(shard_masks(radius, fingerprints.count(), tree_size)).cast("array<bigint>")
     members = fingerprints.select("fingerprint", F.explode(masks).alias("mask"))
     members = members.withColumn("bits", F.col("fingerprint").bitwiseAND(F.col("mask")))
-    shards = members.groupBy("mask", "bits").count().where("count > 1")
-    shards = shards.select("mask", "bits", F.ceil(F.col("count") / tree_size).alias("trees"))
+    shards = members.groupBy(*_SHARD).count().where("count > 1")
+    shards = shards.select(*_SHARD, F.ceil(F.col("count") / tree_size).alias("trees"))
     grouped = (
-        look_up(members, shards, ["mask", "bits"])
-        .groupBy("mask", "bits", "trees", F.pmod(F.xxhash64("fingerprint"), "trees").alias("tree"))
+        look_up(members, shards, _SHARD)
+        .groupBy(*_SHARD, "trees", F.pmod(F.xxhash64("mask", "fingerprint"), "trees").alias("tree"))
         .agg(F.sort_array(F.collect_list("fingerprint")).alias("nodes"))
     )
 
@@ -86,6 +87,34 @@ def _shard_trees(fingerprints: DataFrame, radius: int, tree_size: int) -> DataFr
     return map_column(grouped, "nodes", grow, "nodes array<bigint>, parents array<int>", _NODES_AT_ONCE)
 
 
+def _strays(crowded: DataFrame, components: DataFrame, lot_size: int) -> DataFrame:
+    """The members of each shard that lie outside its largest component, in numbered lots of ``probes``."""
+    members = crowded.select(*_SHARD, "trees", F.explode("nodes").alias("node")).join(components, "node", "left")
+    members = materialize(members.withColumn("component", F.coalesce("component", "node")))
+    sizes = members.groupBy(*_SHARD, "component").count()
+    shards = sizes.groupBy(*_SHARD).agg(
+        F.max(F.struct("count", "component"))["component"].alias("largest"),
+        F.ceil((F.sum("count") - F.max("count")) / lot_size).alias("lots"),
+    )
+    return (
+        look_up(members, shards, _SHARD)
+        .where("component != largest")
+        .groupBy(*_SHARD, "trees", F.pmod(F.xxhash64("node"), "lots").alias("lot"))
+        .agg(F.sort_array(F.collect_list("node")).alias("probes"))
+    )
+
+
+def _search(searches: DataFrame, radius: int) -> DataFrame:
+    """The links that the ``probes`` of each row find in its tree."""
+
+    def in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for few_trees in slices(batches, "nodes", _NODES_AT_ONCE):
+            for batch in slices([few_trees], "probes", _NODES_AT_ONCE):
+                yield _spanning_links(batch, radius)
+
+    return searches.select("nodes", "parents", "probes").mapInArrow(in_task, "a bigint, b bigint")
+
+
 def _spanning_links(searches: pa.RecordBatch, radius: int) -> pa.RecordBatch:
     """Run some searches, and link every fingerprint to the first node that its search's hits connect it to.
 

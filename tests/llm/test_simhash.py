@@ -78,6 +78,16 @@ def test_split_shards_lose_no_link_whether_their_trees_are_broadcast_or_not(scat
         assert smallest_reachable(values, links.collect()) == by_all_pairs(dict(zip(values, values)))
 
 
+def test_a_tight_crowd_costs_links_in_proportion_to_its_size_and_keeps_its_fringe(spark):
+    crowd = list(range(1024))
+    # Each of these is four bits from one member of the crowd, and further from all the others.
+    fringe = [member | 15 << shift for member, shift in zip(crowd[::80], range(10, 60, 4))]
+    values = [*crowd, *fringe, 0b10101010101 << 30]
+    links = near_links(frame(spark, "fingerprint bigint", zip(values)), 4, tree_size=32).collect()
+    assert smallest_reachable(values, links) == by_all_pairs(dict(zip(values, values)))
+    assert len(links) < 2 * len(shard_masks(4, len(values), 32)) * len(values)
+
+
 def test_edited_copies_and_odd_texts_are_grouped_as_by_all_pairs(scattered):
     chance = random.Random(3)
     words, versions = prose(chance, 1500).split(), []
