@@ -28,6 +28,7 @@ def pack_documents(
     window: int = WINDOW,
     mixture: Mapping[str, float] | None = None,
     max_queues: int = MAX_QUEUES,
+    windows_per_round: int = 1,
 ) -> DataFrame:
     """Cut ``(doc_id, text, source)`` into pieces that fill sequences of ``window`` tokens.
 
@@ -37,6 +38,9 @@ def pack_documents(
     not name come after those that it does. The ``max_queues`` largest sources, named ones first, have a
     queue each and the rest share one. Every token lies in one piece, and only the last sequence is short.
 
+    Many sources make for short pieces. With ``windows_per_round`` set to the size of a training batch, the
+    mixture holds for each run of so many sequences instead, and pieces are up to that many times as long.
+
     Returns ``doc_id``, ``source``, ``start`` and ``length`` in the document, ``doc_tokens``, ``sequence_id``,
     ``offset`` in the sequence, and ``ids`` as little-endian unsigned 32-bit integers.
 
@@ -44,13 +48,13 @@ def pack_documents(
     source is the source ``""``, other columns are ignored and no rows give no pieces. Tokens are shuffled
     once, by document, so a large source burdens no task more than another.
     """
-    if window < 1 or any(weight < 0 for weight in (mixture or {}).values()):
-        raise ValueError("The window must be positive, and no weight may be negative.")
+    if min(window, windows_per_round) < 1 or any(weight < 0 for weight in (mixture or {}).values()):
+        raise ValueError("The window and the windows per round must be positive, and no weight may be negative.")
     texts = docs.select("doc_id", F.coalesce("source", F.lit("")).alias("source"), "text")
     tokens = materialize(tokenize(texts, encoder).withColumn("serial", F.monotonically_increasing_id()))
     sources, sizes = _queues(tokens, mixture or {}, max_queues)
     weights = sizes if mixture is None else [0, *(mixture.get(source, 0) for source in sources)]
-    rotation, id_type = DeficitRoundRobin(sizes, weights, window), encoder.id_type
+    rotation, id_type = DeficitRoundRobin(sizes, weights, window * windows_per_round), encoder.id_type
 
     queue = F.array_position(F.lit(sources).cast("array<string>"), F.col("source")).alias("queue")
     entries = tokens.select("serial", "n_tokens", queue, F.xxhash64("doc_id").alias("draw"))

@@ -80,6 +80,17 @@ def test_sequences_hold_the_mixture_and_deficits_do_not_pile_up(scattered, mixtu
     assert set(sequence_lengths(pieces)[:-1]) == {50}
 
 
+def test_longer_rounds_give_longer_pieces_and_hold_the_mixture_per_batch(spark):
+    docs = documents(spark, mixed_corpus())
+    pieces = pack_documents(docs, ENCODER, 20, {"hot": 3, "warm": 2}, windows_per_round=5).collect()
+    held = Counter()
+    for piece in pieces:
+        held[piece.sequence_id // 5, piece.source] += piece.length
+    assert all((held[batch, "hot"], held[batch, "warm"]) == (60, 40) for batch in range(10))
+    assert any(piece.length == 20 for piece in pieces if piece.sequence_id < 50)
+    assert set(sequence_lengths(pieces)[:-1]) == {20}
+
+
 def test_the_result_does_not_depend_on_partitioning(spark, scattered):
     rows = mixed_corpus()
     spread = documents(scattered, rows[::-1]).repartition(5)
