@@ -31,6 +31,7 @@ class CsvSnapshot:
         self.spark = spark
         self.folder = folder
         self.path = f"{folder}/latest"
+        self._outgoing = f"{folder}/outgoing"
 
     @classmethod
     def of_listings(cls, spark: SparkSession, output_dir: str) -> "CsvSnapshot":
@@ -38,28 +39,38 @@ class CsvSnapshot:
         return cls(spark, f"{output_dir}/listings_csv")
 
     def exists(self) -> bool:
-        return path_exists(self.spark, self.path)
+        return self._current() is not None
 
     def replace(self, listings: DataFrame) -> None:
         """Write a snapshot in full, and only then let it take the earlier one's name.
 
+        The earlier one steps aside under a fixed name, where `read` finds it if the job is killed just then.
         Index values are unique, not consecutive.
         """
-        draft, retired = (f"{self.folder}/{kind}-{uuid4().hex}" for kind in ("draft", "earlier"))
+        draft = f"{self.folder}/draft-{uuid4().hex}"
         lines = zero_filled(listings).select(F.monotonically_increasing_id().alias(""), *LISTING_COLUMNS)
+        self._settle()
         lines.write.csv(draft, **QUOTED_CSV.write_options)
-        if has_earlier := self.exists():
-            rename_path(self.spark, self.path, retired)
         try:
+            if self.exists():
+                rename_path(self.spark, self.path, self._outgoing)
             rename_path(self.spark, draft, self.path)
         finally:
-            if has_earlier and not self.exists():
-                rename_path(self.spark, retired, self.path)
+            self._settle()
 
     def read(self) -> DataFrame:
-        if not self.exists():
+        if (current := self._current()) is None:
             raise FileNotFoundError(f"There is no CSV snapshot at {self.path}")
-        return read_snapshot_files(self.spark, self.path)
+        return read_snapshot_files(self.spark, current)
+
+    def _current(self) -> str | None:
+        return next((path for path in (self.path, self._outgoing) if path_exists(self.spark, path)), None)
+
+    def _settle(self) -> None:
+        """Retire a snapshot that has stepped aside, or put it back if none has taken its place."""
+        if path_exists(self.spark, self._outgoing):
+            retired = f"{self.folder}/earlier-{uuid4().hex}"
+            rename_path(self.spark, self._outgoing, retired if path_exists(self.spark, self.path) else self.path)
 
 
 def read_snapshot_files(spark: SparkSession, path: str) -> DataFrame:
