@@ -8,7 +8,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -39,9 +39,13 @@ def map_column(
 def map_text(
     rows: DataFrame, compute: Callable[[pa.Array], Sequence[pa.Array]], schema: str, slice_bytes: int = SLICE_BYTES
 ) -> DataFrame:
-    """`map_column` over ``text``. Null is read as empty, and bytes that are not UTF-8 as U+FFFD."""
-    readable = rows.withColumn("text", F.make_valid_utf8(F.coalesce("text", F.lit(""))))
-    return map_column(readable, "text", compute, schema, slice_bytes)
+    """`map_column` over the `readable_text`."""
+    return map_column(rows.withColumn("text", readable_text()), "text", compute, schema, slice_bytes)
+
+
+def readable_text() -> Column:
+    """The column ``text``, with null read as empty, and bytes that are not UTF-8 as U+FFFD."""
+    return F.make_valid_utf8(F.coalesce("text", F.lit("")))
 
 
 def once_per_worker(spark: SparkSession, value: Any) -> Broadcast:

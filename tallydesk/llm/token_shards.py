@@ -17,10 +17,19 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tallydesk.llm.batches import SLICE_BYTES, cut_bytes, offsets_of, opens_run, slices, stretches
+from tallydesk.llm.batches import (
+    SLICE_BYTES,
+    cut_bytes,
+    offsets_of,
+    once_per_worker,
+    opens_run,
+    readable_text,
+    slices,
+    stretches,
+)
 from tallydesk.llm.seekable import SeekableReader, SeekableWriter
 from tallydesk.llm.tables import read_corpus
-from tallydesk.llm.token_ids import DocumentEncoder, tokenize
+from tallydesk.llm.token_ids import DocumentEncoder
 from tallydesk.sources.folders import hadoop_path, new_folder
 
 END_ID = 2
@@ -50,12 +59,14 @@ def write_token_shards(
     give an empty manifest. A folder that already has a manifest is refused.
     """
     uri, id_bytes = _folder_uri(docs.sparkSession, folder), encoder.id_type.itemsize
+    shared = once_per_worker(docs.sparkSession, encoder)
 
+    # Encoding and writing are one step, so that a task needs one Python process instead of two.
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = FileSystem.from_uri(uri)
         store.create_dir(root)
         part = TaskContext.get().partitionId()
-        rows = (row for batch in slices(batches, "ids", SLICE_BYTES) for row in batch.to_pylist())
+        rows = _encoded_rows(batches, shared.value)
         for number, first in zip(count(), rows):
             name = f"tokens-{part:06d}-{number:03d}-{uuid4().hex}.zst"
             with store.open_output_stream(f"{root}/{name}", compression=None, buffer_size=1 << 20) as sink:
@@ -64,7 +75,7 @@ def write_token_shards(
             yield pa.RecordBatch.from_pylist([shard], _SHARD)
 
     ordered = docs.select(F.col("doc_id").cast("bigint"), "text").orderBy("doc_id", F.xxhash64("text"))
-    shards = tokenize(ordered, encoder).mapInArrow(write_partition, from_arrow_schema(_SHARD))
+    shards = ordered.withColumn("text", readable_text()).mapInArrow(write_partition, from_arrow_schema(_SHARD))
     # The only step that sees the whole corpus does so as one row per shard.
     earlier = Window.orderBy("part", "number").rowsBetween(Window.unboundedPreceding, -1)
     shards.withColumn("start", F.zeroifnull(F.sum("n_tokens").over(earlier))).write.parquet(f"{folder}/manifest")
@@ -91,6 +102,12 @@ def read_token_shards(spark: SparkSession, folder: str, doc_ids: Collection[int]
     return manifest.repartition(max(1, manifest.count())).mapInArrow(read_shards, from_arrow_schema(_DOCUMENT))
 
 
+def _encoded_rows(batches: Iterator[pa.RecordBatch], encoder: DocumentEncoder) -> Iterator[dict]:
+    for batch in slices(batches, "text", SLICE_BYTES):
+        n_tokens, ids = encoder.encode(batch["text"])
+        yield from pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": n_tokens, "ids": ids}).to_pylist()
+
+
 def _fill_shard(writer: SeekableWriter, rows: Iterator[dict], shard_tokens: int, frame_bytes: int) -> dict:
     """Take rows until the shard is full, and describe what it holds."""
     entries, n_tokens = [], 0
