@@ -1,8 +1,9 @@
 """The corpus tables, and bounded samples of them for fitting models."""
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from tallydesk.operators.joins import look_up
 from tallydesk.sources.folders import hadoop_path
 from tallydesk.sources.tables import table_path
 
@@ -10,6 +11,8 @@ SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "pages": "page_id bigint, url string, html string",
     "labels": "doc_id bigint, quality int, toxic int",
+    "benchmark": "item_id bigint, text string",
+    "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
 ROW_GROUP_BYTES = 128 << 20
 
@@ -24,6 +27,19 @@ def read_corpus(spark: SparkSession, data_dir: str, table: str = "documents") ->
     return scan
 
 
+def text_hash() -> Column:
+    """With ``doc_id``, what leads from a narrow row back to its text, even if ids are null or repeated."""
+    return F.xxhash64("text").alias("text_hash")
+
+
+def with_texts(chosen: DataFrame, docs: DataFrame) -> DataFrame:
+    """Add ``text`` to rows that have the ``doc_id`` and `text_hash` of a document."""
+    key = F.struct("doc_id", "text_hash").alias("_document")
+    texts = docs.select("doc_id", text_hash(), "text").select(key, "text")
+    wanted = look_up(texts, chosen.select(key), ["_document"], "left_semi").dropDuplicates(["_document"])
+    return look_up(chosen.select(key, "*"), wanted, ["_document"]).drop("_document")
+
+
 def training_sample(rows: DataFrame, size: int) -> list[Row]:
     """At most ``size`` rows, chosen by their hash, so that partitioning does not affect the choice.
 
