@@ -35,6 +35,8 @@ STREAM_JOBS = {
     )
 }
 
+DATABASES = ("activity", "cms", "changes", "products", "links")
+
 
 def find_queries() -> dict[str, Callable[..., DataFrame]]:
     """The functions in `tallydesk.plans` that can be called as ``query(spark, data_dir)``."""
@@ -66,8 +68,10 @@ def build_parser() -> argparse.ArgumentParser:
     )
     shared.add_argument("--activity", help="output folder of the activity load, to read only the days needed")
     shared.add_argument("--cms-suffix", default="", help="ending of the names of archived CMS tables to read")
-    for source in ("changes", "products"):
-        shared.add_argument(f"--{source}-database", type=_database, help="read by the change report; as for fetch")
+    shared.add_argument("--cms", help="output folder in which the CMS was landed in buckets")
+    shared.add_argument("--responses", help="output folder of the archive of responses, for lookups by id")
+    for source in DATABASES:
+        shared.add_argument(f"--{source}-database", type=_database, help="read afresh instead of files; as for fetch")
     shared.add_argument("--base-url", default=DEFAULTS.base_url)
     shared.add_argument("--time-zone", default=DEFAULTS.time_zone)
     shared.add_argument("--click-sheets", action="store_true", help="also write wide CSV sheets in the morning run")
@@ -122,8 +126,9 @@ def settings_from(arguments: argparse.Namespace) -> Settings:
         output_dir=arguments.output,
         activity_dir=arguments.activity,
         cms_suffix=arguments.cms_suffix,
-        changes_database=arguments.changes_database,
-        products_database=arguments.products_database,
+        cms_dir=arguments.cms,
+        responses_dir=arguments.responses,
+        **{f"{source}_database": getattr(arguments, f"{source}_database") for source in DATABASES},
     )
 
 
@@ -142,6 +147,8 @@ def _read_as(kind: Any, text: str) -> Any:
     if get_origin(kind) in (tuple, Sequence):
         return tuple(_read_as(get_args(kind)[0], part) for part in text.split(","))
     kind, *_ = get_args(kind) or [kind]
+    if kind is bool:
+        return bool(json.loads(text.lower()))
     return kind.fromisoformat(text) if issubclass(kind, date) else kind(text)
 
 

@@ -6,6 +6,7 @@ not depend on the zone of the session or the machine, not even in a daylight-sav
 
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, time, timedelta
+from itertools import pairwise
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column
@@ -31,6 +32,13 @@ class Period:
     def contains(self, day: str) -> Column:
         return (F.col(day) >= self.start) & (F.col(day) < self.end)
 
+    def split(self, parts: int) -> list["Period"]:
+        """At most ``parts`` periods of about equal length that make up this one, and at least one."""
+        length = (self.end - self.start).days
+        parts = max(1, min(parts, length))
+        borders = [self.start + timedelta(days=length * part // parts) for part in range(parts + 1)]
+        return [Period(start, end) for start, end in pairwise(borders)]
+
 
 def month_to_date(as_of: date) -> Period:
     """The finished days of the month of ``as_of``. On the first of a month there are none."""

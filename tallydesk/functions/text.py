@@ -1,5 +1,7 @@
 """Cleaning, normalising and joining text."""
 
+from collections.abc import Iterable, Iterator
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -42,3 +44,13 @@ def sorted_names(name: Column | str, separator: str) -> Column:
 def yes_or_no(condition: Column) -> Column:
     """``'yes'`` where the condition is true, ``'no'`` where it is false or unknown."""
     return F.when(condition, "yes").otherwise("no")
+
+
+def distinct_names(names: Iterable[str], taken: Iterable[str] = ()) -> Iterator[str]:
+    """Column names, each with as many underscores added as set it apart from those before. Spark ignores case."""
+    used = {name.lower() for name in taken}
+    for name in names:
+        while name.lower() in used:
+            name += "_"
+        used.add(name.lower())
+        yield name

@@ -26,8 +26,13 @@ class Settings:
         activity_dir: The output folder of the activity load. With one, reports on periods read
             only their own days from it, instead of scanning the input table.
         cms_suffix: What follows the names of the CMS tables, to read an archived state of them.
-        changes_database: Where the change report reads new changes, instead of the input table.
-        products_database: Where it reads the product master list, likewise.
+        cms_dir: The output folder in which the CMS was landed in buckets, to build listings from that.
+        responses_dir: The output folder of the archive of insurers' responses, to look them up there.
+        activity_database: Where the activity is read, instead of any files. It totals the clicks itself.
+        cms_database: Where the listings read the CMS and the product table of each type, likewise.
+        changes_database: Where the change report reads new changes, likewise.
+        products_database: Where it reads the products that they concern.
+        links_database: Where its monetised edition reads the paid links and their versions.
     """
 
     as_of: date = date(2024, 4, 24)
@@ -40,8 +45,13 @@ class Settings:
     output_dir: str | None = None
     activity_dir: str | None = None
     cms_suffix: str = ""
+    cms_dir: str | None = None
+    responses_dir: str | None = None
+    activity_database: Database | None = None
+    cms_database: Database | None = None
     changes_database: Database | None = None
     products_database: Database | None = None
+    links_database: Database | None = None
 
     @property
     def host(self) -> str:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallydesk.functions.dates import Period
 from tallydesk.session import run_together
 from tallydesk.settings import Settings
+from tallydesk.sources.database import read_input_table, within
 from tallydesk.sources.run_log import RunLog
 from tallydesk.sources.sliced_table import SlicedTable
 from tallydesk.sources.tables import check_schema, read_table
@@ -43,7 +44,9 @@ class ActivityStore:
 
 
 def read_activity(spark: SparkSession, data_dir: str, settings: Settings, period: Period = ALL_DAYS) -> DataFrame:
-    """At least the activity of a period: its stored days if ``settings.activity_dir`` is set, else the input table."""
+    """At least the activity of a period: from the database or the stored days of the settings, else the input table."""
+    if settings.activity_database:
+        return read_input_table(spark, settings.activity_database, "activity", None, within("activity_date", period))
     if settings.activity_dir:
         return ActivityStore(spark, settings.activity_dir).read_days(period)
     return read_table(spark, data_dir, "activity")

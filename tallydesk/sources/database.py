@@ -1,6 +1,6 @@
 """Parallel reads from a relational database."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
 
@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallydesk.functions.dates import Period
 from tallydesk.sources.tables import SCHEMAS, table_path
 
 
@@ -19,11 +20,14 @@ class Database:
         url: The JDBC URL.
         options: Further options of Spark's JDBC source, such as ``user`` and ``password``.
         connections: How many connections a read may use at once.
+        spelling: SQL, with ``{}`` for a text column, that tells apart texts which the database takes for
+            equal. It is needed for totals, and is known for the common kinds of database.
     """
 
     url: str = field(repr=False)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
+    spelling: str | None = None
 
 
 def later_than(column: str, moment: datetime) -> str:
@@ -31,8 +35,23 @@ def later_than(column: str, moment: datetime) -> str:
     return f"{column} > {{ts '{moment.isoformat(sep=' ')}'}}"
 
 
+def within(column: str, period: Period) -> str:
+    """The condition that a date lies in a period, likewise."""
+    return f"{column} >= {{d '{period.start.isoformat()}'}} AND {column} < {{d '{period.end.isoformat()}'}}"
+
+
+def read_query(spark: SparkSession, database: Database, statement: str) -> DataFrame:
+    """The result of a statement, over a single connection."""
+    return _reader(spark, database, f"({statement}) answer").load()
+
+
 def read_database_table(
-    spark: SparkSession, database: Database, table: str, condition: str = "1 = 1", split_on: str = "id"
+    spark: SparkSession,
+    database: Database,
+    table: str,
+    condition: str = "1 = 1",
+    split_on: str = "id",
+    columns: Sequence[str] = ("*",),
 ) -> DataFrame:
     """Read the rows that meet a condition, one range of the integer column ``split_on`` per connection.
 
@@ -41,28 +60,35 @@ def read_database_table(
     returned in lower case, and times as the clock times that the database holds.
     """
     matching = f"FROM {table} WHERE {condition}"
-    extent = f"(SELECT MIN({split_on}) AS lowest, MAX({split_on}) AS highest {matching}) extent"
-    lowest, highest = _reader(spark, database, extent).load().first()
+    extent = f"SELECT MIN({split_on}) AS lowest, MAX({split_on}) AS highest {matching}"
+    lowest, highest = read_query(spark, database, extent).first()
 
-    columns = dict(_reader(spark, database, table).load().dtypes)
-    times = [name for name, kind in columns.items() if kind.startswith("timestamp")]
-    fetched = ", ".join(_as_clock_text(name) if name in times else name for name in columns)
+    types = dict(read_query(spark, database, f"SELECT {', '.join(columns)} FROM {table}").dtypes)
+    times = [name for name, kind in types.items() if kind.startswith("timestamp")]
+    fetched = ", ".join(_as_clock_text(name) if name in times else name for name in types)
     reader = _reader(spark, database, f"(SELECT {fetched} {matching}) matching")
     if lowest is not None:
         reader = reader.options(
             partitionColumn=split_on, lowerBound=lowest, upperBound=highest, numPartitions=database.connections
         )
-    values = [(_from_clock_text(name) if name in times else F.col(name)).alias(name.lower()) for name in columns]
+    values = [(_from_clock_text(name) if name in times else F.col(name)).alias(name.lower()) for name in types]
     return reader.load().select(*values)
 
 
+def read_declared(
+    spark: SparkSession, database: Database, table: str, schema: str, condition: str = "1 = 1"
+) -> DataFrame:
+    """`read_database_table` for just the columns of a schema, with its types, split on the first."""
+    fields = StructType.fromDDL(schema)
+    rows = read_database_table(spark, database, table, condition, fields.names[0], fields.names)
+    return rows.select(*[F.col(column.name).cast(column.dataType) for column in fields])
+
+
 def read_input_table(
     spark: SparkSession, database: Database, table: str, source: str | None = None, condition: str = "1 = 1"
 ) -> DataFrame:
     """Read an input table, with its declared schema, from the database table or view ``source`` or of that name."""
-    schema = StructType.fromDDL(SCHEMAS[table])
-    rows = read_database_table(spark, database, source or table, condition, split_on=schema.names[0])
-    return rows.select(*[F.col(column.name).cast(column.dataType) for column in schema])
+    return read_declared(spark, database, source or table, SCHEMAS[table], condition)
 
 
 def copy_table(spark: SparkSession, database: Database, source: str, data_dir: str, table: str) -> None:

@@ -82,10 +82,10 @@ def check_schema(rows: DataFrame, table: str) -> None:
         raise SchemaError(f"{table}: {'; '.join(problems)}")
 
 
-def check_tables(spark: SparkSession, data_dir: str, *tables: str) -> None:
+def check_tables(spark: SparkSession, data_dir: str, *tables: str, suffix: str = "") -> None:
     """Check stored tables before a job writes anything; `read_table` shows a missing column as nulls."""
     for table in tables:
-        check_schema(spark.read.parquet(table_path(data_dir, table)), table)
+        check_schema(spark.read.parquet(table_path(data_dir, table + suffix)), table)
 
 
 def loaded_by(rows: DataFrame, moment: datetime) -> DataFrame:

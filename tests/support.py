@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallydesk.plans.listings.cms import CMS_TABLES
+from tallydesk.sources.database import Database
 from tallydesk.sources.tables import SCHEMAS, table_path
 
 EARLIER = "_earlier"
@@ -59,16 +60,37 @@ def _arrow_table(schema: str, rows: Iterable[tuple | dict]) -> pa.Table:
     return pa.Table.from_pylist(records, fields)
 
 
-def embedded_database(rows: DataFrame, name: str) -> str:
-    """The JDBC URL of a database in this process's memory that holds the rows as a table."""
+def embedded_database(rows: DataFrame, name: str, url: str | None = None) -> str:
+    """The JDBC URL of a database in this process's memory, by default a new one, that holds the rows as a table."""
     rows.sparkSession._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-    url = f"jdbc:derby:memory:{uuid4().hex};create=true"
+    url = url or f"jdbc:derby:memory:{uuid4().hex};create=true"
     instants = {time: F.concat(time, F.lit("Z")).cast("timestamp") for time, kind in rows.dtypes if "timestamp" in kind}
     with machine_zone(rows.sparkSession, "UTC"):
         rows.withColumns(instants).toDF(*map(str.upper, rows.columns)).write.jdbc(url, name)
     return url
 
 
+def database_of(**tables: DataFrame) -> Database:
+    """An `embedded_database` whose text can be compared and grouped, which that of Spark's own tables cannot."""
+    url = None
+    for name, rows in tables.items():
+        url = embedded_database(rows, "incoming", url)
+        texts = {column: f"CAST({column} AS VARCHAR(32672))" for column, kind in rows.dtypes if kind == "string"}
+        columns = ", ".join(f"{texts.get(column, column)} AS {column}" for column in rows.columns)
+        create = f"CREATE TABLE {name} AS SELECT {columns} FROM incoming WITH NO DATA"
+        execute(rows.sparkSession, url, create, f"INSERT INTO {name} SELECT * FROM incoming", "DROP TABLE incoming")
+    return Database(url, connections=3)
+
+
+def execute(spark: SparkSession, url: str, *statements: str) -> None:
+    connection = spark._jvm.java.sql.DriverManager.getConnection(url)
+    try:
+        for statement in statements:
+            connection.createStatement().execute(statement)
+    finally:
+        connection.close()
+
+
 @contextmanager
 def machine_zone(spark: SparkSession, zone: str) -> Iterator[None]:
     """Put the JVM into another time zone for the length of a block."""
