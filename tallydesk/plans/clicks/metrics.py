@@ -7,7 +7,9 @@ from tallydesk.functions.dates import Period, month_label, month_start, month_to
 from tallydesk.functions.text import provider_key
 from tallydesk.operators.merging import aggregate_by
 from tallydesk.settings import DEFAULTS, Settings
-from tallydesk.sources.activity import read_activity
+from tallydesk.sources.activity import ALL_DAYS, read_activity
+from tallydesk.sources.database import Database
+from tallydesk.sources.database_totals import read_daily_totals
 from tallydesk.sources.folders import output_folder
 from tallydesk.sources.sliced_table import SlicedTable
 
@@ -53,6 +55,30 @@ def daily_metrics(activity: DataFrame, period: Period | None = None) -> DataFram
     return dated_clicks(activity, period).groupBy(*DAILY_KEY).agg(*totals())
 
 
+def totals_in_database(spark: SparkSession, database: Database, period: Period | None = None) -> DataFrame:
+    """All that an activity database sends for a click report: the measures per day and spelling of a product."""
+    measures = {
+        "clicks": "COUNT(*)",
+        "apps": "SUM(CAST(converted AS DECIMAL(19)))",
+        "spend": f"SUM(CAST(earnings_per_e2e AS {MONEY}))",
+    }
+    names, is_click = ["source", "provider_name", "product_type", "product_name"], f"source = '{CLICK_SOURCE}'"
+    return read_daily_totals(spark, database, "activity", "activity_date", names, measures, period, is_click)
+
+
+def read_daily_metrics(
+    spark: SparkSession, data_dir: str, settings: Settings, period: Period | None = None
+) -> DataFrame:
+    """The `daily_metrics` of a period or of all days, from wherever the settings say that the activity is.
+
+    A database leaves it to Spark to merge the spellings of a provider, since each has its own idea of lower case.
+    """
+    if not settings.activity_database:
+        return daily_metrics(read_activity(spark, data_dir, settings, period or ALL_DAYS), period)
+    sent = totals_in_database(spark, settings.activity_database, period).where(F.col("source") == CLICK_SOURCE)
+    return sent.withColumn("provider", provider_key("provider_name")).groupBy(*DAILY_KEY).agg(*totals())
+
+
 def daily_metrics_table(spark: SparkSession, folder: str) -> SlicedTable:
     return SlicedTable(spark, f"{folder}/daily_metrics", ["activity_date"])
 
@@ -106,7 +132,7 @@ def with_period_label(rows: DataFrame) -> DataFrame:
 
 def daily_product_metrics(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The whole click history reduced to one row per day and product, as the click reports use it."""
-    return daily_metrics(read_activity(spark, data_dir, settings))
+    return read_daily_metrics(spark, data_dir, settings)
 
 
 def daily_type_metrics(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -117,7 +143,7 @@ def daily_type_metrics(spark: SparkSession, data_dir: str, settings: Settings =
 def legacy_click_crosstab(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store this month's days against products for every provider, including those without a report."""
     period = month_to_date(settings.as_of)
-    crosstab = crosstab_with_margins(daily_metrics(read_activity(spark, data_dir, settings, period), period))
+    crosstab = crosstab_with_margins(read_daily_metrics(spark, data_dir, settings, period))
     table = SlicedTable(spark, f"{output_folder(spark, settings)}/click_crosstabs", ["period_label"])
     month = [(period.label,)]
     table.write_as_partitioned(crosstab.withColumn("period_label", F.lit(period.label)), replacing=month)

@@ -3,6 +3,7 @@
 import csv
 from datetime import date, datetime, timedelta
 from decimal import Decimal
+from functools import partial
 from pathlib import Path
 from unittest.mock import patch
 
@@ -114,12 +115,13 @@ def test_the_previous_month_is_closed_once_even_across_a_stop(spark, tmp_path):
     rules = accepted_rules(table(spark, "report_rules", rule("old", "type"), rule("new", "type")))
     first_rules, activity = rules.where("report_id = 'old'"), table(spark, "activity", *FEBRUARY)
     with patch.object(store.summary, "write", side_effect=Stop), pytest.raises(Stop):
-        run_click_job(store, activity, first_rules, MARCH_1)
-    run_click_job(store, activity, first_rules, MARCH_1)
+        run_click_job(store, partial(metrics.daily_metrics, activity), first_rules, MARCH_1)
+    run_click_job(store, partial(metrics.daily_metrics, activity), first_rules, MARCH_1)
 
     march_2 = date(2024, 3, 2)
     for _ in range(2):
-        run_click_job(store, table(spark, "activity", *FEBRUARY, *clicks(FEB_3), *clicks(MARCH_1)), rules, march_2)
+        later = table(spark, "activity", *FEBRUARY, *clicks(FEB_3), *clicks(MARCH_1))
+        run_click_job(store, partial(metrics.daily_metrics, later), rules, march_2)
     assert rows_of(store.ledger.read()) == [
         ("All", "February 2024", MARCH_1, 7),
         ("All", "March 2024", march_2, 1),
