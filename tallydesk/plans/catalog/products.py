@@ -9,7 +9,10 @@ from tallydesk.functions.product_types import BASE_TYPES, LISTABLE_TYPES, PRODUC
 from tallydesk.functions.text import slug
 from tallydesk.functions.urls import deep_product_url, provider_page_url
 from tallydesk.settings import DEFAULTS, Settings
+from tallydesk.sources.database import read_input_table
+from tallydesk.sources.folders import output_folder
 from tallydesk.sources.sliced_table import SlicedTable
+from tallydesk.sources.snapshots import DatedSnapshots
 from tallydesk.sources.tables import read_table
 
 TYPE_TABLE_SCHEMA = "product_id bigint, product_name string, provider_id bigint, product_group_id bigint"
@@ -62,6 +65,22 @@ def publish_catalog(spark: SparkSession, path_template: str, folder: str) -> Dat
     return catalog.read()
 
 
+def master_lists(spark: SparkSession, folder: str) -> DatedSnapshots:
+    """The states of the `master_list` that were published under an output folder."""
+    return DatedSnapshots(spark, f"{folder}/master_list")
+
+
+def master_list_release(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Publish the product master list as it is now, for the next batch of a running change stream to pick up."""
+    if settings.products_database:
+        products = read_input_table(spark, settings.products_database, "products")
+    else:
+        products = read_table(spark, data_dir, "products")
+    store = master_lists(spark, output_folder(spark, settings))
+    store.publish(master_list(products), settings.as_of)
+    return store.snapshot(settings.as_of)
+
+
 def product_page_urls(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Where the site presents each product's provider."""
     products = master_list(read_table(spark, data_dir, "products")).withColumn("provider_slug", slug("provider"))

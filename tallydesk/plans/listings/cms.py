@@ -53,6 +53,11 @@ class Cms:
     def visible_components(self) -> DataFrame:
         return self.components.where("hidden = 0").select(F.col("id").alias("component_id"))
 
+    def visible_references(self) -> DataFrame:
+        """The `id_rows` of visible components, once for each ``product_type`` that their component names."""
+        visible_types = component_types(self.entities).join(self.visible_components(), "component_id", "left_semi")
+        return look_up(id_rows(self.entities), visible_types, ["component_id"])
+
 
 def with_freshness(pages: DataFrame, as_of: date) -> DataFrame:
     """Pages, keyed by ``page_id``, with their last update, age, recency score and the day they turn stale.

@@ -1,5 +1,6 @@
 """The page listings: which published pages visibly show which products."""
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,20 +9,14 @@ from pyspark.sql import functions as F
 from tallydesk.functions.dates import run_stamp
 from tallydesk.functions.product_types import LISTABLE_TYPES
 from tallydesk.operators.joins import look_up
-from tallydesk.plans.listings.cms import (
-    RECENT,
-    Cms,
-    component_types,
-    id_rows,
-    published_pages,
-    with_credits,
-    with_product,
-)
+from tallydesk.plans.listings.cms import RECENT, Cms, published_pages, with_credits, with_product
+from tallydesk.plans.listings.database import fetch_cms, fetch_named_products
+from tallydesk.plans.listings.landed import LandedCms
 from tallydesk.settings import DEFAULTS, Settings
 from tallydesk.sources.folders import output_folder
 from tallydesk.sources.journal import Journal
-from tallydesk.sources.run_log import RunLog
 from tallydesk.sources.sliced_table import SlicedTable
+from tallydesk.sources.snapshots import DatedSnapshots
 from tallydesk.sources.tables import read_table
 
 LISTING_COLUMNS = [
@@ -38,36 +33,19 @@ LISTING_COLUMNS = [
 ]
 
 
-class ListingStore:
-    """What the listings job writes under one output folder.
+class ListingStore(DatedSnapshots):
+    """Each day's listings under one output folder. The change report reads the latest that were published.
 
     Attributes:
-        by_type: The listings in reading order, one slice per listable type.
-        snapshots: The listings of all types, per day. The change report reads the last one.
+        by_type: The latest listings in reading order, one slice per listable type.
         refreshes: When the listings were refreshed.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, f"{folder}/listings_snapshots")
         self.by_type = SlicedTable(spark, f"{folder}/listings", ["product_type"])
-        self.snapshots = RunLog(spark, f"{folder}/listings_snapshots", "snapshot_day")
         self.refreshes = Journal(spark, f"{folder}/listings_refreshes")
 
-    def keep(self, listings: DataFrame, day: date) -> None:
-        """Store a day's snapshot, in place of an earlier one of that day."""
-        self.snapshots.append(day.isoformat(), listings)
-
-    def days(self) -> list[date]:
-        return sorted(map(date.fromisoformat, self.snapshots.runs()))
-
-    def snapshot(self, day: date) -> DataFrame:
-        if not self.snapshots.has(day.isoformat()):
-            raise FileNotFoundError(f"There is no snapshot of the listings of {day}")
-        return self.snapshots.read_run(day.isoformat())
-
-    def latest(self) -> DataFrame:
-        """The snapshot that was stored last."""
-        return self.snapshots.read_run(self.snapshots.last_run())
-
 
 def shown_on(pages: DataFrame, cms: Cms, products: DataFrame) -> DataFrame:
     """Each of the pages with every product that its visible components name, for all types at once.
@@ -75,10 +53,8 @@ def shown_on(pages: DataFrame, cms: Cms, products: DataFrame) -> DataFrame:
     An id that leads to no product stays, with null product columns, so that editors can find it.
     A product listed under an alias keeps that alias as its type.
     """
-    visible_types = component_types(cms.entities).join(cms.visible_components(), "component_id", "left_semi")
-    named = look_up(id_rows(cms.entities), visible_types, ["component_id"])
     # Repeats go while the rows are narrow, before authors multiply them and names widen them.
-    references = named.select("page_id", "product_type", "wanted_id").distinct()
+    references = cms.visible_references().select("page_id", "product_type", "wanted_id").distinct()
     return look_up(with_product(references, products), pages, ["page_id"])
 
 
@@ -100,27 +76,60 @@ def write_by_type(table: SlicedTable, listings: DataFrame) -> None:
 
 
 def publish_listings(store: ListingStore, listings: DataFrame, day: date, refreshed_at: str) -> None:
-    store.keep(listings, day)
+    """Store a day's listings. Editors and the change report get them unless a later day's have been published."""
+    store.publish(listings, day)
     write_by_type(store.by_type, store.latest())
     store.refreshes.append({"refreshed_at": refreshed_at})
 
 
+def listing_sources(spark: SparkSession, data_dir: str, settings: Settings) -> tuple[Cms, DataFrame]:
+    """The CMS and the products: from the database or the landed CMS of the settings, else the input tables."""
+    if settings.cms_database:
+        return fetch_cms(spark, settings.cms_database), fetch_named_products(spark, settings.cms_database)
+    if settings.cms_dir:
+        return LandedCms(spark, settings.cms_dir).read(), read_table(spark, data_dir, "products")
+    return Cms.read(spark, data_dir, settings.cms_suffix), read_table(spark, data_dir, "products")
+
+
 def current_listings(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    """The listings as the input tables give them now, without storing them."""
-    products = read_table(spark, data_dir, "products")
-    return page_listings(Cms.read(spark, data_dir, settings.cms_suffix), products, settings.as_of, settings.base_url)
+    """The listings as their sources give them now, without storing them."""
+    return page_listings(*listing_sources(spark, data_dir, settings), settings.as_of, settings.base_url)
 
 
 def current_placements(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
     """A cheaper form of `current_listings` that only says where products are: no credits, and rows may repeat."""
-    cms, products = Cms.read(spark, data_dir, settings.cms_suffix), read_table(spark, data_dir, "products")
+    cms, products = listing_sources(spark, data_dir, settings)
     shown = shown_on(published_pages(cms, settings.as_of, settings.base_url), cms, products)
     return shown.select(*[name for name in LISTING_COLUMNS if name in shown.columns])
 
 
-def page_listings_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Store where on the site each product is shown, for editors and for the change report."""
+def run_listings_job(spark: SparkSession, data_dir: str, settings: Settings) -> ListingStore:
+    """Publish the reporting day's listings in the output folder."""
     store = ListingStore(spark, output_folder(spark, settings))
     stamp = run_stamp(settings.run_time, settings.time_zone)
     publish_listings(store, current_listings(spark, data_dir, settings), settings.as_of, stamp)
-    return store.by_type.read()
+    return store
+
+
+def page_listings_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Store where on the site each product is shown, for editors and for the change report."""
+    store = run_listings_job(spark, data_dir, settings)
+    return store.by_type.read() if store.latest_day() == settings.as_of else store.snapshot(settings.as_of)
+
+
+def database_page_listings(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Run the listings job straight from the CMS database; return the latest snapshot with its day."""
+    if not settings.cms_database:
+        raise ValueError("These listings need the connection settings of the CMS database")
+    store = run_listings_job(spark, data_dir, settings)
+    return store.latest().select(F.lit(store.latest_day()).alias("as_of"), *LISTING_COLUMNS)
+
+
+def bucketed_page_listings(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, buckets: int | None = None
+) -> DataFrame:
+    """Land the CMS in buckets of components, and publish the listings from it without shuffling its entities again."""
+    folder = output_folder(spark, settings)
+    LandedCms(spark, folder).land(Cms.read(spark, data_dir, settings.cms_suffix), buckets)
+    from_buckets = replace(settings, output_dir=folder, cms_dir=folder, cms_database=None)
+    return page_listings_report(spark, data_dir, from_buckets)

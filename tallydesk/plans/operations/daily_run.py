@@ -8,22 +8,23 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallydesk.functions.dates import Period, clock_literal, month_to_date, previous_month, run_stamp
+from tallydesk.functions.dates import clock_literal, month_to_date, run_stamp
 from tallydesk.plans.changes.report import open_change_report, run_change_report, run_id
-from tallydesk.plans.clicks.daily_job import run_click_job
+from tallydesk.plans.clicks.daily_job import publish_click_reports
 from tallydesk.plans.clicks.rules import report_ids
 from tallydesk.plans.clicks.store import ClickStore
 from tallydesk.plans.listings.cms import CMS_TABLES, RECENT
 from tallydesk.plans.listings.csv_snapshot import CsvSnapshot, restore_listings
-from tallydesk.plans.listings.report import page_listings_report
+from tallydesk.plans.listings.report import run_listings_job
 from tallydesk.settings import DEFAULTS, Settings
-from tallydesk.sources.activity import read_activity
 from tallydesk.sources.folders import materialize, output_folder
 from tallydesk.sources.journal import Journal
-from tallydesk.sources.tables import check_tables, read_table
+from tallydesk.sources.tables import check_tables
 
 # What a job stored, as read back, by the name of the output.
 Outputs = dict[str, DataFrame]
+# The input tables that a job reads from the data folder, each with what follows its name there.
+InputFiles = Iterator[tuple[str, str]]
 
 # On an old snapshot the cursor would move past changes to newly listed products for good.
 _NEEDS_LISTINGS = "The change job needs the snapshot of a successful listings job"
@@ -52,18 +53,16 @@ class JobStatus:
 
 def _clicks(spark: SparkSession, data_dir: str, settings: Settings) -> Outputs:
     store = ClickStore(spark, settings.output_dir)
-    rules = store.vet_rules(read_table(spark, data_dir, "report_rules"))
+    rules = publish_click_reports(store, spark, data_dir, settings)
     period = month_to_date(settings.as_of)
-    activity = read_activity(spark, data_dir, settings, Period(previous_month(period.start).start, period.end))
-    run_click_job(store, activity, rules, settings.as_of, settings.click_sheets)
     reports = store.read_reports(period, report_ids(rules))
     return {"provider_click_report": reports, "click_summary_report": store.read_summary(period)}
 
 
 def _listings(spark: SparkSession, data_dir: str, settings: Settings) -> Outputs:
-    listings = page_listings_report(spark, data_dir, settings)
-    CsvSnapshot.of_listings(spark, settings.output_dir).replace(listings)
-    return {"page_listings_report": listings}
+    store = run_listings_job(spark, data_dir, settings)
+    CsvSnapshot.of_listings(spark, settings.output_dir).replace(store.by_type.read())
+    return {"page_listings_report": store.snapshot(settings.as_of)}
 
 
 def _changes(spark: SparkSession, data_dir: str, settings: Settings) -> Outputs:
@@ -84,17 +83,39 @@ def _changes_from_csv(spark: SparkSession, data_dir: str, settings: Settings) ->
     return {"listings": listings, "pages": logged.worklist, "details": logs.details.read_run(run_id(settings.run_time))}
 
 
+def _click_files(settings: Settings) -> InputFiles:
+    if not (settings.activity_database or settings.activity_dir):
+        yield "activity", ""
+    yield "report_rules", ""
+
+
+def _listing_files(settings: Settings) -> InputFiles:
+    if not (settings.cms_database or settings.cms_dir):
+        yield from ((table, "" if table == "cms_names" else settings.cms_suffix) for table in CMS_TABLES)
+    if not settings.cms_database:
+        yield "products", ""
+
+
+def _change_files(settings: Settings) -> InputFiles:
+    if not settings.changes_database:
+        yield "field_changes", ""
+    if not settings.products_database:
+        yield "products", ""
+
+
 @dataclass(frozen=True)
 class Job:
+    """A job, and the files to check before it. Other sources fail the read itself if they lack a column."""
+
     name: str
-    inputs: tuple[str, ...]
+    input_files: Callable[[Settings], InputFiles]
     run: Callable[[SparkSession, str, Settings], Outputs]
 
 
 JOBS = (
-    Job("clicks", ("activity", "report_rules"), _clicks),
-    Job("listings", (*CMS_TABLES, "products"), _listings),
-    Job("changes", ("field_changes", "products"), _changes),
+    Job("clicks", _click_files, _clicks),
+    Job("listings", _listing_files, _listings),
+    Job("changes", _change_files, _changes),
 )
 HANDOVER_JOBS = (JOBS[1], replace(JOBS[2], run=_changes_from_csv))
 
@@ -116,12 +137,12 @@ def run_jobs(spark: SparkSession, data_dir: str, settings: Settings, jobs: Seque
     together, and can simply be started again.
     """
     stamp = run_stamp(settings.run_time, settings.time_zone)
-    in_database = {"field_changes"} if settings.changes_database else set()
     outputs, failures = {}, []
     for job in jobs:
         try:
             with JobStatus(spark, settings.output_dir, job.name).recording(stamp):
-                check_tables(spark, data_dir, *[table for table in job.inputs if table not in in_database])
+                for table, suffix in job.input_files(settings):
+                    check_tables(spark, data_dir, table, suffix=suffix)
                 outputs[job.name] = job.run(spark, data_dir, settings)
         except Exception as error:
             error.add_note(f"in the {job.name} job")
