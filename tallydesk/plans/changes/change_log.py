@@ -42,7 +42,10 @@ def field_count_totals() -> list[Column]:
 
 
 def changed_fields(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per key, ``changed_fields`` by day and then name, a field once per change, and ``last_change_at``."""
+    """Per key, ``changed_fields`` by day and then name, a field once per change, and ``last_change_at``.
+
+    A day and field may have several rows of ``counts``.
+    """
 
     def repeated(run: Column) -> Column:
         further = F.repeat(F.concat(F.lit(", "), run["field_name"]), (run["changes"] - 1).cast("int"))

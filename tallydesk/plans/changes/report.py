@@ -5,18 +5,22 @@ from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallydesk.functions.dates import second_text
 from tallydesk.functions.product_types import PRODUCT_KEY
 from tallydesk.operators.joins import look_up
-from tallydesk.plans.catalog.monetised import monetised_keys
+from tallydesk.plans.catalog.monetised import LOOKBACK_DAYS, monetised_keys
 from tallydesk.plans.catalog.products import master_list
 from tallydesk.plans.changes.change_log import as_extract, changed_fields, committed_changes, field_counts
 from tallydesk.plans.changes.logs import ChangeLogs
+from tallydesk.plans.changes.sources import read_changes, read_links, read_products
 from tallydesk.plans.changes.worklist import (
     BY_ID,
     BY_NAME,
     EXACT_TIMES,
     MONETISED,
+    PRODUCT_NAME,
     WORKLIST_COLUMNS,
     Edition,
     details,
@@ -26,7 +30,6 @@ from tallydesk.plans.changes.worklist import (
 from tallydesk.plans.listings.csv_snapshot import CsvSnapshot, restore_listings
 from tallydesk.plans.listings.report import ListingStore, current_listings
 from tallydesk.settings import DEFAULTS, Settings
-from tallydesk.sources.database import later_than, read_input_table
 from tallydesk.sources.folders import materialize, output_folder
 from tallydesk.sources.tables import loaded_by, read_table
 
@@ -113,24 +116,22 @@ def open_change_report(
 ) -> tuple[ChangeInputs, ChangeLogs]:
     """The inputs and logs of an edition.
 
-    Changes and products come from the databases that the settings name, if any; the database then applies
-    the cursor. Listings default to the latest snapshot, made now if there is none.
+    Changes, links and products come from the databases that the settings name, if any. Those apply the cursor and
+    the link cut-off, and send only the products concerned. Listings default to the latest published snapshot, made
+    now if there is none.
     """
     if listings is None:
         store = ListingStore(spark, output_folder(spark, settings))
-        if not store.snapshots.last_run():
-            store.keep(current_listings(spark, data_dir, settings), settings.as_of)
+        if not store.latest_day():
+            store.publish(current_listings(spark, data_dir, settings), settings.as_of)
         listings = store.latest()
-    if settings.changes_database:
-        is_new = later_than("updated_at", current_cursor(spark, settings, edition))
-        changes = read_input_table(spark, settings.changes_database, "field_changes", condition=is_new)
-    else:
-        changes = read_table(spark, data_dir, "field_changes")
-    if settings.products_database:
-        products = read_input_table(spark, settings.products_database, "products")
-    else:
-        products = read_table(spark, data_dir, "products")
-    links = [read_table(spark, data_dir, table) for table in ("links", "link_versions") if edition.monetised_only]
+    cursor = current_cursor(spark, settings, edition)
+    changes = read_changes(spark, data_dir, settings, cursor)
+    wanted, links = committed_changes(changes, cursor).select(*PRODUCT_KEY).distinct(), []
+    if edition.monetised_only:
+        links = read_links(spark, data_dir, settings, cursor)
+        wanted = wanted.join(monetised_keys(*links, cursor), PRODUCT_KEY, "left_semi")
+    products = read_products(spark, data_dir, settings, wanted, monetised_at=cursor if links else None)
     return ChangeInputs(changes, products, listings, *links), open_logs(spark, settings, edition)
 
 
@@ -190,6 +191,28 @@ def database_change_report(spark: SparkSession, data_dir: str, settings: Setting
     return logs.details.read().drop("run_id", *EXACT_TIMES)
 
 
+def database_monetised_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Run the monetised change report straight from the databases; return the whole details log.
+
+    The links are looked for beside the products unless they have a database of their own. Each detail comes with
+    its run's ``link_cutoff`` and with the number of ``pages`` that the run listed for its product's name.
+    """
+    if not (settings.changes_database and settings.products_database):
+        raise ValueError("This report needs the connection settings of the changes and products databases")
+    settings = replace(settings, links_database=settings.links_database or settings.products_database)
+    inputs, logs = open_change_report(spark, data_dir, settings, MONETISED)
+    run_change_report(inputs, logs, settings, MONETISED)
+
+    cutoffs = logs.runs.read(RUN_SCHEMA).select(
+        F.translate(second_text(F.col("run_time")), " -:", "_").alias("run_id"),
+        F.date_sub(F.to_date("cursor_before"), LOOKBACK_DAYS).alias("link_cutoff"),
+    )
+    logged, entry = logs.details.read().drop(*EXACT_TIMES), ["run_id", *PRODUCT_NAME]
+    pages = logs.worklist.read().groupBy(*entry).agg(F.count("*").alias("pages"))
+    counted = look_up(logged, pages, entry).join(cutoffs, "run_id", "left")
+    return counted.select(*logged.columns, "link_cutoff", "pages").drop("run_id")
+
+
 def change_report_incremental_runs(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, run_times: Sequence[datetime] = ()
 ) -> DataFrame:

@@ -25,6 +25,7 @@ WORKLIST_COLUMNS = [
     "page_last_updated",
     "run_time",
 ]
+# Only the stream's details have the first and the last of these.
 DETAIL_COLUMNS = [
     "change_id",
     "updated_at",
@@ -40,6 +41,7 @@ DETAIL_COLUMNS = [
     "product_group_name",
     "product_id",
     "product_page_link",
+    "pages",
 ]
 # The logs also keep these unformatted, for the cursor and for later reconciling.
 EXACT_TIMES = ["changed_at", "due_at"]
