@@ -1,7 +1,7 @@
 """The reports as Structured Streaming jobs.
 
-Clicks and changes can arrive weeks late and must still count, so no watermark could ever release
-their state. Each job therefore keeps its state in its stored table and nothing in the executors: a
-micro-batch is reduced, merged into the slices it touches and recorded under its batch number. A
-batch that is replayed after a stop finds that record and adds nothing twice.
+Clicks and changes can arrive weeks late and must still count, so no job puts a watermark on their own time.
+The daily metrics and the open worklist keep running values in Spark's state store; the other jobs merge each
+micro-batch into their stored table. All record a batch under its number, so one that is replayed after a stop
+finds that record and adds nothing twice.
 """

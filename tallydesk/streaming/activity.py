@@ -1,16 +1,18 @@
 """Jobs on the stream of clicks and page views."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallydesk.functions.dates import Period, month_to_date, previous_month
 from tallydesk.operators.joins import join_null_safe
-from tallydesk.operators.merging import aggregate_by
+from tallydesk.operators.merging import aggregate_by, latest_rows
 from tallydesk.plans.clicks.metrics import (
     CLICK_SOURCE,
+    CLICKED_PRODUCT,
     DAILY_KEY,
-    MEASURES,
     daily_metrics_table,
     dated_clicks,
     merge_daily_metrics,
@@ -21,34 +23,52 @@ from tallydesk.plans.clicks.rules import report_ids
 from tallydesk.plans.clicks.store import ClickStore, report_slices
 from tallydesk.plans.listings.traffic import VIEW_COUNTS, WINDOW_DAYS, page_views, view_counts
 from tallydesk.settings import Settings
+from tallydesk.sources.keyed_table import KeyedTable
 from tallydesk.sources.sliced_table import SlicedTable, slices_of
 from tallydesk.sources.tables import read_table
-from tallydesk.streaming.job import StreamJob, batch_name
+from tallydesk.streaming.job import StatefulStreamJob, StreamJob, batch_name
 
 
-def _for_metrics(stream: DataFrame, *further: str) -> DataFrame:
-    columns = ["source", "activity_date", "provider_name", "product_type", "product_name"]
-    return stream.where(F.col("source") == CLICK_SOURCE).select(*columns, "converted", "earnings_per_e2e", *further)
+class DailyMetricsStream(StatefulStreamJob):
+    """Keeps the clicks, applications and spend per day and product up to date.
 
+    Totals are kept in the state store per one-day window of event time, and a batch writes just those that it changed.
+    A watermark on the clicks' own time would drop late ones. It is put on the week in which they are processed
+    instead: each week has totals of its own, which are final and leave the state a fortnight later, and the
+    result adds up the weeks. The state therefore stays bounded, and a click counts however late it is.
 
-class DailyMetricsStream(StreamJob):
-    """Keeps the clicks, applications and spend per day and product up to date."""
+    Args:
+        processed_at: A time that never goes back by more than a week. By default that of the micro-batch, which
+            Spark saves, so that a replay has the same.
+    """
 
     name = "daily_metrics"
     source_table = "activity"
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, processed_at: Column | None = None):
         super().__init__(spark, folder)
-        self.metrics = daily_metrics_table(spark, folder)
+        latest = partial(latest_rows, keys=[*DAILY_KEY, "processed_in"], order=["batch"])
+        self.metrics = KeyedTable(spark, f"{folder}/weekly_totals", latest)
+        self._processed_at = F.current_timestamp() if processed_at is None else processed_at
 
     def narrow(self, stream: DataFrame) -> DataFrame:
-        return _for_metrics(stream)
+        return dated_clicks(stream).withColumn("processed_in", F.date_trunc("week", self._processed_at))
+
+    def aggregate(self, narrowed: DataFrame) -> DataFrame:
+        day = F.window(F.col("activity_date").cast("timestamp_ntz"), "1 day")
+        return (
+            narrowed.withWatermark("processed_in", "8 days")
+            .groupBy("processed_in", day, *CLICKED_PRODUCT)
+            .agg(*totals())
+            .withColumn("activity_date", F.to_date("window.start"))
+            .drop("window")
+        )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        merge_daily_metrics(self.metrics, batch, load=batch_id)
+        self.metrics.upsert(batch.withColumn("batch", F.lit(batch_id)), batch_name(batch_id))
 
     def result(self) -> DataFrame:
-        return self.metrics.read().select(*DAILY_KEY, *MEASURES)
+        return self.metrics.read().groupBy(*DAILY_KEY).agg(*totals())
 
 
 class ProviderReportStream(StreamJob):
@@ -89,7 +109,9 @@ class ProviderReportStream(StreamJob):
 
     def narrow(self, stream: DataFrame) -> DataFrame:
         # Clicks after the period's end are kept too, for when the period moves on.
-        return _for_metrics(stream, "loaded_at").where(F.col("activity_date") >= self._maintained.start)
+        clicks = stream.where((F.col("source") == CLICK_SOURCE) & (F.col("activity_date") >= self._maintained.start))
+        names = ["source", "activity_date", "provider_name", "product_type", "product_name"]
+        return clicks.select(*names, "converted", "earnings_per_e2e", "loaded_at")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         merge_daily_metrics(self.metrics, batch, load=batch_id)

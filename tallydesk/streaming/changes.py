@@ -1,81 +1,118 @@
 """Jobs on the stream of product changes. They follow its offsets, so no late change is lost to a cursor."""
 
-from datetime import datetime
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
+from datetime import date, datetime
+from functools import lru_cache
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallydesk.functions.product_types import PRODUCT_KEY
 from tallydesk.operators.joins import look_up
 from tallydesk.operators.merging import latest_rows
-from tallydesk.plans.catalog.products import master_list
-from tallydesk.plans.changes.change_log import (
-    FIELD_DAY,
-    changed_fields,
-    committed_changes,
-    field_count_totals,
-    field_counts,
-)
+from tallydesk.plans.catalog.products import master_list_release, master_lists
+from tallydesk.plans.changes.change_log import FIELD_DAY, changed_fields, committed_changes
 from tallydesk.plans.changes.logs import ChangeLogs
 from tallydesk.plans.changes.worklist import (
     BY_ID,
     EXACT_TIMES,
     describe_changes,
-    listed_products,
     merge_authors,
     readable_changes,
     worklist,
 )
-from tallydesk.plans.listings.report import current_listings, on_recent_pages
+from tallydesk.plans.listings.report import ListingStore, current_listings, on_recent_pages
 from tallydesk.settings import Settings
-from tallydesk.sources.folders import materialize
+from tallydesk.sources.folders import materialize, output_folder
+from tallydesk.sources.journal import Journal
 from tallydesk.sources.keyed_table import KeyedTable
-from tallydesk.sources.tables import read_table
-from tallydesk.streaming.job import StreamJob, batch_name
+from tallydesk.sources.snapshots import DatedSnapshots
+from tallydesk.streaming.job import StatefulStreamJob, StreamJob, batch_name
+
+
+@dataclass(frozen=True)
+class _BatchInputs:
+    """The listings of a day, and the products on their recent pages, each with its number of ``pages``."""
+
+    listings_as_of: date
+    listings: DataFrame
+    products: DataFrame
 
 
 class ChangeReportStream(StreamJob):
     """Logs each batch of changes like a run of the change report: worklist, details, notification.
 
-    A batch's run time is the arrival of its last change, so a replayed batch gets the same one.
+    Every batch takes the newest published listings and products, so the job need not be restarted for them. It notes
+    their release numbers in ``pinned_inputs`` before it writes anything, and a replay takes those again. A batch's
+    run time is the arrival of its last change, so a replay has that the same too.
     """
 
     name = "change_report"
     source_table = "field_changes"
 
-    def __init__(self, spark: SparkSession, folder: str, products: DataFrame, listings: DataFrame, host: str):
+    def __init__(self, spark: SparkSession, folder: str, products: DatedSnapshots, listings: DatedSnapshots, host: str):
         super().__init__(spark, folder)
-        self.listings = materialize(on_recent_pages(listings))
-        self.products = materialize(listed_products(master_list(products), self.listings))
+        self.products = products
+        self.listings = listings
         self.product_url = BY_ID.product_url(host)
         self.logs = ChangeLogs(spark, folder)
+        self.pinned_inputs = Journal(spark, f"{folder}/pinned_inputs")
+        # Releases are rare and batches many, so the two are joined once for all batches that share them.
+        self._prepared = lru_cache(maxsize=1)(self._prepare)
 
     @classmethod
     def fixed_inputs(cls, spark: SparkSession, data_dir: str, settings: Settings) -> dict:
-        listings = current_listings(spark, data_dir, settings)
-        return {"products": read_table(spark, data_dir, "products"), "listings": listings, "host": settings.host}
+        """Follows what is published in the output folder, and first publishes what is older than the reporting day."""
+        settings = replace(settings, output_dir=output_folder(spark, settings))
+        products, listings = master_lists(spark, settings.output_dir), ListingStore(spark, settings.output_dir)
+        if (products.latest_day() or date.min) < settings.as_of:
+            master_list_release(spark, data_dir, settings)
+        if (listings.latest_day() or date.min) < settings.as_of:
+            listings.publish(current_listings(spark, data_dir, settings), settings.as_of)
+        return {"products": products, "listings": listings, "host": settings.host}
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         run, run_time = batch_name(batch_id), batch.agg(F.max("loaded_at")).first()[0] or datetime.min
         if not self.logs.details.has(run):
-            changes = committed_changes(batch)
+            changes, inputs = committed_changes(batch), self._inputs_of(run)
+            described = describe_changes(readable_changes(changes), inputs.products, run_time, self.product_url)
             self.logs.append(
                 run,
-                worklist(changes, self.products, self.listings, run_time),
-                describe_changes(readable_changes(changes), self.products, run_time, self.product_url),
+                worklist(changes, inputs.products, inputs.listings, run_time),
+                described.withColumn("listings_as_of", F.lit(inputs.listings_as_of)),
             )
         self.logs.announce(run, run_time)
 
     def result(self) -> DataFrame:
         """The details of all batches, one row per change."""
-        return self.logs.details.read().drop("run_id", "run_timestamp", *EXACT_TIMES)
+        return self.traced_details().drop("listings_as_of", "pages")
+
+    def traced_details(self) -> DataFrame:
+        """The `result`, with the day of the listings that each change met and the number of its pages in them."""
+        logged = self.logs.details.read().drop("run_id", "run_timestamp", *EXACT_TIMES)
+        return logged.select(*dict.fromkeys(["change_id", "listings_as_of", *logged.columns]))
 
+    def _inputs_of(self, run: str) -> _BatchInputs:
+        if self.pinned_inputs.latest_label() != run:
+            newest = {"products": self.products.latest_number(), "listings": self.listings.latest_number()}
+            self.pinned_inputs.append({"run_id": run, **newest}, label=run)
+        pinned = self.pinned_inputs.latest()
+        return self._prepared(pinned["products"], pinned["listings"])
 
-class OpenWorklistStream(StreamJob):
+    def _prepare(self, products_release: int, listings_release: int) -> _BatchInputs:
+        products, listings = self.products.release(products_release), self.listings.release(listings_release)
+        pages = on_recent_pages(listings.rows).select(*PRODUCT_KEY, "page_link", "page_last_updated").distinct()
+        page_counts = pages.groupBy(*PRODUCT_KEY).agg(F.count("*").alias("pages"))
+        return _BatchInputs(listings.day, listings.rows, materialize(products.rows.join(page_counts, PRODUCT_KEY)))
+
+
+class OpenWorklistStream(StatefulStreamJob):
     """Keeps one entry per changed product and recent page, and extends it as more fields change.
 
-    Beside the entries it stores the count of changes per product, day and field, from which a late
-    change gets its proper place in the list.
+    The state store holds each product's counts of changes by day and field, from which a late change gets its proper
+    place in the list. A batch reads and writes the state of its own products only.
     """
 
     name = "open_worklist"
@@ -84,7 +121,6 @@ class OpenWorklistStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, listings: DataFrame):
         super().__init__(spark, folder)
         self.pages = materialize(merge_authors(listings, PRODUCT_KEY))
-        self.counts = KeyedTable(spark, f"{folder}/field_counts", _added_up)
         self.entries = KeyedTable(spark, f"{folder}/entries", _of_last_batch)
 
     @classmethod
@@ -94,20 +130,33 @@ class OpenWorklistStream(StreamJob):
     def narrow(self, stream: DataFrame) -> DataFrame:
         return committed_changes(stream).select(*PRODUCT_KEY, "field_name", "updated_at").dropna()
 
+    def aggregate(self, narrowed: DataFrame) -> DataFrame:
+        return changed_fields(_counted_in_tasks(narrowed), PRODUCT_KEY)
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.counts.upsert(field_counts(batch), batch_name(batch_id))
-        products = batch.select(*PRODUCT_KEY).distinct()
-        entries = look_up(self.pages, changed_fields(self.counts.read(products), PRODUCT_KEY), PRODUCT_KEY)
+        entries = look_up(self.pages, batch, PRODUCT_KEY)
         # A bare row per product supersedes its old entries even if no page shows it any more.
-        delta = entries.unionByName(products, allowMissingColumns=True).withColumn("batch", F.lit(batch_id))
-        self.entries.upsert(delta, batch_name(batch_id))
+        delta = entries.unionByName(batch.select(*PRODUCT_KEY), allowMissingColumns=True)
+        self.entries.upsert(delta.withColumn("batch", F.lit(batch_id)), batch_name(batch_id))
 
     def result(self) -> DataFrame:
         return self.entries.read().where("changed_fields IS NOT NULL").drop("batch")
 
 
-def _added_up(counts: DataFrame) -> DataFrame:
-    return counts.groupBy(*PRODUCT_KEY, *FIELD_DAY).agg(*field_count_totals())
+def _counted_in_tasks(changes: DataFrame) -> DataFrame:
+    """Partial `field_counts`. A stream may aggregate only once, so this reduces a hot product before that."""
+    keys = [*PRODUCT_KEY, *FIELD_DAY]
+    ones = changes.withColumns({"change_date": F.to_date("updated_at"), "changes": F.lit(1).cast("bigint")})
+    ones = ones.select(*keys, "changes", F.col("updated_at").alias("last_change_at"))
+    names = ones.columns
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(keys, use_threads=False)
+            counts = groups.aggregate([("changes", "sum"), ("last_change_at", "max")])
+            yield from counts.select([*keys, "changes_sum", "last_change_at_max"]).rename_columns(names).to_batches()
+
+    return ones.mapInArrow(count, ones.schema)
 
 
 def _of_last_batch(entries: DataFrame) -> DataFrame:

@@ -1,15 +1,26 @@
 """What all streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
+from threading import Lock
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallydesk.settings import Settings
-from tallydesk.sources.folders import output_folder
+from tallydesk.sources.folders import output_folder, stored_meanwhile
 from tallydesk.sources.tables import check_schema
 
+# What a job with state runs with, unless the session says otherwise. State is kept on the executors' disks rather
+# than their heaps, a batch uploads only its changes to it, and no batch is run just to expire it.
+STATE_CONFIG = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
+
 
 class StreamJob(ABC):
     """Keeps stored tables up to date from a stream of one input table.
@@ -51,7 +62,7 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Resume from the saved progress: at an interval such as ``5 minutes``, or until nothing is left."""
         check_schema(stream, self.source_table)
-        writer = self.narrow(stream).writeStream.foreachBatch(self.process)
+        writer = self._writer(self.narrow(stream))
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         return writer.start(checkpointLocation=f"{self.folder}/progress")
 
@@ -60,6 +71,44 @@ class StreamJob(ABC):
         self.start(stream).awaitTermination()
         return self.result()
 
+    def _writer(self, narrowed: DataFrame) -> DataStreamWriter:
+        return narrowed.writeStream.foreachBatch(self.process)
+
+
+class StatefulStreamJob(StreamJob):
+    """A job that keeps an aggregate in Spark's state store. `process` gets the new values of a batch's keys alone.
+
+    The state is saved with the stream's progress, so it survives a stop and the loss of any executor. It has as many
+    partitions as ``spark.sql.shuffle.partitions`` gave at the very first start.
+    """
+
+    _starting: ClassVar[Lock] = Lock()
+
+    @abstractmethod
+    def aggregate(self, narrowed: DataFrame) -> DataFrame:
+        """The streaming aggregate to keep."""
+
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        """A query copies the session's settings as it starts, so `STATE_CONFIG` is set only for that moment."""
+        config = stream.sparkSession.conf
+        with self._starting:
+            unset = [key for key in STATE_CONFIG if config.get(key, None) is None]
+            try:
+                for key in unset:
+                    config.set(key, STATE_CONFIG[key])
+                return super().start(stream, every)
+            finally:
+                for key in unset:
+                    config.unset(key)
+
+    def _writer(self, narrowed: DataFrame) -> DataStreamWriter:
+        def update_then_process(batch: DataFrame, batch_id: int) -> None:
+            # Computing the batch is what updates the state, so that is done once, however often `process` reads it.
+            with stored_meanwhile(batch) as updated:
+                self.process(updated, batch_id)
+
+        return self.aggregate(narrowed).writeStream.outputMode("update").foreachBatch(update_then_process)
+
 
 def batch_name(batch_id: int) -> str:
     """A batch's name in stored tables. Names sort like the numbers."""
