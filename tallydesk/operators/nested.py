@@ -7,12 +7,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, NullType, StructType, VariantType
 
 from tallydesk.functions.json_values import is_json_object, keep_number_spelling
+from tallydesk.functions.text import distinct_names
+from tallydesk.operators.json_paths import keyed_values
+from tallydesk.operators.keyed_objects import ANY_KEY, merge_keyed_paths
+from tallydesk.sources.folders import materialize
+
+# An object with more distinct keys than this is taken for a map rather than for so many columns.
+MAX_FIELDS = 1000
 
 # Spark prints inferred objects as OBJECT<...> where a type name needs STRUCT<...>. Quoted keys are skipped.
 _UP_TO_NEXT_OBJECT = r"\G((?:(?!OBJECT<)[^`]|`[^`]*+`)*+)OBJECT<"
 
 # The keys that lead to a value.
 Path = tuple[str, ...]
+# A value that has no type yet, with its path and whether it may go without a column if it is always null.
+_Untyped = tuple[Path, Column, bool]
 
 
 def with_document(rows: DataFrame, text: str, exact_numbers: bool = False) -> DataFrame:
@@ -56,33 +65,59 @@ def explode_objects(
     return objects.withColumn(name, F.try_variant_get(name, "$", schema)) if schema else objects
 
 
-def flatten_objects(rows: DataFrame, column: str) -> DataFrame:
+def flatten_objects(rows: DataFrame, column: str, max_keys: int = MAX_FIELDS) -> DataFrame:
     """Replace a column of JSON objects with one typed column per leaf, named by its dotted path.
 
     The types come from all rows. Arrays stay whole, and a leaf of mixed types is text. A path that holds
     objects in some rows keeps their leaves, and its other values get a column under the path's own name.
+
+    Objects outside arrays that have more than ``max_keys`` distinct keys between them, such as ids, become a
+    single column ``<path>.*``: a map from each key to its value as text or JSON. Those keys enter no schema.
     """
     kept = rows.drop(column).columns
-    rows, leaves = _typed_leaves(rows, F.col(column))
-    taken, named = {name.lower() for name in kept}, []
-    for keys in sorted(leaves):
-        name = ".".join(keys)
-        while name.lower() in taken:
-            name += "_"
-        taken.add(name.lower())
-        named.append(leaves[keys].alias(name))
-    return rows.select(*kept, *named)
-
-
-def _typed_leaves(rows: DataFrame, objects: Column) -> tuple[DataFrame, dict[Path, Column]]:
+    maps, untyped = _without_maps(F.col(column), _paths_up_to_maps(rows, column, max_keys))
+    rows, leaves = _typed_leaves(rows, untyped)
+    values = dict(sorted((leaves | maps).items()))
+    names = distinct_names(map(".".join, values), kept)
+    return rows.select(*kept, *[value.alias(name) for value, name in zip(values.values(), names)])
+
+
+def _paths_up_to_maps(rows: DataFrame, column: str, max_keys: int) -> list[list[str | None]]:
+    """The path of every column to come. That of a map ends in None."""
+    leaves = keyed_values(rows.select(F.to_json(column).alias("text")), "text")
+    merged = merge_keyed_paths(materialize(leaves.select("keys").distinct()), max_keys)
+    first_map = F.array_position(F.transform("path", lambda key: key.isNull()), True).cast("int")
+    path = F.when(first_map > 0, F.slice("path", 1, first_map)).otherwise(F.col("path"))
+    return [keys for (keys,) in merged.rows.select(path).distinct().collect()]
+
+
+def _without_maps(objects: Column, paths: list[list[str | None]]) -> tuple[dict[Path, Column], list[_Untyped]]:
+    """Take objects apart as far as it takes to get the maps out. Returns those, and all other parts."""
+    maps, untyped, pending = {}, [], [((), objects, paths)]
+    while pending:
+        keys, value, ways_on = pending.pop()
+        if [None] in ways_on:
+            maps[(*keys, ANY_KEY)] = F.try_variant_get(value, "$", "map<string, string>")
+        elif not any(None in way for way in ways_on):
+            untyped.append((keys, value, True))
+        else:
+            for key in {way[0] for way in ways_on if way}:
+                child = F.try_variant_get(value, "$", _struct_of([key], ["variant"]))[key]
+                below = [way[1:] for way in ways_on if way[:1] == [key]]
+                pending.append(((*keys, key), F.when(is_json_object(child), child), below))
+                untyped.append(((*keys, key), F.when(~is_json_object(child), child), [] not in below or len(below) > 1))
+    return maps, untyped
+
+
+def _typed_leaves(rows: DataFrame, untyped: list[_Untyped]) -> tuple[DataFrame, dict[Path, Column]]:
     """The leaves by path, and the rows with the helper columns that they refer to.
 
     Each pass splits the values of mixed type into objects and others, for the next pass to type apart.
     """
-    leaves, untyped = {}, [((), objects, True)]
+    leaves = {}
     while untyped:
         typed, mixed = {}, []
-        for (keys, value, are_objects), found in zip(untyped, _inferred_types(rows, [entry[1] for entry in untyped])):
+        for (keys, value, is_optional), found in zip(untyped, _inferred_types(rows, [entry[1] for entry in untyped])):
             if isinstance(found, StructType):
                 # Fields are reached by number, because JSON keys may differ in nothing but case.
                 name = f"_typed_{len(rows.columns) + len(typed)}"
@@ -93,7 +128,7 @@ def _typed_leaves(rows: DataFrame, objects: Column) -> tuple[DataFrame, dict[Pat
                         mixed += [(path, F.when(is_json_object(leaf) == side, leaf), side) for side in (True, False)]
                     else:
                         leaves[path] = leaf
-            elif not are_objects:
+            elif not (is_optional and isinstance(found, NullType)):
                 leaves[keys] = F.try_variant_get(value, "$", _leaf_type(found))
         rows, untyped = computed_once(rows, **typed) if typed else rows, mixed
     return rows, leaves

@@ -19,6 +19,7 @@ from tallydesk.functions.json_values import (
 )
 from tallydesk.functions.urls import url_host
 from tallydesk.operators.nested import computed_once, explode_objects, with_document
+from tallydesk.plans.quotes.archive import ResponseArchive
 from tallydesk.settings import DEFAULTS, Settings
 from tallydesk.sources.tables import on_all_cores, read_table
 
@@ -156,7 +157,10 @@ def quote_response_lookup(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, ids: tuple[int, ...] = (27, 28, 29)
 ) -> DataFrame:
     """A few responses exactly as stored, to debug an insurer's answer. Their ids are pushed to the scan."""
-    responses = read_table(spark, data_dir, "quote_responses").where(F.col("id").isin(list(ids)))
+    if settings.responses_dir:
+        responses = ResponseArchive(spark, settings.responses_dir).fetch(ids)
+    else:
+        responses = read_table(spark, data_dir, "quote_responses").where(F.col("id").isin(list(ids)))
     return responses.select(F.col("id").alias("response_id"), "request_url", RAW_TEXT)
 
 
