@@ -79,7 +79,8 @@ def safe_chunks(text: str, size: int) -> Iterator[str]:
 def encode_documents(docs: DataFrame, bpe: ByteBpe) -> DataFrame:
     """``(doc_id, ids)`` for every row, whatever its id. A null or empty text has no ids.
 
-    Other columns are ignored, and nothing is shuffled.
+    A text of any length is encoded whole, and a repeated row gets a row each time. Other columns are ignored,
+    no rows give no rows, and nothing is shuffled.
     """
 
     def encode(texts: pa.Array) -> list[pa.Array]:

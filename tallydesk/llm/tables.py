@@ -1,10 +1,11 @@
 """The corpus tables, and bounded samples of them for fitting models."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallydesk.operators.joins import look_up
-from tallydesk.sources.folders import hadoop_path
 from tallydesk.sources.tables import table_path
 
 SCHEMAS = {
@@ -14,17 +15,18 @@ SCHEMAS = {
     "benchmark": "item_id bigint, text string",
     "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
-ROW_GROUP_BYTES = 128 << 20
+# A session setting for files with fewer row groups than there are cores. Spark gives a row group to one task; with
+# this, so many tasks each decode it and keep a stripe of its rows.
+READERS_PER_SPLIT = "spark.tallydesk.readersPerSplit"
 
 
 def read_corpus(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
-    """Read a corpus table. A lone file that fits one row group, and so one task, is spread over all cores."""
+    """All rows of a corpus table, without a shuffle."""
     scan = spark.read.schema(SCHEMAS[table]).parquet(table_path(data_dir, table))
-    file_system, path = hadoop_path(spark, table_path(data_dir, table))
-    status = file_system.getFileStatus(path)
-    if status.isFile() and status.getLen() <= ROW_GROUP_BYTES:
-        return scan.repartition(spark.sparkContext.defaultParallelism, scan.columns[0])
-    return scan
+    if (readers := int(spark.conf.get(READERS_PER_SPLIT, "1"))) <= 1:
+        return scan
+    stripe = F.col("_metadata.row_index") % readers
+    return reduce(DataFrame.union, [scan.where(stripe == reader) for reader in range(readers)])
 
 
 def text_hash() -> Column:

@@ -75,3 +75,18 @@ def unpacked(ids: bytes) -> list[int]:
 
 def crc_of(ids: list[int]) -> int:
     return zlib.crc32(np.array(ids, "<u4").tobytes())
+
+
+def rows_shuffled(result: DataFrame) -> int:
+    """How many rows pass through a shuffle when a result is computed."""
+    result.collect()
+    shuffled, nodes = 0, [result._jdf.queryExecution().executedPlan()]
+    for node in nodes:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            nodes.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        elif node.nodeName() == "Exchange":
+            shuffled += node.metrics().apply("shuffleRecordsWritten").value()
+        nodes += [node.children().apply(number) for number in range(node.children().size())]
+    return shuffled
