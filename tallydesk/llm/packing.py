@@ -1,5 +1,6 @@
 """Packing documents into training sequences that each hold the target mixture of sources."""
 
+import math
 from collections.abc import Iterator, Mapping
 
 import numpy as np
@@ -9,16 +10,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallydesk.llm.batches import SLICE_BYTES, byte_view, cut_bytes, expand_ranges, offsets_of, opens_run, slices
-from tallydesk.llm.round_robin import DeficitRoundRobin
+from tallydesk.llm.round_robin import slots_of, with_forks
 from tallydesk.llm.tables import read_corpus
 from tallydesk.llm.token_ids import DocumentEncoder, tokenize
+from tallydesk.operators.joins import look_up
 from tallydesk.operators.ordering import in_blocks, look_back, total
 from tallydesk.sources.folders import materialize
 
 END_ID = 0
 WINDOW = 1024
-MAX_QUEUES = 256
+MIN_PIECE = 64
 
+# The weights of a mixture are taken as whole parts of this.
+_WEIGHT_UNITS = 1 << 40
 _PIECE = "start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids binary"
 
 
@@ -27,60 +31,89 @@ def pack_documents(
     encoder: DocumentEncoder,
     window: int = WINDOW,
     mixture: Mapping[str, float] | None = None,
-    max_queues: int = MAX_QUEUES,
+    min_piece: int = MIN_PIECE,
     windows_per_round: int = 1,
 ) -> DataFrame:
     """Cut ``(doc_id, text, source)`` into pieces that fill sequences of ``window`` tokens.
 
-    Each source is a queue of its documents in hashed order, and deficit round-robin drains the queues.
-    While none is empty, every sequence is within two tokens of each source's share. The shares follow
-    ``mixture``, or else the sources' sizes, so that all last to the end. Sources that ``mixture`` does
-    not name come after those that it does. The ``max_queues`` largest sources, named ones first, have a
-    queue each and the rest share one. Every token lies in one piece, and only the last sequence is short.
+    Every source, however many there are, is a queue of its documents in hashed order, and each round of deficit
+    round-robin fills exactly one sequence. A queue sends whole multiples of ``min_piece`` tokens, which must divide
+    the window, and carries its deficit forward until that covers one. A piece is shorter only where a document
+    begins or ends. Every token lies in one piece, and only the last sequence is short.
 
-    Many sources make for short pieces. With ``windows_per_round`` set to the size of a training batch, the
-    mixture holds for each run of so many sequences instead, and pieces are up to that many times as long.
+    While no queue is empty, all sequences up to any one hold each source's share to within twice ``min_piece``
+    tokens, and so any single one to within four times; the usual error is under once. The shares follow ``mixture``,
+    or else the sources' sizes in whole ``min_piece``, so that all last to the end. The share of a source that runs
+    dry goes to those nearest in weight. Sources that ``mixture`` does not name come after those that it does, and
+    last of all come the fewer than ``min_piece`` tokens that each source has left.
+
+    With ``windows_per_round`` set to the size of a training batch, the mixture holds for each run of so many
+    sequences instead, and pieces are up to that many times as long.
 
     Returns ``doc_id``, ``source``, ``start`` and ``length`` in the document, ``doc_tokens``, ``sequence_id``,
     ``offset`` in the sequence, and ``ids`` as little-endian unsigned 32-bit integers.
 
-    Every row is packed, also with a null or repeated id. A null or empty text is the end id alone, a null
-    source is the source ``""``, other columns are ignored and no rows give no pieces. Tokens are shuffled
-    once, by document, so a large source burdens no task more than another.
+    Every row is packed whole, however long and also with a null or repeated id. Sources of equal weight go by name.
+    A null or empty text is the end id alone, a null source is the source ``""``, other columns are ignored and no
+    rows give no pieces. Tokens are shuffled once, by document, so a large source burdens no task more than another.
     """
-    if min(window, windows_per_round) < 1 or any(weight < 0 for weight in (mixture or {}).values()):
-        raise ValueError("The window and the windows per round must be positive, and no weight may be negative.")
+    if min(window, windows_per_round, min_piece) < 1 or window % min_piece:
+        raise ValueError("The window and the windows per round must be positive, and min_piece must divide the window.")
+    if not all(0 <= weight < math.inf for weight in (mixture or {}).values()):
+        raise ValueError("Every weight must be a finite number, and none may be negative.")
     texts = docs.select("doc_id", F.coalesce("source", F.lit("")).alias("source"), "text")
     tokens = materialize(tokenize(texts, encoder).withColumn("serial", F.monotonically_increasing_id()))
-    sources, sizes = _queues(tokens, mixture or {}, max_queues)
-    weights = sizes if mixture is None else [0, *(mixture.get(source, 0) for source in sources)]
-    rotation, id_type = DeficitRoundRobin(sizes, weights, window * windows_per_round), encoder.id_type
 
-    queue = F.array_position(F.lit(sources).cast("array<string>"), F.col("source")).alias("queue")
-    entries = tokens.select("serial", "n_tokens", queue, F.xxhash64("doc_id").alias("draw"))
-    queued = look_back(in_blocks(entries, ["queue"], ["draw", "serial"]), ["queue"], position=total(F.col("n_tokens")))
+    entries = tokens.select("serial", "source", "n_tokens", F.xxhash64("doc_id").alias("draw"))
+    in_queues = in_blocks(entries, ["source"], ["draw", "serial"])
+    queued = look_back(in_queues, ["source"], position=total(F.col("n_tokens"))).select("serial", "source", "position")
+    routes = look_up(queued, _queues(in_queues, mixture or {}, min_piece), ["source"]).drop("source")
     fields = StructType([*tokens.select("doc_id", "source").schema, *StructType.fromDDL(_PIECE)])
-    names = fields.names
+    names, id_type, round_slots = fields.names, encoder.id_type, window * windows_per_round // min_piece
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "ids", SLICE_BYTES):
-            yield pa.record_batch(_pieces(batch, rotation, window, id_type), names)
+            yield pa.record_batch(_pieces(batch, _packets(batch, min_piece, round_slots), window, id_type), names)
+
+    return tokens.join(routes, "serial").mapInArrow(cut, fields)
 
-    return tokens.join(queued.select("serial", "queue", "position"), "serial").mapInArrow(cut, fields)
 
+def _queues(entries: DataFrame, mixture: Mapping[str, float], packet_tokens: int) -> DataFrame:
+    """Per ``source``: its whole ``packets``, the ``forks`` of its queue, and the ``rest_place`` of its other tokens."""
+    whole = sum(mixture.values())
+    units = {source: max(1, round(weight / whole * _WEIGHT_UNITS)) for source, weight in mixture.items() if weight}
+    named = pa.table({"source": pa.array(units, pa.string()), "units": pa.array(units.values(), pa.int64())})
+    sizes = entries.groupBy("source").agg(F.sum("n_tokens").alias("size"))
+    sources = sizes.join(entries.sparkSession.createDataFrame(named), "source", "left").withColumns(
+        {"packets": F.expr(f"size div {packet_tokens}"), "rest": F.col("size") % packet_tokens}
+    )
+    by_name = in_blocks(sources, [], ["source"])
+    in_packets = (by_name.agg(F.sum("packets")).first()[0] or 0) * packet_tokens
+    rests = look_back(by_name, [], before=total(F.col("rest"))).withColumn("rest_place", in_packets + F.col("before"))
 
-def _queues(tokens: DataFrame, mixture: Mapping[str, float], max_queues: int) -> tuple[list[str], list[int]]:
-    """The sources of queues 1, 2, ... and the tokens of all queues. Queue 0 holds all other sources."""
-    by_source = tokens.groupBy("source").agg(F.sum("n_tokens").alias("size"))
-    ranked = by_source.orderBy(F.col("source").isin(list(mixture)).desc(), F.desc("size"), "source")
-    largest = dict(sorted(ranked.limit(max(max_queues, len(mixture))).collect()))
-    rest = (tokens.agg(F.sum("n_tokens")).first()[0] or 0) - sum(largest.values())
-    return list(largest), [rest, *largest.values()]
+    priority = [F.coalesce("units", "packets").alias("weight"), F.isnull("units").alias("waits")]
+    forks = with_forks(by_name.where("packets > 0").select("source", "packets", *priority)).select("source", "forks")
+    queues = rests.join(forks, "source", "left").withColumn("forks", F.coalesce("forks", F.array()))
+    return materialize(queues.select("source", "packets", "forks", "rest_place"))
 
 
-def _pieces(batch: pa.RecordBatch, rotation: DeficitRoundRobin, window: int, id_type: np.dtype) -> list[pa.Array]:
-    """The turns of some documents, joined where they touch and cut where a sequence ends."""
-    doc, start, length, place = rotation.turns(*(batch[name].to_numpy() for name in ("queue", "position", "n_tokens")))
+def _packets(batch: pa.RecordBatch, packet_tokens: int, round_slots: int) -> tuple[np.ndarray, ...]:
+    """For each part of a document in a packet: its row, its start there, its length, and its place in the output."""
+    position, n_tokens, packets, rest_place = (
+        batch[name].to_numpy() for name in ("position", "n_tokens", "packets", "rest_place")
+    )
+    first, last = position // packet_tokens, (position + n_tokens - 1) // packet_tokens
+    doc, packet = expand_ranges(first, last - first + 1)
+    start = np.maximum(packet * packet_tokens, position[doc])
+    end = np.minimum((packet + 1) * packet_tokens, (position + n_tokens)[doc])
+    place, is_whole = rest_place[doc], packet < packets[doc]
+    place[is_whole] = slots_of(batch["forks"], doc[is_whole], packet[is_whole], round_slots) * packet_tokens
+    return doc, start - position[doc], end - start, place + start % packet_tokens
+
+
+def _pieces(batch: pa.RecordBatch, packets: tuple[np.ndarray, ...], window: int, id_type: np.dtype) -> list[pa.Array]:
+    """The `_packets` of some documents, joined where they touch and cut where a sequence ends."""
+    doc, start, length, place = packets
     apart = np.flatnonzero(opens_run(doc) | opens_run(place - start))
     doc, start, length, place = doc[apart], start[apart], np.add.reduceat(length, apart), place[apart]
 

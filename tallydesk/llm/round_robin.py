@@ -1,87 +1,121 @@
-"""Deficit round-robin (Shreedhar and Varghese, 1995) over queues of tokens.
+"""Deficit round-robin (Shreedhar and Varghese, 1995) over any number of queues of equal packets.
 
-In every round each queue earns its quantum, its share of one window, sends as many whole tokens as its
-deficit counter covers and carries the rest of the counter into the next round. When a queue runs dry, the
-others share out its quantum.
+A round fills one window. In it every queue earns its quantum, its share of the window's slots, and in its turn sends
+whole packets. What it has earned and not sent is its deficit, which it carries into the next round, so a small queue
+saves up over many rounds for one packet.
 
-Tokens all cost the same, so what a queue has sent before a round is the whole part of all it has earned,
-and its deficit is the fraction. Any task can therefore take up the rotation at any round with exactly the
-deficits that the rounds before it left, without waiting for the tasks that hold those.
+If each queue rounded on its own, a round would not end where its window does. The queues are therefore halved by
+weight again and again, and at each such *fork* one side rounds what it has earned so far to the nearest packet and the
+other side takes the remaining slots. A queue bears its share of half a packet at each fork above it. Those shares
+halve on the way up, so its deficit stays below two packets, however many queues there are. When one side runs dry,
+the other takes over its slots.
+
+The deficits before any round follow from its number. A task can thus take up the rotation anywhere, with exactly
+the deficits that the earlier rounds left, and needs to know only the forks above its own documents.
 """
 
-from collections.abc import Sequence
-from fractions import Fraction
+from dataclasses import dataclass
 
 import numpy as np
-
-from tallydesk.llm.batches import expand_ranges, opens_run
-
-# Credit is counted in whole fractions of a token, so that every task computes the same.
-TOKEN = 1 << 16
-
-
-class DeficitRoundRobin:
-    """The rotation over queues of given sizes and weights. Queues of weight 0 wait until the others are empty."""
-
-    def __init__(self, sizes: Sequence[int], weights: Sequence[float], window: int) -> None:
-        # A phase is a stretch of rounds in which no queue runs dry.
-        first_rounds, credits, quanta = [0], [[0] * len(sizes)], []
-        while any(owed := [max(0, size * TOKEN - credit) for size, credit in zip(sizes, credits[-1])]):
-            shares = [Fraction(weight) if due else 0 for weight, due in zip(weights, owed)]
-            quanta.append(_share_out(window * TOKEN, shares if any(shares) else owed))
-            rounds = min(-(-due // quantum) for due, quantum in zip(owed, quanta[-1]) if quantum)
-            first_rounds.append(first_rounds[-1] + rounds)
-            credits.append([credit + rounds * quantum for credit, quantum in zip(credits[-1], quanta[-1])])
-        quanta.append([0] * len(sizes))
-
-        self._sizes = np.array(sizes, np.int64)
-        self._first_rounds = np.array(first_rounds, np.int64)
-        self._credits = np.array(credits, np.int64).T.copy()
-        self._quanta = np.array(quanta, np.int64).T.copy()
-
-    def turns(self, queue: np.ndarray, position: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Where documents go that lie at the given positions of their queues.
-
-        Returns, for every turn in which a document sends tokens: the document's index, the tokens it sent
-        before, how many it sends, and the place of the first among the tokens sent by all queues.
-        """
-        first, last = self._round_of(queue, position), self._round_of(queue, position + length - 1)
-        # A queue that earns less than a token a round skips most rounds, so it is walked by token.
-        slow = last - first + 1 > length
-        doc, step = expand_ranges(np.zeros_like(first), np.minimum(last - first + 1, length))
-        rounds = first[doc] + step
-        walked = np.flatnonzero(slow[doc])
-        rounds[walked] = self._round_of(queue[doc[walked]], position[doc[walked]] + step[walked])
-
-        queue, position = queue[doc], position[doc]
-        before, after = self._phase_of(rounds), self._phase_of(rounds + 1)
-        start = np.maximum(self._sent(queue, *before), position)
-        end = np.minimum(self._sent(queue, *after), position + length[doc])
-        place = start.copy()
-        for other in range(len(self._sizes)):
-            place += np.where(other < queue, self._sent(other, *after), self._sent(other, *before) * (other > queue))
-        sends = (end > start) & (opens_run(doc) | opens_run(rounds))
-        return doc[sends], (start - position)[sends], (end - start)[sends], place[sends]
-
-    def _phase_of(self, rounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        phase = np.searchsorted(self._first_rounds, rounds, "right") - 1
-        return phase, rounds - self._first_rounds[phase]
-
-    def _sent(self, queue: np.ndarray | int, phase: np.ndarray, rounds_in: np.ndarray) -> np.ndarray:
-        """The tokens that a queue has sent when so many rounds of a phase are over."""
-        earned = self._credits[queue, phase] + rounds_in * self._quanta[queue, phase]
-        return np.minimum(earned // TOKEN, self._sizes[queue])
-
-    def _round_of(self, queue: np.ndarray, position: np.ndarray) -> np.ndarray:
-        """The round in which a queue sends the token at a position."""
-        price = (position + 1) * TOKEN
-        phase = sum(credits[queue] < price for credits in self._credits.T) - 1
-        return self._first_rounds[phase] + (price - self._credits[queue, phase] - 1) // self._quanta[queue, phase]
-
-
-def _share_out(amount: int, weights: Sequence[Fraction | int]) -> list[int]:
-    """Whole shares in proportion to the weights; the largest takes what rounding leaves."""
-    whole = sum(weights)
-    shares = [amount * weight // whole for weight in weights]
-    shares[weights.index(max(weights))] += amount - sum(shares)
-    return shares
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallydesk.operators.joins import look_up
+from tallydesk.operators.ordering import in_blocks, look_back, total
+from tallydesk.sources.folders import materialize
+
+# Slightly over a half, so that exact halves round up whatever the last digit of a float is.
+_HALF = 0.5 + 2.0**-20
+_ENDLESS = 1 << 52
+
+
+@dataclass(frozen=True)
+class Forks:
+    """One fork above each of some packets. The lighter side has its turn first.
+
+    Attributes:
+        share: The lighter side's part of the weight.
+        light: The number of packets on the lighter side.
+        heavy: The number of packets on the other.
+        is_light: On which side the packet lies.
+    """
+
+    share: np.ndarray
+    light: np.ndarray
+    heavy: np.ndarray
+    is_light: np.ndarray
+
+    def sent_by_light(self, slots: np.ndarray) -> np.ndarray:
+        """How many of the fork's first slots go to the lighter side."""
+        return np.clip((slots * self.share + _HALF).astype(np.int64), slots - self.heavy, self.light)
+
+    def sent_by_own(self, slots: np.ndarray) -> np.ndarray:
+        by_light = self.sent_by_light(slots)
+        return np.where(self.is_light, by_light, slots - by_light)
+
+    def slots_until(self, sent: np.ndarray) -> np.ndarray:
+        """After how many slots of the fork the packet's own side has sent so many."""
+        earned = np.where(self.is_light, sent - _HALF, sent - 1 + _HALF)
+        rate = np.where(self.is_light, np.maximum(self.share, 1 / _ENDLESS), 1 - self.share)
+        others = np.where(self.is_light, self.heavy, self.light)
+        slots = np.clip(np.ceil(earned / rate), sent, sent + others).astype(np.int64)
+        slots += self.sent_by_own(slots) < sent
+        return slots - (self.sent_by_own(slots - 1) >= sent)
+
+
+def with_forks(queues: DataFrame) -> DataFrame:
+    """Add ``forks``, those above each queue from the root down.
+
+    Args:
+        queues: Rows of a distinct ``source``, its number of ``packets``, a positive integer ``weight``, and whether
+            it ``waits`` until all that do not are empty.
+    """
+    lightest_first = in_blocks(queues, ["waits"], ["weight", "source"])
+    top = (lightest_first.agg(F.sum("weight")).first()[0] or 0).bit_length()
+    # The weights are laid end to end. Two queues part at the highest bit in which their last units differ.
+    last_unit = F.col("_before") + F.col("weight") - 1 + F.shiftleft(F.col("waits").cast("bigint"), top)
+    laid = look_back(lightest_first, ["waits"], _before=total(F.col("weight")))
+    coded = materialize(laid.select(*queues.columns, last_unit.alias("code")))
+    ways = coded.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(top)))).withColumns(
+        {"fork": F.expr("code >> (bit + 1)"), "side": F.expr("(code >> bit) & 1")}
+    )
+
+    weight = F.when((F.col("bit") == top) & F.col("waits"), 0).otherwise(F.col("weight"))
+    sides = ways.groupBy("bit", "fork", "side").agg(F.sum(weight).alias("weight"), F.sum("packets").alias("packets"))
+    side = F.struct("weight", "side", "packets")
+    forks = sides.groupBy("bit", "fork").agg(F.min(side).alias("light"), F.max(side).alias("heavy"))
+    fork = F.struct(
+        "bit",
+        (F.col("light.weight") / (F.col("light.weight") + F.col("heavy.weight"))).alias("share"),
+        F.col("light.packets").alias("light"),
+        F.col("heavy.packets").alias("heavy"),
+        (F.col("side") == F.col("light.side")).alias("is_light"),
+    )
+    above = look_up(ways, forks.where("light.side != heavy.side"), ["bit", "fork"]).groupBy("source")
+    listed = above.agg(F.sort_array(F.collect_list(fork), asc=False).alias("forks"))
+    return coded.join(listed, "source", "left").select(*queues.columns, F.coalesce("forks", F.array()).alias("forks"))
+
+
+def slots_of(forks: pa.ListArray, row: np.ndarray, packet: np.ndarray, round_slots: int) -> np.ndarray:
+    """The slot, counted over all rounds, of each packet of the queue whose `with_forks` are in the given row."""
+    levels, sent = _levels(forks, row), packet + 1
+    for level in reversed(levels):
+        sent = level.slots_until(sent)
+    turn = before = (sent - 1) // round_slots * round_slots
+    after = before + round_slots
+    for level in levels:
+        after = np.minimum(after, level.light + level.heavy)
+        given, before, after = after - before, level.sent_by_own(before), level.sent_by_own(after)
+        turn = turn + np.where(level.is_light, 0, given - (after - before))
+    return turn + packet - before
+
+
+def _levels(forks: pa.ListArray, row: np.ndarray) -> list[Forks]:
+    """The forks of rows, depth by depth. Below its last, a row gets forks that give it every slot."""
+    offsets, listed = forks.offsets.to_numpy(), forks.flatten()
+    passing = {"share": 0.0, "light": 0, "heavy": _ENDLESS, "is_light": False}
+    fields = [np.append(listed.field(name).to_numpy(zero_copy_only=False), last) for name, last in passing.items()]
+    first, count = (offsets[:-1] - offsets[0])[row], np.diff(offsets)[row]
+    places = (np.where(depth < count, first + depth, -1) for depth in range(count.max(initial=0)))
+    return [Forks(*[field[place] for field in fields]) for place in places]

@@ -3,32 +3,44 @@
 import random
 from collections import Counter, defaultdict
 from fractions import Fraction
+from itertools import accumulate
 
 import numpy as np
 import pytest
 
+from tallydesk.llm.batches import expand_ranges
 from tallydesk.llm.packing import assemble_sequences, pack_documents, packed_pieces
-from tallydesk.llm.round_robin import TOKEN, DeficitRoundRobin
+from tallydesk.llm.round_robin import slots_of, with_forks
 from tallydesk.llm.token_ids import DocumentEncoder
 from tests.llm.corpus import crc_of, documents, odd_rows, prose, sample_table, unpacked, whole_text_ids
-from tests.support import rows_of, sample_dir
+from tests.support import frame, rows_of, sample_dir
 
 ENCODER = DocumentEncoder(end_id=0)
 
 
-def one_turn_at_a_time(sizes: list[int], weights: list[float], window: int) -> list[tuple[int, int]]:
-    """The queue and position of every token in the order of sending."""
-    sent, deficits, order = [0] * len(sizes), [0] * len(sizes), []
-    while sent != sizes:
-        shares = [Fraction(weight) * (done < size) for weight, done, size in zip(weights, sent, sizes)]
-        quanta = [window * TOKEN * share // sum(shares) for share in shares]
-        quanta[shares.index(max(shares))] += window * TOKEN - sum(quanta)
-        for queue, quantum in enumerate(quanta):
-            deficits[queue] += quantum
-            while deficits[queue] >= TOKEN and sent[queue] < sizes[queue]:
-                order.append((queue, sent[queue]))
-                sent[queue], deficits[queue] = sent[queue] + 1, deficits[queue] - TOKEN
-    return order
+class Rotation:
+    """Queues ``(last unit of weight, name, packets, weight)`` that are served slot by slot, with explicit deficits."""
+
+    def __init__(self, queues: list[tuple]):
+        self.left, self.weight = (sum(queue[part] for queue in queues) for part in (2, 3))
+        self.name, self.sides, self.deficit = queues[0][1], [], Fraction(0)
+        if len(queues) > 1:
+            bit = (queues[0][0] ^ queues[-1][0]).bit_length() - 1
+            halves = [Rotation([queue for queue in queues if queue[0] >> bit & 1 == side]) for side in (0, 1)]
+            self.sides = sorted(halves, key=lambda half: half.weight)
+
+    def send(self, slots: int) -> list[str]:
+        """The queue of each packet that goes into so many slots."""
+        slots = min(slots, self.left)
+        self.left -= slots
+        if not self.sides:
+            return [self.name] * slots
+        (light, heavy), to_light = self.sides, 0
+        for slot in range(slots):
+            self.deficit += Fraction(light.weight, self.weight)
+            if to_light < light.left and (self.deficit >= Fraction(1, 2) or slot - to_light == heavy.left):
+                to_light, self.deficit = to_light + 1, self.deficit - 1
+        return light.send(to_light) + heavy.send(slots - to_light)
 
 
 def sequence_lengths(pieces: list) -> list[int]:
@@ -46,23 +58,45 @@ def mixed_corpus() -> list[tuple]:
     return [(number, prose(chance, chance.randint(1, 60)), None, source) for number, source in enumerate(sources)]
 
 
-@pytest.mark.parametrize("seed", range(20))
-def test_every_task_finds_the_order_of_the_sequential_rotation(seed):
-    chance = random.Random(seed)
-    queues = [[chance.randint(1, 40) for _ in range(chance.randint(1, 5))] for _ in range(chance.randint(1, 6))]
-    sizes, weights = list(map(sum, queues)), [chance.choice([0.01, 1, 2.5, 7]) for _ in queues]
-    docs = [(queue, sum(own[:at]), length) for queue, own in enumerate(queues) for at, length in enumerate(own)]
-    rotation, placed = DeficitRoundRobin(sizes, weights, 16), {}
-    for queue, position, length in docs:
-        for _, start, count, place in zip(*rotation.turns(*np.array([[queue], [position], [length]]))):
-            assert place not in placed
-            placed |= {place + step: (queue, position + start + step) for step in range(count)}
-    assert [placed[place] for place in range(len(placed))] == one_turn_at_a_time(sizes, weights, 16)
+@pytest.mark.parametrize("n_queues", [1, 2, 7, 60, 400])
+def test_every_task_finds_the_order_of_the_sequential_rotation(scattered, n_queues):
+    chance = random.Random(n_queues)
+    weights = sorted(chance.choice([1, 100, 250, chance.randint(1, 700)]) for _ in range(n_queues))
+    queues = [(f"{number:03}", chance.randint(1, 60), weight) for number, weight in enumerate(weights)]
+    table = frame(scattered, "source string, packets bigint, weight bigint", queues).selectExpr("*", "false AS waits")
+    forks = with_forks(table).orderBy("source").toArrow()["forks"].combine_chunks()
+    row, packet = expand_ranges(np.zeros(n_queues, np.int64), np.array([queue[1] for queue in queues]))
+
+    for round_slots in (1, 5, 16, 1024):
+        rotation, order = Rotation([(end - 1, *queue) for end, queue in zip(accumulate(weights), queues)]), []
+        while rotation.left:
+            order += rotation.send(round_slots)
+        assert slots_of(forks, row, packet, round_slots).tolist() == np.argsort(order, kind="stable").tolist()
+
+
+@pytest.mark.parametrize("n_sources, min_piece", [(20, 1), (20, 64), (400, 1), (400, 16)])
+def test_any_number_of_sources_keeps_its_shares_in_pieces_of_the_least_length(scattered, n_sources, min_piece):
+    """One source holds a third of the documents."""
+    chance = random.Random(n_sources)
+    sources = [*range(n_sources), *(chance.randrange(n_sources) if at % 2 else 0 for at in range(1200 - n_sources))]
+    rows = [(number, " a" * chance.randint(70, 400), None, str(source)) for number, source in enumerate(sources)]
+    pieces = pack_documents(documents(scattered, rows), ENCODER, min_piece=min_piece).drop("ids").collect()
+    held = np.zeros((len(sequence_lengths(pieces)), n_sources))
+    for piece in pieces:
+        held[piece.sequence_id, int(piece.source)] += piece.length
+
+    packets = held.sum(axis=0) // min_piece
+    in_rotation = int(packets.sum() * min_piece // 1024)
+    errors = (held[:in_rotation] - 1024 * packets / packets.sum()) / min_piece
+    assert in_rotation > 0.98 * len(held) and (held[:-1].sum(axis=1) == 1024).all()
+    assert abs(errors.cumsum(axis=0)).max() < 2 and abs(errors).max() < 4 and (abs(errors) < 1).mean() > 0.95
+    inner = [piece for piece in pieces if piece.start and piece.start + piece.length < piece.doc_tokens]
+    assert all(piece.length % min_piece == 0 for piece in inner if piece.sequence_id < in_rotation)
 
 
 @pytest.mark.parametrize("mixture", [None, {"hot": 1, "cold": 2}])
 def test_sequences_hold_the_mixture_and_deficits_do_not_pile_up(scattered, mixture):
-    pieces = pack_documents(documents(scattered, mixed_corpus()), ENCODER, window=50, mixture=mixture).collect()
+    pieces = pack_documents(documents(scattered, mixed_corpus()), ENCODER, 50, mixture, min_piece=1).collect()
     held, sizes = defaultdict(Counter), Counter()
     for piece in pieces:
         held[piece.sequence_id][piece.source] += piece.length
@@ -82,7 +116,7 @@ def test_sequences_hold_the_mixture_and_deficits_do_not_pile_up(scattered, mixtu
 
 def test_longer_rounds_give_longer_pieces_and_hold_the_mixture_per_batch(spark):
     docs = documents(spark, mixed_corpus())
-    pieces = pack_documents(docs, ENCODER, 20, {"hot": 3, "warm": 2}, windows_per_round=5).collect()
+    pieces = pack_documents(docs, ENCODER, 20, {"hot": 3, "warm": 2}, min_piece=4, windows_per_round=5).collect()
     held = Counter()
     for piece in pieces:
         held[piece.sequence_id // 5, piece.source] += piece.length
@@ -97,18 +131,24 @@ def test_the_result_does_not_depend_on_partitioning(spark, scattered):
     assert rows_of(pack_documents(spread, ENCODER, 64)) == rows_of(pack_documents(documents(spark, rows), ENCODER, 64))
 
 
-def test_odd_rows_and_more_sources_than_queues_lose_no_token(scattered):
-    pieces = pack_documents(documents(scattered, odd_rows()), ENCODER, max_queues=1).collect()
+def test_odd_rows_lose_no_token(scattered):
+    pieces = pack_documents(documents(scattered, odd_rows()), ENCODER).collect()
     found = Counter((row.doc_id, row.start + at, token) for row in pieces for at, token in enumerate(unpacked(row.ids)))
     wanted = [(doc_id, *token) for doc_id, text, *_ in odd_rows() for token in enumerate(whole_text_ids(text, 0))]
     assert found == Counter(wanted) and set(sequence_lengths(pieces)[:-1]) == {1024}
     assert pack_documents(documents(scattered, []), ENCODER).count() == 0
 
 
+@pytest.mark.parametrize("wrong", [{"window": 1000}, {"min_piece": 0}, {"mixture": {"a": float("nan")}}])
+def test_settings_that_cannot_fill_a_window_are_refused(spark, wrong):
+    with pytest.raises(ValueError):
+        pack_documents(documents(spark, []), ENCODER, **wrong)
+
+
 @pytest.mark.parametrize("words, padding", [(10, [9] * 5), (11, [])])
 def test_a_short_sequence_is_padded_unless_its_length_is_a_power_of_two(spark, words, padding):
     text = " a" * words
-    pieces = pack_documents(documents(spark, [(1, text)]), ENCODER, window=8)
+    pieces = pack_documents(documents(spark, [(1, text)]), ENCODER, window=8, min_piece=4)
     sequences = [unpacked(ids) for _, ids in rows_of(assemble_sequences(pieces, 8, pad_id=9), "sequence_id", "ids")]
     assert sequences == [whole_text_ids(text, 0)[:8], whole_text_ids(text, 0)[8:] + padding]
 
