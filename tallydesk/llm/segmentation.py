@@ -1,65 +1,126 @@
-"""Splitting names written without spaces into their most probable words."""
+"""Splitting names written without spaces into their most probable words.
 
+The vocabulary is a table with every word that was seen, however rare or long. Each name is joined to the words
+that occur in it, and Viterbi's algorithm then chooses among those, so no task holds the vocabulary.
+"""
+
+import json
 import math
-from collections.abc import Collection
-from dataclasses import dataclass
+import os
+from collections.abc import Callable, Collection, Mapping, Sequence
+from pathlib import Path
 
-from pyspark.sql import Column, DataFrame, Row
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallydesk.operators.joins import look_up
 from tallydesk.sources.folders import materialize
 
-VOCABULARY_SIZE = 200_000
-MAX_WORD_LETTERS = 24
 # Costs are negative log probabilities. An unknown word is one in a thousand, spelt with random letters.
 UNKNOWN_COST = math.log(1000)
 LETTER_COST = math.log(26)
-# A word that the caller vouches for is at least one in 20,000.
-GIVEN_WORD_COST = math.log(20_000)
-
-
-@dataclass(frozen=True)
-class Unigrams:
-    """The cost of each known word."""
-
-    costs: dict[str, float]
-
-    def split(self, name: str) -> list[str]:
-        """The cheapest sequence of words that spells a lower-case name, by Viterbi's algorithm in linear time."""
-        best = [(0.0, 0)]
-        unknown = (math.inf, 0)
-        for end in range(1, len(name) + 1):
-            cost, start = min(unknown, (best[-1][0] + UNKNOWN_COST, end - 1))
-            unknown = (cost + LETTER_COST, start)
-            starts = range(max(0, end - MAX_WORD_LETTERS), end)
-            known = [(best[at][0] + self.costs[name[at:end]], at) for at in starts if name[at:end] in self.costs]
-            best.append(min([unknown, *known]))
-        words, end = [], len(name)
-        while end:
-            words.append(name[best[end][1] : end])
-            end = best[end][1]
-        return words[::-1]
-
-
-def learn_unigrams(texts: DataFrame, given_words: Collection[str] = (), size: int = VOCABULARY_SIZE) -> Unigrams:
-    """Count the words of every ``text``. Up to ``size`` frequent ones are known; rarer ones cost as unknown."""
+# Names have few words, unlike running text, so each word also costs this.
+WORD_COST = math.log(20)
+# A word that the caller vouches for is known, but as a rare one, so that no split is drawn towards it.
+GIVEN_WORD_COST = math.log(1_000_000)
+# Words up to this length are sought everywhere in a name, and longer ones wherever their first letters are.
+STEM_LETTERS = 6
+
+_WORD_END = "</w>"
+
+
+def common_words(vocabulary_path: str | None = None) -> list[str]:
+    """The whole words of a BPE vocabulary that marks word ends, the most frequent first.
+
+    They stand in for everyday language where a crawl is small or of one subject. The default is
+    ``word_bpe_49k.json`` in the folder that ``TOKENIZER_DIR`` names.
+    """
+    path = Path(vocabulary_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    ranks = json.loads(path.read_text(encoding="utf-8"))["model"]["vocab"]
+    words = (token.removesuffix(_WORD_END) for token in sorted(ranks, key=ranks.get) if token.endswith(_WORD_END))
+    return [word for word in words if word.isascii() and word.isalpha() and word.islower()]
+
+
+def learn_unigrams(texts: DataFrame, given_words: Collection[str] = (), ranked_words: Sequence[str] = ()) -> DataFrame:
+    """``(word, cost)`` for every run of letters in any ``text``, by its share of all. A null text has none.
+
+    Args:
+        given_words: Words that cost `GIVEN_WORD_COST` at most.
+        ranked_words: Words by falling frequency, which cost at most what Zipf's law gives their rank.
+    """
     words = texts.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), 0)).alias("word"))
-    counts = materialize(words.where(F.length("word") <= MAX_WORD_LETTERS).groupBy("word").count())
-    total = counts.agg(F.sum("count")).first()[0]
-    costs = {word: math.log(total / count) for word, count in most_frequent(counts, F.col("count"), size)}
-    return Unigrams(costs | {word: min(costs.get(word, math.inf), GIVEN_WORD_COST) for word in given_words})
+    counts = materialize(words.groupBy("word").count())
+    seen = counts.select("word", F.log((counts.agg(F.sum("count")).first()[0] or 1) / F.col("count")).alias("cost"))
+
+    harmonic = sum(1 / rank for rank in range(1, len(ranked_words) + 1))
+    costs = [*[GIVEN_WORD_COST] * len(given_words), *(math.log(harmonic * (at + 1)) for at in range(len(ranked_words)))]
+    listed = {"word": pa.array([*given_words, *ranked_words], pa.string()), "cost": pa.array(costs, pa.float64())}
+    known = seen.union(texts.sparkSession.createDataFrame(pa.table(listed)))
+    return materialize(known.groupBy("word").agg(F.min("cost").alias("cost")))
+
 
+def cheapest_split(name: str, costs: Mapping[str, float]) -> list[str]:
+    """The cheapest sequence of known and unknown words that spells a name, by Viterbi's algorithm."""
+    lengths = sorted(set(map(len, costs)))
+    best, unknown = [(0.0, 0)], (math.inf, 0)
+    for end in range(1, len(name) + 1):
+        cost, start = min(unknown, (best[-1][0] + UNKNOWN_COST, end - 1))
+        unknown = (cost + LETTER_COST, start)
+        starts = (end - length for length in lengths if length <= end)
+        known = [(best[at][0] + costs[word], at) for at in starts if (word := name[at:end]) in costs]
+        cost, start = min([unknown, *known])
+        best.append((cost + WORD_COST, start))
+    words, end = [], len(name)
+    while end:
+        words.append(name[best[end][1] : end])
+        end = best[end][1]
+    return words[::-1]
 
-def most_frequent(rows: DataFrame, count: Column, limit: int) -> list[Row]:
-    """All rows above the lowest count that leaves at most ``limit`` of them.
 
-    That count comes from a histogram, which is small because n things split into at most sqrt(2n) different
-    counts. A plain top-k would have every task send ``limit`` rows.
+def credible_split(name: str, costs: Mapping[str, float]) -> list[str]:
+    """The `cheapest_split`, or the name whole if any part is likelier to be chance letters than a word.
+
+    A name that is an unknown word would otherwise be cut around whatever known word happens to lie inside it.
     """
-    cutoff, rows_so_far = 0, 0
-    for value, size in sorted(rows.groupBy(count.alias("value")).count().collect(), reverse=True):
-        rows_so_far += size
-        if rows_so_far > limit:
-            cutoff = value
-            break
-    return rows.where(count > cutoff).collect()
+    words = cheapest_split(name, costs)
+    return words if all(costs.get(word, math.inf) < LETTER_COST * (len(word) + 0.5) for word in words) else [name]
+
+
+def split_names(names: DataFrame, unigrams: DataFrame) -> DataFrame:
+    """``(name, words)`` for every distinct lower-case ``name``, by its `credible_split`."""
+
+    def stems(name: str, _: Mapping) -> set[str]:
+        return {name[at : at + STEM_LETTERS] for at in range(len(name) - STEM_LETTERS)}
+
+    def candidates(name: str, lengths: Mapping[str, list[int]]) -> set[str]:
+        return {
+            name[at : at + length]
+            for at in range(len(name))
+            for length in (*range(1, STEM_LETTERS + 1), *lengths.get(name[at : at + STEM_LETTERS], ()))
+            if at + length <= len(name)
+        }
+
+    long_words = unigrams.where(F.length("word") > STEM_LETTERS)
+    lengths = long_words.groupBy(F.substring("word", 1, STEM_LETTERS)).agg(F.collect_set(F.length("word")))
+    numbered = materialize(names.select("name").distinct().withColumn("number", F.monotonically_increasing_id()))
+    nothing_known = numbered.withColumn("known", F.create_map().cast("map<string, int>"))
+    with_costs = _with_known(_with_known(nothing_known, stems, lengths), candidates, unigrams)
+    return with_costs.select("name", _per_name(credible_split)("name", "known").alias("words"))
+
+
+def _with_known(names: DataFrame, keys_of: Callable[[str, Mapping], set[str]], table: DataFrame) -> DataFrame:
+    """Replace ``known`` by a map of the rows of a two-column table whose keys each name asks for."""
+    asked = names.select("number", F.explode(_per_name(keys_of)("name", "known")).alias("key"))
+    found = look_up(asked, table.toDF("key", "value"), ["key"]).groupBy("number")
+    known = found.agg(F.map_from_entries(F.collect_list(F.struct("key", "value"))).alias("known"))
+    return materialize(names.drop("known").join(known, "number", "left"))
+
+
+def _per_name(words_of: Callable[[str, Mapping], Collection[str]]) -> Callable:
+    @F.arrow_udf("array<string>")
+    def in_batch(names: pa.Array, known: pa.Array) -> pa.Array:
+        rows = zip(names.to_pylist(), known.to_pylist())
+        return pa.array([list(words_of(name, dict(entries or ()))) for name, entries in rows], pa.list_(pa.string()))
+
+    return in_batch

@@ -3,13 +3,15 @@
 Names such as ``bestcasinobonus`` are split into words by a unigram model, and multinomial naive Bayes
 scores the words. Without hand labels it learns from the crawl itself: a site counts as blocked if its
 name holds a seed term, and the words that such sites share then weigh against other sites too.
+
+A name is split only if all its parts are credible words, so a term that merely lies inside a longer word neither
+labels nor blocks a site. The vocabulary and the weights are tables that are joined, so every word counts.
 """
 
 import math
 import re
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
-from functools import cache
 from string import ascii_lowercase, ascii_uppercase
 from urllib.parse import unquote
 
@@ -17,16 +19,20 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallydesk.llm.segmentation import Unigrams, learn_unigrams, most_frequent
+from tallydesk.llm.segmentation import common_words, learn_unigrams, split_names
 from tallydesk.llm.tables import read_corpus
+from tallydesk.operators.joins import look_up
 from tallydesk.sources.folders import materialize
 
 ALLOW, BLOCK = "allow", "block"
-MAX_FEATURES = 200_000
-# Imagined sightings of every word, shared by the classes in proportion, and of a seed term on blocked sites.
+# The Dirichlet prior, in sightings: of every word, shared by the classes in proportion, and of a seed term on blocked
+# sites. The second is how naive Bayes takes labelled words beside labelled examples (Settles, 2011).
 SMOOTHING = 2.0
 SEED_SIGHTINGS = 50
 
+# Scripts and styles with their code, other tags, and character references.
+_MARKUP = r"(?is)<(script|style)\b.*?(?:</\1[^<>]*+>?|\z)|<[^<>]*+>|&#?\w++;"
+
 # Words that give away gambling, adult, pill-selling, spam, advertising and piracy sites by their name.
 SEED_TERMS = (
     *("casino", "casinos", "poker", "bet", "bets", "betting", "gambling", "slots", "jackpot", "roulette", "lottery"),
@@ -61,32 +67,41 @@ EXAMPLE_RULES = (
 
 @dataclass(frozen=True)
 class UrlModel:
-    """The log odds of a block before any word is seen, and what each word adds to them."""
+    """The log odds of a block before any word is seen, and a table of the ``weight`` that each ``word`` adds."""
 
     prior: float
-    weights: dict[str, float]
-
-    def log_odds(self, words: Sequence[str]) -> float:
-        return self.prior + sum(self.weights.get(word, 0.0) for word in words)
+    weights: DataFrame
 
 
-def split_urls(pages: DataFrame, unigrams: Unigrams) -> DataFrame:
-    """``(page_id, host, path, host_words, path_words)`` for every row of ``(page_id, url)``.
+def split_urls(pages: DataFrame, unigrams: DataFrame) -> DataFrame:
+    """``(serial, page_id, host, path, host_words, path_words)`` for every row of ``(page_id, url)``.
 
     The host follows the first ``://``, with A to Z lower-cased. A null URL, or one without ``://``, has an
-    empty host and path and no words. Other columns are ignored.
+    empty host and path and no words. A URL of any length is split whole, and ``serial`` tells repeated rows apart.
+    Other columns are ignored, and no rows give no rows.
     """
 
     @F.arrow_udf("array<string>")
-    def words_of(names: pa.Array) -> pa.Array:
-        split = cache(unigrams.split)
-        runs = (re.findall(r"[^\W\d_]+", unquote(name).lower()) for name in names.to_pylist())
-        return pa.array([[word for run in found for word in split(run)] for found in runs], pa.list_(pa.string()))
+    def names_in(parts: pa.Array) -> pa.Array:
+        runs = [re.findall(r"[^\W\d_]+", unquote(part).lower()) for part in parts.to_pylist()]
+        return pa.array(runs, pa.list_(pa.string()))
+
+    def words_of(part: Column) -> Column:
+        return F.flatten(F.sort_array(F.collect_list(F.when(part, F.struct("place", "words"))))["words"])
+
+    url, parts = F.make_valid_utf8(F.coalesce("url", F.lit(""))), r"://([^/?#]*)([^?#]*)"
+    host = F.translate(F.regexp_extract(url, parts, 1), ascii_uppercase, ascii_lowercase).alias("host")
+    serial, path = F.monotonically_increasing_id().alias("serial"), F.regexp_extract(url, parts, 2).alias("path")
+    located = pages.select(serial, "page_id", host, path)
+    named = materialize(located.withColumns({"in_host": names_in("host"), "in_path": names_in("path")}))
 
-    url, parts = F.coalesce("url", F.lit("")), r"://([^/?#]*)([^?#]*)"
-    host = F.translate(F.regexp_extract(url, parts, 1), ascii_uppercase, ascii_lowercase)
-    located = pages.select("page_id", host.alias("host"), F.regexp_extract(url, parts, 2).alias("path"))
-    return located.withColumns({"host_words": words_of("host"), "path_words": words_of("path")})
+    in_order = F.posexplode(F.concat("in_host", "in_path")).alias("place", "name")
+    names = named.select("serial", F.size("in_host").alias("host_names"), in_order)
+    is_host = F.col("place") < F.col("host_names")
+    by_url = look_up(names, split_names(names, unigrams), ["name"]).groupBy("serial")
+    words = by_url.agg(words_of(is_host).alias("host_words"), words_of(~is_host).alias("path_words"))
+    found = [F.coalesce(part, F.array()).alias(part) for part in ("host_words", "path_words")]
+    return materialize(named.join(words, "serial", "left").select(*located.columns, *found))
 
 
 def label_by_terms(urls: DataFrame, terms: Collection[str] = SEED_TERMS) -> DataFrame:
@@ -94,43 +109,39 @@ def label_by_terms(urls: DataFrame, terms: Collection[str] = SEED_TERMS) -> Data
     return urls.withColumn("blocked", F.exists("host_words", lambda word: word.isin(list(terms))))
 
 
-def train_url_model(
-    labelled: DataFrame, terms: Collection[str] = SEED_TERMS, max_features: int = MAX_FEATURES
-) -> UrlModel:
-    """Fit on all split URLs with a non-null ``blocked``, keeping the ``max_features`` most widespread words.
+def train_url_model(labelled: DataFrame, terms: Collection[str] = SEED_TERMS) -> UrlModel:
+    """Fit on all words of all split URLs with a non-null ``blocked``.
 
-    A word counts once per site, so that one huge site does not speak for its whole class.
+    A word counts once per site, so that one huge site or a repeated row does not speak for its whole class.
     """
     labelled = labelled.where(F.col("blocked").isNotNull())
     classes = [F.count_if("blocked").alias("bad"), F.count_if(~F.col("blocked")).alias("good")]
     bad_sites, good_sites = labelled.select("host", "blocked").distinct().agg(*classes).first()
     sightings = labelled.select("host", "blocked", F.explode(F.concat("host_words", "path_words")).alias("word"))
-    counts = materialize(sightings.distinct().groupBy("word").agg(*classes))
+    seeds = labelled.sparkSession.createDataFrame(pa.table({"word": pa.array(terms, pa.string())}))
+    mentions = sightings.distinct().unionByName(seeds, allowMissingColumns=True)
+    counts = materialize(mentions.groupBy("word").agg(*classes))
     bad_total, good_total = (1 + (total or 0) for total in counts.agg(F.sum("bad"), F.sum("good")).first())
-    widespread = most_frequent(counts, F.col("bad") + F.col("good"), max_features)
 
-    seen = dict.fromkeys(terms, (0, 0)) | {word: (bad, good) for word, bad, good in widespread}
     floor = SMOOTHING / (bad_total + good_total)
-    weights = {
-        word: math.log(((bad + SEED_SIGHTINGS * (word in terms)) / bad_total + floor) / (good / good_total + floor))
-        for word, (bad, good) in seen.items()
-    }
-    return UrlModel(math.log((bad_sites + 1) / (good_sites + 1)), weights)
+    bad = F.col("bad") + F.when(F.col("word").isin(list(terms)), SEED_SIGHTINGS).otherwise(0)
+    weight = F.log((bad / bad_total + floor) / (F.col("good") / good_total + floor))
+    return UrlModel(math.log((bad_sites + 1) / (good_sites + 1)), counts.select("word", weight.alias("weight")))
 
 
 def judge_urls(urls: DataFrame, model: UrlModel, rules: Sequence[Rule] = ()) -> DataFrame:
-    """``(page_id, host, path, rule, verdict, block_probability)`` for every split URL, without a shuffle.
+    """``(page_id, host, path, rule, verdict, block_probability)`` for every row of `split_urls`, repeated ones too.
 
     The longest rule that fits decides, and of equal ones the first. Without one, ``rule`` is null and the URL
-    is blocked if the model finds that more likely than not. No rows give no rows.
+    is blocked if the model finds that more likely than not; at even odds it is allowed. Words that the model does
+    not know say nothing. No rows give no rows.
     """
-
-    @F.arrow_udf("double")
-    def log_odds(words: pa.Array) -> pa.Array:
-        return pa.array([model.log_odds(found) for found in words.to_pylist()], pa.float64())
-
-    probability = 1 / (1 + F.exp(-log_odds(F.concat("host_words", "path_words"))))
-    scored = urls.select("page_id", "host", "path", _longest_fit(rules).alias("fit"), probability.alias("chance"))
+    words = urls.select("serial", F.explode(F.concat("host_words", "path_words")).alias("word"))
+    # As decimals, the weights add up to the same in any order.
+    weight = F.sum(F.col("weight").cast("decimal(18, 12)")).cast("double").alias("evidence")
+    evidence = look_up(words, model.weights, ["word"]).groupBy("serial").agg(weight)
+    chance = 1 / (1 + F.exp(-model.prior - F.zeroifnull("evidence")))
+    scored = urls.join(evidence, "serial", "left").withColumns({"fit": _longest_fit(rules), "chance": chance})
     verdict = F.coalesce("fit.verdict", F.when(F.col("chance") > 0.5, BLOCK).otherwise(ALLOW))
     decision = [F.col("fit.name").alias("rule"), verdict.alias("verdict"), F.col("chance").alias("block_probability")]
     return scored.select("page_id", "host", "path", *decision)
@@ -145,9 +156,14 @@ def _longest_fit(rules: Sequence[Rule]) -> Column:
     return F.coalesce(*map(if_it_fits, longest_first), F.lit(None).cast("struct<name: string, verdict: string>"))
 
 
-def url_verdicts(spark: SparkSession, data_dir: str, rules: Sequence[Rule] = EXAMPLE_RULES) -> DataFrame:
-    """Judge every page's URL. The words come from the pages' titles, and the labels from the seed terms."""
+def url_verdicts(
+    spark: SparkSession, data_dir: str, rules: Sequence[Rule] = EXAMPLE_RULES, vocabulary_path: str | None = None
+) -> DataFrame:
+    """Judge every page's URL, with labels from the seed terms.
+
+    The words are those of the pages' whole texts, of which null HTML has none, and the `common_words`.
+    """
     pages = read_corpus(spark, data_dir, "pages")
-    titles = pages.select(F.regexp_extract("html", r"(?i)<title[^<>]*>([^<]*)", 1).alias("text"))
-    urls = materialize(split_urls(pages, learn_unigrams(titles, SEED_TERMS)))
+    texts = pages.select(F.regexp_replace("html", _MARKUP, " ").alias("text"))
+    urls = split_urls(pages, learn_unigrams(texts, SEED_TERMS, common_words(vocabulary_path)))
     return judge_urls(urls, train_url_model(label_by_terms(urls)), rules)

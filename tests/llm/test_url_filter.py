@@ -1,13 +1,24 @@
 """Word segmentation, rules and the learnt verdicts. All sites are made up for the tests."""
 
+import math
 import random
+from collections import Counter
 from itertools import combinations, pairwise
 
 import pytest
 from hypothesis import given, settings, strategies
 from pyspark.sql import functions as F
 
-from tallydesk.llm.segmentation import LETTER_COST, UNKNOWN_COST, Unigrams, learn_unigrams
+from tallydesk.llm.segmentation import (
+    LETTER_COST,
+    UNKNOWN_COST,
+    WORD_COST,
+    cheapest_split,
+    credible_split,
+    learn_unigrams,
+    split_names,
+)
+from tallydesk.llm.tables import SCHEMAS
 from tallydesk.llm.url_filter import (
     EXAMPLE_RULES,
     UrlModel,
@@ -17,11 +28,25 @@ from tallydesk.llm.url_filter import (
     train_url_model,
     url_verdicts,
 )
-from tests.llm.corpus import with_clashes
+from tests.llm.corpus import sample_table, with_clashes
 from tests.support import frame, rows_of, sample_dir
 
-UNIGRAMS = Unigrams({"a": 3.0, "ab": 4.0, "bab": 5.5, "bb": 20.0})
+COSTS = {"a": 3.0, "ab": 4.0, "bab": 5.5, "bb": 20.0}
 SHADY, PLAIN = "casino bonus lucky spin win".split(), "garden recipe school river music essex".split()
+HOLD_A_TERM = "heartspecialist socialistreview oilspills torrentialrain alphabets scampi essex".split()
+# No term or setting was chosen by these. The first fifteen harmless ones hold a seed term.
+UNSEEN_HARMLESS = """sussexcricket middlesexhospital diabetescare tibetanmuseum betterhomes crossroadscafe downloadsafe
+    caterpillars adulteducation elizabethtown sherbetlemon beadsandthreads unisexsalon timeslots scamperdogs
+    cityofportland freshbakery mountainbikes openlibrary dailyweather petclinic learnpiano greenenergy localnews
+    chessclub""".split()
+UNSEEN_SHADY = """onlinepokerroom megajackpotwin cheapviagraonline freepornvideos sportsbetting luckyslots
+    fastpaydayloans buysteroids hotescorts xxxmovies livesexcams topcasinos movietorrents freewarez playroulette
+    dietpills mybet365 lotterywinner keygenworld gamblingking adultcams nudephotos spinpalace crackedapps
+    blackjackpro""".split()
+
+
+def word_table(spark, values: dict[str, float], column: str = "cost"):
+    return frame(spark, f"word string, {column} double", values.items())
 
 
 def pages(spark, urls: list[str | None]):
@@ -29,7 +54,7 @@ def pages(spark, urls: list[str | None]):
 
 
 def cost_of(words: list[str]) -> float:
-    return sum(min(UNIGRAMS.costs.get(word, 99), UNKNOWN_COST + LETTER_COST * len(word)) for word in words)
+    return sum(WORD_COST + min(COSTS.get(word, 99), UNKNOWN_COST + LETTER_COST * len(word)) for word in words)
 
 
 @settings(deadline=None, database=None)
@@ -37,13 +62,24 @@ def cost_of(words: list[str]) -> float:
 def test_no_split_is_cheaper_than_the_one_found(name):
     cuts = (cut for count in range(len(name)) for cut in combinations(range(1, len(name)), count))
     cheapest = min(cost_of([name[start:end] for start, end in pairwise([0, *cut, None])]) for cut in cuts)
-    words = UNIGRAMS.split(name)
+    words = cheapest_split(name, COSTS)
     assert "".join(words) == name and cost_of(words) == pytest.approx(cheapest)
 
 
-@pytest.mark.parametrize("size, known", [(1, "a"), (2, "a"), (3, "abc"), (9, "abcd")])
-def test_the_vocabulary_stays_within_its_size_without_splitting_a_tie(spark, size, known):
-    assert sorted(learn_unigrams(frame(spark, "text string", [("a A a, b b c c d",)]), size=size).costs) == list(known)
+def test_joining_the_vocabulary_finds_every_word_in_a_name(scattered):
+    chance = random.Random(2)
+    costs = {"".join(chance.choices("aé", k=chance.randint(1, 12))): chance.uniform(1, 9) for _ in range(150)}
+    names = ["".join(chance.choices([*costs, "z"], k=chance.randint(1, 4))) for _ in range(200)] + ["", "zz"]
+    found = split_names(frame(scattered, "name string", zip(names)), word_table(scattered, costs))
+    assert dict(found.collect()) == {name: credible_split(name, costs) for name in names}
+
+
+def test_no_word_is_too_rare_or_too_long_for_the_vocabulary(spark):
+    seen_once = spark.range(200_001).select(F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij"))
+    long = "donau" * 200
+    unigrams = learn_unigrams(frame(spark, "text string", [(long.upper(),)]).union(seen_once))
+    assert unigrams.count() == 200_002
+    assert split_names(frame(spark, "name string", [(f"{long}bjjjjj",)]), unigrams).first().words == [long, "bjjjjj"]
 
 
 def test_hosts_paths_and_the_longest_rule(spark):
@@ -60,32 +96,70 @@ def test_hosts_paths_and_the_longest_rule(spark):
         "http://a.com/fr/": ("a.com", "/fr/", "com/fr/", "allow"),
         "http://a.com/de/" + "x" * 50_000: ("a.com", "/de/" + "x" * 50_000, "com/de/", "block"),
     }
-    judged = judge_urls(split_urls(pages(spark, list(cases)), UNIGRAMS), UrlModel(5.0, {}), EXAMPLE_RULES)
+    urls = split_urls(pages(spark, list(cases)), word_table(spark, COSTS))
+    judged = judge_urls(urls, UrlModel(5.0, word_table(spark, {}, "weight")), EXAMPLE_RULES)
     assert [row[1:5] for row in rows_of(judged)] == list(cases.values())
 
 
+def naive_bayes(labelled: list, terms: list[str]):
+    """The chance of a block for a split URL, by plain counting."""
+    sites = Counter(blocked for _, blocked in {(row.host, row.blocked) for row in labelled})
+    seen = {(row.host, row.blocked, word) for row in labelled for word in row.host_words + row.path_words}
+    good, bad = (Counter(word for _, blocked, word in seen if blocked == side) for side in (False, True))
+    floor = 2 / (bad.total() + good.total() + 2)
+
+    def ratio(word: str) -> float:
+        if_blocked = (bad[word] + 50 * (word in terms)) / (bad.total() + 1)
+        return (if_blocked + floor) / (good[word] / (good.total() + 1) + floor)
+
+    def chance_of(url) -> float:
+        odds = (sites[True] + 1) / (sites[False] + 1) * math.prod(map(ratio, url.host_words + url.path_words))
+        return odds / (1 + odds)
+
+    return chance_of
+
+
 def test_words_that_keep_company_with_a_seed_term_block_unseen_sites(spark):
     chance = random.Random(1)
     unigrams = learn_unigrams(frame(spark, "text string", [(" ".join(SHADY + PLAIN).title(),), (None,)]), ["sex"])
     crawl = [f"http://casino{''.join(chance.sample(SHADY, 2))}.test/" for _ in range(40)]
     crawl += [f"http://{''.join(chance.sample(PLAIN, 3))}.test/" for _ in range(120)]
     crawl += [f"http://casino.test/garden/{number}" for number in range(500)]
-    model = train_url_model(label_by_terms(split_urls(pages(spark, crawl), unigrams)))
+    labelled = label_by_terms(split_urls(pages(spark, crawl), unigrams))
+    model = train_url_model(labelled, ["casino", "sex"])
 
     unseen = ["http://luckyspin4win.test/", "http://essexgarden.test/", "http://zzz.test/lucky%20bonus-spin"]
     urls = split_urls(pages(spark, unseen), unigrams)
-    assert urls.first().host_words == ["lucky", "spin", "win", "test"]
+    assert urls.orderBy("page_id").first().host_words == ["lucky", "spin", "win", "test"]
     assert rows_of(judge_urls(urls, model), "page_id", "verdict") == [(0, "block"), (1, "allow"), (2, "block")]
 
+    chance_of = naive_bayes(labelled.collect(), ["casino", "sex"])
+    for judged in (urls, labelled):
+        expected = [(row.page_id, pytest.approx(chance_of(row))) for row in judged.orderBy("page_id").collect()]
+        assert rows_of(judge_urls(judged, model), "page_id", "block_probability") == expected
+
 
 def test_an_empty_crawl_and_repeated_rows_without_ids(spark):
     nothing = split_urls(pages(spark, []), learn_unigrams(frame(spark, "text string", [])))
     model = train_url_model(label_by_terms(nothing))
     assert judge_urls(nothing, model).count() == 0
-    twice = split_urls(pages(spark, [None, None]).withColumn("page_id", F.lit(None).cast("bigint")), UNIGRAMS)
+    without_ids = pages(spark, [None, None]).withColumn("page_id", F.lit(None).cast("bigint"))
+    twice = split_urls(without_ids, word_table(spark, COSTS))
     assert rows_of(judge_urls(twice, model)) == [(None, "", "", None, "allow", 0.5)] * 2
 
 
 def test_the_sample_loses_its_shady_sites_and_no_others(spark):
     judged = url_verdicts(spark, sample_dir("sf0.1")).where("rule IS NULL").collect()
     assert len(judged) > 1000 and all((row.verdict == "block") == ("-" in row.host) for row in judged)
+
+
+def test_a_term_inside_a_word_blocks_nothing_and_unseen_sites_are_told_apart(spark, tmp_path):
+    """The made-up sites join the sample crawl without any HTML, so none of their words is learnt from them."""
+    names = [*HOLD_A_TERM, "bestcasinobonus", *UNSEEN_HARMLESS, *UNSEEN_SHADY]
+    crawl = [*sample_table("pages", "sf0.1"), *[(-1, f"http://{name}.net/", None) for name in names]]
+    frame(spark, SCHEMAS["pages"], crawl).write.parquet(f"{tmp_path}/pages.parquet")
+    judged = url_verdicts(spark, str(tmp_path)).where("page_id = -1").collect()
+    blocked = {row.host.removesuffix(".net") for row in judged if row.verdict == "block"}
+    assert len(judged) == len(names) and "bestcasinobonus" in blocked and not blocked.intersection(HOLD_A_TERM)
+    caught, mistaken = (len(blocked.intersection(sites)) for sites in (UNSEEN_SHADY, UNSEEN_HARMLESS))
+    assert caught >= 0.8 * len(UNSEEN_SHADY) and caught >= 0.85 * (caught + mistaken)
