@@ -13,18 +13,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallydesk.llm.batches import byte_view, expand_ranges, map_text
-from tallydesk.llm.suffix_automaton import SuffixAutomaton, build_automaton
+from tallydesk.llm.batches import byte_view, map_text
+from tallydesk.llm.suffix_automaton import Stretches, SuffixAutomaton, build_automaton
 from tallydesk.llm.tables import read_corpus
 from tallydesk.sources.folders import materialize
 
 UNDETERMINED = "und"
-PASSAGES = 128
-PASSAGE_CHARS = 512
+MAX_TEXTS = 128
+TYPICAL_CHARS = 600
 MAX_LANGUAGES = 1000
 MAX_MODEL_BYTES = 256 << 20
-# Texts are parsed in stretches of this length, side by side, so a phrase also ends where a stretch does.
-STRETCH_BYTES = 1024
 # What a phrase costs besides its place in the reference.
 LENGTH_BITS = 8
 
@@ -35,28 +33,32 @@ _FOLDED = np.array([byte if byte > 127 or chr(byte).isalpha() else ord(" ") for
 LanguageModel = Mapping[str, SuffixAutomaton]
 
 
-def learn_languages(labelled: DataFrame, passages: int = PASSAGES, passage_chars: int = PASSAGE_CHARS) -> LanguageModel:
-    """One automaton per ``lang``, of one passage from each of at most ``passages`` documents, chosen by hash.
+def learn_languages(
+    labelled: DataFrame, max_texts: int = MAX_TEXTS, typical_chars: int = TYPICAL_CHARS
+) -> LanguageModel:
+    """One automaton per ``lang``, of at most ``max_texts`` whole texts.
 
-    Rows with a null language or a passage without letters teach nothing.
+    About eight times as many are drawn by hash, and those nearest to ``typical_chars`` in length are taken, so that
+    the references are of like size and no text dominates one. A repeated text counts once. Rows with a null
+    language or without letters teach nothing, and no rows give an empty model.
     """
     sizes = labelled.where("lang IS NOT NULL").groupBy("lang").count().take(MAX_LANGUAGES + 1)
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"There are more than {MAX_LANGUAGES} different values of lang.")
     if not sizes:
         return {}
-    # A large language is thinned out first, so that the task that ranks it gets only a few hundred passages.
-    one_in = F.create_map(*[F.lit(part) for lang, size in sizes for part in (lang, max(1, size // (8 * passages)))])
+    # A large language is thinned out first, so that the task that ranks it gets only a few thousand texts.
+    one_in = F.create_map(*[F.lit(part) for lang, size in sizes for part in (lang, max(1, size // (8 * max_texts)))])
     draw = F.xxhash64("doc_id", "text")
-    start = F.pmod(draw, F.greatest(F.length("text") - passage_chars + 1, F.lit(1))).cast("int") + 1
+    by_length = Window.partitionBy("lang").orderBy(F.abs(F.length("text") - typical_chars), "draw")
     references = (
         labelled.where(F.pmod(draw, F.try_element_at(one_in, "lang")) == 0)
-        .select("lang", draw.alias("draw"), F.substring("text", start, passage_chars).alias("passage"))
-        .where(F.col("passage").rlike(_LETTER))
-        .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
-        .where(F.col("rank") <= passages)
+        .select("lang", draw.alias("draw"), "text")
+        .where(F.col("text").rlike(_LETTER))
+        .withColumn("rank", F.row_number().over(by_length))
+        .where(F.col("rank") <= max_texts)
         .groupBy("lang")
-        .agg(F.array_join(F.sort_array(F.collect_set("passage")), " ").alias("text"))
+        .agg(F.array_join(F.sort_array(F.collect_set("text")), " ").alias("text"))
     )
 
     def build(texts: pa.Array) -> list[pa.Array]:
@@ -66,7 +68,7 @@ def learn_languages(labelled: DataFrame, passages: int = PASSAGES, passage_chars
 
     automata = materialize(map_text(references, build, "edges binary, length bigint"))
     if (automata.agg(F.sum(F.length("edges"))).first()[0] or 0) > MAX_MODEL_BYTES:
-        raise ValueError("The automata are too large to send to every task; use fewer or shorter passages.")
+        raise ValueError("The automata are too large to send to every task; learn from fewer texts.")
     return {
         lang: SuffixAutomaton(np.frombuffer(edges, np.int32).reshape(-1, 3), length)
         for lang, edges, length in automata.collect()
@@ -78,7 +80,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     The score is the share of bits that the winner saves against the runner-up, or against naming every
     byte if there is none. A tie goes to the first language by name and scores 0. A null text, one without
-    letters, or any text under an empty model is ``und`` with score 0. Other columns are ignored.
+    letters, or any text under an empty model is ``und`` with score 0. A text of any length is parsed as
+    one, a repeated row gets a row each time, other columns are ignored, and no rows give no rows.
     """
     names = np.array([*sorted(model), UNDETERMINED], object)
 
@@ -107,18 +110,10 @@ def fold_texts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def _bits(texts: pa.Array, automata: list[SuffixAutomaton]) -> tuple[np.ndarray, np.ndarray]:
     """The bits that each automaton needs for each text, and the most that any could need."""
     data, offsets = fold_texts(texts)
-    sizes = np.diff(offsets)
-    text, stretch = expand_ranges(np.zeros_like(sizes), -(-sizes // STRETCH_BYTES))
-    starts = offsets[text] + stretch * STRETCH_BYTES
-    lengths = np.minimum(offsets[text + 1] - starts, STRETCH_BYTES)
-    longest_first = np.argsort(-lengths, kind="stable")
-    text, starts = text[longest_first], starts[longest_first]
-    still_running = np.searchsorted(-lengths[longest_first], -np.arange(lengths.max()))
-    columns = [data[step:].take(starts[:running]) for step, running in enumerate(still_running)]
-
-    phrases = np.array([np.bincount(text, automaton.count_phrases(columns), len(texts)) for automaton in automata])
+    laid_out = Stretches(data, offsets)
+    phrases = np.array([automaton.count_phrases(laid_out) for automaton in automata])
     phrase_bits = np.log2([automaton.length for automaton in automata]) + LENGTH_BITS
-    return phrases * phrase_bits[:, None], sizes * phrase_bits.max()
+    return phrases * phrase_bits[:, None], np.diff(offsets) * phrase_bits.max()
 
 
 def is_held_out() -> Column:

@@ -1,10 +1,43 @@
 """Suffix automata, and the greedy cross-parsing of many texts against one."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
+from tallydesk.llm.batches import expand_ranges
+
+STRETCH_BYTES = 2048
+
+
+class Stretches:
+    """Byte strings laid out to be read side by side. The length of a stretch affects the speed alone.
+
+    Attributes:
+        text: The string that each stretch belongs to. Stretches are numbered in reading order.
+        lane: The place of each stretch in the columns, which have the longest first.
+        columns: For every position, the bytes there of the stretches that reach it.
+    """
+
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, stretch_bytes: int = STRETCH_BYTES) -> None:
+        sizes = np.diff(offsets)
+        self.count, self._data = len(sizes), memoryview(data)
+        self.text, self._number = expand_ranges(np.zeros_like(sizes), -(-sizes // stretch_bytes))
+        self.starts = offsets[self.text] + self._number * stretch_bytes
+        self._ends = np.minimum(offsets[self.text + 1], self.starts + stretch_bytes)
+        longest_first = np.argsort(self.starts - self._ends, kind="stable")
+        self.lane = np.argsort(longest_first)
+        starts, lengths = self.starts[longest_first], (self._ends - self.starts)[longest_first]
+        still_running = np.searchsorted(-lengths, -np.arange(lengths.max(initial=0)))
+        self.columns = [data[step:].take(starts[:running]) for step, running in enumerate(still_running)]
+
+    def continuations(self) -> Iterator[tuple[int, memoryview]]:
+        """The number and bytes of every stretch that does not begin its string."""
+        later = np.flatnonzero(self._number)
+        for stretch, start, end in zip(later.tolist(), self.starts[later].tolist(), self._ends[later].tolist()):
+            yield stretch, self._data[start:end]
+
 
 @dataclass(frozen=True)
 class SuffixAutomaton:
@@ -18,20 +51,34 @@ class SuffixAutomaton:
     edges: np.ndarray
     length: int
 
-    def count_phrases(self, columns: Sequence[np.ndarray]) -> np.ndarray:
-        """Into how many longest matches each of several byte strings falls.
+    def count_phrases(self, texts: Stretches) -> np.ndarray:
+        """Into how many longest matches each whole text falls. A byte that the reference lacks is a phrase of its own.
 
-        The strings are sorted by falling length and advance together; ``columns[i]`` holds byte ``i`` of those
-        that have one. A byte that the reference lacks is a phrase of its own.
+        All stretches are first parsed side by side, each as if it began a text. Then the true state is carried over
+        every border, and walked on beside the guessed one until the two meet, which mostly takes a few phrases.
         """
-        letter_of, table = self._parser()
-        width = int(letter_of.max()) + 1
-        state, phrases = np.zeros(len(columns[0]), np.int32), np.zeros(len(columns[0]), np.int32)
-        for column in columns:
-            state = table.take(state[: len(column)] + letter_of.take(column))
-            phrases[: len(column)] += state < width * width
-        return phrases
+        letter_of, table = self._parser
+        begun = (int(letter_of.max()) + 1) ** 2
+        exits, phrases = np.zeros(len(texts.starts), np.int32), np.zeros(len(texts.starts), np.int32)
+        for column in texts.columns:
+            state = exits[: len(column)] = table.take(exits[: len(column)] + letter_of.take(column))
+            phrases[: len(column)] += state < begun
+        counts = np.bincount(texts.text, phrases[texts.lane], texts.count).astype(np.int64)
+
+        exits, moves, letters = exits[texts.lane].tolist(), memoryview(table), letter_of.tolist()
+        for stretch, data in texts.continuations():
+            carried, guessed, further = exits[stretch - 1], 0, 0
+            for letter in map(letters.__getitem__, data):
+                carried, guessed = moves[carried + letter], moves[guessed + letter]
+                if carried == guessed:
+                    break
+                further += (carried < begun) - (guessed < begun)
+            else:
+                exits[stretch] = carried
+            counts[texts.text[stretch]] += further
+        return counts
 
+    @cached_property
     def _parser(self) -> tuple[np.ndarray, np.ndarray]:
         """A complete transition table whose states are row offsets.
 
