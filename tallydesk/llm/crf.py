@@ -6,6 +6,7 @@ Many trees are handled at once, depth by depth. Scores are arrays of states by n
 
 from collections import deque
 from collections.abc import Callable
+from math import isqrt
 
 import numpy as np
 
@@ -45,18 +46,69 @@ def sum_product(forest: Forest, scores: np.ndarray, transitions: np.ndarray) ->
     return marginals, pairs, float(log_totals.sum())
 
 
-def viterbi(chains: Forest, scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
-    """The states of the best path through each chain, run from the chain's end and traced from its start."""
-    best_from = scores.copy()
-    for nodes in reversed(chains.levels):
-        onward = (transitions[:, :, None] + best_from.take(nodes, axis=1)).max(axis=1)
-        for of_state, gain in zip(best_from, onward):
-            of_state[chains.parent[nodes]] += gain
-    states = np.empty(scores.shape[1], np.int64)
-    states[chains.roots] = best_from[:, chains.roots].argmax(axis=0)
-    for nodes in chains.levels:
-        states[nodes] = (transitions.T[:, states[chains.parent[nodes]]] + best_from[:, nodes]).argmax(axis=0)
-    return states
+def viterbi_forward(
+    scores: np.ndarray, opens: np.ndarray, transitions: np.ndarray, carried: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The forward pass over a row of nodes: the best state before each state of each node, and the scores at the end.
+
+    The row is folded into blocks that advance together. A first sweep finds every block's best scores from each state
+    before it to each at its end, which carry the true scores from block to block for the second. With integer scores
+    the outcome is exactly that of going node by node.
+
+    Args:
+        opens: Which nodes begin a chain, and so have no transition into them.
+        carried: The scores at the end of the row that this one continues; any, if it begins a chain.
+    """
+    n_states, n_nodes = scores.shape
+    own, linked = _folded(scores, 0), _folded(~opens, False)
+
+    def ways(best: np.ndarray, step: int) -> np.ndarray:
+        return best[..., :, None, :] + (transitions[:, :, None] * linked[step] + own[step])
+
+    across = ways(np.zeros_like(own[0]), 0)
+    for step in range(1, len(own)):
+        across = ways(across, step).max(axis=1)
+    best = np.empty_like(own[0])
+    for block in range(best.shape[1]):
+        best[:, block] = carried
+        carried = (carried[:, None] + across[:, :, block]).max(axis=0)
+
+    before = np.empty(own.shape, np.int8)
+    for step in range(len(own)):
+        # With the state in the lowest digit, one maximum gives the score and the first state that reaches it.
+        ranked = (ways(best, step) * n_states - np.arange(n_states)[:, None, None]).max(axis=0)
+        best = -(-ranked // n_states)
+        before[step] = best * n_states - ranked
+        if n_nodes and step == (n_nodes - 1) % len(own):
+            carried = best[:, -1] - best[:, -1].max()
+    return _unfolded(before, n_nodes), carried
+
+
+def viterbi_trace(before: np.ndarray, last_state: int) -> tuple[np.ndarray, int]:
+    """The states of the best path that ends in a given one, and its state just before the row."""
+    n_states, n_nodes = before.shape
+    pointers = _folded(before, np.arange(n_states)[:, None])
+    blocks = np.arange(pointers.shape[2])
+    by_last, states = np.empty_like(pointers), np.arange(n_states)[:, None]
+    for step in reversed(range(len(pointers))):
+        by_last[step], states = states, pointers[step][states, blocks]
+    lasts = np.empty_like(blocks)
+    for block in reversed(blocks):
+        lasts[block], last_state = last_state, int(states[last_state, block])
+    return _unfolded(by_last[:, lasts, blocks], n_nodes), last_state
+
+
+def _folded(values: np.ndarray, filler: np.ndarray | int) -> np.ndarray:
+    """Values whose last axis is cut into blocks, with the step within a block as a new first axis."""
+    *outer, length = values.shape
+    steps = isqrt(length // 8) + 1
+    padded = np.empty((*outer, -(-length // steps) * steps), values.dtype)
+    padded[..., :length], padded[..., length:] = values, filler
+    return np.moveaxis(padded.reshape(*outer, -1, steps), -1, 0).copy()
+
+
+def _unfolded(folded: np.ndarray, length: int) -> np.ndarray:
+    return np.moveaxis(folded, 0, -1).reshape(*folded.shape[1:-1], -1)[..., :length]
 
 
 def node_scores(weights: np.ndarray, node: np.ndarray, feature: np.ndarray, n_nodes: int) -> np.ndarray:

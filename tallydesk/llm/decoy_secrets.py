@@ -4,6 +4,7 @@ Randomly drawn keys and passwords, and harmless values that resemble them, are s
 corpus and into small configuration files. The passages teach the tagger what the corpus usually holds.
 """
 
+from collections.abc import Sequence
 from random import Random
 from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 
@@ -19,16 +20,19 @@ ALPHANUMERIC = ascii_letters + digits
 
 # Prefixes of widely used key formats, and names that secrets and harmless settings go by.
 KEY_PREFIXES = "ghp_ gho_ github_pat_ glpat- sk- sk_live_ rk_live_ xoxb- xoxp- AIza hf_ npm_ pypi- SG.".split()
-SECRET_NAMES = """password passwd pwd pass passphrase secret token key apikey api_key api-key access_key secret_key
-    private_key client_secret auth auth_token access_token credential credentials db_password""".split()
+PASSWORD_NAMES = "password passwd pwd pass passphrase db_password".split()
+KEY_NAMES = """secret token key apikey api_key api-key access_key secret_key private_key client_secret auth auth_token
+    access_token credential credentials""".split()
+SECRET_NAMES = PASSWORD_NAMES + KEY_NAMES
 HARMLESS_NAMES = """id name user host port path url version mode level timeout size date color type email request_id
     user_id order file region max_tokens key_size token_type password_length""".split()
 HARMLESS_WORDS = "true false null none required default localhost utf8 sha256 x86_64 mp3 html5 3rd 1080p IPv6".split()
+PUBLIC_ID_PLACES = "watch?v= ?v= ?id= ?list= ?ref= ?p= embed/ video/ status/ d/ s/".split()
 ASSIGNMENTS = ("{}={}", "{} = {}", '{} = "{}"', "{}='{}'", "{}: {}", '"{}": "{}",', "--{} {}", "{} is {}")
 KEY_CONTEXTS = ("{0}", "{0}", "{0}.", "{0},", "({0})", '"{0}"', "Authorization: Bearer {0}", "Basic {0}")
 
 
-def decoy_passages(docs: DataFrame, count: int = 3000, seed: int = 0) -> DataFrame:
+def decoy_passages(docs: DataFrame, count: int = 4000, seed: int = 0) -> DataFrame:
     """``count`` rows of ``(text, secrets)``, built around at most as many passages of the documents."""
     start = F.pmod(F.xxhash64("doc_id"), F.greatest(F.length("text") - PASSAGE_CHARS, F.lit(1))).cast("int") + 1
     sample = training_sample(docs.select("doc_id", F.substring("text", start, PASSAGE_CHARS).alias("text")), count)
@@ -46,6 +50,9 @@ class _Decoys:
         kind, secret = self._random.random(), ""
         if kind < 0.2:
             insert = self._random.choice(KEY_CONTEXTS).format(secret := self._key())
+        elif kind < 0.25:
+            quoted = [form for form in ASSIGNMENTS if form.rstrip(",")[-1] in "'\""]
+            insert = self._assignment(PASSWORD_NAMES, secret := "".join(self._spoken_words(3, 5)), quoted)
         elif kind < 0.42:
             insert = self._assignment(SECRET_NAMES, secret := self._random.choice([self._key, self._password])())
         elif kind < 0.45:
@@ -53,10 +60,12 @@ class _Decoys:
         elif kind < 0.5:
             placeholder = self._random.choice(["{0}", "<{0}>", "${{{1}}}", "[{1}]", "{0}.{0}()", "********"])
             insert = self._assignment(SECRET_NAMES, placeholder.format(self._word(), self._word().upper()))
-        elif kind < 0.55:
+        elif kind < 0.54:
             insert = self._random.choice(SECRET_NAMES)
+        elif kind < 0.66:
+            insert = self._random.choice([self._identifier, self._identifier, self._link])()
         else:
-            insert = self._harmless() if kind < 0.85 else self._assignment(HARMLESS_NAMES, self._harmless())
+            insert = self._harmless() if kind < 0.88 else self._assignment(HARMLESS_NAMES, self._harmless())
 
         before, after = self._surroundings(passage)
         start = len(before) + insert.rindex(secret)
@@ -70,9 +79,9 @@ class _Decoys:
         cut = self._random.randint(0, len(words))
         return " ".join([*words[:cut], ""]), " ".join(["", *words[cut:]])
 
-    def _assignment(self, names: list[str], value: str) -> str:
+    def _assignment(self, names: list[str], value: str, forms: Sequence[str] = ASSIGNMENTS) -> str:
         name = self._random.choice(["", "", f"{self._word()}_"]) + self._random.choice(names)
-        return self._random.choice(ASSIGNMENTS).format(self._random.choice([name, name.upper()]), value)
+        return self._random.choice(forms).format(self._random.choice([name, name.upper()]), value)
 
     def _key(self) -> str:
         url_safe = ALPHANUMERIC + "-_"
@@ -120,6 +129,30 @@ class _Decoys:
         ]
         return self._random.choice(forms)
 
+    def _identifier(self) -> str:
+        """A long name from source code, with the sizes and versions that such names hold."""
+        parts = [word.title() for word in self._spoken_words(2, 6)]
+        for _ in range(self._random.randint(0, 2)):
+            number = self._random.choice(["", "", "V"]) + self._drawn(digits, 1, 3)
+            parts.insert(self._random.randint(1, len(parts)), number)
+        name = self._random.choice([str, str.lower])(parts[0]) + "".join(parts[1:])
+        member = "".join(self._spoken_words(1, 1)) + "".join(self._spoken_words(0, 1)).title()
+        uses = ["{0}", "{0}.{1}()", "{1}.{0}({1})", "new {0}();", "{1} = {0}()"]
+        return self._random.choice(uses).format(name, member)
+
+    def _link(self) -> str:
+        """An address with a public id, which looks as random as a key."""
+        host = self._random.choice(["", "www."]) + self._word() + self._random.choice([".com", ".org", ".be"])
+        return f"https://{host}/{self._random.choice(['', *PUBLIC_ID_PLACES])}{self._drawn(ALPHANUMERIC, 8, 16)}"
+
+    def _spoken_words(self, least: int, most: int) -> list[str]:
+        def syllable() -> str:
+            consonants = "bcdfghlmnprstvw"
+            return self._drawn(consonants, 0, 2) + self._drawn("aeiou", 1, 1) + self._drawn(consonants, 1, 1)
+
+        sizes = [self._random.randint(1, 3) for _ in range(self._random.randint(least, most))]
+        return ["".join(syllable() for _ in range(size)) for size in sizes]
+
     def _numbered_name(self) -> str:
         """Like a user name or a model number: a password only where the words around it say so."""
         letters = self._drawn(self._random.choice([ascii_lowercase, "abcdefg"]), 1, self._random.choice([2, 9]))

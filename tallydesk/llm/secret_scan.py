@@ -1,47 +1,41 @@
 """Finding and redacting credentials: fixed patterns, and a trained tagger for what they miss."""
 
-import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallydesk.llm.batches import map_text, offsets_of, stretches
+from tallydesk.llm.batches import map_text
 from tallydesk.llm.decoy_secrets import decoy_passages
+from tallydesk.llm.saved_models import load_or_train
 from tallydesk.llm.secret_patterns import KINDS, Span, in_order, pattern_spans, replace_values
 from tallydesk.llm.secret_tagger import SecretTagger, train_secret_tagger
 from tallydesk.llm.tables import read_corpus
 
 MARKER = "[REDACTED]"
-# The tagger takes a long text in parts of about this size, cut at white space where there is any.
-PART_CHARS = 1 << 18
 
 _SPANS = "spans array<struct<kind: string, start: bigint, end: bigint, value_start: bigint>>"
 _SPAN_TYPE = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "value_start": pa.int64()})
-_PART_ENDS = [re.compile(pattern) for pattern in (r"\n", r"\s", r"[,;<>]")]
 
 
 def secret_spans(texts: Sequence[str], tagger: SecretTagger) -> list[list[Span]]:
     """Each text's pattern spans, and those of the tagger that cover anything more, by start and kind."""
-    found = [pattern_spans(text) for text in texts]
-    parts = [(number, *bounds) for number, text in enumerate(texts) for bounds in _parts(text)]
-    covered = {}
-    for first, end in stretches(offsets_of([end - start for _, start, end in parts])[:-1] // PART_CHARS):
-        for part, start, stop in tagger.spans([texts[number][start:stop] for number, start, stop in parts[first:end]]):
-            number, shift, _ = parts[first + part]
-            if number not in covered:
-                covered[number] = _covered(len(texts[number]), found[number])
-            if not covered[number][shift + start : shift + stop].all():
-                found[number].append(Span("tagged", shift + start, shift + stop, shift + start))
+    found, covered = [pattern_spans(text) for text in texts], {}
+    for number, start, end in tagger.spans(texts):
+        if number not in covered:
+            covered[number] = _covered(len(texts[number]), found[number])
+        if not covered[number][start:end].all():
+            found[number].append(Span("tagged", start, end, start))
     return [in_order(spans) for spans in found]
 
 
 def find_secrets(docs: DataFrame, tagger: SecretTagger) -> DataFrame:
     """``(doc_id, spans)`` for every row, from its whole text and without a shuffle; see `Span`.
 
-    A null or empty text has no spans. Other columns are ignored, and no rows give no rows.
+    A null or empty text has no spans, and a line of any length is decoded as one chain. A repeated row gets its
+    spans each time. Other columns are ignored, and no rows give no rows.
     """
 
     def scan(texts: pa.Array) -> list[pa.Array]:
@@ -51,7 +45,10 @@ def find_secrets(docs: DataFrame, tagger: SecretTagger) -> DataFrame:
 
 
 def redact_secrets(docs: DataFrame, tagger: SecretTagger, marker: str = MARKER) -> DataFrame:
-    """Every row and column, with a marker in place of each secret in ``text``. A null text stays null."""
+    """Every row and column, with a marker in place of each secret that `find_secrets` finds in ``text``.
+
+    A null text stays null, repeated rows stay, other columns pass unchanged, and no rows give no rows.
+    """
 
     def redact(texts: pa.Array) -> list[pa.Array]:
         texts = texts.to_pylist()
@@ -64,16 +61,6 @@ def redact_secrets(docs: DataFrame, tagger: SecretTagger, marker: str = MARKER)
     return redacted.select(row.alias("row")).select("row.*")
 
 
-def _parts(text: str) -> Iterator[tuple[int, int]]:
-    start = 0
-    while len(text) - start > 2 * PART_CHARS:
-        cuts = (pattern.search(text, start + PART_CHARS, start + 2 * PART_CHARS) for pattern in _PART_ENDS)
-        end = next((cut.end() for cut in cuts if cut), start + 2 * PART_CHARS)
-        yield start, end
-        start = end
-    yield start, len(text)
-
-
 def _covered(length: int, spans: list[Span]) -> np.ndarray:
     covered = np.zeros(length, bool)
     for span in spans:
@@ -81,8 +68,11 @@ def _covered(length: int, spans: list[Span]) -> np.ndarray:
     return covered
 
 
-def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's counts and digest of pattern spans, and all its spans as ``kind:start:end``."""
+def document_secrets(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Every document's counts and digest of pattern spans, and all its spans as ``kind:start:end``.
+
+    With a ``model_dir``, the tagger is trained in the first run only.
+    """
 
     def listed(spans: Column) -> Column:
         entries = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
@@ -92,7 +82,8 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
 
     docs = read_corpus(spark, data_dir)
-    scanned = find_secrets(docs, train_secret_tagger(decoy_passages(docs)))
+    tagger = load_or_train(spark, model_dir, SecretTagger, lambda: train_secret_tagger(decoy_passages(docs)))
+    scanned = find_secrets(docs, tagger)
     *by_pattern, by_tagger = map(count_of, KINDS)
     digest = F.sha2(listed(F.filter("spans", lambda span: span["kind"] != "tagged")), 256).alias("base_sha256")
     return scanned.select("doc_id", *by_pattern, digest, listed(F.col("spans")).alias("spans"), by_tagger)

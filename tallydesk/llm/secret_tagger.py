@@ -2,34 +2,43 @@
 
 A token is a run of letters and digits, or one other visible character, and every line is a chain. Features
 are the shape of a token and its neighbours, the words around it, and what kind of file it is in.
+
+A long text is scored in overlapping parts, which bounds the memory and changes no score. The Viterbi scores are
+carried from each part into the next, and the best path is traced back through all of them.
 """
 
+import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from tallydesk.llm.batches import offsets_of, opens_run
-from tallydesk.llm.crf import Forest, fit_crf, viterbi
+from tallydesk.llm.batches import offsets_of, opens_run, stretches
+from tallydesk.llm.crf import Forest, fit_crf, viterbi_forward, viterbi_trace
 from tallydesk.llm.tables import training_sample
 
 OUTSIDE, BEGIN, INSIDE = TAGS = range(3)
 MAX_TRAINING_TEXTS = 5000
 MIN_WORD_COUNT = 5
-# A long line starts a new chain at the first white space after so many tokens; no secret crosses that.
-CHAIN_TOKENS = 256
-# Minified code has no white space, and starts one after so many. A span can run on into the next chain.
-GLUED_CHAIN_TOKENS = 1024
+PART_CHARS = 1 << 18
 
+# Scores are added up as integers, so that no order of adding can change a path.
+_SCORE_UNITS = 1 << 16
+# No feature of a token depends on one that is further away than this.
+_REACH = 8
+_CONTEXT = re.compile(rf"(?:[\x00-\x20]*+(?:[A-Za-z0-9\x80-\U0010ffff]++|[^\x00-\x20])){{0,{_REACH + 1}}}")
 _LOWER, _UPPER, _DIGIT, _BEYOND_HEX, _BEYOND_ASCII = 1, 2, 4, 8, 16
 _LENGTH_STEPS = (2, 3, 4, 5, 6, 8, 9, 12, 13, 16, 20, 32)
 _SWITCH_STEPS = (1, 2, 3, 5, 8)
 _SHAPES = 32 * (len(_LENGTH_STEPS) + 1)
 # Characters that are frequent in code and configuration, and rare in prose.
-_CODE_MARKS = np.frombuffer(b"=:{}[]\"_", np.uint8)
+_CODE_MARKS = '=:{}[]"_'
+_IS_VOWEL = np.isin(np.arange(129), list(b"aeiouyAEIOUY"))
 _FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
@@ -43,10 +52,19 @@ def _character_class(character: str) -> int:
 _CLASSES = np.array([_character_class(chr(code)) for code in range(129)], np.uint8)
 
 
+def code_shares(texts: Sequence[str]) -> np.ndarray:
+    """The share of each text's characters that suggests code or configuration rather than prose."""
+    return np.array([sum(map(text.count, _CODE_MARKS)) / max(1, len(text)) for text in texts])
+
+
 class Tokens:
-    """The tokens of several texts, as arrays. Places are code points in the texts joined by line breaks."""
+    """The tokens of several texts, as arrays. Places are code points in the texts joined by line breaks.
 
-    def __init__(self, texts: Sequence[str]) -> None:
+    Args:
+        files: For each text, the `code_shares` of the whole file that it is part of.
+    """
+
+    def __init__(self, texts: Sequence[str], files: np.ndarray) -> None:
         joined = "\n" + "\n".join(texts) + "\n" * 8
         codes = np.minimum(np.frombuffer(joined.encode("utf-32-le"), np.uint32), 128).astype(np.uint8)
         classes, visible = _CLASSES[codes], codes > ord(" ")
@@ -64,15 +82,13 @@ class Tokens:
         self._classes = np.bitwise_or.reduceat(classes, self.starts).astype(np.int64)
         switches = continues & ((classes[1:] ^ classes[:-1]) & (_LOWER | _UPPER | _DIGIT) > 0)
         self._switches = np.add.reduceat(switches, self.starts, dtype=np.int32)
-        self._is_code_mark = np.isin(codes[self.starts], _CODE_MARKS)
+        self._vowels = np.add.reduceat(_IS_VOWEL[codes], self.starts, dtype=np.int32)
+        one, other = classes[:-1], classes[1:]
+        stumbles = continues & np.where(other & _LOWER, one & _DIGIT, one & _UPPER).astype(bool)
+        self._stumbles = np.add.reduceat(stumbles, self.starts, dtype=np.int32)
+        self._file_kind = np.digitize(files, (0.04, 0.09))[self.text]
         self._line = np.searchsorted(np.flatnonzero(codes == ord("\n")), self.starts)
-
-    def chains(self) -> Forest:
-        number = np.arange(len(self.starts))
-        after_space, opens_line = _latest(~self.glued), opens_run(self._line)
-        opens = opens_line | opens_run((after_space - _latest(opens_line)) // CHAIN_TOKENS)
-        opens |= opens_run((number - after_space) // GLUED_CHAIN_TOKENS)
-        return Forest(number - 1, number - _latest(opens))
+        self.opens_line = opens_run(self._line)
 
     def features(self, vocabulary: np.ndarray) -> Iterator[np.ndarray]:
         """For each feature template, the number of the feature that every token has."""
@@ -85,7 +101,8 @@ class Tokens:
         return sum(size for _, size in self._templates(vocabulary))
 
     def _templates(self, vocabulary: np.ndarray) -> Iterator[tuple[np.ndarray, int]]:
-        shape = np.digitize(self.ends - self.starts, _LENGTH_STEPS) * 32 + self._classes
+        length = self.ends - self.starts
+        shape = np.digitize(length, _LENGTH_STEPS) * 32 + self._classes
         word = pc.index_in(self.words, pa.array(vocabulary)).fill_null(-1).to_numpy().astype(np.int64) + 2
         for distance in (-4, -3, -2, -1, 0, 1, 2):
             yield self._neighbour(word, distance), len(vocabulary) + 2
@@ -93,24 +110,55 @@ class Tokens:
             yield self._neighbour(shape * 2 + self.glued, distance), _SHAPES * 2
         yield np.digitize(self._switches, _SWITCH_STEPS) * 32 + self._classes, _SHAPES
 
-        # The stretch between white spaces shows whether a short token is part of something long and random.
-        stretch, opening = np.cumsum(~self.glued) - 1, np.flatnonzero(~self.glued)
-        classes = np.bitwise_or.reduceat(self._classes, opening)
-        switches = np.digitize(np.add.reduceat(self._switches, opening), _SWITCH_STEPS)
-        yield (switches * 32 + classes)[stretch], _SHAPES
-        yield (np.minimum(np.bincount(stretch), 12) * 32 + classes)[stretch], _SHAPES
-
-        code_share = np.bincount(self.text, self._is_code_mark) / np.maximum(np.bincount(self.text), 1)
-        yield np.digitize(code_share, (0.15, 0.3))[self.text] * 32 + self._classes, _SHAPES
+        # A name made of words has more vowels than a key. Small letters follow its capitals, and not its digits.
+        vowels = np.digitize(self._vowels / length, (0.2, 0.3))
+        stumbles = np.digitize(self._stumbles / length, (0.05, 0.1, 0.17))
+        yield ((vowels * 4 + stumbles) * 2 + (self._classes & _UPPER > 0) + 1) * (length >= 12), 3 * 4 * 2 + 1
+
+        # The tokens glued to it show whether a short token is part of something long and random.
+        number, opening = np.arange(len(length)), np.append(np.flatnonzero(~self.glued), len(length))
+        stretch = np.cumsum(~self.glued)
+        first = np.maximum(opening[stretch - 1], number - _REACH)
+        end = np.minimum(opening[stretch], number + _REACH + 1)
+        classes = _any_bits(self._classes, first, end)
+        switches = offsets_of(self._switches)
+        yield np.digitize(switches[end] - switches[first], _SWITCH_STEPS) * 32 + classes, _SHAPES
+        yield np.minimum(end - first, 12) * 32 + classes, _SHAPES
+        yield self._file_kind * 32 + self._classes, _SHAPES
 
     def _neighbour(self, values: np.ndarray, distance: int) -> np.ndarray:
         """The value so many tokens further on, or 0 beyond the line."""
         return np.roll(values, -distance) * (np.roll(self._line, -distance) == self._line)
 
 
-def _latest(marks: np.ndarray) -> np.ndarray:
-    """For every place, the last marked place up to it."""
-    return np.maximum.accumulate(np.arange(len(marks)) * marks)
+def _any_bits(classes: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """The bits that any of the classes in each range has."""
+    return np.bitwise_or.reduceat(np.append(classes, 0), np.stack([first, end], axis=1).ravel())[::2]
+
+
+def _chains(opens: np.ndarray) -> Forest:
+    number = np.arange(len(opens))
+    return Forest(number - 1, number - np.maximum.accumulate(number * opens))
+
+
+class _Part(NamedTuple):
+    """A text's tokens from ``start`` to ``end``, and from where to where their features need it."""
+
+    text: int
+    seen_from: int
+    start: int
+    end: int
+    seen_to: int
+
+
+def _parts(number: int, text: str, part_chars: int) -> Iterator[_Part]:
+    seen_from = start = 0
+    while len(text) - start > 2 * part_chars:
+        before = _CONTEXT.match(text, start + part_chars).end()
+        end = _CONTEXT.match(text, before).end()
+        yield _Part(number, seen_from, start, end, _CONTEXT.match(text, end).end())
+        seen_from, start = before, end
+    yield _Part(number, seen_from, start, len(text), len(text))
 
 
 @dataclass(frozen=True)
@@ -121,17 +169,50 @@ class SecretTagger:
     weights: np.ndarray
     transitions: np.ndarray
 
-    def spans(self, texts: Sequence[str]) -> list[tuple[int, int, int]]:
-        """The secrets on the Viterbi path, each as the index of its text, its start and its end."""
-        tokens = Tokens(texts)
-        by_feature = self.weights.T.astype(np.float32, order="C")
-        scores = sum(by_feature.take(feature, axis=0) for feature in tokens.features(self.vocabulary))
-        tags = viterbi(tokens.chains(), scores.T, self.transitions.astype(np.float32))
-        goes_on = (tags == INSIDE) & tokens.glued & (np.roll(tags, 1) != OUTSIDE)
-        first, last = (tags != OUTSIDE) & ~goes_on, (tags != OUTSIDE) & ~np.roll(goes_on, -1)
-        text = tokens.text[first]
-        starts, ends = tokens.starts[first] - tokens.text_starts[text], tokens.ends[last] - tokens.text_starts[text]
-        return list(zip(text.tolist(), starts.tolist(), ends.tolist()))
+    def spans(self, texts: Sequence[str], part_chars: int = PART_CHARS) -> list[tuple[int, int, int]]:
+        """The secrets on the Viterbi path, each as the index of its text, its start and its end.
+
+        Of equally good paths the one with the lower `TAGS` is taken, judged from the end, so outside wins a tie.
+        ``part_chars`` affects the memory alone.
+        """
+        parts = [part for number, text in enumerate(texts) for part in _parts(number, text, part_chars)]
+        files, lots = code_shares(texts), offsets_of([part.end - part.start for part in parts])[:-1] // part_chars
+        passed, carried = [], np.zeros(len(TAGS), np.int64)
+        for first, end in stretches(lots):
+            places, opens_line, scores = self._scored(texts, files, parts[first:end])
+            before, carried = viterbi_forward(scores, opens_line, in_units(self.transitions), carried)
+            passed.append((places, before))
+
+        tagged, last_tag = [], int(carried.argmax())
+        for places, before in reversed(passed):
+            tags, last_tag = viterbi_trace(before, last_tag)
+            tagged += zip(tags[tags != OUTSIDE][::-1].tolist(), places[:, tags != OUTSIDE].T[::-1].tolist())
+        found = []
+        for tag, (text, start, end) in reversed(tagged):
+            goes_on = tag == INSIDE and found and found[-1][::2] == (text, start)
+            found.append((text, found.pop()[1] if goes_on else start, end))
+        return found
+
+    def scores(self, tokens: Tokens) -> np.ndarray:
+        """The score of each tag for every token, `in_units`."""
+        return sum(self._by_feature.take(feature, axis=0) for feature in tokens.features(self.vocabulary)).T
+
+    @cached_property
+    def _by_feature(self) -> np.ndarray:
+        return in_units(self.weights.T).copy()
+
+    def _scored(self, texts: Sequence[str], files: np.ndarray, parts: list[_Part]) -> tuple[np.ndarray, ...]:
+        """For the own tokens of some parts: their text, start and end, whether they open a line, and their scores."""
+        text, seen_from, start, end, _ = np.array(parts).T
+        tokens = Tokens([texts[part.text][part.seen_from : part.seen_to] for part in parts], files[text])
+        shift = (seen_from - tokens.text_starts[:-1])[tokens.text]
+        places = np.array([text[tokens.text], tokens.starts + shift, tokens.ends + shift], np.int32)
+        own = np.flatnonzero((places[1] >= start[tokens.text]) & (places[1] < end[tokens.text]))
+        return places.take(own, axis=1), tokens.opens_line[own], self.scores(tokens)[:, own].astype(np.int64)
+
+
+def in_units(weights: np.ndarray) -> np.ndarray:
+    return np.rint(weights * _SCORE_UNITS).astype(np.int32)
 
 
 def train_secret_tagger(labelled: DataFrame, max_texts: int = MAX_TRAINING_TEXTS, penalty: float = 0.3) -> SecretTagger:
@@ -140,7 +221,8 @@ def train_secret_tagger(labelled: DataFrame, max_texts: int = MAX_TRAINING_TEXTS
     The columns are ``text`` and ``secrets``, an array of ``(start, end)`` in code points.
     """
     sample = training_sample(labelled.select("text", "secrets").dropna(), max_texts)
-    tokens = Tokens([row.text for row in sample])
+    texts = [row.text for row in sample]
+    tokens = Tokens(texts, code_shares(texts))
     tags = np.full(len(tokens.starts), OUTSIDE)
     for row, text_start in zip(sample, tokens.text_starts):
         for secret in row.secrets:
@@ -153,4 +235,4 @@ def train_secret_tagger(labelled: DataFrame, max_texts: int = MAX_TRAINING_TEXTS
     vocabulary = words[counts >= MIN_WORD_COUNT]
     feature = np.concatenate(list(tokens.features(vocabulary)))
     token, shape = np.arange(len(feature)) % len(tags), (len(TAGS), tokens.n_features(vocabulary))
-    return SecretTagger(vocabulary, *fit_crf(tokens.chains(), token, feature, tags, shape, penalty))
+    return SecretTagger(vocabulary, *fit_crf(_chains(tokens.opens_line), token, feature, tags, shape, penalty))

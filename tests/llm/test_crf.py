@@ -5,7 +5,7 @@ from itertools import product
 import numpy as np
 import pytest
 
-from tallydesk.llm.crf import Forest, fit_crf, node_scores, sum_product, viterbi
+from tallydesk.llm.crf import Forest, fit_crf, node_scores, sum_product, viterbi_forward, viterbi_trace
 
 
 def all_labellings(parent: list[int], depth: list[int], seed: int) -> tuple[tuple, dict[tuple, float]]:
@@ -22,6 +22,16 @@ def all_labellings(parent: list[int], depth: list[int], seed: int) -> tuple[tupl
     return (Forest(np.array(parent), np.array(depth)), scores, transitions), totals
 
 
+def best_path(chains: Forest, scores: np.ndarray, transitions: np.ndarray, cut: int = 0) -> list[int]:
+    """Viterbi over the nodes before and after a cut, the scores being carried over it."""
+    scores, transitions = (np.rint(values * 1e9).astype(np.int64) for values in (scores, transitions))
+    opens = np.isin(np.arange(scores.shape[1]), chains.roots)
+    first, carried = viterbi_forward(scores[:, :cut], opens[:cut], transitions, np.zeros(len(scores), np.int64))
+    second, carried = viterbi_forward(scores[:, cut:], opens[cut:], transitions, carried)
+    after, at_the_cut = viterbi_trace(second, carried.argmax())
+    return [*viterbi_trace(first, at_the_cut)[0], *after]
+
+
 @pytest.mark.parametrize("seed", range(3))
 def test_marginals_of_a_forest(seed):
     parent, depth = [0, 0, 1, 1, 0, 5, 5], [0, 1, 2, 2, 1, 0, 1]
@@ -38,11 +48,11 @@ def test_marginals_of_a_forest(seed):
 @pytest.mark.parametrize("seed", range(3))
 def test_the_best_path_of_several_chains(seed):
     field, totals = all_labellings([-1, 0, 1, 2, 3, 4, 5], [0, 1, 2, 3, 0, 0, 1], seed)
-    assert tuple(viterbi(*field)) == max(totals, key=totals.get)
+    assert {tuple(best_path(*field, cut)) for cut in range(8)} == {max(totals, key=totals.get)}
 
 
 def test_a_fit_learns_what_only_the_transitions_can_tell():
     chains, states = Forest(np.arange(40) - 1, np.arange(40) % 4), np.array([0, 1, 0, 1, 1, 0, 1, 0] * 5)
     weights, transitions = fit_crf(chains, chains.roots, states[chains.roots], states, (2, 2), penalty=0.1)
     scores = node_scores(weights, chains.roots, states[chains.roots], 40)
-    assert viterbi(chains, scores, transitions).tolist() == states.tolist()
+    assert best_path(chains, scores, transitions) == states.tolist()
