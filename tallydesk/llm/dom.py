@@ -2,13 +2,16 @@
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 from html import unescape
+from typing import NamedTuple
 
 TEXT = "#text"
 
-# Elements by how HTML treats them: never read as prose; part of the running text; without contents.
-_UNREAD = set("script style title textarea noscript template iframe svg canvas object button select".split())
+# Elements by how HTML treats them: their contents are not markup; not prose; part of the running text; absent.
+_RAW_TEXT = set("script style title textarea noscript noembed noframes iframe".split())
+_UNREAD = set("template svg canvas object video audio button select".split())
 _INLINE = set(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img input ins kbd label mark nobr picture q "
     "rp rt ruby s samp small source span strike strong sub sup time tt u var wbr".split()
@@ -27,8 +30,20 @@ _ENDS = {
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+)>?|<[!?/][^>]*+>?""", re.S
 )
-# Far beyond Unicode, and possibly beyond what Python will convert to an integer.
-_HUGE_REFERENCE = re.compile(r"&#[0-9]{100,};?")
+# Python converts only so many digits. Without its leading zeros, a number of eight is beyond Unicode already.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+_HIDDEN = re.compile(r"""(?<!\S)(?:hidden(?![^\s=/])|aria-hidden=["']?true|style=["'][^"']*display:\s*none)""", re.I)
+_QUOTED = re.compile(r"""(?<!class=)(?<!style=)(?<!hidden=)(?<==)("[^"]*"|'[^']*')""", re.I)
+# Class names of adverts, alone or leading a longer name.
+_ADVERT = re.compile(
+    r"""(?<!\S)class=["']?(?:[^"'=]*\s)?(?:ads?|advert|advertisement|adsense|adsbygoogle|sponsored)(?![a-z0-9])""", re.I
+)
+
+
+class _Tag(NamedTuple):
+    name: str
+    closes: bool
+    attributes: str
 
 
 @dataclass
@@ -46,27 +61,72 @@ class Node:
 
 def parse_blocks(html: str) -> list[Node]:
     """The nodes in page order, the page itself first. Each text is decoded and its white space is tidied."""
-    page, position, never_closed = _Page(), 0, set()
-    while markup := _MARKUP.search(html, position):
-        page.add_text(html[position : markup.start()])
-        position = markup.end()
-        tag = (markup[2] or "").lower()
-        if tag in _UNREAD:
-            if not (markup[1] or markup[3].endswith("/") or tag in never_closed):
-                if end := re.compile(rf"</{tag}(?![^\s/>])[^>]*>?", re.I).search(html, position):
-                    position = end.end()
-                elif tag in ("script", "style"):
-                    position = len(html)
-                else:
-                    never_closed.add(tag)
-        elif markup[1]:
-            page.close(tag)
-        elif tag:
-            page.open(tag, markup[3])
-    page.add_text(html[position:])
+    page = _Page()
+    for item in _without_unread(_texts_and_tags(html)):
+        if isinstance(item, str):
+            page.add_text(item)
+        elif item.closes:
+            page.close(item.name)
+        else:
+            page.open(item.name, item.attributes)
     return page.finish()
 
 
+def is_hidden(attributes: str) -> bool:
+    """Whether attributes hide their element. The word in a title or an address does not."""
+    return bool(_HIDDEN.search(attributes) and _HIDDEN.search(_QUOTED.sub("", attributes)))
+
+
+def _texts_and_tags(html: str) -> Iterator[str | _Tag]:
+    """The page in reading order, without comments and without the elements that hold raw text."""
+    position, never_closed = 0, set()
+    while markup := _MARKUP.search(html, position):
+        if markup.start() > position:
+            yield html[position : markup.start()]
+        position, name = markup.end(), (markup[2] or "").lower()
+        if name and name not in _RAW_TEXT:
+            yield _Tag(name, bool(markup[1]), markup[3])
+        elif name and not markup[1] and name not in never_closed:
+            # A tag that ends in a slash closes itself in XHTML only, where the next of its name is a start tag.
+            may_be_empty = markup[3].endswith("/")
+            end = re.compile(rf"<(/{'?' * may_be_empty}){name}(?![^\s/>])[^>]*>?", re.I).search(html, position)
+            if end:
+                position = end.end() if end[1] else position
+            elif name in ("script", "style") and not may_be_empty:
+                position = len(html)
+            else:
+                never_closed.add(name)
+    yield html[position:]
+
+
+def _without_unread(items: Iterator[str | _Tag]) -> list[str | _Tag]:
+    """Leave out the elements that hold no prose, and inline ones that are hidden or adverts.
+
+    One that is still open when an element around it ends was never meant to hold all that, and only its tag goes.
+    """
+    kept, unclosed, counts = [], [], Counter()
+    for item in items:
+        if isinstance(item, str):
+            kept.append(item)
+            continue
+        name, closes, attributes = item
+        if closes and counts[name]:
+            opened = None
+            while opened != name:
+                opened, unread_from = unclosed.pop()
+                counts[opened] -= 1
+            if unread_from is not None:
+                del kept[unread_from:]
+                continue
+        elif not (closes or name == "svg" and attributes.endswith("/")):
+            is_aside = attributes and name in _INLINE and (is_hidden(attributes) or _ADVERT.search(attributes))
+            unclosed.append((name, len(kept) if is_aside or name in _UNREAD else None))
+            counts[name] += 1
+        if name not in _UNREAD:
+            kept.append(item)
+    return kept
+
+
 class _Page:
     def __init__(self) -> None:
         self._nodes = [Node("#page", 0, 0)]
@@ -78,7 +138,7 @@ class _Page:
 
     def add_text(self, source: str) -> None:
         if source:
-            self._pieces.append(unescape(_HUGE_REFERENCE.sub("\ufffd", source)))
+            self._pieces.append(unescape(_LONG_REFERENCE.sub(r"&#\1", source)))
             self._link_chars += len(self._pieces[-1]) if self._link_depth else 0
             self._is_on_new_line &= source.isspace()
 

@@ -18,6 +18,7 @@ from tallydesk.llm.crf import Forest, fit_crf, node_scores, sum_product
 from tallydesk.llm.dom import Node, parse_blocks
 from tallydesk.llm.node_features import describe_nodes
 from tallydesk.llm.page_layouts import layout_pages
+from tallydesk.llm.saved_models import load_or_train
 from tallydesk.llm.tables import read_corpus, training_sample
 
 BOILERPLATE, CONTENT, FRAME = STATES = range(3)
@@ -62,7 +63,9 @@ def extract_main_text(pages: DataFrame, model: ContentModel, threshold: float =
     """``(page_id, url, text, n_chars)`` for every row of ``(page_id, url, html)``, without a shuffle.
 
     The text is the blocks whose content marginal exceeds the threshold, in page order and separated by empty
-    lines. It is empty for null or empty HTML and for a page without content. Other columns are ignored.
+    lines. It is empty for null or empty HTML and for a page without content, and a block exactly at the
+    threshold goes. A page of any length or depth is read whole, and a repeated row gets a row each time. Other
+    columns are ignored, and no rows give no rows.
     """
 
     def extract(sources: pa.Array) -> list[pa.Array]:
@@ -99,6 +102,7 @@ def _numbered(described: list[list[str]], features: dict[str, int]) -> np.ndarra
     return np.array(pairs, np.int64).reshape(-1, 2).T.copy()
 
 
-def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main text of every page, by a model trained on the starter layouts."""
-    return extract_main_text(read_corpus(spark, data_dir, "pages"), train_content_model(layout_pages(spark)))
+def page_main_texts(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """The main text of every page, by the model in ``model_dir``, or else one trained on the starter layouts."""
+    model = load_or_train(spark, model_dir, ContentModel, lambda: train_content_model(layout_pages(spark)))
+    return extract_main_text(read_corpus(spark, data_dir, "pages"), model)

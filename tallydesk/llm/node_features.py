@@ -2,8 +2,9 @@
 
 import re
 from bisect import bisect
+from math import log1p
 
-from tallydesk.llm.dom import Node
+from tallydesk.llm.dom import Node, is_hidden
 
 # For each kind of boilerplate: its semantic tags, its ARIA roles, and class names that sites commonly give it.
 BOILERPLATE_MARKUP = {
@@ -15,67 +16,155 @@ BOILERPLATE_MARKUP = {
     "notice": ("dialog", "alert dialog alertdialog", "cookie cookies consent notice gdpr popup modal disclaimer"),
     "advert": ("aside", "complementary", "ad ads advert advertisement adsense sponsor sponsored promo banner"),
     "form": ("form", "search form", "newsletter subscribe signup login search form"),
-    "comments": ("", "", "comments comment replies reply responses discussion disqus"),
+    "comments": ("", "", "comments comment commentlist replies reply responses discussion disqus"),
 }
 ARTICLE_CLASSES = "article post entry content story main body text prose".split()
 
 _BOILERPLATE_NAMES = {name for markup in BOILERPLATE_MARKUP.values() for name in " ".join(markup).split()}
 _LANDMARKS = {"article", "main"}
 _NAMING_ATTRIBUTE = re.compile(r"""(?<![\w-])(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.I)
-# A class such as "has-sidebar" says what is beside an element, not what it is.
-_MODIFIER = re.compile(r"\b(?:has|with|no)[-_]\S*")
+# Classes such as "has-sidebar", "category-legal" or "comments-open" tell of an element, but not what it is.
+_MODIFIER = re.compile(r"\b(?:has|with|no|is|category|tag|topic)[-_][\w-]*|(?<![\w-])[\w-]*[-_](?:open|closed)\b")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_HIDDEN = re.compile(r"""(?<!\S)hidden(?![^\s=])|aria-hidden=["']?true|display:\s*none""", re.I)
+_ARTICLE_SIGNS = {"h1", *_LANDMARKS, *ARTICLE_CLASSES}
+_SHARES = (0.02, 0.1, 0.3, 0.5, 0.7, 0.9)
+_MARKED = {"boilerplate", "inherited", "telling"}
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+# Names that are hardly ever given to an article or to what holds one.
+_TELLING_NAMES = {"nav", "aside", "footer", "dialog", "hidden", *BOILERPLATE_MARKUP["comments"][2].split()}
+_NOTICE_NAMES = set(" ".join(BOILERPLATE_MARKUP["notice"]).split())
 
 
 def describe_nodes(page: list[Node]) -> list[list[str]]:
     """The names of each node's features."""
-    # Some frameworks wrap the whole page in a form, which then means nothing.
-    names = [set() if node.tag == "form" and node.chars > 0.9 * page[0].chars else _names(node) for node in page]
-    hints = [_hint(own) for own in names]
-    # Prose is the text outside links and outside elements that are named like boilerplate.
-    prose = [node.chars - node.link_chars if node.text else 0 for node in page]
-    holds = [set() for _ in page]
-    for number, node in reversed(list(enumerate(page))[1:]):
-        if prose[number] and hints[number] != "boilerplate":
-            prose[node.parent] += prose[number]
-            holds[node.parent] |= holds[number] | names[number] & {"h1", *_LANDMARKS}
+    names = [_names(node) for node in page]
+    hints = _doubted(page, names, [_hint(own, names[node.parent]) for own, node in zip(names, page)])
+    unmarked, holds = _unmarked(page, [own & {"h1", *_LANDMARKS} for own in names], hints)
+    places = _places(page, names, hints, holds)
+    # Prose is all text outside links, whatever the elements around it are called.
+    prose = [node.chars - node.link_chars for node in page]
 
-    described, in_article = [], []
+    described = []
     for number, node in enumerate(page):
-        in_article.append(number > 0 and (in_article[node.parent] or bool(names[node.parent] & _LANDMARKS)))
-        if hints[node.parent] in ("boilerplate", "inherited") and hints[number] != "boilerplate":
+        if hints[node.parent] == "telling" or hints[number] == "boilerplate" and names[number] & _TELLING_NAMES:
+            hints[number] = "telling"
+        elif hints[node.parent] in _MARKED and hints[number] != "boilerplate":
             hints[number] = "inherited"
+        hint, place = hints[number], places[number]
         links = bisect((0.05, 0.3, 0.6, 0.9), node.link_chars / max(1, node.chars))
         if not node.chars:
             features = ["empty"]
         elif node.text:
             length = bisect((15, 40, 100, 250, 600), node.chars)
             features = [f"text length={length}", f"text links={links}", f"text closed={node.text[-1] in '.!?。'}"]
+            features += [f"text {hint} {place}", f"text {hint} {place.split()[0]} long={length > 2}"]
             features += ["text copyright"] if "©" in node.text else []
         else:
-            share, hint = bisect((0.02, 0.1, 0.3, 0.5, 0.7, 0.9), prose[number] / max(1, prose[0])), hints[number]
-            features = [f"tag={node.tag} linked={links > 1}", f"links={links}", f"{hint} share={share}"]
-            features += [f"hint={hint}", f"{hint} in article={in_article[-1]}"]
+            features = [f"tag={node.tag} linked={links > 1}", f"links={links}", f"hint={hint}", f"{hint} {place}"]
             features += [f"{hint} prose={bisect((50, 200, 500, 1000), prose[number])}"]
-            features += sorted({f"name={name}" for name in names[number]} | {f"holds={tag}" for tag in holds[number]})
-            if holds[0] & _LANDMARKS and not (in_article[-1] or (names[number] | holds[number]) & _LANDMARKS):
-                features.append("beside the article")
-            features += ["article's own header"] if node.tag == "header" and in_article[-1] else []
+            features += [f"{hint} share={bisect(_SHARES, prose[number] / max(1, prose[0]))}"]
+            features += [f"{hint} unmarked share={bisect(_SHARES, unmarked[number] / max(1, unmarked[0]))}"]
+            trusted = names[number] - (_BOILERPLATE_NAMES - _TELLING_NAMES) if hint == "doubted" else names[number]
+            features += sorted({f"name={name}" for name in trusted} | {f"{hint} holds={tag}" for tag in holds[number]})
+            features += [f"header {place}"] if node.tag == "header" else []
         described.append(features)
+        # An article is no less one for the adverts and empty elements in it, which its other features cannot see.
+        if number and hints[node.parent] not in _MARKED and (hint in _MARKED or not node.chars):
+            described[node.parent].append(f"insert {places[node.parent].split()[0]}")
     return described
 
 
+def _places(page: list[Node], names: list[set[str]], hints: list[str], holds: list[set[str]]) -> list[str]:
+    """Whether each node is, lies in, holds or lies beside an article, by the best mark of one that the page has.
+
+    That is the innermost element with an article's name and a headline, or else any landmark.
+    """
+    marks, below = [0] * len(page), [0] * len(page)
+    for number in range(len(page) - 1, 0, -1):
+        own, parent = names[number], page[number].parent
+        if hints[number] != "boilerplate":
+            if "header" in own and hints[number] == "article":
+                continue
+            if "h1" in holds[number] and own & _ARTICLE_SIGNS and below[number] < 2:
+                marks[number] = 2
+            elif own & _LANDMARKS and page[number].chars:
+                marks[number] = 1
+            below[parent] = max(below[parent], below[number], marks[number])
+    best, places = below[0], []
+    for number, node in enumerate(page):
+        is_inside = number and places[node.parent].startswith(("is", "in"))
+        place = "in" if is_inside else "is" if marks[number] == best else "holds" if below[number] == best else "beside"
+        places.append(f"{place} mark {best}" if best else "no mark")
+    return places
+
+
+def _unmarked(page: list[Node], signs: list[set[str]], hints: list[str]) -> tuple[list[int], list[set[str]]]:
+    """The prose below each node that no element between marks as boilerplate, and the signs of those with any."""
+    prose = [node.chars - node.link_chars if node.text else 0 for node in page]
+    holds = [set() for _ in page]
+    for number in range(len(page) - 1, 0, -1):
+        if prose[number] and hints[number] != "boilerplate":
+            prose[page[number].parent] += prose[number]
+            holds[page[number].parent] |= holds[number] | signs[number]
+    return prose, holds
+
+
+def _doubted(page: list[Node], names: list[set[str]], hints: list[str]) -> list[str]:
+    """The hints, with ``doubted`` for names that mark the very part of the page which looks most like an article.
+
+    The elements that are named like boilerplate cut the page into regions. A region's claim rises with its prose, a
+    headline and a landmark, and falls with each such name above it. What the doubt is worth is left to the model.
+    """
+    signs = [own & _ARTICLE_SIGNS for own in names]
+    _, holds = _unmarked(page, signs, hints)
+    region, landmark, against, prose = [0], [0], {0: 0}, {0: 0}
+    for number, node in enumerate(page[1:], 1):
+        region.append(number if hints[number] == "boilerplate" else region[node.parent])
+        landmark.append(number if names[number] & _LANDMARKS else landmark[node.parent])
+        if region[number] == number:
+            against[number] = against[region[node.parent]] + _weight_against(names[number])
+            prose[number] = 0
+        elif node.text and page[node.parent].tag not in _HEADINGS:
+            prose[region[number]] += node.chars - node.link_chars
+
+    def claim(number: int) -> float:
+        shown = holds[number] | signs[number]
+        if within := landmark[number]:
+            shown |= holds[within] | signs[within]
+        markup = 3 * ("h1" in shown) + 2 * bool(shown - {"h1"}) + bool(shown & _LANDMARKS) + 2 * ("article" in shown)
+        return 2 * log1p(min(prose[number], 1000) / 30) + markup - against[number]
+
+    strongest, doubted = max(against, key=claim), set()
+    while strongest:
+        doubted.add((frozenset(names[strongest]), landmark[strongest]))
+        strongest = region[page[strongest].parent]
+    return [
+        "doubted" if hint == "boilerplate" and (frozenset(own), within) in doubted else hint
+        for hint, own, within in zip(hints, names, landmark)
+    ]
+
+
+def _weight_against(names: set[str]) -> float:
+    """How much a name speaks against an article below it. Some frameworks wrap whole pages in a form."""
+    if names & _TELLING_NAMES:
+        return 9
+    return 3 if names & _NOTICE_NAMES else 0.5 if names & _BOILERPLATE_NAMES == {"form"} else 1.5
+
+
 def _names(node: Node) -> set[str]:
     """The tag, and the words of the classes, id and role."""
     if not node.attributes:
         return {node.tag}
-    words = _NAME_WORD.findall(_MODIFIER.sub("", " ".join(_NAMING_ATTRIBUTE.findall(node.attributes))))
-    return {node.tag, *map(str.lower, words), *(["hidden"] if _HIDDEN.search(node.attributes) else [])}
+    named = _MODIFIER.sub("", " ".join(_NAMING_ATTRIBUTE.findall(node.attributes)))
+    words = set(map(str.lower, _NAME_WORD.findall(named)))
+    # In a name such as "main-menu", the first word is no landmark.
+    names = words - _LANDMARKS if words & _BOILERPLATE_NAMES - {"header"} else words
+    return {node.tag, *names, *(["hidden"] if is_hidden(node.attributes) else [])}
 
 
-def _hint(names: set[str]) -> str:
-    """Pools the evidence of names that are each too rare to earn much weight."""
-    if names.intersection(ARTICLE_CLASSES) and names & _BOILERPLATE_NAMES <= {"header"}:
+def _hint(names: set[str], of_parent: set[str]) -> str:
+    """Pools the evidence of names that are each too rare to earn much weight. An article may have its own header."""
+    is_articles = names.intersection(ARTICLE_CLASSES) or "header" in names and of_parent & _LANDMARKS
+    if is_articles and names & _BOILERPLATE_NAMES <= {"header"} and "hidden" not in names:
         return "article"
     return "boilerplate" if "hidden" in names or names & _BOILERPLATE_NAMES else "none"

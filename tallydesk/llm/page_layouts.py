@@ -1,7 +1,8 @@
 """A starter set of labelled pages: filler text in randomly drawn layouts, whose main text is known.
 
 Layouts mark their parts with semantic tags, with telling class names, or not at all, so that a model
-learns to use markup where it exists and the distribution of text and links where it does not.
+learns to use markup where it exists and the distribution of text and links where it does not. Some give
+the article, or what holds it, a name that is otherwise that of boilerplate, so that no name is trusted blindly.
 """
 
 from collections.abc import Iterable
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallydesk.llm.node_features import ARTICLE_CLASSES, BOILERPLATE_MARKUP
 
 NEUTRAL_CLASSES = "site page wrap wrapper container inner box row col block area section layout top bottom".split()
+MISLEADING_KINDS = ("menu", "header", "sidebar", "sidebar", "sidebar", "sharing", "notice", "advert", "form")
 
 
 def layout_pages(spark: SparkSession, count: int = 2000, seed: int = 0) -> DataFrame:
@@ -33,7 +35,7 @@ class _Layout:
         article = self._article() if self._chance(0.95) else ""
         # Around an article that is marked as such, boilerplate can be told by its place alone.
         self._unmarked_share = 0.2 if self._style == "semantic" and article else 0.0
-        column = self._some("menu", "advert", chance=0.2) + article
+        column = self._some("menu", "advert", chance=0.2) + self._misnamed(article)
         column += self._some("sharing", "advert", "comments", "form")
         columns = [self._wrapped(column, "main" if self._style == "semantic" else "div"), self._some("sidebar")]
         self._random.shuffle(columns)
@@ -41,7 +43,8 @@ class _Layout:
         if self._style != "semantic" and self._chance(0.25):
             body = self._table([self._element("td", cell) for cell in row] for row in ([above], columns, [below]))
         else:
-            body = above + self._wrapped("".join(columns), "div") + below
+            middle = self._wrapped("".join(columns), "div")
+            body = above + (self._misnamed(middle) if article else middle) + below
         return self._wrapped(body, "form" if self._chance(0.05) else "div"), "\n\n".join(self._main_blocks)
 
     def _article(self) -> str:
@@ -54,12 +57,23 @@ class _Layout:
         parts = "".join(self._article_part() for _ in range(size))
         if self._style == "plain":
             return self._element("div", title + self._wrapped(parts, "div")) if self._chance(0.85) else title + parts
+        parts = self._misnamed(parts) if len(self._main_blocks) > 2 else parts
         if self._chance(0.3):
             parts = f'<div class="{self._class_name(*ARTICLE_CLASSES)}">{parts}</div>'
         inside = title + parts + self._some("sharing", "footer", "comments", chance=0.12)
+        classes = self._misleading_name() if self._chance(0.08) else ""
         if self._style == "semantic":
-            return self._element(self._pick("article", "article", "article", "main", 'div role="main"'), inside)
-        return self._element(f'div class="{self._class_name(*ARTICLE_CLASSES)}"', inside)
+            opening = self._pick("article", "article", "article", "main", 'div role="main"')
+            return self._element(f'{opening} class="{classes}"', inside)
+        return self._element(f'div class="{self._class_name(*ARTICLE_CLASSES)} {classes}"', inside)
+
+    def _misnamed(self, inside: str) -> str:
+        if not (inside and self._style != "plain" and self._chance(0.08)):
+            return inside
+        return self._element("form" if self._chance(0.2) else f'div class="{self._misleading_name()}"', inside)
+
+    def _misleading_name(self) -> str:
+        return self._class_name(*BOILERPLATE_MARKUP[self._pick(*MISLEADING_KINDS)][2].split())
 
     def _article_part(self) -> str:
         kind = self._pick(*["paragraph"] * 8, "section", "list", "table", "quote", "bare", "insert", "insert")
@@ -98,7 +112,7 @@ class _Layout:
         if self._style == "plain" and kind != "comments" or self._chance(self._unmarked_share):
             return "div"
         if kind == "notice" and self._chance(0.2):
-            return self._pick("div hidden", "p hidden", 'div style="display: none"')
+            return self._pick("div hidden", "section hidden", 'div style="display: none"')
         if self._style == "semantic" and tags and self._chance(0.6):
             return self._pick(*tags) if self._chance(0.7) else f'div role="{self._pick(*roles)}"'
         return f'{self._pick("div", "div", "section")} {self._pick("class", "id")}="{self._class_name(*classes)}"'

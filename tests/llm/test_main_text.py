@@ -6,33 +6,14 @@ import re
 import pytest
 
 from tallydesk.llm.dom import parse_blocks
-from tallydesk.llm.main_text import extract_main_text, train_content_model
+from tallydesk.llm.main_text import ContentModel, extract_main_text, page_main_texts, train_content_model
 from tallydesk.llm.page_layouts import layout_pages
+from tallydesk.llm.saved_models import load_model, save_model
+from tallydesk.llm.secret_tagger import SecretTagger
 from tallydesk.llm.tables import SCHEMAS
 from tests.llm.corpus import sample_table, with_clashes
-from tests.support import frame
-
-FIRST = "The river rose by two metres overnight, and the old bridge was closed to traffic before dawn on Monday."
-SECOND = "Engineers expect to inspect the piers once the water falls, which may take until the end of the week."
-REMARK = "I have lived by that river for forty years and have never seen anything like it, nor has my neighbour. " * 4
-MENU = '<ul><li><a href="/">Home</a><li><a href="/news">News</a><li><a href="/sport">Sport</a></ul>'
-STORY = f"""<h1>Bridge &amp; road\n closed</h1><p>{FIRST.replace("old bridge", '<a href="/b">old <i>bridge</i></a>')}
-    <h2>What next</h2><p>{SECOND}</p><ul><li>Take the ferry</ul><p>More soon.</p>"""
-STORY_TEXT = "\n\n".join(["Bridge & road closed", FIRST, "What next", SECOND, "Take the ferry", "More soon."])
-PAGES = {
-    "semantic": f"""<header><h1>Valley Post</h1><p>News since 1900</p></header><nav>{MENU}</nav><main><article>{STORY}
-        <div class="ad">Buy boots today and save a fifth.</div></article><section id="comments"><h2>Comments</h2>
-        <article><p>{REMARK}</p></article></section></main><aside><p>{REMARK}</p></aside>
-        <form><label>Your address</label><input><button>Join</button></form><footer>All rights reserved.</footer>""",
-    "classes": f"""<div class="cookie-banner">We use cookies to improve your visit. By going on you agree.</div>
-        <div id="mainMenu">{MENU}</div><div class="wrap"><div class="post-content">{STORY}<div class="share-links">
-        <a href="/s">Share</a></div></div><div class="comment-list"><div class="comment">{REMARK}</div></div>
-        <div class="sidebar"><h3>About</h3><p>{SECOND} Really.</p></div></div><div class="site-footer">Imprint</div>""",
-    "unmarked": f'<div>{MENU}</div><div><div>{STORY}</div></div><div><a href="/i">Imprint</a> 2024</div>',
-    "table": f"<table><tr><td>{MENU}<td>{STORY}<tr><td>{MENU}</table>",
-    "divs": f'<div class="nav">{MENU}</div><div class="post">{STORY.replace("p>", "div>")}</div>',
-    "bare": STORY,
-}
+from tests.llm.layouts import FIRST, HELD_OUT_PAGES, MENU, PAGES, STORY, STORY_TEXT
+from tests.support import frame, rows_of, sample_dir
 
 
 @pytest.fixture(scope="module")
@@ -55,8 +36,12 @@ def extracted(spark, model, sources: list[str | None]) -> list[str]:
         ("<p>un<b>broken<p>1 < 2 &lt;b&gt; &amp;amp;&nbsp;&#x1F600;</div>!", ["unbroken", "1 < 2 <b> &amp; 😀!"]),
         ("<div>before<div>inner</div>after</div><svg/>end<script>never closed", ["before", "inner", "after", "end"]),
         ("<button>never closed<p>text &#" + "9" * 5000 + ";<a href='cut", ["never closed", "text \ufffd"]),
+        ("&#" + "0" * 5000 + "65;&#000000000;", ["A\ufffd"]),
+        ('<script src="a.js"/>one<script src=/js/>two()</script> <img class="ad">three', ["one three"]),
+        ('<i title="a hidden gem" class="address">a</i> <i class="x ad-slot">b</i><i aria-hidden=true>c</i>', ["a"]),
+        ("<div><span hidden>never closed</div><p>kept</span>", ["never closed", "kept"]),
     ],
-    ids=["unread parts", "line breaks", "references", "nesting", "broken"],
+    ids=["unread parts", "line breaks", "references", "nesting", "broken", "zeros", "slashes", "inline", "unclosed"],
 )
 def test_markup_is_read_as_blocks(source, blocks):
     assert [node.text for node in parse_blocks(source) if node.text] == blocks
@@ -66,6 +51,11 @@ def test_the_same_story_comes_out_of_every_layout(spark, model):
     assert dict(zip(PAGES, extracted(spark, model, list(PAGES.values())))) == dict.fromkeys(PAGES, STORY_TEXT)
 
 
+def test_most_unseen_hand_written_layouts_come_out_exactly(spark, model):
+    texts = extracted(spark, model, list(HELD_OUT_PAGES.values()))
+    assert all(FIRST in text for text in texts) and texts.count(STORY_TEXT) >= 0.75 * len(texts)
+
+
 def test_odd_pages(spark, model):
     long, deep = f"<article>{f'<p>{FIRST}' * 20_000}", f"<article>{'<div>' * 5000}{STORY}"
     sources = [None, "", "<<<>", f"<nav>{MENU}</nav>", long, deep]
@@ -83,13 +73,27 @@ def test_held_out_layouts(spark, model):
     assert wrong_chars < 0.02 * sum(map(len, wanted))
 
 
-def test_the_sample_pages_give_exactly_their_articles(spark, model):
-    def article(source: str) -> str:
-        blocks = re.search("<article>(.*)</article>", source, re.S)[1].split("<p>")
-        return "\n\n".join(filter(None, (" ".join(html.unescape(re.sub("<.*?>", "", b)).split()) for b in blocks)))
+def article(source: str) -> str:
+    blocks = re.search("<article>(.*)</article>", source, re.S)[1].split("<p>")
+    return "\n\n".join(filter(None, (" ".join(html.unescape(re.sub("<.*?>", "", b)).split()) for b in blocks)))
+
 
+@pytest.mark.parametrize("opening", ["<article>", '<article class="post category-legal">', '<article class="legal">'])
+def test_the_sample_pages_give_exactly_their_articles(spark, model, opening):
     sources = [row["html"] for row in sample_table("pages", "sf0.1")]
-    assert extracted(spark, model, sources) == list(map(article, sources))
+    renamed = [source.replace("<article>", opening) for source in sources]
+    assert extracted(spark, model, renamed) == list(map(article, sources))
+
+
+def test_a_saved_model_is_used_instead_of_training_one(spark, model, tmp_path, monkeypatch):
+    folder = str(tmp_path)
+    assert load_model(spark, folder, ContentModel) is None
+    save_model(spark, folder, model)
+    monkeypatch.delattr("tallydesk.llm.main_text.train_content_model")
+    pages = [(row["page_id"], row["url"], article(row["html"])) for row in sample_table("pages")]
+    assert rows_of(page_main_texts(spark, sample_dir("sf0.01"), folder)) == sorted((*row, len(row[2])) for row in pages)
+    with pytest.raises(ValueError, match="not a SecretTagger"):
+        load_model(spark, folder, SecretTagger)
 
 
 def test_training_needs_a_labelled_page(spark):
