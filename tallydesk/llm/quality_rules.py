@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallydesk.llm.risk_control import Risk, broken_rules, calibrate, signal_map
-from tallydesk.llm.tables import read_corpus
+from tallydesk.llm.tables import read_corpus, text_hash
 from tallydesk.llm.text_counts import text_counts
 from tallydesk.sources.folders import materialize
 
@@ -24,7 +24,12 @@ REPORTED_COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repea
 
 def measure_documents(docs: DataFrame, stratum: str = "lang") -> DataFrame:
     """One narrow row per row: ``doc_id``, ``stratum``, ``text_hash``, the counts, ``base_failed`` and ``signals``."""
-    counted = docs.select(*_identity(docs, stratum), F.inline(F.array(text_counts(docs["text"]))))
+    return _measured(docs, stratum)
+
+
+def _measured(docs: DataFrame, stratum: str, *carried: Column) -> DataFrame:
+    name = F.coalesce(docs[stratum].cast("string"), F.lit("")).alias("stratum")
+    counted = docs.select("doc_id", name, text_hash(), *carried, F.inline(F.array(text_counts(docs["text"]))))
     too_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
     signals = {
         "symbols": F.try_divide("n_symbols", "word_chars"),
@@ -59,23 +64,21 @@ def apply_cutoffs(measured: DataFrame, cutoffs: DataFrame) -> DataFrame:
 def judge_quality(docs: DataFrame, labels: DataFrame, stratum: str = "lang", risk: Risk = Risk()) -> DataFrame:
     """Measure, calibrate and judge, reading the texts once.
 
-    Every row gets a verdict, also with a null or repeated id. Other columns are ignored, and no rows give no rows.
+    Every row gets a verdict from its whole text, however long and also with a null or repeated id. A signal that
+    equals its cutoff passes. Other columns are ignored, and no rows give no rows.
     """
     measured = materialize(measure_documents(docs, stratum))
     return apply_cutoffs(measured, quality_cutoffs(measured, labels, risk))
 
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame, stratum: str = "lang", risk: Risk = Risk()) -> DataFrame:
-    """The rows that `judge_quality` keeps, with all their columns unchanged."""
-    rejected = judge_quality(docs, labels, stratum, risk).where("NOT kept")
-    keys = rejected.select(F.struct("doc_id", "stratum", "text_hash").alias("key"))
-    return docs.join(keys, F.struct(*_identity(docs, stratum)) == keys["key"], "left_anti")
+    """The rows that `judge_quality` keeps, with all their columns unchanged.
 
-
-def _identity(docs: DataFrame, stratum: str) -> list[Column]:
-    """What tells rows apart that may get different verdicts."""
-    name = F.coalesce(docs[stratum].cast("string"), F.lit(""))
-    return [docs["doc_id"], name.alias("stratum"), F.xxhash64(docs["text"]).alias("text_hash")]
+    Rows are stored beside their measures and filtered where they lie. Calibration reads the measures alone, and no
+    text is shuffled as long as the cutoffs, one row per stratum, are small enough for Spark to broadcast.
+    """
+    measured = materialize(_measured(docs, stratum, F.struct("*").alias("row")))
+    return apply_cutoffs(measured, quality_cutoffs(measured.drop("row"), labels, risk)).where("kept").select("row.*")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,10 @@
 
 import math
 import random
+import re
+from collections import Counter
 from fractions import Fraction
+from itertools import pairwise
 
 import duckdb
 import pytest
@@ -16,20 +19,32 @@ from tallydesk.llm.quality_rules import (
     quality_verdicts,
 )
 from tallydesk.llm.risk_control import Risk, binomial_cdf, calibrate, signal_map
+from tallydesk.llm.tables import READERS_PER_SPLIT, read_corpus
 from tallydesk.llm.text_counts import TEXT_COUNTS_SQL
 from tests.llm.corpus import ODD_TEXTS, documents, prose, sample_table
-from tests.support import executed_plan, frame, in_order, rows_of, sample_dir
+from tests.support import configured, executed_plan, frame, in_order, rows_of, sample_dir
 
 LABELS = "doc_id bigint, quality int"
 
 
-def test_counts_of_odd_and_repetitive_texts_match_the_sql(spark):
+def plain_counts(text: str | None) -> tuple[int, ...]:
+    words = re.findall("[^ \t-\r]+", text or "")
+    lines = [line for line in (text or "").split("\n") if re.search("[^ \t-\r]", line)]
+    windows = [tuple(words[at : at + 5]) for at in range(len(words) - 4)]
+    seen = Counter(windows)
+    repeated = {at + step for at, window in enumerate(windows) if seen[window] > 1 for step in range(5)}
+    symbols = sum(character in "#*$%&|<>" for character in text or "")
+    return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(repeated)
+
+
+def test_counts_of_odd_and_repetitive_texts_match_the_sql_and_plain_counting(spark):
     chance = random.Random(1)
     pieces = ["a ", "a ", "b ", "a\n", "\n", " \r\n", "#😀\x0b", "\x85"]
     repetitive = ["".join(chance.choices(pieces, k=chance.randrange(60))) for _ in range(200)]
     docs = documents(spark, list(enumerate([*ODD_TEXTS, *repetitive])))
     expected = duckdb.from_arrow(docs.toArrow()).query("documents", TEXT_COUNTS_SQL).fetchall()
     assert rows_of(measure_documents(docs), "doc_id", *REPORTED_COUNTS) == in_order(expected)
+    assert [row[1:] for row in in_order(expected)] == list(map(plain_counts, [*ODD_TEXTS, *repetitive]))
 
 
 def test_the_fixed_rules_at_their_boundaries(spark):
@@ -42,7 +57,7 @@ def test_the_fixed_rules_at_their_boundaries(spark):
 
 
 def test_measuring_needs_no_shuffle_and_no_python(spark):
-    plan = executed_plan(measure_documents(spark.read.parquet(f"{sample_dir('sf0.001')}/documents.parquet")))
+    plan = executed_plan(measure_documents(read_corpus(spark, sample_dir("sf0.001"))))
     assert not [node for node in ("Exchange", "Python", "Arrow") if node in plan]
 
 
@@ -70,6 +85,48 @@ def test_cutoffs_keep_the_limit_where_a_stricter_one_would_pay(spark):
     assert all(1 - cutoff / 0.5 <= 0.05 for cutoff in cutoffs.values())
 
 
+def proposed_by_trial(rows: list) -> list[tuple[int, dict]]:
+    """For each price, the best rule, the best two and so on, from trying every cutoff of every rule."""
+    proposed = []
+    for price in (2, 1_000_000):
+        ranked = []
+        for rule in rows[0].signals:
+            between = [(low + high) / 2 for low, high in pairwise(sorted({row.signals[rule] for row in rows}))]
+            gains = [(sum(-price if r.good else 1 for r in rows if r.signals[rule] > cut), cut) for cut in between]
+            gain, cutoff = max(gains)
+            closeness = max(row.signals[rule] for row in rows if row.good) / cutoff
+            ranked += [(-gain, closeness, rule, cutoff)] * (gain > 0)
+        proposed += [(price, dict(one[2:] for one in sorted(ranked)[: count + 1])) for count in range(len(ranked))]
+    return proposed
+
+
+def test_the_chosen_cutoffs_are_those_of_an_exhaustive_search(spark):
+    chance, rows = random.Random(4), []
+    for stratum, size, bad_from in (("apart", 1500, 0.6), ("overlapping", 3000, 0.488), ("tiny", 90, 0.6)):
+        for number in range(size):
+            values = [chance.uniform(*(bad_from, 0.7) if number % 6 == signal else (0, 0.5)) for signal in range(2)]
+            rows.append((len(rows), stratum, number % 6 > 1, *values))
+    labelled = frame(spark, "doc_id bigint, stratum string, good boolean, x double, y double", rows)
+    labelled = labelled.withColumn("signals", signal_map({"x": F.col("x"), "y": F.col("y")}))
+    rows = labelled.withColumn("proposes", F.expr("pmod(xxhash64(doc_id), 3) = 0")).collect()
+
+    def part(stratum: str, proposes: bool) -> list:
+        return [row for row in rows if (row.stratum, row.proposes) == (stratum, proposes)]
+
+    candidates = [(name, *one) for name in {row.stratum for row in rows} for one in proposed_by_trial(part(name, True))]
+    certified = []
+    for stratum, price, cutoffs in candidates:
+        holdout = part(stratum, False)
+        rejected = Counter(row.good for row in holdout if any(row.signals[rule] > cutoffs[rule] for rule in cutoffs))
+        n_good, gain = sum(row.good for row in holdout), rejected[False] - 0.5 * rejected[True]
+        ways = sum(math.comb(n_good, lost) * 19 ** (n_good - lost) for lost in range(rejected[True] + 1))
+        if Fraction(ways, 20**n_good) <= 0.1 / len(candidates) and gain > 0:
+            certified.append((gain, -len(cutoffs), price, stratum, cutoffs))
+    expected = {stratum: cutoffs for *_, stratum, cutoffs in sorted(certified)}
+    chosen = calibrate(labelled, Risk(0.05, 0.9, price=0.5))
+    assert len(expected) == 2 and dict(chosen.select("stratum", "cutoffs").collect()) == expected
+
+
 def test_each_stratum_gets_its_own_cutoffs_and_odd_rows_a_verdict(scattered):
     chance, rows, labels = random.Random(3), [], [(None, 1), (0, None), (1, 0)]
     for number in range(1600):
@@ -93,7 +150,8 @@ def test_without_labels_only_the_fixed_rules_apply(spark):
 
 def test_the_sample_loses_its_junk_and_keeps_its_good_documents(spark):
     quality = {row["doc_id"]: row["quality"] for row in sample_table("labels", "sf0.1")}
-    verdicts = quality_verdicts(spark, sample_dir("sf0.1")).collect()
+    with configured(spark, {READERS_PER_SPLIT: "8"}):
+        verdicts = quality_verdicts(spark, sample_dir("sf0.1")).collect()
     assert not any(row.kept and row.base_failed for row in verdicts)
     bad, good = ([row.kept for row in verdicts if quality.get(row.doc_id) == q and not row.base_failed] for q in (0, 1))
     assert sum(good) > 0.99 * len(good) and sum(bad) < 0.1 * len(bad)
