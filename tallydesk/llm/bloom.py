@@ -1,6 +1,6 @@
 """A Bloom filter of the 64-bit keys that occur more than once in a table."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -47,14 +47,19 @@ def _address(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def possibly_repeated(rows: DataFrame, key: Column, max_bytes: int = MAX_FILTER_BYTES) -> Column:
-    """Scan the rows and return a condition that holds wherever the hash ``key`` occurs twice or more.
+    """Scan the rows and return a condition that holds wherever the hash ``key`` occurs twice or more."""
+    return repeat_filter(rows.select(key), max_bytes)(key)
+
+
+def repeat_filter(hashes: DataFrame, max_bytes: int = MAX_FILTER_BYTES) -> Callable[[Column], Column]:
+    """Scan a column of 64-bit hashes and return a test that every hash passes which occurs in it twice or more.
 
     Each task hands its filter positions, packed into 8 bytes a row, to the shards. A shard streams them
     through a filter of keys seen, and those already in it go into a second, far smaller filter. Only the
-    second ones are broadcast, at most ``max_bytes`` together. If that is too small for the repeats, the
-    condition holds for more of the other rows; it never misses a repeat.
+    second ones are broadcast, at most ``max_bytes`` together. If that is too small for the repeats,
+    more of the others pass too; it never misses a repeat.
     """
-    spark, n_rows = rows.sparkSession, rows.count()
+    spark, n_rows = hashes.sparkSession, hashes.count()
     shards = max(spark.sparkContext.defaultParallelism, -(-n_rows // KEYS_PER_SHARD))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,7 +84,7 @@ def possibly_repeated(rows: DataFrame, key: Column, max_bytes: int = MAX_FILTER_
         again.add(repeats)
         yield pa.record_batch({"shard": [shard], "words": [again.words.tobytes()]})
 
-    packed = rows.select(key.alias("key")).mapInArrow(pack, "shard bigint, keys binary")
+    packed = hashes.toDF("key").mapInArrow(pack, "shard bigint, keys binary")
     built = dict(packed.groupBy("shard").applyInArrow(sift, "shard bigint, words binary").collect())
     words = [np.frombuffer(built.get(shard, bytes(8)), np.uint64) for shard in range(shards)]
     shared = spark.sparkContext.broadcast((np.concatenate(words), np.array([len(part) for part in words])))
@@ -88,7 +93,7 @@ def possibly_repeated(rows: DataFrame, key: Column, max_bytes: int = MAX_FILTER_
     def in_filter(keys: pa.Array) -> pa.Array:
         return pa.array(BloomFilter(*shared.value).may_hold(keys.to_numpy().view(np.uint64)))
 
-    return in_filter(key)
+    return in_filter
 
 
 def _words_for(n_keys: int) -> int:

@@ -58,13 +58,13 @@ def drop_copies(docs: DataFrame, max_filter_bytes: int = MAX_FILTER_BYTES) -> Da
     """The rows that stay, with all their columns unchanged. No rows give no rows.
 
     Each task first reduces its own copies to one, so a huge group costs one shuffled row per task.
-    The input is read in both passes, so it must give the same rows each time, as a stored table does.
+    Every text is hashed once, and stored beside its digest for the second pass.
     """
-    digest = text_digest(F.col("text"))
-    suspect = possibly_repeated(docs, F.xxhash64(digest), max_filter_bytes)
-    suspects = docs.where(suspect).select(digest.alias("digest"), F.struct("*").alias("row"))
+    hashed = materialize(docs.select(text_digest(F.col("text")).alias("digest"), F.struct("*").alias("row")))
+    suspect = possibly_repeated(hashed, F.xxhash64("digest"), max_filter_bytes)
     keeper = F.min_by("row", F.struct(F.isnull("row.doc_id"), "row.doc_id"))
-    return docs.where(~suspect).union(suspects.groupBy("digest").agg(keeper.alias("row")).select("row.*"))
+    keepers = hashed.where(suspect).groupBy("digest").agg(keeper.alias("row"))
+    return hashed.where(~suspect).union(keepers).select("row.*")
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:

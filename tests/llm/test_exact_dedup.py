@@ -1,12 +1,17 @@
 """Exact copies against SQL, and the Bloom filter that spares most rows the shuffle."""
 
+import re
+from collections import defaultdict
+from hashlib import sha256
+
 import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from tallydesk.llm.bloom import possibly_repeated
 from tallydesk.llm.exact_dedup import EXACT_COPIES_SQL, drop_copies, exact_copies, find_copies
-from tests.llm.corpus import ODD_TEXTS, documents
+from tallydesk.llm.tables import READERS_PER_SPLIT, read_corpus
+from tests.llm.corpus import ODD_TEXTS, documents, rows_shuffled, sample_table
 from tests.support import configured, executed_plan, in_order, rows_of, sample_dir
 
 SPACED = ["a b", "a  b", "a\tb", "a \r\n\x0b\x0cb", "a\xa0b", " a b", "\na b", "a b ", "A b"]
@@ -48,6 +53,21 @@ def test_the_filter_knows_every_repeat_and_few_other_keys(spark):
     assert repeated == 2001 and false_alarms < 0.015 * 56_000
 
 
-def test_rows_that_the_filter_does_not_know_are_not_shuffled(spark):
-    plan = executed_plan(drop_copies(spark.read.parquet(f"{sample_dir('sf0.001')}/documents.parquet")))
-    assert plan.count("Exchange") == 1 and plan.index("FileScan") < plan.index("Exchange")
+def test_groups_equal_those_of_a_plain_dictionary(spark):
+    texts = [*ODD_TEXTS, *SPACED, *(row["text"] for row in sample_table("documents"))]
+    groups = defaultdict(list)
+    for doc_id, text in enumerate(texts):
+        groups[sha256(re.sub("[ \t-\r]+", " ", text or "").encode()).hexdigest()].append(doc_id)
+    expected = [(one, ids[0], len(ids), one == ids[0], digest) for digest, ids in groups.items() for one in ids]
+    assert rows_of(find_copies(documents(spark, list(enumerate(texts))))) == sorted(expected)
+
+
+@pytest.mark.parametrize("readers", ["1", "3"])
+def test_rows_that_the_filter_does_not_know_are_not_shuffled(spark, readers):
+    with configured(spark, {READERS_PER_SPLIT: readers}):
+        docs, verdicts = read_corpus(spark, sample_dir("sf0.01")), exact_copies(spark, sample_dir("sf0.01"))
+    assert "Exchange" not in executed_plan(docs)
+    assert rows_of(docs) == in_order(tuple(row.values()) for row in sample_table("documents"))
+    with_copies = verdicts.where("group_size > 1").count()
+    assert 0 < rows_shuffled(drop_copies(docs)) <= with_copies + 20 < 0.2 * docs.count()
+    assert rows_shuffled(verdicts) <= 2 * (with_copies + 20)
