@@ -41,7 +41,10 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials by a marker, and move ``n_chars`` by as much as that changes a text's length."""
+    """Replace credentials by a marker, and move ``n_chars`` by as much as that changes a text's length.
+
+    A null ``n_chars`` stays null.
+    """
     tagger, length = train_secret_tagger(decoy_passages(docs)), F.zeroifnull(F.length("text"))
     redacted = redact_secrets(docs.withColumn("n_chars", F.col("n_chars") - length), tagger)
     return redacted.withColumn("n_chars", F.col("n_chars") + length)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tallydesk.llm.batches import map_text
+from tallydesk.llm.bloom import repeat_filter
 from tallydesk.llm.hamming_links import near_links
 from tallydesk.llm.tables import read_corpus
 from tallydesk.operators.components import connected_components
@@ -62,15 +63,24 @@ def find_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius
 def drop_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
     """Exactly one row of each group, with all its columns unchanged. No rows give no rows.
 
-    It has the smallest ``doc_id``, null ids last; a hash of the text decides between equal ids.
+    It has the smallest ``doc_id``, null ids last; a hash of the text decides between equal ids. Only rows that a
+    Bloom filter takes for a loser or a repeated row are shuffled, and the others pass straight through. The input is
+    read again for that, so it must give the same rows each time, as a stored table does.
     """
     rank = F.struct(F.isnull("doc_id").alias("last"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash"))
     prints = materialize(fingerprints(docs.select(rank.alias("doc_id"), "text"), shingle_words))
-    keepers = _components(prints, radius).where("first_id = component_id")
+    groups = materialize(_components(prints, radius))
+    losers = look_up(prints, groups, ["fingerprint"]).where("doc_id != component_id")
+    # A loser is mentioned twice, as a repeated row is anyway.
+    mentions = prints.select("doc_id").union(losers.select("doc_id"))
+    in_filter = repeat_filter(materialize(mentions.select(F.xxhash64("doc_id").alias("key"))))
+
     # As text, the key has one type on both sides, so the join and the removal of repeated rows share one shuffle.
-    ranked = docs.select(rank.cast("string").alias("key"), F.struct("*").alias("row"))
-    kept = ranked.join(keepers.select(F.col("first_id").cast("string").alias("key")), "key", "left_semi")
-    return kept.dropDuplicates(["key"]).select("row.*")
+    keepers = groups.where((F.col("first_id") == F.col("component_id")) & in_filter(F.xxhash64("first_id")))
+    suspect = in_filter(F.xxhash64(rank))
+    suspects = docs.where(suspect).select(rank.cast("string").alias("key"), F.struct("*").alias("row"))
+    cleared = suspects.join(keepers.select(F.col("first_id").cast("string").alias("key")), "key", "left_semi")
+    return docs.where(~suspect).union(cleared.dropDuplicates(["key"]).select("row.*"))
 
 
 def _components(prints: DataFrame, radius: int) -> DataFrame:

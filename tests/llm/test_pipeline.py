@@ -5,10 +5,10 @@ import random
 import pytest
 
 import corpus_pipeline
-from tallydesk.llm.tables import SCHEMAS
+from tallydesk.llm.tables import SCHEMAS, read_corpus
 from tallydesk.sources.folders import materialize
-from tests.llm.corpus import prose, unpacked, whole_text_ids, with_clashes
-from tests.support import frame, rows_of
+from tests.llm.corpus import odd_rows, prose, rows_shuffled, unpacked, whole_text_ids, with_clashes
+from tests.support import frame, in_order, rows_of, sample_dir
 
 
 def write_corpus(spark, folder, **tables: list[tuple]) -> str:
@@ -42,6 +42,29 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path, text
     assert packed == [token for text in final.values() for token in whole_text_ids(text, 0)]
 
 
+@pytest.mark.parametrize(
+    "name, going",
+    [("exact_dedup", {1, 3}), ("simhash_near_dedup", {1, 2, 3}), ("secret_scans", set()), ("packing", set())],
+)
+def test_later_stages_take_the_odd_rows_that_the_first_would_have_removed(spark, tmp_path, name, going):
+    """The first four texts are null, empty and twice white space. Every second ``n_chars`` is null."""
+    rows = [(*row, 7 if (row[0] or 0) % 2 else None) for row in odd_rows()]
+    docs = with_clashes(frame(spark, SCHEMAS["documents"], rows))
+    result = materialize(dict(corpus_pipeline.STAGES)[name](spark, docs, write_corpus(spark, tmp_path)))
+    if name == "packing":
+        assert sum(piece.length for piece in result.collect()) == sum(len(whole_text_ids(row[1], 0)) for row in rows)
+    else:
+        staying = {row for row in rows if row[0] not in going} if going else rows
+        assert result.dtypes == docs.dtypes and rows_of(result, *docs.columns[:5]) == in_order(staying)
+
+
+def test_dropping_junk_and_near_copies_shuffles_few_of_the_texts(spark):
+    folder = sample_dir("sf0.01")
+    docs, stages = read_corpus(spark, folder), dict(corpus_pipeline.STAGES)
+    assert rows_shuffled(stages["quality_rules"](spark, docs, folder)) == 0
+    assert rows_shuffled(stages["simhash_near_dedup"](spark, docs, folder)) < 0.15 * docs.count()
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     corpus_pipeline.main([write_corpus(spark, tmp_path), f"{tmp_path}/sequences"])
     assert spark.read.parquet(f"{tmp_path}/sequences").count() == 0
