@@ -6,21 +6,22 @@ from tallydesk.functions.product_types import PRODUCT_KEY
 from tallydesk.plans.catalog.monetised import ids_by_type, monetised_keys
 from tallydesk.plans.catalog.products import master_list
 from tallydesk.plans.changes.report import current_cursor
+from tallydesk.plans.changes.sources import read_links, read_products
 from tallydesk.plans.changes.worklist import MONETISED
 from tallydesk.settings import DEFAULTS, Settings
-from tallydesk.sources.tables import read_table
 
 
 def union_monetised_products(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The monetised product keys from both the links and their history, whether or not the product is known."""
-    links, versions = read_table(spark, data_dir, "links"), read_table(spark, data_dir, "link_versions")
-    return monetised_keys(links, versions, current_cursor(spark, settings, MONETISED))
+    cursor = current_cursor(spark, settings, MONETISED)
+    return monetised_keys(*read_links(spark, data_dir, settings, cursor), cursor)
 
 
 def monetised_products(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The catalogue entries of the products that earn money now or did lately."""
     keys = union_monetised_products(spark, data_dir, settings)
-    return master_list(read_table(spark, data_dir, "products")).join(keys, PRODUCT_KEY)
+    products = read_products(spark, data_dir, settings, keys, monetised_at=current_cursor(spark, settings, MONETISED))
+    return master_list(products).join(keys, PRODUCT_KEY)
 
 
 def monetised_ids_by_type(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -33,15 +33,15 @@ def output_folder(spark: SparkSession, settings: Settings) -> str:
     return settings.output_dir or new_folder(spark, "output")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute rows once, as a scratch table that outlives the loss of any executor.
 
     Later steps get a short lineage, column pruning and the table's true size. The folder is
-    new, and is removed when the application ends.
+    new, and is removed when the application ends. ``compression`` defaults to the session's.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "scratch")
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, compression=compression)
     file_system, path = hadoop_path(spark, folder)
     file_system.deleteOnExit(path)
     return spark.read.schema(rows.schema).parquet(folder)

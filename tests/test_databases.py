@@ -9,19 +9,17 @@ from itertools import combinations, pairwise
 import pytest
 from pyspark.sql import functions as F
 
+from tallydesk.cli import find_queries
 from tallydesk.functions.dates import Period, month_to_date
 from tallydesk.functions.product_types import BASE_TYPES, PRODUCT_KEY, table_name
 from tallydesk.plans.changes.report import database_monetised_report, open_change_report, open_logs
 from tallydesk.plans.changes.worklist import MONETISED
 from tallydesk.plans.clicks.daily_job import all_report_rows, database_click_reports
-from tallydesk.plans.clicks.metrics import daily_product_metrics, read_daily_metrics, totals_in_database
-from tallydesk.plans.clicks.provider_report import provider_click_report
+from tallydesk.plans.clicks.metrics import read_daily_metrics, totals_in_database
 from tallydesk.plans.clicks.store import ClickStore
 from tallydesk.plans.listings.cms import CMS_TABLES
 from tallydesk.plans.listings.database import fetch_cms
 from tallydesk.plans.listings.report import ListingStore, database_page_listings
-from tallydesk.plans.listings.traffic import pageviews_by_channel
-from tallydesk.plans.operations.daily_run import scheduled_reports_run
 from tallydesk.settings import DEFAULTS, Settings
 from tallydesk.sources.database import Database
 from tallydesk.sources.key_ranges import MAX_GAPS, covering_ranges, in_ranges
@@ -62,10 +60,13 @@ def only_rules(spark, odd_dir, tmp_path_factory) -> str:
 
 
 @pytest.mark.parametrize(
-    "query", [provider_click_report, daily_product_metrics, pageviews_by_channel, scheduled_reports_run]
+    "name",
+    """provider_click_report click_summary_report daily_product_metrics daily_type_metrics pageviews_by_channel
+    monetised_products scheduled_reports_run""".split(),
 )
-def test_reports_need_no_files_but_the_rules(scattered, odd_dir, only_rules, from_databases, query):
-    assert_matches_sql(query(scattered, only_rules, from_databases), odd_dir, definition(query.__name__))
+def test_reports_need_no_files_but_the_rules(scattered, odd_dir, only_rules, from_databases, name):
+    settings = replace(from_databases, links_database=from_databases.products_database)
+    assert_matches_sql(find_queries()[name](scattered, only_rules, settings), odd_dir, definition(name))
 
 
 def test_the_listings_and_the_monetised_report_equal_those_from_files(spark, odd_dir, from_databases, tmp_path):
