@@ -65,7 +65,8 @@ def test_complete_epochs_come_first_and_then_documents_by_key(scattered, whole_d
     sources, qualities = ["hot"] * 300 + ["twice", "rare", None] * 20, [None, 0.0, float("nan"), 0.2, 1.0, 1.0, 5.0]
     rows = [(n, source, n, chance.randint(0, 50), chance.choice(qualities)) for n, source in enumerate(sources)]
     sizes = {source: sum(row[3] for row in rows if row[1] == source) for source in set(sources)}
-    targets = {source: times * sizes[source] for source, times in {"hot": 1.4, "twice": 2, "rare": 0.9, None: 0}.items()}
+    epochs = {"hot": 1.4, "twice": 2, "rare": 0.9, None: 0}
+    targets = {source: times * sizes[source] for source, times in epochs.items()}
     measured = frame(scattered, MEASURED, rows)
 
     expected, rest = {}, {source: round(target) % sizes[source] for source, target in targets.items()}
