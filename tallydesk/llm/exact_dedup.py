@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallydesk.llm.bloom import MAX_FILTER_BYTES, possibly_repeated
-from tallydesk.llm.tables import read_corpus
+from tallydesk.llm.tables import TEXT_CODEC, read_corpus
 from tallydesk.operators.joins import look_up
 from tallydesk.sources.folders import materialize
 
@@ -60,7 +60,8 @@ def drop_copies(docs: DataFrame, max_filter_bytes: int = MAX_FILTER_BYTES) -> Da
     Each task first reduces its own copies to one, so a huge group costs one shuffled row per task.
     Every text is hashed once, and stored beside its digest for the second pass.
     """
-    hashed = materialize(docs.select(text_digest(F.col("text")).alias("digest"), F.struct("*").alias("row")))
+    digest = text_digest(F.col("text")).alias("digest")
+    hashed = materialize(docs.select(digest, F.struct("*").alias("row")), TEXT_CODEC)
     suspect = possibly_repeated(hashed, F.xxhash64("digest"), max_filter_bytes)
     keeper = F.min_by("row", F.struct(F.isnull("row.doc_id"), "row.doc_id"))
     keepers = hashed.where(suspect).groupBy("digest").agg(keeper.alias("row"))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallydesk.llm.risk_control import Risk, broken_rules, calibrate, signal_map
-from tallydesk.llm.tables import read_corpus, text_hash
+from tallydesk.llm.tables import TEXT_CODEC, read_corpus, text_hash
 from tallydesk.llm.text_counts import text_counts
 from tallydesk.sources.folders import materialize
 
@@ -77,7 +77,7 @@ def drop_low_quality(docs: DataFrame, labels: DataFrame, stratum: str = "lang",
     Rows are stored beside their measures and filtered where they lie. Calibration reads the measures alone, and no
     text is shuffled as long as the cutoffs, one row per stratum, are small enough for Spark to broadcast.
     """
-    measured = materialize(_measured(docs, stratum, F.struct("*").alias("row")))
+    measured = materialize(_measured(docs, stratum, F.struct("*").alias("row")), TEXT_CODEC)
     return apply_cutoffs(measured, quality_cutoffs(measured.drop("row"), labels, risk)).where("kept").select("row.*")
 
 

@@ -15,6 +15,8 @@ SCHEMAS = {
     "benchmark": "item_id bigint, text string",
     "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
+# Scratch tables that hold whole texts are worth a stronger codec than the usual one.
+TEXT_CODEC = "zstd"
 # A session setting for files with fewer row groups than there are cores. Spark gives a row group to one task; with
 # this, so many tasks each decode it and keep a stripe of its rows.
 READERS_PER_SPLIT = "spark.tallydesk.readersPerSplit"
