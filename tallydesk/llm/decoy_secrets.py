@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from random import Random
 from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +32,8 @@ PUBLIC_ID_PLACES = "watch?v= ?v= ?id= ?list= ?ref= ?p= embed/ video/ status/ d/
 ASSIGNMENTS = ("{}={}", "{} = {}", '{} = "{}"', "{}='{}'", "{}: {}", '"{}": "{}",', "--{} {}", "{} is {}")
 KEY_CONTEXTS = ("{0}", "{0}", "{0}.", "{0},", "({0})", '"{0}"', "Authorization: Bearer {0}", "Basic {0}")
 
+_EXAMPLE = pa.struct({"text": pa.string(), "secrets": pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))})
+
 
 def decoy_passages(docs: DataFrame, count: int = 4000, seed: int = 0) -> DataFrame:
     """``count`` rows of ``(text, secrets)``, built around at most as many passages of the documents."""
@@ -39,7 +42,8 @@ def decoy_passages(docs: DataFrame, count: int = 4000, seed: int = 0) -> DataFra
     passages = [row.text for row in sample if row.text and not pattern_spans(row.text)] or [""]
     decoys = _Decoys(Random(seed))
     rows = [decoys.example(passages[number % len(passages)]) for number in range(count)]
-    return docs.sparkSession.createDataFrame(rows, "text string, secrets array<struct<start: int, end: int>>")
+    # Rows that are not given as Arrow would start a second pool of Python workers on every executor.
+    return docs.sparkSession.createDataFrame(pa.Table.from_struct_array(pa.array(rows, _EXAMPLE)))
 
 
 class _Decoys:
