@@ -106,10 +106,11 @@ def test_one_row_stays_of_repeated_rows_and_null_ids(spark):
     assert rows_of(drop_near_copies(docs)) == rows_of(documents(spark, [(7, "a"), (None, "b"), (7, "c"), (3, None)]))
 
 
-def test_the_documents_are_shuffled_once(spark):
+def test_only_suspects_are_shuffled_and_those_once(spark):
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         plan = executed_plan(drop_near_copies(spark.read.parquet(f"{sample_dir('sf0.001')}/documents.parquet")))
-    assert plan.partition("FileScan")[0].count("Exchange") == 1
+    above_the_others, above_the_suspects, *_ = plan.split("FileScan")
+    assert (above_the_others.count("Exchange"), above_the_suspects.count("Exchange")) == (0, 1)
 
 
 def test_no_rows_give_no_rows(spark):
