@@ -1,18 +1,14 @@
 """Jobs on the stream of clicks and page views."""
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallydesk.functions.dates import Period, month_to_date, previous_month
 from tallydesk.operators.joins import join_null_safe
-from tallydesk.operators.merging import aggregate_by, latest_rows
 from tallydesk.plans.clicks.metrics import (
     CLICK_SOURCE,
     CLICKED_PRODUCT,
-    DAILY_KEY,
     daily_metrics_table,
     dated_clicks,
     merge_daily_metrics,
@@ -23,52 +19,25 @@ from tallydesk.plans.clicks.rules import report_ids
 from tallydesk.plans.clicks.store import ClickStore, report_slices
 from tallydesk.plans.listings.traffic import VIEW_COUNTS, WINDOW_DAYS, page_views, view_counts
 from tallydesk.settings import Settings
-from tallydesk.sources.keyed_table import KeyedTable
 from tallydesk.sources.sliced_table import SlicedTable, slices_of
 from tallydesk.sources.tables import read_table
-from tallydesk.streaming.job import StatefulStreamJob, StreamJob, batch_name
-
+from tallydesk.streaming.job import StreamJob, batch_name
+from tallydesk.streaming.windows import WindowTotalsJob
 
-class DailyMetricsStream(StatefulStreamJob):
-    """Keeps the clicks, applications and spend per day and product up to date.
 
-    Totals are kept in the state store per one-day window of event time, and a batch writes just those that it changed.
-    A watermark on the clicks' own time would drop late ones. It is put on the week in which they are processed
-    instead: each week has totals of its own, which are final and leave the state a fortnight later, and the
-    result adds up the weeks. The state therefore stays bounded, and a click counts however late it is.
-
-    Args:
-        processed_at: A time that never goes back by more than a week. By default that of the micro-batch, which
-            Spark saves, so that a replay has the same.
-    """
+class DailyMetricsStream(WindowTotalsJob):
+    """Keeps the clicks, applications and spend per day and product up to date."""
 
     name = "daily_metrics"
-    source_table = "activity"
-
-    def __init__(self, spark: SparkSession, folder: str, processed_at: Column | None = None):
-        super().__init__(spark, folder)
-        latest = partial(latest_rows, keys=[*DAILY_KEY, "processed_in"], order=["batch"])
-        self.metrics = KeyedTable(spark, f"{folder}/weekly_totals", latest)
-        self._processed_at = F.current_timestamp() if processed_at is None else processed_at
+    keys = CLICKED_PRODUCT
+    first_day = "activity_date"
+    window_days = 1
 
     def narrow(self, stream: DataFrame) -> DataFrame:
-        return dated_clicks(stream).withColumn("processed_in", F.date_trunc("week", self._processed_at))
-
-    def aggregate(self, narrowed: DataFrame) -> DataFrame:
-        day = F.window(F.col("activity_date").cast("timestamp_ntz"), "1 day")
-        return (
-            narrowed.withWatermark("processed_in", "8 days")
-            .groupBy("processed_in", day, *CLICKED_PRODUCT)
-            .agg(*totals())
-            .withColumn("activity_date", F.to_date("window.start"))
-            .drop("window")
-        )
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.metrics.upsert(batch.withColumn("batch", F.lit(batch_id)), batch_name(batch_id))
+        return dated_clicks(stream)
 
-    def result(self) -> DataFrame:
-        return self.metrics.read().groupBy(*DAILY_KEY).agg(*totals())
+    def totals(self) -> list[Column]:
+        return totals()
 
 
 class ProviderReportStream(StreamJob):
@@ -177,26 +146,22 @@ class BillableClicksStream(StreamJob):
         return dated_clicks(self.clicks.read()).groupBy("activity_date", "provider").agg(*totals("clicks", "spend"))
 
 
-class RollingPageviewsStream(StreamJob):
+class RollingPageviewsStream(WindowTotalsJob):
     """Keeps each page's views by channel for every window of seven days."""
 
     name = "rolling_pageviews"
-    source_table = "activity"
-
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.windows = SlicedTable(spark, f"{folder}/windows", ["week"])
+    keys = ["page"]
+    first_day = "window_start"
+    window_days = WINDOW_DAYS
 
     def narrow(self, stream: DataFrame) -> DataFrame:
-        return page_views(stream).where("activity_date IS NOT NULL").select("page", "activity_date", "sub_channel")
+        return page_views(stream).where("activity_date IS NOT NULL")
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        # Views are counted per day first, so it is the counts that are copied to seven windows.
-        daily = batch.groupBy("page", "activity_date").agg(*view_counts())
-        starts = F.sequence(F.date_sub("activity_date", WINDOW_DAYS - 1), "activity_date")
-        delta = daily.select("page", F.explode(starts).alias("window_start"), *VIEW_COUNTS)
-        add_up = aggregate_by(["week", "page", "window_start"], *[F.sum(count).alias(count) for count in VIEW_COUNTS])
-        self.windows.merge(delta.withColumn("week", F.trunc("window_start", "week")), add_up, batch_name(batch_id))
+    def totals(self) -> list[Column]:
+        return view_counts()
+
+    def totals_of_weeks(self) -> list[Column]:
+        return [F.sum(count).alias(count) for count in VIEW_COUNTS]
 
     def result(self) -> DataFrame:
-        return self.windows.read().drop("week")
+        return super().result().select("page", "window_start", *VIEW_COUNTS)

@@ -8,6 +8,7 @@ from functools import lru_cache
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tallydesk.functions.product_types import PRODUCT_KEY
 from tallydesk.operators.joins import look_up
@@ -25,7 +26,7 @@ from tallydesk.plans.changes.worklist import (
 )
 from tallydesk.plans.listings.report import ListingStore, current_listings, on_recent_pages
 from tallydesk.settings import Settings
-from tallydesk.sources.folders import materialize, output_folder
+from tallydesk.sources.folders import materialize, output_folder, stored_meanwhile
 from tallydesk.sources.journal import Journal
 from tallydesk.sources.keyed_table import KeyedTable
 from tallydesk.sources.snapshots import DatedSnapshots
@@ -66,11 +67,10 @@ class ChangeReportStream(StreamJob):
     def fixed_inputs(cls, spark: SparkSession, data_dir: str, settings: Settings) -> dict:
         """Follows what is published in the output folder, and first publishes what is older than the reporting day."""
         settings = replace(settings, output_dir=output_folder(spark, settings))
-        products, listings = master_lists(spark, settings.output_dir), ListingStore(spark, settings.output_dir)
+        products = master_lists(spark, settings.output_dir)
         if (products.latest_day() or date.min) < settings.as_of:
             master_list_release(spark, data_dir, settings)
-        if (listings.latest_day() or date.min) < settings.as_of:
-            listings.publish(current_listings(spark, data_dir, settings), settings.as_of)
+        listings = _published_listings(spark, data_dir, settings)
         return {"products": products, "listings": listings, "host": settings.host}
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -113,19 +113,28 @@ class OpenWorklistStream(StatefulStreamJob):
 
     The state store holds each product's counts of changes by day and field, from which a late change gets its proper
     place in the list. A batch reads and writes the state of its own products only.
+
+    The entries also follow the published listings, at every start and before every batch. A page that begins to show
+    a product gets an entry with all its earlier changes, and one that drops it or turns stale loses its entry.
     """
 
     name = "open_worklist"
     source_table = "field_changes"
 
-    def __init__(self, spark: SparkSession, folder: str, listings: DataFrame):
+    def __init__(self, spark: SparkSession, folder: str, listings: DatedSnapshots):
         super().__init__(spark, folder)
-        self.pages = materialize(merge_authors(listings, PRODUCT_KEY))
-        self.entries = KeyedTable(spark, f"{folder}/entries", _of_last_batch)
+        self.listings = listings
+        self.entries = KeyedTable(spark, f"{folder}/entries", _of_last_write)
+        self.followed = Journal(spark, f"{folder}/followed_listings")
+        self._pages = lru_cache(maxsize=1)(self._recent_pages)
 
     @classmethod
     def fixed_inputs(cls, spark: SparkSession, data_dir: str, settings: Settings) -> dict:
-        return {"listings": current_listings(spark, data_dir, settings)}
+        return {"listings": _published_listings(spark, data_dir, settings)}
+
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        self._follow_listings()
+        return super().start(stream, every)
 
     def narrow(self, stream: DataFrame) -> DataFrame:
         return committed_changes(stream).select(*PRODUCT_KEY, "field_name", "updated_at").dropna()
@@ -134,13 +143,50 @@ class OpenWorklistStream(StatefulStreamJob):
         return changed_fields(_counted_in_tasks(narrowed), PRODUCT_KEY)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        entries = look_up(self.pages, batch, PRODUCT_KEY)
-        # A bare row per product supersedes its old entries even if no page shows it any more.
-        delta = entries.unionByName(batch.select(*PRODUCT_KEY), allowMissingColumns=True)
-        self.entries.upsert(delta.withColumn("batch", F.lit(batch_id)), batch_name(batch_id))
+        self._replace_entries(batch, self._follow_listings(), batch_name(batch_id))
 
     def result(self) -> DataFrame:
-        return self.entries.read().where("changed_fields IS NOT NULL").drop("batch")
+        return self.entries.read().where("on_page").drop("on_page", "write")
+
+    def _follow_listings(self) -> int:
+        """Rewrite the products whose pages differ in the newest release, and return its number.
+
+        The release is held against the stored entries, not against the one before. It therefore does no harm
+        if releases are skipped, or if the job stops before it has noted this one.
+        """
+        newest = self.listings.latest_number()
+        if self.followed.latest() != {"listings": newest}:
+            if self.entries.table.exists():
+                with stored_meanwhile(self.entries.read()) as stored:
+                    self._replace_entries(_on_other_pages(stored, self._pages(newest)), newest)
+            self.followed.append({"listings": newest})
+        return newest
+
+    def _replace_entries(self, changed: DataFrame, release: int, label: str = "") -> None:
+        """A row without a page keeps each product's changes for later listings, and supersedes its old entries."""
+        entries = look_up(self._pages(release), changed, PRODUCT_KEY).withColumn("on_page", F.lit(True))
+        delta = entries.unionByName(changed.withColumn("on_page", F.lit(False)), allowMissingColumns=True)
+        self.entries.upsert(delta.withColumn("write", F.lit(self.entries.table.write_count())), label)
+
+    def _recent_pages(self, release: int) -> DataFrame:
+        return materialize(merge_authors(self.listings.release(release).rows, PRODUCT_KEY))
+
+
+def _published_listings(spark: SparkSession, data_dir: str, settings: Settings) -> ListingStore:
+    """The listings in the output folder, published first if they are older than the reporting day."""
+    listings = ListingStore(spark, output_folder(spark, settings))
+    if (listings.latest_day() or date.min) < settings.as_of:
+        listings.publish(current_listings(spark, data_dir, settings), settings.as_of)
+    return listings
+
+
+def _on_other_pages(stored: DataFrame, pages: DataFrame) -> DataFrame:
+    """The changes of the stored products whose entries are not exactly their rows of ``pages``."""
+    changed = stored.where("NOT on_page").select(*PRODUCT_KEY, "changed_fields", "last_change_at")
+    due = look_up(pages, changed.select(*PRODUCT_KEY), PRODUCT_KEY, "left_semi")
+    both = due.unionByName(stored.where("on_page").select(*pages.columns))
+    on_one_side = both.groupBy(*pages.columns).count().where("count = 1")
+    return changed.join(on_one_side.select(*PRODUCT_KEY).distinct(), PRODUCT_KEY, "left_semi")
 
 
 def _counted_in_tasks(changes: DataFrame) -> DataFrame:
@@ -159,6 +205,6 @@ def _counted_in_tasks(changes: DataFrame) -> DataFrame:
     return ones.mapInArrow(count, ones.schema)
 
 
-def _of_last_batch(entries: DataFrame) -> DataFrame:
-    last_batches = latest_rows(entries.select(*PRODUCT_KEY, "batch"), PRODUCT_KEY, ["batch"])
-    return look_up(entries, last_batches, last_batches.columns, "left_semi")
+def _of_last_write(entries: DataFrame) -> DataFrame:
+    last_writes = latest_rows(entries.select(*PRODUCT_KEY, "write"), PRODUCT_KEY, ["write"])
+    return look_up(entries, last_writes, last_writes.columns, "left_semi")

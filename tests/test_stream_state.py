@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from tallydesk.plans.catalog.products import master_list_release
 from tallydesk.plans.listings.report import run_listings_job
 from tallydesk.settings import Settings
+from tallydesk.sources.snapshots import DatedSnapshots
 from tallydesk.sources.tables import read_feed
-from tallydesk.streaming.activity import DailyMetricsStream
+from tallydesk.streaming.activity import DailyMetricsStream, RollingPageviewsStream
 from tallydesk.streaming.changes import ChangeReportStream, OpenWorklistStream
 from tallydesk.streaming.job import STATE_CONFIG, StreamJob
 from tests.small_site import GONE, HOME, A, B, april
-from tests.support import EARLIER, Stop, rows_of, table
+from tests.support import EARLIER, Stop, frame, rows_of, table
 
 THEN, NOW = date(2024, 4, 12), date(2024, 4, 24)
 
@@ -122,3 +123,73 @@ def test_a_batch_of_the_open_worklist_touches_the_state_of_its_own_products_only
     assert state.customMetrics["rocksdbTotalBytesReadThroughIterator"] == 0
     entries = rows_of(job.result(), "product_id", "changed_fields")
     assert entries == [(1, "rate"), (2, "rate"), (3, "term, rate, rate, rate")]
+
+
+def test_a_late_view_writes_its_own_seven_windows_and_no_others(scattered, tmp_path):
+    def view(page: str, day: int, loaded: datetime, channel: str | None = None) -> dict:
+        seen = {"activity_date": date(2024, 3, day), "page": page, "sub_channel": channel}
+        return {"source": "ga", "loaded_at": loaded, **seen}
+
+    job = RollingPageviewsStream(scattered, str(tmp_path), processed_at=F.col("loaded_at").cast("timestamp"))
+    feed, march = Feed(job, tmp_path), datetime(2024, 3, 12)
+    assert feed.state_after(*[view(f"/{page}", 10, march) for page in range(30)]).numRowsTotal == 210
+    assert feed.state_after(view("/0?ref=mail", 12, april(20), "Direct")).numRowsUpdated == 7
+    assert rows_of(job.metrics.table.read([("2",)]), "page") == [("/0",)] * 7
+
+    state = feed.state_after(view("/1", 10, april(20)))
+    assert (state.numRowsTotal, state.numRowsDroppedByWatermark) == (14, 0)
+    windows = job.result().where("page = '/0'")
+    assert rows_of(windows, "window_start", "pageviews_organic_direct", "pageviews_7_days") == [
+        (date(2024, 3, day), day >= 6, (day <= 10) + (day >= 6)) for day in range(4, 13)
+    ]
+
+
+def publish(listings: DatedSnapshots, *placements: tuple[int, str | None, str | None, int]) -> None:
+    """Release listings of home loans, given as product id, page, author and recency."""
+    schema = """product_id bigint, page_link string, page_author string, recency int,
+        product_type string, page_last_updated timestamp_ntz"""
+    listings.publish(frame(listings.spark, schema, [(*placement, HOME, None) for placement in placements]), NOW)
+
+
+def test_open_entries_follow_new_listings_and_only_moved_products_are_rewritten(scattered, tmp_path):
+    listings = DatedSnapshots(scattered, str(tmp_path / "listings"))
+    unmoved = [(1, A, "Ann", 3), (1, None, None, 3)]
+    publish(listings, *unmoved, (2, A, "Ann", 3), (3, B, "Bo", 3), (5, A, "Ann", 3))
+    job = OpenWorklistStream(scattered, str(tmp_path / "job"), listings)
+    feed = Feed(job, tmp_path)
+    query = job.start(feed.stream, every="50 milliseconds")
+    try:
+        feed.land(*[change(product, product) for product in range(1, 6)])
+        query.processAllAvailable()
+        on_b = [(3, B, "Bo", 3), (3, B, "Cy", 3), (4, B, "Bo", 3)]
+        publish(listings, *unmoved, *on_b, (5, A, "Ann", 1), (6, A, "Ann", 3))
+        feed.land(change(6, 4, "fee"))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(job.result(), "product_id", "page_link", "page_author", "changed_fields") == [
+        (1, None, None, "rate"),
+        (1, A, "Ann", "rate"),
+        (3, B, "Bo,Cy", "rate"),
+        (4, B, "Bo", "fee, rate"),
+    ]
+    assert set(rows_of(job.entries.table.read([("2",)]), "product_id")) == {(2,), (3,), (4,), (5,)}
+    assert job.entries.table.write_count() == 3
+
+
+def test_open_entries_follow_listings_without_a_change_and_after_a_stop_half_way(scattered, tmp_path):
+    listings = DatedSnapshots(scattered, str(tmp_path / "listings"))
+    publish(listings, (1, A, "Ann", 3))
+    stopped = OpenWorklistStream(scattered, str(tmp_path / "job"), listings)
+    feed = Feed(stopped, tmp_path)
+    feed.state_after(change(1, 1))
+
+    publish(listings, (1, B, "Ann", 3))
+    with patch.object(stopped.followed, "append", side_effect=Stop), pytest.raises(Stop):
+        stopped.catch_up(feed.stream)
+    assert rows_of(stopped.result(), "page_link") == [(B,)]
+
+    # The next release is the same as the last one that the job has noted.
+    publish(listings, (1, A, "Ann", 3))
+    resumed = OpenWorklistStream(scattered, stopped.folder, listings)
+    assert rows_of(resumed.catch_up(feed.stream), "page_link", "changed_fields") == [(A, "rate")]
