@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallydesk.operators.joins import look_up
-from tallydesk.operators.json_paths import keyed_values
+from tallydesk.operators.json_paths import ELEMENT, keyed_values
 from tallydesk.sources.folders import materialize
 
 MAX_KEYS = 100
@@ -32,14 +32,15 @@ class MergedPaths:
 def merge_keyed_paths(leaves: DataFrame, max_keys: int = MAX_KEYS) -> MergedPaths:
     """Add the merged ``path`` to rows that have the ``keys`` from a document's root to a value.
 
-    There is one aggregate over the ``keys`` for each depth, so store ``leaves`` first.
+    A step into an array is no key, and is neither counted nor merged. There is one aggregate over the ``keys``
+    for each depth, so store ``leaves`` first.
     """
     if max_keys < 0:
         raise ValueError("An object cannot be allowed fewer than no keys")
     rows = leaves.withColumn("path", F.col("keys"))
     found = [leaves.sparkSession.createDataFrame([], "path array<string>, distinct_keys bigint").limit(0)]
     for depth in range(_depths_to_judge(leaves, max_keys)):
-        reaches_it = F.size("keys") > depth
+        reaches_it = F.get("keys", depth) != ELEMENT
         parent = F.when(reaches_it, F.slice("path", 1, depth)).alias("_parent")
         counts = rows.where(reaches_it).groupBy(parent).agg(F.count_distinct(F.get("keys", depth)).alias("_count"))
         map_like = materialize(counts.where(F.col("_count") > max_keys))

@@ -1,6 +1,7 @@
 """From JSON text to rows and columns."""
 
 from collections.abc import Iterable, Iterator
+from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql.types import ArrayType, DataType, NullType, StructType, Variant
 
 from tallydesk.functions.json_values import is_json_object, keep_number_spelling
 from tallydesk.functions.text import distinct_names
-from tallydesk.operators.json_paths import keyed_values
+from tallydesk.operators.json_paths import ELEMENT, key_paths
 from tallydesk.operators.keyed_objects import ANY_KEY, merge_keyed_paths
 from tallydesk.sources.folders import materialize
 
@@ -18,8 +19,13 @@ MAX_FIELDS = 1000
 # Spark prints inferred objects as OBJECT<...> where a type name needs STRUCT<...>. Quoted keys are skipped.
 _UP_TO_NEXT_OBJECT = r"\G((?:(?!OBJECT<)[^`]|`[^`]*+`)*+)OBJECT<"
 
+# The only field of the object that stands in for a map while types are inferred.
+_MAP_FIELD = "\uffff*"
+
 # The keys that lead to a value.
 Path = tuple[str, ...]
+# The steps to a column or to a map. The way to a map ends in None.
+_Way = list[str | None]
 # A value that has no type yet, with its path and whether it may go without a column if it is always null.
 _Untyped = tuple[Path, Column, bool]
 
@@ -71,27 +77,56 @@ def flatten_objects(rows: DataFrame, column: str, max_keys: int = MAX_FIELDS) ->
     The types come from all rows. Arrays stay whole, and a leaf of mixed types is text. A path that holds
     objects in some rows keeps their leaves, and its other values get a column under the path's own name.
 
-    Objects outside arrays that have more than ``max_keys`` distinct keys between them, such as ids, become a
-    single column ``<path>.*``: a map from each key to its value as text or JSON. Those keys enter no schema.
+    Objects that have more than ``max_keys`` distinct keys between them, such as ids, become a map from each key
+    to its value as text or JSON, and those keys enter no schema. Outside arrays that is a column ``<path>.*``.
+    Inside, it takes the object's place in the array's type, and its neighbours keep theirs.
     """
-    kept = rows.drop(column).columns
-    maps, untyped = _without_maps(F.col(column), _paths_up_to_maps(rows, column, max_keys))
-    rows, leaves = _typed_leaves(rows, untyped)
+    kept, ways = rows.drop(column).columns, _paths_up_to_maps(rows, column, max_keys)
+    outside_arrays = {tuple(takewhile(lambda step: step != ELEMENT, way)) for way in ways}
+    maps, untyped = _without_maps(F.col(column), list(map(list, outside_arrays)))
+    rows, leaves = _typed_leaves(rows, untyped, [way for way in ways if ELEMENT in way])
     values = dict(sorted((leaves | maps).items()))
     names = distinct_names(map(".".join, values), kept)
     return rows.select(*kept, *[value.alias(name) for value, name in zip(values.values(), names)])
 
 
-def _paths_up_to_maps(rows: DataFrame, column: str, max_keys: int) -> list[list[str | None]]:
-    """The path of every column to come. That of a map ends in None."""
-    leaves = keyed_values(rows.select(F.to_json(column).alias("text")), "text")
-    merged = merge_keyed_paths(materialize(leaves.select("keys").distinct()), max_keys)
+def _paths_up_to_maps(rows: DataFrame, column: str, max_keys: int) -> list[_Way]:
+    """The way to every outermost map, and to every other column to come."""
+    leaves = key_paths(rows.select(F.to_json(column).alias("text")), "text")
+    merged = merge_keyed_paths(materialize(leaves.distinct()), max_keys)
     first_map = F.array_position(F.transform("path", lambda key: key.isNull()), True).cast("int")
-    path = F.when(first_map > 0, F.slice("path", 1, first_map)).otherwise(F.col("path"))
+    first_array = F.array_position(F.array_append("path", ELEMENT), ELEMENT).cast("int")
+    path = F.slice("path", 1, F.when(first_map > 0, first_map).otherwise(first_array - 1))
     return [keys for (keys,) in merged.rows.select(path).distinct().collect()]
 
 
-def _without_maps(objects: Column, paths: list[list[str | None]]) -> tuple[dict[Path, Column], list[_Untyped]]:
+def _ways_from(keys: Path, ways: list[_Way]) -> list[_Way]:
+    return [way[len(keys) :] for way in ways if tuple(way[: len(keys)]) == keys]
+
+
+def _with_stand_ins(value: Column, maps: list[_Way]) -> Column:
+    """A JSON value in which every map is replaced by an object with just the `_MAP_FIELD`."""
+
+    def of_entry(key: Column, child: Column) -> Column:
+        chosen = child
+        for step in {way[0] for way in maps} - {ELEMENT}:
+            chosen = F.when(key == step, _with_stand_ins(child, _ways_from((step,), maps))).otherwise(chosen)
+        return chosen
+
+    changed, in_elements = value, _ways_from((ELEMENT,), maps)
+    if in_elements:
+        elements = F.try_variant_get(value, "$", "array<variant>")
+        as_array = F.transform(elements, lambda element: _with_stand_ins(element, in_elements))
+        changed = F.coalesce(F.to_variant_object(as_array), changed)
+    if [None] in maps:
+        return F.when(is_json_object(value), F.parse_json(F.lit(f'{{"{_MAP_FIELD}": 0}}'))).otherwise(changed)
+    if len(maps) > len(in_elements):
+        entries = F.transform_values(F.try_variant_get(value, "$", "map<string, variant>"), of_entry)
+        return F.coalesce(F.to_variant_object(entries), changed)
+    return changed
+
+
+def _without_maps(objects: Column, paths: list[_Way]) -> tuple[dict[Path, Column], list[_Untyped]]:
     """Take objects apart as far as it takes to get the maps out. Returns those, and all other parts."""
     maps, untyped, pending = {}, [], [((), objects, paths)]
     while pending:
@@ -103,21 +138,22 @@ def _without_maps(objects: Column, paths: list[list[str | None]]) -> tuple[dict[
         else:
             for key in {way[0] for way in ways_on if way}:
                 child = F.try_variant_get(value, "$", _struct_of([key], ["variant"]))[key]
-                below = [way[1:] for way in ways_on if way[:1] == [key]]
+                below = _ways_from((key,), ways_on)
                 pending.append(((*keys, key), F.when(is_json_object(child), child), below))
                 untyped.append(((*keys, key), F.when(~is_json_object(child), child), [] not in below or len(below) > 1))
     return maps, untyped
 
 
-def _typed_leaves(rows: DataFrame, untyped: list[_Untyped]) -> tuple[DataFrame, dict[Path, Column]]:
-    """The leaves by path, and the rows with the helper columns that they refer to.
+def _typed_leaves(rows: DataFrame, untyped: list[_Untyped], maps: list[_Way]) -> tuple[DataFrame, dict[Path, Column]]:
+    """The leaves by path, and the rows with the helper columns that they refer to. ``maps`` are those inside arrays.
 
     Each pass splits the values of mixed type into objects and others, for the next pass to type apart.
     """
     leaves = {}
     while untyped:
         typed, mixed = {}, []
-        for (keys, value, is_optional), found in zip(untyped, _inferred_types(rows, [entry[1] for entry in untyped])):
+        keyless = [_with_stand_ins(value, _ways_from(keys, maps)) for keys, value, _ in untyped]
+        for (keys, value, is_optional), found in zip(untyped, _inferred_types(rows, keyless)):
             if isinstance(found, StructType):
                 # Fields are reached by number, because JSON keys may differ in nothing but case.
                 name = f"_typed_{len(rows.columns) + len(typed)}"
@@ -150,6 +186,8 @@ def _object_type(data_type: DataType, numbered: bool = False) -> str:
 
 def _leaf_type(data_type: DataType) -> str:
     if isinstance(data_type, StructType):
+        if data_type.names == [_MAP_FIELD]:
+            return "map<string, string>"
         return _struct_of(data_type.names, [_leaf_type(field.dataType) for field in data_type])
     if isinstance(data_type, ArrayType):
         return f"array<{_leaf_type(data_type.elementType)}>"

@@ -105,3 +105,37 @@ def test_the_neighbours_of_a_map_keep_their_columns(spark):
         (2, None, None, None, "unknown", None, None, None),
         (3, 5, None, None, None, None, None, None),
     ]
+
+
+def test_ids_inside_arrays_enter_no_schema_either(spark):
+    ids = F.sequence(F.col("id") * 1000, F.col("id") * 1000 + 999)
+    offer = F.struct(F.map_from_arrays(ids.cast("array<string>"), ids).alias("prices"), F.col("id").alias("plan"))
+    texts = spark.range(200, numPartitions=8).withColumn("text", F.to_json(F.struct(F.array(offer).alias("offers"))))
+
+    flat = flatten_objects(with_document(texts, "text").drop("text"), "document")
+    assert flat.dtypes == [("id", "bigint"), ("offers", "array<struct<plan:bigint,prices:map<string,string>>>")]
+    assert flat.select(F.inline("offers")).select(F.explode("prices")).where("key = value").count() == 200_000
+
+
+def test_maps_are_found_at_any_depth_of_arrays_and_beside_other_values(spark):
+    ids = {f"k{number}": number for number in range(5)}
+    as_text = {key: str(number) for key, number in ids.items()}
+    documents = [
+        {"grid": [[ids, None], []], "lone": [{"m": ids, "M": 1}], "mixed": [ids, 7], "in": {"deep": [{"a": [ids]}]}},
+        {"grid": [[{}]], "lone": {"m": 1}, "mixed": None, "in": {"deep": [{"b": [{"c": True}]}, None], "n": 2}},
+    ]
+    texts = frame(spark, DOCUMENTS, enumerate(map(json.dumps, documents)))
+    flat = flatten_objects(with_document(texts, "text").drop("text"), "document", max_keys=4)
+    assert flat.dtypes[1:] == [
+        ("grid", "array<array<map<string,string>>>"),
+        ("in.deep", "array<struct<a:array<map<string,string>>,b:array<struct<c:boolean>>>>"),
+        ("in.n", "bigint"),
+        ("lone", "array<struct<M:bigint,m:map<string,string>>>"),
+        ("lone.m", "bigint"),
+        ("mixed", "array<string>"),
+    ]
+    compact = json.dumps(ids, separators=",:")
+    assert [tuple(row) for row in flat.orderBy("id").collect()] == [
+        (0, [[as_text, None], []], [([as_text], None)], None, [(1, as_text)], None, [compact, "7"]),
+        (1, [[{}]], [(None, [(True,)]), None], 2, None, 1, None),
+    ]
