@@ -4,8 +4,9 @@ Corpus and target are each modelled as a distribution over hashed word n-grams.
 array, and a document's weight is the sum of that array at its own n-grams. Adding Gumbel noise and taking the
 highest scores then draws without replacement, in proportion to the importance ratios.
 
-The texts are read twice and never shuffled. The score of the last winner is found by `nth_smallest`, so only the
-winners are sorted. Weights and scores are whole thousandths of a nat, and so do not depend on the order of adding.
+The texts are never shuffled. They are read twice, or once if the array has been saved, as for a later delivery.
+The score of the last winner is found by `nth_smallest`, so only the winners are sorted. Weights and scores are
+whole thousandths of a nat, and so do not depend on the order of adding.
 """
 
 import math
@@ -20,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallydesk.llm.batches import SLICE_BYTES, map_text, readable_text, slices
+from tallydesk.llm.saved_models import load_or_train
 from tallydesk.llm.selection import key_literal, nth_smallest
 from tallydesk.llm.tables import read_corpus, text_hash, with_texts
 from tallydesk.operators.ordering import number_rows
@@ -92,16 +94,47 @@ def bucket_gains(corpus_counts: np.ndarray, target_counts: np.ndarray) -> np.nda
     return np.array([math.floor(UNITS_PER_NAT * math.log(ratio)) for ratio in ratios.tolist()], np.int64)
 
 
-def weigh_documents(docs: DataFrame, target: DataFrame, features: HashedNgrams = HashedNgrams()) -> DataFrame:
-    """``(doc_id, text_hash, n_words, n_features, weight)`` for every row, against the ``text`` of ``target``.
+@dataclass(frozen=True)
+class ImportanceModel:
+    """The `bucket_gains` of a target against a corpus, for features of up to ``max_words`` words."""
+
+    gains: np.ndarray
+    max_words: int
+
+    @property
+    def features(self) -> HashedNgrams:
+        return HashedNgrams(len(self.gains), self.max_words)
+
+
+def fit_importance(docs: DataFrame, target: DataFrame, features: HashedNgrams = HashedNgrams()) -> ImportanceModel:
+    """Count all ``text`` of both tables, a repeated row each time. An empty table is the uniform distribution."""
+    gains = bucket_gains(bucket_counts(docs, features), bucket_counts(target, features))
+    return ImportanceModel(gains, features.max_words)
+
+
+def weigh_documents(
+    docs: DataFrame, target: DataFrame, features: HashedNgrams = HashedNgrams(), model_dir: str | None = None
+) -> DataFrame:
+    """`fit_importance`, then `weigh_by_model`.
+
+    Args:
+        model_dir: Where the model is kept. If there is one, nothing is counted and ``target`` is not read. Documents
+            of different deliveries then have weights on one scale, and can be drawn from together.
+    """
+    model = load_or_train(docs.sparkSession, model_dir, ImportanceModel, lambda: fit_importance(docs, target, features))
+    if model.features != features:
+        raise ValueError(f"The model in {model_dir} is for {model.features}, not for {features}.")
+    return weigh_by_model(docs, model)
+
+
+def weigh_by_model(docs: DataFrame, model: ImportanceModel) -> DataFrame:
+    """``(doc_id, text_hash, n_words, n_features, weight)`` for every row, a repeated one each time.
 
-    Every text counts whole, however long it is, and a repeated row counts each time. A null or empty text has
-    no features and the weight 0. An empty target is the uniform distribution. Other columns are ignored, and no
-    rows give no rows.
+    Every text counts whole, however long it is. A null or empty text has no features and the weight 0. Other
+    columns are ignored, and no rows give no rows.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(
-        bucket_gains(bucket_counts(docs, features), bucket_counts(target, features))
-    )
+    features = model.features
+    shared = docs.sparkSession.sparkContext.broadcast(model.gains)
 
     def weigh(texts: pa.Array) -> list[pa.Array]:
         gains, sums = shared.value, np.zeros((len(texts), 3), np.int64)
@@ -152,11 +185,16 @@ def draw_documents(
 
 
 def resample(
-    docs: DataFrame, target: DataFrame, percent: float = PERCENT, min_words: int = MIN_WORDS, seed: int = SEED
+    docs: DataFrame,
+    target: DataFrame,
+    percent: float = PERCENT,
+    min_words: int = MIN_WORDS,
+    seed: int = SEED,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """The sample itself: ``(rank, doc_id, text)`` of the documents that are weighed and drawn."""
-    drawn = draw_documents(weigh_documents(docs, target), percent, min_words, seed).where("rank IS NOT NULL")
-    return with_texts(drawn, docs).select("rank", "doc_id", "text")
+    drawn = draw_documents(weigh_documents(docs, target, model_dir=model_dir), percent, min_words, seed)
+    return with_texts(drawn.where("rank IS NOT NULL"), docs).select("rank", "doc_id", "text")
 
 
 def importance_ranks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -115,6 +115,19 @@ def test_the_sample_holds_the_texts_that_resemble_the_target(spark):
     assert rows_of(sample, "doc_id", "text") == rows[:5]
 
 
+def test_deliveries_weighed_by_a_saved_model_are_drawn_like_one_corpus(spark, tmp_path):
+    chance, folder = random.Random(2), str(tmp_path)
+    rows = [(number, prose(chance, 25)) for number in range(60)]
+    target = [text for _, text in rows[::20]]
+    weigh_documents(documents(spark, rows), documents(spark, list(enumerate(target))), model_dir=folder)
+
+    unreadable = spark.range(1).select(F.raise_error("The target is read again").cast("string").alias("text"))
+    first, later = (weigh_documents(documents(spark, rows[half::2]), unreadable, model_dir=folder) for half in (0, 1))
+    assert rows_of(draw_documents(first.union(later), 10), *RESULT) == by_sorting_everything(rows, target, 10, 20)
+    with pytest.raises(ValueError, match="max_words=2"):
+        weigh_documents(documents(spark, rows), unreadable, HashedNgrams(max_words=2), folder)
+
+
 def test_weighing_shuffles_nothing(spark):
     docs = spark.read.parquet(f"{sample_dir('sf0.001')}/documents.parquet")
     assert "Exchange" not in executed_plan(weigh_documents(docs, docs))
