@@ -50,19 +50,26 @@ _SPACES = whitespace.encode()
 _NOT_LETTERS = bytes(byte for byte in range(128) if not chr(byte).isalpha())
 
 
-def measure_texts(docs: DataFrame) -> DataFrame:
+def measure_texts(docs: DataFrame, quality: Column | None = None) -> DataFrame:
     """``(doc_id, source, text_hash, size, quality)`` for every row, from its whole text however long.
 
     The size counts what ASCII white space separates. The quality, from 0 to 1, is the share of letters among the
-    visible bytes times the variety of the words, so symbols and repetition lower it; put a classifier's score in
-    its place if you have one. Both are 0 for a null or empty text. Other columns are ignored.
+    visible bytes times the variety of the words, so symbols and repetition lower it. Both are 0 for a null or
+    empty text. Other columns are ignored.
+
+    Args:
+        quality: A score of ``docs`` to take instead, such as a classifier's. Rows whose score is null or not
+            positive are sampled last.
     """
 
     def measure(texts: pa.Array) -> list[pa.Array]:
         sizes, qualities = zip(*map(_size_and_quality, texts.cast(pa.binary()).to_pylist()))
         return [pa.array(sizes, pa.int64()), pa.array(qualities, pa.float64())]
 
-    return map_text(docs.select("doc_id", "source", text_hash(), "text"), measure, "size bigint, quality double")
+    given = [] if quality is None else [quality.cast("double").alias("given")]
+    texts = docs.select("doc_id", "source", text_hash(), "text", *given)
+    measured = map_text(texts, measure, "size bigint, quality double")
+    return measured.withColumn("quality", F.col("given")).drop("given") if given else measured
 
 
 def _size_and_quality(text: bytes) -> tuple[int, float]:
@@ -143,6 +150,24 @@ def plan_mix(measured: DataFrame, targets: DataFrame, seed: int = SEED, whole_do
     return planned.select(*measured.columns, "source_size", "target", "epochs", taken)
 
 
+def mix_report(plan: DataFrame) -> DataFrame:
+    """What a plan does to each source, to review before any text is moved.
+
+    Beside its ``source_size``, ``target`` and the words ``taken``, a source has its numbers of ``documents``, of
+    those ``left_out`` although they have words, and of those ``repeated``. ``quality_before`` and ``quality_after``
+    are means per word, in the corpus and in the mix. A missing score counts as 0, and no words give null.
+    """
+    size, taken, quality = F.col("size"), F.col("taken"), F.zeroifnull(F.nanvl("quality", F.lit(0)))
+    return plan.groupBy("source", "source_size", "target").agg(
+        F.sum(taken).alias("taken"),
+        F.count("*").alias("documents"),
+        F.count_if((taken == 0) & (size > 0)).alias("left_out"),
+        F.count_if(taken > size).alias("repeated"),
+        F.try_divide(F.sum(quality * size), F.sum(size)).alias("quality_before"),
+        F.try_divide(F.sum(quality * taken), F.sum(taken)).alias("quality_after"),
+    )
+
+
 def mixed_texts(plan: DataFrame, docs: DataFrame) -> DataFrame:
     """The mix itself: ``(doc_id, source, epoch, text)`` once for every time that a document is taken.
 

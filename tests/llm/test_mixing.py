@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tallydesk.llm.mixing import (
     SOURCE_TARGETS_SQL,
     measure_texts,
+    mix_report,
     mixed_texts,
     plan_mix,
     sampling_key,
@@ -95,6 +96,21 @@ def test_symbols_and_repetition_lower_the_quality(spark):
     assert 1 >= plain > 0.95 > symbols > repetitive > 0
 
 
+def test_a_given_score_steers_the_sample_and_the_report_shows_it(spark):
+    rows = [(1, "web", 0.8), (2, "web", None), (3, "web", float("nan")), (4, "web", 0.0), (5, None, 0.5)]
+    docs = frame(spark, "doc_id bigint, source string, given double", [*rows, (6, "empty", 1.0)])
+    docs = docs.withColumn("text", F.when(F.col("doc_id") < 6, "one two"))
+    measured = materialize(measure_texts(docs, F.col("given")))
+    assert measured.columns == measure_texts(docs).columns
+
+    targets = frame(spark, TARGETS, [("web", 8, 2.0), (None, 2, 3.0), ("empty", 0, 0.0)])
+    assert rows_of(mix_report(plan_mix(measured, targets))) == [
+        (None, 2, 3.0, 3, 1, 0, 1, 0.5, 0.5),
+        ("empty", 0, 0.0, 0, 1, 0, 0, None, None),
+        ("web", 8, 2.0, 2, 4, 3, 0, 0.2, 0.8),
+    ]
+
+
 def test_odd_rows_give_the_planned_words_whatever_the_partitioning(spark, scattered):
     docs = documents(scattered, [*odd_rows(), (60, None, None, "no words")])
     plan = materialize(example_plan(docs))
