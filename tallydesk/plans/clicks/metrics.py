@@ -79,6 +79,13 @@ def read_daily_metrics(
     return sent.withColumn("provider", provider_key("provider_name")).groupBy(*DAILY_KEY).agg(*totals())
 
 
+def read_clicks(spark: SparkSession, data_dir: str, settings: Settings, period: Period | None = None) -> DataFrame:
+    """Daily totals from a database, or else single clicks: totalling those by day first would cost a shuffle."""
+    if settings.activity_database:
+        return read_daily_metrics(spark, data_dir, settings, period)
+    return dated_clicks(read_activity(spark, data_dir, settings, period or ALL_DAYS), period)
+
+
 def daily_metrics_table(spark: SparkSession, folder: str) -> SlicedTable:
     return SlicedTable(spark, f"{folder}/daily_metrics", ["activity_date"])
 
@@ -93,12 +100,15 @@ def merge_daily_metrics(table: SlicedTable, activity: DataFrame, load: int) -> N
     table.merge(delta, add_up, label=f"load-{load}")
 
 
-def type_metrics_with_totals(activity: DataFrame) -> DataFrame:
-    """Daily clicks and spend per provider and type, numbered, with a total row closing each month."""
+def type_metrics_with_totals(clicks: DataFrame) -> DataFrame:
+    """Daily clicks and spend per provider and type, numbered, with a total row closing each month.
+
+    The input is `dated_clicks` or `daily_metrics`.
+    """
     month = ["provider", "product_type", "month_start"]
     day = [*month, "activity_date"]
     rows = (
-        dated_clicks(activity)
+        clicks.withColumn("month_start", month_start("activity_date"))
         .groupBy(*day)
         .agg(*totals("clicks", "spend"))
         .groupingSets([day, month], *day)
@@ -137,7 +147,7 @@ def daily_product_metrics(spark: SparkSession, data_dir: str, settings: Settings
 
 def daily_type_metrics(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """A plain monthly statement for every provider and type: its days, then their total."""
-    return type_metrics_with_totals(read_activity(spark, data_dir, settings))
+    return type_metrics_with_totals(read_clicks(spark, data_dir, settings))
 
 
 def legacy_click_crosstab(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -35,9 +35,14 @@ def later_than(column: str, moment: datetime) -> str:
     return f"{column} > {{ts '{moment.isoformat(sep=' ')}'}}"
 
 
+def since(column: str, day: date) -> str:
+    """The condition that a date is this day or a later one, likewise."""
+    return f"{column} >= {{d '{day.isoformat()}'}}"
+
+
 def within(column: str, period: Period) -> str:
     """The condition that a date lies in a period, likewise."""
-    return f"{column} >= {{d '{period.start.isoformat()}'}} AND {column} < {{d '{period.end.isoformat()}'}}"
+    return f"{since(column, period.start)} AND {column} < {{d '{period.end.isoformat()}'}}"
 
 
 def read_query(spark: SparkSession, database: Database, statement: str) -> DataFrame:

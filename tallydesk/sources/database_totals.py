@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallydesk.functions.dates import Period
-from tallydesk.sources.database import Database, read_query, within
+from tallydesk.sources.database import Database, read_query, since, within
 
 # Databases may take texts that differ in case or trailing spaces for equal. By kind, an expression that differs then.
 SPELLINGS = {
@@ -29,6 +29,7 @@ def read_daily_totals(
     totals: Mapping[str, str],
     period: Period | None = None,
     condition: str = "1 = 1",
+    open_ended: bool = False,
 ) -> DataFrame:
     """One row per day and combination of names. Every connection totals a stretch of days of its own.
 
@@ -42,15 +43,16 @@ def read_daily_totals(
         period: The days to read. By default all that the table has.
         condition: Which rows count. It may let more through than Spark would, so group by any text that it
             tests and test that again.
+        open_ended: Whether the last connection also totals all days after the period.
     """
     spelling = _spelling(database)
     groups = ", ".join([day, *names, *map(spelling.format, names)])
     results = ", ".join([f"{_as_text(day)} AS day_text", *names, *(f"{sql} AS {name}" for name, sql in totals.items())])
     stretches = (period or _days_in(spark, database, table, day)).split(database.connections)
-    statements = [
-        f"SELECT {results} FROM {table} WHERE ({condition}) AND {within(day, stretch)} GROUP BY {groups}"
-        for stretch in stretches
-    ]
+    shares = [within(day, stretch) for stretch in stretches]
+    if open_ended:
+        shares[-1] = since(day, stretches[-1].start)
+    statements = [f"SELECT {results} FROM {table} WHERE ({condition}) AND {days} GROUP BY {groups}" for days in shares]
     rows = reduce(DataFrame.union, [read_query(spark, database, statement) for statement in statements])
     return rows.toDF(day, *names, *totals).withColumn(day, F.col(day).cast("date"))
 

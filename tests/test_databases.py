@@ -5,6 +5,7 @@ from dataclasses import replace
 from datetime import date, datetime
 from decimal import Decimal
 from itertools import combinations, pairwise
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from tallydesk.plans.clicks.store import ClickStore
 from tallydesk.plans.listings.cms import CMS_TABLES
 from tallydesk.plans.listings.database import fetch_cms
 from tallydesk.plans.listings.report import ListingStore, database_page_listings
+from tallydesk.plans.listings.traffic import pageviews_by_channel, recent_views, views_in_database
 from tallydesk.settings import DEFAULTS, Settings
 from tallydesk.sources.database import Database
 from tallydesk.sources.key_ranges import MAX_GAPS, covering_ranges, in_ranges
@@ -62,11 +64,12 @@ def only_rules(spark, odd_dir, tmp_path_factory) -> str:
 @pytest.mark.parametrize(
     "name",
     """provider_click_report click_summary_report daily_product_metrics daily_type_metrics pageviews_by_channel
-    monetised_products scheduled_reports_run""".split(),
+    daily_clicks_date_spine apply_report_rules monetised_products scheduled_reports_run""".split(),
 )
 def test_reports_need_no_files_but_the_rules(scattered, odd_dir, only_rules, from_databases, name):
     settings = replace(from_databases, links_database=from_databases.products_database)
-    assert_matches_sql(find_queries()[name](scattered, only_rules, settings), odd_dir, definition(name))
+    with patch("tallydesk.sources.activity.read_input_table", side_effect=AssertionError("single events are fetched")):
+        assert_matches_sql(find_queries()[name](scattered, only_rules, settings), odd_dir, definition(name))
 
 
 def test_the_listings_and_the_monetised_report_equal_those_from_files(spark, odd_dir, from_databases, tmp_path):
@@ -100,6 +103,24 @@ def test_only_totals_leave_the_database_and_it_merges_no_two_names(spark):
         ]
 
 
+def test_the_database_counts_the_views_of_a_path_whatever_their_query_strings(spark):
+    def view(page: str | None, channel: str | None = "Organic", day: date = date(2024, 4, 17), source: str = "ga"):
+        return {"activity_id": 1, "activity_date": day, "source": source, "page": page, "sub_channel": channel}
+
+    tracked = [view(f"/loans?visit={number}?") for number in range(500)]
+    alike = [view("/loans "), view("/Loans"), view("/loans", "Organic "), view("/loans", None), view("/GTS")]
+    rare = [view("?only"), view(""), view("/loans", day=date(2030, 1, 1))]
+    dropped_later = [view(None), view("/gts/1"), view("/loans", source="ga ")]
+    never_sent = [view("/loans", day=date(2024, 4, 16)), view("/loans", source="gts")]
+    activity = table(spark, "activity", *tracked, *alike, *rare, *dropped_later, *never_sent)
+    settings = Settings(activity_database=database_of(activity=activity))
+
+    sent = views_in_database(spark, settings.activity_database, settings.as_of)
+    assert (sent.count(), sent.rdd.getNumPartitions()) == (11, settings.activity_database.connections)
+    counted = rows_of(pageviews_by_channel(spark, "nowhere", settings))
+    assert counted == rows_of(recent_views(activity, settings.as_of)) and ("/loans", 0, 501, 1, 503) in counted
+
+
 def test_totals_are_refused_where_it_is_unknown_how_names_compare(spark):
     with pytest.raises(ValueError, match="spelling"):
         totals_in_database(spark, Database("jdbc:unheard-of://host/site"))
