@@ -1,7 +1,12 @@
 """One provider's report as an ordinary table, with a named and typed column for every block and metric."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DataType, DateType, LongType, StructField, StructType
 
 from tallydesk.functions.dates import Period, month_to_date
 from tallydesk.functions.text import distinct_names
@@ -10,6 +15,7 @@ from tallydesk.plans.clicks.provider_report import COLUMN_HEADER, period_cells
 from tallydesk.plans.clicks.rules import METRICS, accepted_rules, report_ids
 from tallydesk.plans.clicks.sheets import sheet_columns
 from tallydesk.settings import DEFAULTS, Settings
+from tallydesk.sources.folders import materialize
 from tallydesk.sources.tables import read_table
 
 ROW_COLUMNS = ["report_date", "is_total"]
@@ -21,36 +27,64 @@ def pivot_report(columns: DataFrame, every_day_of: Period | None = None) -> Data
 
     Blocks are aligned on the date, with 0 where one has no clicks. Counts are integers and spend is money. A column
     is named ``section | product | metric``, with underscores added if that is taken, and has its whole header as
-    metadata. A report with more columns than ``spark.sql.pivotMaxValues`` is an error; `sheet_rows` has no limit.
+    metadata.
+
+    A large provider has tens of thousands of columns, and ``pivot`` would plan several expressions for each. So a
+    day's cells are gathered and sorted as one value, and only the last step spreads them over the columns.
 
     Args:
         every_day_of: A period whose quiet days get a row of zeros too.
     """
-    spark = columns.sparkSession
-    header = _header(columns, int(spark.conf.get("spark.sql.pivotMaxValues")))
+    header = _header(columns)
     cells = columns.select("column_pos", F.inline("entries"))
+    cells = cells.select("report_date", F.struct("column_pos", F.col("value").cast(MONEY).alias("value")).alias("cell"))
     if every_day_of:
         days = F.explode(F.lit([*every_day_of.days, None]).cast("array<date>")).alias("report_date")
-        cells = cells.unionByName(spark.range(1).select(days), allowMissingColumns=True)
-    pivoted = cells.groupBy("report_date").pivot("column_pos", [column.column_pos for column in header]).sum("value")
-
-    values = [
-        F.zeroifnull(F.col(str(column.column_pos)))
-        .cast(MONEY if METRICS[column.metric] == "spend" else "bigint")
-        .alias(name, metadata={level: column[level] for level in COLUMN_HEADER})
-        for column, name in zip(header, distinct_names(map(_title, header), ROW_COLUMNS))
-    ]
-    rows = pivoted.select("report_date", F.isnull("report_date").alias("is_total"), *values)
-    return rows.orderBy(F.asc_nulls_last("report_date"))
+        cells = cells.unionByName(columns.sparkSession.range(1).select(days), allowMissingColumns=True)
+    # Stored, because Spark takes quadratic time to analyse a wide selection from a plan that explodes arrays.
+    rows = materialize(cells.groupBy("report_date").agg(F.collect_list("cell").alias("cells")))
+    # A month has at most 32 rows. They share a task, since every task and file pays for all columns.
+    return _spread(rows.coalesce(1).sortWithinPartitions(F.asc_nulls_last("report_date")), header)
 
 
-def _header(columns: DataFrame, max_columns: int) -> list[Row]:
-    header = columns.drop("entries").orderBy("column_pos").take(max_columns + 1)
+def _header(columns: DataFrame) -> list[Row]:
+    header = columns.drop("entries").collect()
     if len({column.report_id for column in header}) > 1:
         raise ValueError("Every report has columns of its own, so only one can be pivoted at a time")
-    if len(header) > max_columns:
-        raise ValueError(f"The report has over {max_columns} columns: raise spark.sql.pivotMaxValues or use its sheet")
-    return header
+    return sorted(header, key=lambda column: column.column_pos)
+
+
+def _spread(rows: DataFrame, header: list[Row]) -> DataFrame:
+    """Put each row's ``cells`` under the columns of the header, and 0 under the others."""
+    positions = np.array([column.column_pos for column in header])
+    is_money = [_is_money(column) for column in header]
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            days, cells = batch.columns
+            column_pos, values = cells.flatten().flatten()
+            cell_at = np.full((len(positions), len(days)), -1)
+            cell_at[np.searchsorted(positions, column_pos), cells.value_parent_indices()] = np.arange(len(values))
+            filled = [values.take(pa.array(places, mask=places < 0)).fill_null(0) for places in cell_at]
+            typed = [column if money else column.cast(pa.int64()) for column, money in zip(filled, is_money)]
+            yield pa.record_batch([days, days.is_null(), *typed], names)
+
+    schema = _schema(header)
+    names = schema.names
+    return rows.mapInArrow(spread, schema)
+
+
+def _schema(header: list[Row]) -> StructType:
+    fields = [StructField("report_date", DateType()), StructField("is_total", BooleanType(), nullable=False)]
+    money = DataType.fromDDL(MONEY)
+    for column, name in zip(header, distinct_names(map(_title, header), ROW_COLUMNS)):
+        metadata = {level: column[level] for level in COLUMN_HEADER}
+        fields.append(StructField(name, money if _is_money(column) else LongType(), metadata=metadata))
+    return StructType(fields)
+
+
+def _is_money(column: Row) -> bool:
+    return METRICS[column.metric] == "spend"
 
 
 def _title(column: Row) -> str:

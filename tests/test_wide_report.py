@@ -1,6 +1,7 @@
 """A pivoted report holds the values of its sheet under named, typed columns."""
 
 from datetime import date
+from decimal import Decimal
 
 import pytest
 
@@ -54,5 +55,30 @@ def test_an_empty_month_an_unknown_report_and_one_too_wide(spark, namesakes):
     assert (empty.columns, empty.count()) == (["report_date", "is_total"], 0)
     with pytest.raises(ValueError, match="no usable rule"):
         provider_wide_report(spark, namesakes, report_id="c")
-    with configured(spark, {"spark.sql.pivotMaxValues": "7"}), pytest.raises(ValueError, match="over 7 columns"):
-        provider_wide_report(spark, namesakes)
+    with configured(spark, {"spark.sql.pivotMaxValues": "7"}):
+        assert [tuple(row) for row in provider_wide_report(spark, namesakes).collect()] == [
+            (date(2024, 4, 1), False, 0, 0, 2, 1, 0, 0, 2, 1),
+            (date(2024, 4, 3), False, 2, 1, 0, 0, 2, 1, 4, 2),
+            (None, True, 2, 1, 2, 1, 2, 1, 6, 3),
+        ]
+
+
+def test_a_report_beyond_the_default_pivot_limit_has_every_column(spark, tmp_path):
+    names, metrics = [f"Loan {number:04}" for number in range(3334)], ["Clicks", "Apps", "Spend"]
+    click = {"source": "gts", "provider_name": "Acme", "product_type": HOME, "activity_date": date(2024, 4, 2)}
+    clicks = [
+        {**click, "product_name": name, "converted": number % 2, "earnings_per_e2e": Decimal(number) / 100}
+        for number, name in enumerate(names)
+    ]
+    rules = [("a", "Acme", HOME, "product", metrics, None, None, None)]
+    wide = provider_wide_report(spark, write_tables(tmp_path, activity=clicks, report_rules=rules))
+    assert wide.columns[2:] == [f"{HOME} | {name} | {metric}" for name in [*names, "TOTAL"] for metric in metrics]
+    blocks = [(1, click["converted"], click["earnings_per_e2e"]) for click in clicks]
+    cells = [*(value for block in blocks for value in block), *map(sum, zip(*blocks))]
+    assert len(cells) > int(spark.conf.get("spark.sql.pivotMaxValues"))
+    assert [tuple(row) for row in wide.collect()] == [(date(2024, 4, 2), False, *cells), (None, True, *cells)]
+
+
+def test_a_month_without_clicks_can_still_show_every_day(spark, namesakes):
+    wide = provider_wide_report(spark, namesakes, Settings(as_of=date(2024, 5, 2)), every_day=True)
+    assert [tuple(row) for row in wide.collect()] == [(date(2024, 5, 1), False), (None, True)]
