Read a delivery of activity once for both the table and the quarantine

Symptom: reports_from_stored_days scanned the whole feed twice per load, once for the usable rows and once more for the few that go to the quarantine.
Evidence: On 3 million activity rows in two loads, the quarantine's scans read 6,000,000 rows to find 9,174.
Fix: ActivityStore.load writes all rows in one pass, the unusable ones to a folder without a day. Only the dated folders are published, and the quarantine is filled from the other. Stored columns and slices stay as they were.
Effect: at 1 GB of input CPU 926 -> 868 s, shuffle 3.83 -> 3.86 GB, spill 0.00 -> 0.00 GB, read 3.01 -> 1.75 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 2734 -> 2525 s, shuffle 23.02 -> 23.22 GB, spill 0.00 -> 0.00 GB, read 18.08 -> 10.48 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 587 -> 587 MB; with hot keys, at 1 GB of input CPU 1245 -> 1299 s, shuffle 6.54 -> 6.57 GB, spill 0.00 -> 0.00 GB, read 2.90 -> 1.69 GB, longest task 18 -> 21 s, peak JVM execution memory of a task 1208 -> 1208 MB.

@@ -10,10 +10,12 @@ from tallydesk.session import run_together
 from tallydesk.settings import Settings
 from tallydesk.sources.database import read_input_table, within
 from tallydesk.sources.run_log import RunLog
-from tallydesk.sources.sliced_table import SlicedTable
+from tallydesk.sources.sliced_table import Draft, SlicedTable
 from tallydesk.sources.tables import check_schema, read_table
 
 ALL_DAYS = Period(date.min, date.max)
+# Where an unusable row keeps its date while it is filed under no day.
+_REJECTED_DATE = "_rejected_date"
 
 
 class ActivityStore:
@@ -24,17 +26,26 @@ class ActivityStore:
         self.quarantine = RunLog(spark, f"{folder}/activity_quarantine", "load_id")
 
     def load(self, feed: DataFrame, load_id: str) -> None:
-        """Store one delivery. Its late rows join their own day, and delivering it again replaces it."""
+        """Store one delivery. Its late rows join their own day, and delivering it again replaces it.
+
+        The feed is read once. Unusable rows are written along with the others, under no day, and the quarantine
+        takes them from there. That folder never becomes a slice of the table.
+        """
         check_schema(feed, "activity")
-        has_date, has_source = F.col("activity_date").isNotNull(), F.col("source").isNotNull()
-        usable = feed.where(has_date & has_source).withColumn("load_id", F.lit(load_id))
-        reason = F.when(has_date, "no_source").otherwise("no_date")
-        rejected = feed.where(~has_date | ~has_source).withColumn("reason", reason)
+        dated, has_source = F.col("activity_date"), F.col("source").isNotNull()
+        delivered = feed.withColumn("load_id", F.lit(load_id))
+        days = {"activity_date": F.when(has_source, dated), _REJECTED_DATE: F.when(~has_source, dated)}
         delivered_before = [(day, load) for day, load in self.table.locations() if load == load_id]
+        draft = Draft(self.table)
+        draft.write(delivered.withColumns(days), replacing=delivered_before)
+
+        no_day = [(day, load) for day, load in draft.locations() if not day]
+        rejected = draft.read(no_day).withColumn("activity_date", F.col(_REJECTED_DATE)).drop("load_id", _REJECTED_DATE)
+        reason = F.when(dated.isNotNull(), "no_source").otherwise("no_date")
         run_together(
             feed.sparkSession,
-            lambda: self.table.write(usable, replacing=delivered_before),
-            lambda: self.quarantine.append(load_id, rejected),
+            lambda: draft.publish(delivered.schema, without=no_day),
+            lambda: self.quarantine.append(load_id, rejected.withColumn("reason", reason)),
         )
 
     def read_days(self, period: Period) -> DataFrame:

@@ -11,7 +11,7 @@ every fourth those of the three before, and so on, so the state after n writes l
 """
 
 from collections import ChainMap
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Container, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from urllib.parse import unquote
 from uuid import uuid4
@@ -203,3 +203,23 @@ class SlicedTable:
         stored = self._journal.record(number)
         slices = {tuple(key): path for key, path in stored["slices"]}
         return _Record(number, StructType.fromJson(stored["schema"]), slices)
+
+
+class Draft(SlicedTable):
+    """One write into a table's folder, which can be read back but is no part of the table until it is published."""
+
+    def __init__(self, table: SlicedTable):
+        super().__init__(table.spark, table.folder, table.slice_by, table.file_format)
+        self._table = table
+        self._written: list[_Record] = []
+
+    def publish(self, schema: StructType, without: Container[Slice] = ()) -> None:
+        """Replace the table's slices by those written, but for some. Readers get only the columns of ``schema``."""
+        (record,) = self._written
+        self._table._commit(schema, {key: path for key, path in record.slices.items() if key not in without})
+
+    def _commit(self, schema: StructType, changed: Mapping[Slice, str | None], label: str = "") -> None:
+        self._written = [_Record(1, schema, dict(changed))]
+
+    def _current_records(self) -> list[_Record]:
+        return self._written

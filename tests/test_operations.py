@@ -7,6 +7,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tallydesk import cli
 from tallydesk.functions.dates import Period
@@ -44,6 +45,37 @@ def test_late_rows_join_their_day_and_a_redelivery_replaces_itself(spark, tmp_pa
     assert rows_of(store.quarantine.read(), "activity_id", "reason") == [(2, "no_date"), (5, "no_source")]
 
 
+def test_a_delivery_is_read_once_for_the_table_and_the_quarantine(spark, tmp_path):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    delivery = feed(spark, (1, MONDAY, "gts"), (2, None, "ga"), (3, TUESDAY, None))
+    ActivityStore(spark, str(tmp_path)).load(delivery.mapInArrow(counted, delivery.schema), "first")
+    assert rows_read.value == 3
+
+
+@pytest.mark.parametrize("load_id", ["2024/04 a=b", ""])
+def test_unusable_rows_reach_the_quarantine_unchanged_and_never_the_table(spark, tmp_path, load_id):
+    store, usable = ActivityStore(spark, str(tmp_path)), (1, MONDAY, "")
+    unusable = [(2, None, "ga"), (3, None, None), (4, TUESDAY, None), (4, TUESDAY, None)]
+    delivery = feed(spark, usable, *unusable).withColumn("extra", F.col("activity_id") * 10)
+    store.load(delivery, load_id)
+    assert list(store.table.locations()) == [("2024-04-01", load_id)]
+    assert store.table.read().dtypes == [*delivery.dtypes, ("load_id", "string")]
+    assert store.quarantine.read().dtypes == [("load_id", "string"), *delivery.dtypes, ("reason", "string")]
+    assert rows_of(store.table.read().drop("load_id")) == rows_of(delivery.where("activity_id = 1"))
+    assert rows_of(store.quarantine.read_run(load_id).drop("reason")) == rows_of(delivery.where("activity_id > 1"))
+    assert rows_of(store.quarantine.read(), "reason") == [("no_date",)] * 2 + [("no_source",)] * 2
+
+    for rows, counts in ((unusable, (0, 4)), ([usable], (1, 0)), ([], (0, 0))):
+        store.load(feed(spark, *rows), load_id)
+        assert (store.table.read().count(), store.quarantine.read().count()) == counts
+
+
 def test_a_feed_with_the_wrong_columns_is_not_landed(spark, tmp_path):
     with pytest.raises(SchemaError):
         ActivityStore(spark, str(tmp_path)).load(feed(spark).drop("page"), "first")
